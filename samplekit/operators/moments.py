@@ -1,12 +1,11 @@
 """Means and covariances of many columns in one pass.
 
-They are all that linear models, principal components and Mahalanobis distances need, and their
-size depends only on the number of columns.
+They are all that linear models and Mahalanobis distances need, and their size depends only on the
+number of columns.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,13 +21,14 @@ class Moments:
     names: tuple[str, ...]
     products: np.ndarray
 
-    def __add__(self, other: "Moments") -> "Moments":
-        return Moments(self.names, self.products + other.products)
-
     @property
-    def n(self) -> int:
-        """The number of rows."""
-        return round(self.products[0, 0])
+    def n(self) -> float:
+        """The number of rows, or their total weight."""
+        return float(self.products[0, 0])
+
+    def plus(self, other: "Moments", weight: float = 1.0) -> "Moments":
+        """The moments of both sets of rows, with each of the other's counting ``weight`` times."""
+        return Moments(self.names, self.products + weight * other.products)
 
     def means(self, names: Sequence[str]) -> np.ndarray:
         """The means of some of the variables."""
@@ -43,25 +43,25 @@ class Moments:
         return [1 + self.names.index(name) for name in names]
 
 
-def moments_by(rows: DataFrame, variables: Mapping[str, str], group: str) -> dict[Any, Moments]:
-    """The moments of non-null ``variables`` for each value of a category, such as a fold.
+def moments(rows: DataFrame, variables: Mapping[str, str]) -> Moments:
+    """The moments of named, non-null expressions.
 
-    Values should be of moderate size, as on a log scale, since the sums are not centred.
+    Values should be of moderate size, as on a log scale, since the sums are not centred. Grouping
+    by matrix row keeps the aggregate narrow enough for Spark to generate code for it.
     """
     width = len(variables) + 1
     vector = "array(1D, " + ", ".join(f"double({sql})" for sql in variables.values()) + ")"
     matrix_row = "array(" + ", ".join(f"sum(factor * vector[{j}])" for j in range(width)) + ")"
     sums = (
-        rows.selectExpr(f"{group} AS category", f"{vector} AS vector")
-        .selectExpr("*", "posexplode(vector) AS (position, factor)")
-        .groupBy("category", "position")
+        rows.selectExpr(f"{vector} AS vector")
+        .selectExpr("vector", "posexplode(vector) AS (position, factor)")
+        .groupBy("position")
         .agg(*named(products=matrix_row))
     )
-    matrices: dict[Any, np.ndarray] = {}
+    products = np.zeros((width, width))
     for row in collect_summary(sums):
-        matrix = matrices.setdefault(row["category"], np.zeros((width, width)))
-        matrix[row["position"]] = row["products"]
-    return {category: Moments(tuple(variables), matrix) for category, matrix in matrices.items()}
+        products[row["position"]] = row["products"]
+    return Moments(tuple(variables), products)
 
 
 def weighted_sum(terms: Sequence[str], weights: Sequence[float], constant: float = 0.0) -> str:

@@ -9,7 +9,6 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekit import defaults
-from samplekit.errors import ConflictError
 from samplekit.functions.identifiers import BRAND_PREFIXES
 from samplekit.functions.lottery import seeded_lottery
 from samplekit.functions.sql import is_in
@@ -56,9 +55,6 @@ class _Design:
     seed: str
     provinces: tuple[str, ...]
 
-    def as_notes(self) -> dict[str, str]:
-        return {name: str(value) for name, value in vars(self).items()}
-
 
 @job
 def validation_sampling_run(
@@ -83,14 +79,13 @@ def validation_sampling_run(
     """
     run = Run(spark, "validation_sampling_run", output_dir)
     design = _Design(since, target, Fraction(str(factor)), seed, tuple(sorted(provinces)))
+    run.fix_design(**vars(design))
 
     raw_sample = run.table("raw_sample")
     if not raw_sample.exists:
         sources = [*FRAME_SOURCES, "subscriber_accounts", "usage_events"]
         universe = _universe(run, Warehouse(spark, data_dir).checked(sources), design)
-        raw_sample.replace(_draw(run, universe, design), notes=design.as_notes())
-    elif raw_sample.notes != design.as_notes():
-        raise ConflictError(f"{run.folder.path} holds a sample drawn with {raw_sample.notes}")
+        raw_sample.replace(_draw(run, universe, design))
 
     sample = raw_sample.read()
     n_rows = enforce_gate(run, sample, run.table("quotas").read(), defaults.MAX_MISSING_PCT)
@@ -107,7 +102,7 @@ def validation_sampling_run(
             "submitted_on": run.started.date(),
             "n_rows": n_rows,
             "folders": delivery.folders,
-            "design": design.as_notes(),
+            "design": vars(design),
         }
         run.folder.create_json(SUBMISSION_RECORD, submission)
     return delivery.read()

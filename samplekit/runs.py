@@ -9,6 +9,7 @@ from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from samplekit.errors import ConflictError
 from samplekit.sources.files import Folder
 from samplekit.sources.scratch import shared_folder
 from samplekit.sources.tables import StoredTable
@@ -17,6 +18,8 @@ Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
 JOBS: dict[str, Callable[..., DataFrame]] = {}
 
+_DESIGN_FILE = "design.json"
+
 logger = logging.getLogger("samplekit")
 
 
@@ -38,7 +41,8 @@ class Run:
         self.job_name = job_name
         self.started = datetime.now(timezone.utc)
         self.run_id = f"{self.started:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        self.folder = Folder(spark, output_dir or f"{shared_folder(spark)}/{job_name}-{self.run_id}")
+        output_dir = output_dir or f"{shared_folder(spark)}/{job_name}-{self.run_id}"
+        self.folder = Folder(spark, output_dir)
         self._events = 0
 
     def table(self, name: str, **layout: Any) -> StoredTable:
@@ -49,6 +53,14 @@ class Run:
         """Replace a table with these rows and return it as stored."""
         return self.table(name).replace(rows, notes={"run_id": self.run_id, **notes}).read()
 
+    def fix_design(self, **options: Any) -> None:
+        """Tie the output folder to these options; resuming it with others is then refused."""
+        design = {name: str(value) for name, value in options.items()}
+        if not self.folder.has(_DESIGN_FILE):
+            self.folder.create_json(_DESIGN_FILE, design)
+        elif (earlier := self.folder.read_json(_DESIGN_FILE)) != design:
+            raise ConflictError(f"{self.folder.path} was started with other options: {earlier}")
+
     def record(self, event: str, *, warn: bool = False, **facts: Any) -> None:
         """Log facts about the run and keep them under ``log/``. Never pass identifiers or salts."""
         self._events += 1

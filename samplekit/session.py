@@ -25,7 +25,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """A session on this machine, for development and tests."""
     local = {
         "spark.master": f"local[{cores}]",
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.concurrency import in_parallel
 from samplekit.errors import SourceError
+from samplekit.sources.files import Folder
 from samplekit.sources.schemas import IDENTITY_BRANDS, SCHEMAS, ddl
 from samplekit.sources.tables import StoredTable
 
@@ -41,6 +42,11 @@ class Warehouse:
         table = StoredTable(self.spark, path)
         return table.read() if table.exists else self.spark.read.parquet(path)
 
+    def tables_present(self) -> list[str]:
+        """The source tables that have any files."""
+        folder = Folder(self.spark, self._data_dir)
+        return [table for table in SCHEMAS if folder.has_files(f"{table}.parquet")]
+
     def checked(self, tables: Sequence[str]) -> "Warehouse":
         """Compare the files' own schemas with the declared ones, and stop on a difference.
 
