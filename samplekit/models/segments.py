@@ -73,7 +73,10 @@ def usage_segments(
     centres, means = [], []
     if n_lines := scaling.pop("n_lines"):
         points = in_fixed_layout(_standardised(features, scaling), n_lines)
-        centres, means = _settle(points, _best_centres(points, n_segments), n_segments)
+        # MLlib fails if it ends up with a single centre.
+        divisible = n_segments > 1 and any(spread for _, spread in scaling.values())
+        start = _best_centres(points, n_segments) if divisible else [[0.0] * len(scaling)]
+        centres, means = _settle(points, start, n_segments)
     segmentation = Segmentation(scaling, centres, means)
     run.folder.create_json(f"segmentations/{run.run_id}.json", asdict(segmentation))
     return segmentation.assign(features)

@@ -125,10 +125,10 @@ def test_validation_measures_each_segment(spark, any_dir):
     for dimension, value, *results in found:
         lines = tested.loc[members[dimension, value]]
         actual, error = lines["actual"], rmse(lines, lines["baseline"])
-        explained = 1 - error**2 / actual.var(ddof=0) if actual.nunique() > 1 else None
+        explained = 1 - error**2 / actual.var(ddof=0) if actual.nunique() > 1 else np.nan
         mae = (actual - lines["baseline"]).abs().mean()
         expected = [len(lines), actual.mean(), lines["baseline"].mean(), error, mae, explained]
-        assert results == pytest.approx(expected, rel=1e-7)
+        np.testing.assert_allclose(np.array(results, dtype=float), expected, rtol=1e-7)
 
 
 def test_a_registered_model_beats_the_baseline_and_scores_later(spark, medium_dir, held_out, out):
