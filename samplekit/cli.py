@@ -46,7 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=summary, description=description, allow_abbrev=False
         )
         command.add_argument("--data-dir", required=True, help="folder of the source tables")
-        command.add_argument("--result", help="also write the job's rows to this new Parquet folder")
+        command.add_argument("--result", help="write the job's rows to this new Parquet folder")
         command.add_argument("--show", type=int, metavar="N", help="print N of the job's rows")
         for parameter in inspect.signature(function).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
@@ -57,7 +57,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a job. The exit code is 3 if it stopped on purpose, as on a failed quality gate."""
     options = vars(build_parser().parse_args(arguments))
-    name, data_dir, result, show = (options.pop(key) for key in ("job", "data_dir", "result", "show"))
+    name, data_dir = options.pop("job"), options.pop("data_dir")
+    result, show = options.pop("result"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = build_session()

@@ -17,6 +17,7 @@ from samplekit.operators.joins import lookup_join
 from samplekit.operators.moments import Moments, weighted_sum
 from samplekit.plans.features import USAGE_FEATURES, base_features, training_rows
 from samplekit.plans.frame import profiles
+from samplekit.plans.labels import sampled_lines
 from samplekit.runs import Run, job
 from samplekit.sources.scratch import materialise
 from samplekit.sources.warehouse import Warehouse
@@ -53,7 +54,6 @@ def model_applicability_report(
     labelled = materialise(training_rows(warehouse))
     evidence = income_moments(labelled.where(IS_TRAIN), LINEAR_INPUTS)
     error = f"{fit_ridge(evidence, LINEAR_INPUTS).prediction} - {LOG_INCOME}"
-    sampled = warehouse.sample().select("msisdn").distinct().selectExpr("*", "true AS sampled")
 
     line_doubts = {
         "minor": f"age < {defaults.ADULT_AGE}",
@@ -63,7 +63,7 @@ def model_applicability_report(
     lines = materialise(
         base_features(warehouse, period)
         .join(profiles(warehouse), "msisdn", "left")
-        .join(sampled, "msisdn", "left")
+        .join(sampled_lines(warehouse), "msisdn", "left")
         .selectExpr("msisdn", *SEGMENT, "sampled", f"{_listed(line_doubts)} AS line_doubts")
         .join(labelled.selectExpr("msisdn", "nik", f"{error} AS error"), "msisdn", "left")
     )

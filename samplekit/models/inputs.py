@@ -32,7 +32,8 @@ CROSSED_INPUTS = CURVED_INPUTS | {
     f"{a}_times_{b}": f"{LOG_INPUTS[a]} * {LOG_INPUTS[b]}" for a, b in combinations(LOG_INPUTS, 2)
 }
 
-_ROWS_PER_PARTITION = 200_000
+_MIN_PARTITIONS = 4
+_ROWS_PER_PARTITION = 100_000
 
 
 def with_vector(rows: DataFrame, inputs: Iterable[str]) -> DataFrame:
@@ -46,5 +47,5 @@ def in_fixed_layout(lines: DataFrame, n_lines: int) -> DataFrame:
 
     MLlib draws its random numbers row by row, so only then does a seed give the same model twice.
     """
-    partitions = 1 + n_lines // _ROWS_PER_PARTITION
+    partitions = _MIN_PARTITIONS + n_lines // _ROWS_PER_PARTITION
     return materialise(lines.repartition(partitions, "msisdn").sortWithinPartitions("msisdn"))

@@ -52,7 +52,7 @@ def income_band_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         .transform(examples(split.test))
         .withColumn("p", vector_to_array("probability"))
         .select("msisdn", "label", *named(**by_band))
-        .selectExpr("msisdn", f"{actual} AS actual_band", f"{likeliest} AS predicted_band", *chances)
+        .select("msisdn", *named(actual_band=actual, predicted_band=likeliest), *chances)
     )
 
 

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.functions.attributes import STRATUM_COLUMNS
 from samplekit.functions.sql import literal, named, total
-from samplekit.operators.joins import lookup_join
 from samplekit.operators.rows import measure
 from samplekit.plans.features import IS_HELD_OUT
-from samplekit.plans.frame import frame
+from samplekit.plans.frame import frame, join_by_person
 from samplekit.plans.matching import submissions
 from samplekit.runs import job
 from samplekit.sources.scratch import materialise
@@ -42,7 +41,8 @@ def match_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(_TERMS, "double(matched) AS label", "people")
     )
     held_out = sent.where(IS_HELD_OUT).selectExpr("nik", "matched AS held_out_match").distinct()
-    lines = lookup_join(frame(warehouse), held_out, ["nik"], "left", spread_by="msisdn")
+    lines = frame(warehouse).selectExpr("msisdn", "nik", "stratum_key", *STRATUM_COLUMNS)
+    lines = join_by_person(lines, held_out)
 
     if n_examples := measure(examples, n=total("people"))["n"]:
         stages = [

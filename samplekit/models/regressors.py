@@ -54,7 +54,8 @@ class Setting:
 
     def fit(self, train: DataFrame) -> "IncomeModel":
         """Fit on at least one labelled line."""
-        examples = with_vector(train.selectExpr("*", f"{LOG_INCOME} AS label"), self.inputs.values())
+        examples = with_vector(train, self.inputs.values())
+        examples = examples.selectExpr("features", f"{LOG_INCOME} AS label")
         estimator, _ = _KINDS[self.kind]
         seen = measure(examples, lowest="min(label)", highest="max(label)")
         return IncomeModel(self, estimator(**self.parameters).fit(examples), **seen)

@@ -88,7 +88,8 @@ def _train(run: Run, split: Split, setting: str) -> IncomeModel:
 
 
 def _lines_to_score(warehouse: Warehouse, period: Period, labelled: DataFrame) -> DataFrame:
-    lines = base_features(warehouse, period).join(labelled.select("msisdn", "nik"), "msisdn", "left")
+    holders = labelled.select("msisdn", "nik")
+    lines = base_features(warehouse, period).join(holders, "msisdn", "left")
     return lines.selectExpr("* EXCEPT (nik)", "nik IS NOT NULL AS labelled")
 
 

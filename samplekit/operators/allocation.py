@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from samplekit.functions.arithmetic import share_of, wide
-from samplekit.functions.sql import first_match, total
+from samplekit.functions.sql import first_match, named, total
 from samplekit.operators.rows import measure
 
 
@@ -47,7 +47,7 @@ def largest_remainder(
     leftover = f"{slots} - sum(floor_quota) OVER ({group})"
     return (
         cells.selectExpr("*", f"sum({weight}) OVER ({group}) AS _weights")
-        .selectExpr("*", f"{claim} DIV _weights AS floor_quota", f"{claim} % _weights AS _remainder")
+        .select("*", *named(floor_quota=f"{claim} DIV _weights", _remainder=f"{claim} % _weights"))
         .selectExpr("*", f"floor_quota + int({queue} <= {leftover}) AS quota")
         .drop("_weights", "_remainder")
     )

@@ -25,13 +25,15 @@ def lookup_join(
     spread_by: str,
     max_table_rows: int | None = None,
     null_safe: bool = False,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Join rows to a table that has one row per key.
 
     A table within the broadcast limit is broadcast. Beyond it both sides are shuffled, and the
     rows of each busy key are spread over several tasks by the hash of ``spread_by``. The table is
-    counted to decide, unless the caller knows an upper bound, ``max_table_rows``. With
-    ``null_safe``, null matches null.
+    counted to decide, unless the caller knows an upper bound, ``max_table_rows``. Finding the busy
+    keys takes a pass of its own, for which ``costly_rows`` are materialised and others read again.
+    With ``null_safe``, null matches null.
     """
     if how not in _LOOKUP_KINDS:
         raise ValueError(f"a lookup is one of {_LOOKUP_KINDS}, not {how!r}")
@@ -43,6 +45,8 @@ def lookup_join(
     if max_table_rows <= limit:
         return join(rows, F.broadcast(table), list(on), how)
 
+    if costly_rows:
+        rows = materialise(rows)
     key_hash = "xxhash64(" + ", ".join(f"string({column})" for column in on) + ") AS _key_hash"
     busy_keys = F.broadcast(_shards_of_busy_keys(rows.selectExpr(key_hash)))
 

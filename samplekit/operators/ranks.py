@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from samplekit.functions.arithmetic import share_of
 from samplekit.functions.sql import literal, named
-from samplekit.operators.joins import null_safe_join
 from samplekit.operators.rows import measure
 
 # The values in a band differ by under 0.025%, and all 64-bit integers fit in 360,000 bands.
@@ -46,9 +45,18 @@ def ranked_values(
             f"sum(_rows) OVER ({group}) AS n",
         )
     )
-    in_band = f"sum(n_equal) OVER (PARTITION BY {', '.join(band_key)} ORDER BY {value})"
-    return null_safe_join(values, bands, band_key).selectExpr(
-        *by, value, "n_equal", f"_ahead + {in_band} - n_equal AS n_below", "n"
+    # A band's facts lead its values as one extra row, which saves the shuffles of a join.
+    so_far = f"OVER (PARTITION BY {', '.join(band_key)} ORDER BY {value} NULLS FIRST)"
+    return (
+        values.unionByName(bands, allowMissingColumns=True)
+        .selectExpr(
+            *by,
+            value,
+            "n_equal",
+            f"max(_ahead) {so_far} + sum(n_equal) {so_far} - n_equal AS n_below",
+            f"max(n) {so_far} AS n",
+        )
+        .where("n_equal IS NOT NULL")
     )
 
 

@@ -22,10 +22,11 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
 
     This is an aggregate, not a window, so a key with very many rows shrinks before the shuffle.
     """
-    others = ", ".join(column for column in rows.columns if column not in key)
-    order = ", ".join(f"({term}) IS NULL, {term}" for term in order_by)
-    first = named(_first=f"min_by(struct({others}), struct({order}))")
-    return rows.groupBy(*key).agg(*first).selectExpr(*key, "_first.*")
+    others = [column for column in rows.columns if column not in key]
+    order = [f"({term}) IS NULL, {term}" for term in order_by]
+    carried = [column for column in others if column not in order_by]
+    first = named(_first=f"min(struct({', '.join(order + carried)}))")
+    return rows.groupBy(*key).agg(*first).selectExpr(*key, *(f"_first.{name}" for name in others))
 
 
 def most_frequent(value: str, count: str) -> str:

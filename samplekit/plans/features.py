@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from samplekit import defaults, limits
 from samplekit.functions.dates import Period, utc_month
 from samplekit.functions.sql import literal, named
-from samplekit.operators.joins import lookup_join
 from samplekit.operators.rows import first_per_key, measure
-from samplekit.plans.frame import identities
-from samplekit.plans.labels import LABEL_KEY, incomes_of_year, labels
+from samplekit.plans.frame import identities, join_by_person
+from samplekit.plans.labels import LABEL_KEY, incomes_of_year, labels, sampled_lines
 from samplekit.runs import Run, job
 from samplekit.sources.scratch import materialise
 from samplekit.sources.warehouse import Warehouse
@@ -61,19 +60,22 @@ def signal_inputs(names: Sequence[str] = tuple(SIGNALS)) -> list[str]:
     return sorted({column for name in names for column in SIGNALS[name].inputs})
 
 
-def sum_signals(
-    events: DataFrame, by: Sequence[str], names: Sequence[str] = tuple(SIGNALS)
-) -> DataFrame:
-    """Aggregate events that are free of replays. A signal is null where nothing contributes."""
-    signals = {name: f"{SIGNALS[name].combine}({SIGNALS[name].contribution})" for name in names}
-    return events.groupBy(*by).agg(*named(**signals))
+def signal_totals(names: Sequence[str] = tuple(SIGNALS)) -> dict[str, str]:
+    """The signals as aggregates over events without replays; null where nothing contributes."""
+    return {name: f"{SIGNALS[name].combine}({SIGNALS[name].contribution})" for name in names}
+
+
+def combined_totals(names: Sequence[str] = tuple(SIGNALS)) -> dict[str, str]:
+    """The aggregates that combine totals of the signals, as of several lines or batches."""
+    return {name: f"{SIGNALS[name].combine}({name})" for name in names}
 
 
 def usage_signals(
     events: DataFrame, by: Sequence[str], names: Sequence[str] = tuple(SIGNALS)
 ) -> DataFrame:
     """Aggregate raw events into the named signals, counting each event once."""
-    return sum_signals(each_event_once(events, *by, *signal_inputs(names)), by, names)
+    events = each_event_once(events, *by, *signal_inputs(names))
+    return events.groupBy(*by).agg(*named(**signal_totals(names)))
 
 
 def or_zero(*names: str) -> list[str]:
@@ -102,13 +104,12 @@ def base_features(warehouse: Warehouse, period: Period = defaults.LABEL_PERIOD)
 
 def sampled_line_features(warehouse: Warehouse) -> DataFrame:
     """The label year's features and ``spend`` of the accounts that were ever sampled."""
-    sample = warehouse.sample()
-    sampled = sample.select("msisdn").distinct()
+    sampled = sampled_lines(warehouse)
     accounts = warehouse.read("subscriber_accounts").join(sampled, "msisdn", "left_semi")
     events = warehouse.read("usage_events")
     # A small sample filters the events as they are read. A larger one would need a shuffle of raw
     # events by line, so it is applied only to their sums.
-    if sample.count() <= limits.broadcast_rows(warehouse.spark):
+    if warehouse.sample().count() <= limits.broadcast_rows(warehouse.spark):
         events = events.join(F.broadcast(sampled), "msisdn", "left_semi")
     return line_features(accounts, events, defaults.LABEL_PERIOD)
 
@@ -116,7 +117,7 @@ def sampled_line_features(warehouse: Warehouse) -> DataFrame:
 def line_labels(warehouse: Warehouse) -> DataFrame:
     """Each sampled line's ``nik``, ``annual_income`` and ``split_name``, if it has a label."""
     pairs = warehouse.sample().select("msisdn", "nik").distinct()
-    labelled = lookup_join(pairs, incomes_of_year(warehouse), ["nik"], spread_by="msisdn")
+    labelled = join_by_person(pairs, incomes_of_year(warehouse), "inner")
     return first_per_key(labelled, ["msisdn"], ["nik"]).selectExpr(
         "*", f"if({IS_HELD_OUT}, 'test', 'train') AS split_name"
     )
@@ -161,9 +162,7 @@ def training_table(
     run = Run(spark, "training_table", output_dir)
     warehouse = Warehouse(spark, data_dir)
     lines = materialise(
-        warehouse.sample()
-        .select("msisdn")
-        .distinct()
+        sampled_lines(warehouse)
         .join(line_labels(warehouse), "msisdn", "left")
         .join(sampled_line_features(warehouse), "msisdn", "left")
     )
@@ -188,7 +187,7 @@ def label_aligned_features(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     signals = ("spend", "topup_amount", "data_kb")
     year_labels = materialise(labels(warehouse).select(*LABEL_KEY, "annual_income"))
-    holders = identities(warehouse).select("msisdn", "nik")
+    holders = materialise(identities(warehouse).select("msisdn", "nik"))
 
     events = (
         warehouse.read("usage_events")
@@ -196,13 +195,14 @@ def label_aligned_features(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("label_years", year_labels.selectExpr("collect_set(tax_year)").scalar())
         .where("array_contains(label_years, year(month_start))")
     )
-    sums = {signal: f"sum({signal})" for signal in signals}
+    # A year's active months are kept as twelve bits, which combine across lines like any sum.
     usage = (
-        usage_signals(events, ["msisdn", "month_start"], signals)
+        each_event_once(events, "msisdn", "month_start", *signal_inputs(signals))
+        .groupBy("msisdn", *named(tax_year="year(month_start)"))
+        .agg(*named(months="bit_or(1 << month(month_start))", **signal_totals(signals)))
         .join(holders, "msisdn")
-        .selectExpr("*", "year(month_start) AS tax_year")
         .groupBy(*LABEL_KEY)
-        .agg(*named(active_months="bigint(bit_count(bit_or(1 << month(month_start))))", **sums))
+        .agg(*named(active_months="bigint(bit_count(bit_or(months)))", **combined_totals(signals)))
     )
     line_counts = holders.groupBy("nik").agg(*named(n_lines="count(*)"))
     return (

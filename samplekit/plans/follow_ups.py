@@ -7,9 +7,8 @@ from samplekit.functions.arithmetic import ceil_div
 from samplekit.functions.lottery import seeded_lottery
 from samplekit.functions.sql import named
 from samplekit.operators.draw import draw_per_stratum
-from samplekit.operators.joins import lookup_join
 from samplekit.operators.rows import collect_summary, measure
-from samplekit.plans.frame import frame
+from samplekit.plans.frame import frame, join_by_person
 from samplekit.plans.labels import matched_people
 from samplekit.plans.quotas import brand_strata, count_strata, with_wanted_matches
 from samplekit.runs import Run, job
@@ -74,14 +73,10 @@ def replacement_wave_sample(
     last_wave = measure(sample, wave="coalesce(max(wave), 0)")["wave"]
 
     last_sent = sample.where(f"wave = {last_wave}").select(*_LINE_COLUMNS).distinct()
-    unmatched = lookup_join(
-        last_sent, matched_people(warehouse), ["nik"], "left_anti", spread_by="msisdn"
-    )
-    new_lines = frame(warehouse).join(sample.select("msisdn").distinct(), "msisdn", "left_anti")
-    new_people = lookup_join(
-        new_lines, sample.select("nik").distinct(), ["nik"], "left_anti", spread_by="msisdn"
-    )
-    candidates = materialise(new_people.select(*_LINE_COLUMNS))
+    unmatched = join_by_person(last_sent, matched_people(warehouse), "left_anti")
+    lines = frame(warehouse).select(*_LINE_COLUMNS)
+    unsent = lines.join(sample.select("msisdn").distinct(), "msisdn", "left_anti")
+    candidates = materialise(join_by_person(unsent, sample.select("nik").distinct(), "left_anti"))
     quotas = materialise(
         unmatched.where("ses_category IS NOT NULL")
         .groupBy(*_CELL)

@@ -97,6 +97,11 @@ def frame_of(
     )
 
 
+def join_by_person(lines: DataFrame, people: DataFrame, how: str = "left") -> DataFrame:
+    """Join lines to a table with one row per ``nik``, though a filler id may be on most of them."""
+    return lookup_join(lines, people, ["nik"], how, spread_by="msisdn", costly_rows=True)
+
+
 def with_map_cell_facts(snapshots: DataFrame, tiers: DataFrame) -> DataFrame:
     """Add what the tier lookup says about each profile row's home location.
 

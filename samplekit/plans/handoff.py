@@ -10,9 +10,9 @@ from samplekit.errors import DeliveryError
 from samplekit.functions.identifiers import is_valid_nik, matches_whole
 from samplekit.functions.sql import first_match, is_in, named, total
 from samplekit.operators.joins import lookup_join
+from samplekit.operators.profiles import value_counts
 from samplekit.operators.pseudonyms import pseudonym, unsalted_pseudonym
 from samplekit.operators.rows import categories, collect_summary, measure
-from samplekit.plans.frame import ATTRIBUTES
 from samplekit.plans.sample_quality import wave_checks
 from samplekit.runs import Run, job
 from samplekit.sources.formats import FORMATS
@@ -23,8 +23,20 @@ from samplekit.sources.warehouse import Warehouse
 # For trial runs only. A real hand-off passes a secret salt.
 PLACEHOLDER_SALT = "SALT_PLACEHOLDER"
 
-SHARED_COLUMNS = ("nik", *ATTRIBUTES)
-DELIVERED_COLUMNS = ("hash_msisdn", *SHARED_COLUMNS)
+# The fields that may leave the company, in their agreed order, and why each is shared.
+FIELD_PURPOSES = {
+    "hash_msisdn": "salted hash of the phone number, to link answers back to lines",
+    "nik": "national id in clear, the key on which the provider matches",
+    "kabupaten": "district, for information",
+    "province": "province, a stratum",
+    "user_persona": "behavioural segment, a stratum",
+    "age_bin": "age group, a stratum",
+    "neighborhood_tier": "neighbourhood tier, for information",
+    "neighborhood_tier_grouped": "neighbourhood tier group, a stratum",
+    "ses_category": "socioeconomic class, a stratum",
+}
+DELIVERED_COLUMNS = tuple(FIELD_PURPOSES)
+SHARED_COLUMNS = DELIVERED_COLUMNS[1:]
 
 
 def pseudonymised(run: Run, sample: DataFrame, salt: str, *leading: str) -> DataFrame:
@@ -140,6 +152,31 @@ def provider_file_delivery(
     return delivery.read().selectExpr("wave", *DELIVERED_COLUMNS)
 
 
+@job
+def delivery_specification(
+    spark: SparkSession, data_dir: str, *, sample_path: str | None = None
+) -> DataFrame:
+    """Describe each readable field of each wave's delivery, for the provider to size its intake.
+
+    The figures cover the rows that would be delivered, and name no value, so they can be sent
+    ahead of the privacy sign-off.
+    """
+    rows = _with_hold_back_reason(Warehouse(spark, data_dir).sample(sample_path), failed_waves=[])
+    facts = named(
+        n_rows="sum(n)",
+        n_null=total("n", "value IS NULL"),
+        n_values="count(value)",
+        max_length="max(length(value))",
+        needs_quoting=r"""count_if(value RLIKE '[",\r\n]') > 0""",
+    )
+    return (
+        value_counts(rows.where("reason IS NULL"), SHARED_COLUMNS, ["wave"])
+        .withColumnRenamed("dimension", "field_name")
+        .groupBy("wave", "field_name")
+        .agg(*facts)
+    )
+
+
 def _with_hold_back_reason(sample: DataFrame, failed_waves: list[int]) -> DataFrame:
     line = ["wave", "msisdn"]
     rows = sample.select(*line, *SHARED_COLUMNS).distinct()

@@ -177,8 +177,8 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     registrations = valid_registrations(Warehouse(spark, data_dir).read)
     holdings = materialise(registrations.selectExpr("msisdn", "bigint(nik) AS nik").distinct())
-    lines = holdings.groupBy("msisdn").agg(*named(node="min(nik)", n_holders="count(*)"))
-    handovers = lookup_join(holdings, lines.where("n_holders > 1"), ["msisdn"], spread_by="nik")
+    lines = materialise(holdings.groupBy("msisdn").agg(*named(node="min(nik)", ids="count(*)")))
+    handovers = lookup_join(holdings, lines.where("ids > 1"), ["msisdn"], spread_by="nik")
     roots = connected_components(handovers, "nik", "node")
 
     members = lookup_join(lines, roots, ["node"], "left", spread_by="msisdn")

@@ -33,6 +33,11 @@ def incomes_of_year(warehouse: Warehouse, tax_year: int = defaults.LABEL_YEAR) -
     return labels(warehouse).where(f"tax_year = {tax_year}").select("nik", "annual_income")
 
 
+def sampled_lines(warehouse: Warehouse) -> DataFrame:
+    """Each ``msisdn`` that was ever submitted for a label, marked ``sampled``."""
+    return warehouse.sample().select("msisdn").distinct().selectExpr("msisdn", "true AS sampled")
+
+
 def labelled_people(warehouse: Warehouse) -> DataFrame:
     """Each ``nik`` with a label for any year, marked ``labelled``."""
     return labels(warehouse).select("nik").distinct().selectExpr("nik", "true AS labelled")

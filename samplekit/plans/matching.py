@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekit import defaults
-from samplekit.functions.arithmetic import is_under_percent
+from samplekit.functions.arithmetic import ceil_div, is_under_percent, wide
 from samplekit.functions.attributes import STRATUM_COLUMNS
 from samplekit.functions.dates import utc_date
 from samplekit.functions.sql import first_match, named, stacked
 from samplekit.operators.joins import lookup_join
-from samplekit.plans.labels import matched_people
+from samplekit.operators.rows import first_per_key
+from samplekit.plans.labels import labelled_people, matched_people
 from samplekit.runs import job
 from samplekit.sources.warehouse import Warehouse
 
@@ -74,3 +75,49 @@ def return_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(n_answers, 0) AS n_answers",
         f"{first_match(outcomes, otherwise='not_matched')} AS outcome",
     )
+
+
+@job
+def provider_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace day by day how much of each wave was answered, to know when to expect the next.
+
+    A person counts in the wave that first submitted them. ``answered_share`` stays below 1 for as
+    long as some of a wave's people have had no answer at all.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    sent = warehouse.sample().where("nik IS NOT NULL").select("nik", "submitted_on", "wave")
+    answers = warehouse.read("provider_returns").groupBy("nik")
+    wave = "PARTITION BY wave"
+    return (
+        first_per_key(sent, ["nik"], ["submitted_on", "wave"])
+        .join(answers.agg(*named(answered_on=utc_date("min(received_ts)"))), "nik", "left")
+        .groupBy("wave", *named(days_waited="datediff(answered_on, submitted_on)"))
+        .agg(*named(n_answered="count(*)"))
+        .selectExpr(
+            "*",
+            f"sum(n_answered) OVER ({wave} ORDER BY days_waited NULLS LAST) AS n_answered_so_far",
+            f"sum(n_answered) OVER ({wave}) AS n_submitted",
+        )
+        .where("days_waited IS NOT NULL")
+        .selectExpr("*", "n_answered_so_far / n_submitted AS answered_share")
+    )
+
+
+@job
+def label_target_progress(
+    spark: SparkSession, data_dir: str, *, target: int = defaults.BRAND_TARGET
+) -> DataFrame:
+    """Show how far each brand is from ``target`` labelled people, and how many more to submit.
+
+    ``n_to_submit`` assumes that the yield so far holds; it is null while there has been none.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    sent = warehouse.sample().where("nik IS NOT NULL").select("brand", "nik").distinct()
+    to_submit = ceil_div(f"{wide('n_lacking')} * n_submitted", "nullif(n_labelled, 0)")
+    return (
+        sent.join(labelled_people(warehouse), "nik", "left")
+        .groupBy("brand")
+        .agg(*named(n_submitted="count(*)", n_labelled="count(labelled)"))
+        .selectExpr("*", f"greatest({target} - n_labelled, 0) AS n_lacking")
+        .selectExpr("*", f"{to_submit} AS n_to_submit")
+    )

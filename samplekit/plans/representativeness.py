@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from samplekit.functions.arithmetic import rounded_percent
 from samplekit.functions.attributes import DEMOGRAPHICS, STRATUM_COLUMNS, stratum_key
 from samplekit.functions.sql import first_match, named, total
-from samplekit.operators.joins import lookup_join
 from samplekit.operators.profiles import value_counts
-from samplekit.plans.frame import frame, profiles
-from samplekit.plans.labels import labelled_people
+from samplekit.plans.frame import frame, join_by_person, profiles
+from samplekit.plans.labels import labelled_people, sampled_lines
 from samplekit.plans.quotas import count_strata, with_proportional_quota
 from samplekit.runs import job
 from samplekit.sources.warehouse import Warehouse
@@ -124,13 +123,13 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill from the whole frame to brand, province and class, to find parts without labels."""
     warehouse = Warehouse(spark, data_dir)
     levels = ("brand", "province", "ses_category")
-    submitted = warehouse.sample().select("msisdn").distinct().selectExpr("*", "true AS submitted")
-    lines = frame(warehouse).join(submitted, "msisdn", "left")
-    lines = lookup_join(lines, labelled_people(warehouse), ["nik"], "left", spread_by="msisdn")
+    lines = frame(warehouse).select("msisdn", "nik", *levels)
+    lines = lines.join(sampled_lines(warehouse), "msisdn", "left")
+    lines = join_by_person(lines, labelled_people(warehouse))
     counts = {
         "n_frame": "count(*)",
-        "n_submitted": "count(submitted)",
-        "n_labelled": "count_if(submitted AND labelled)",
+        "n_submitted": "count(sampled)",
+        "n_labelled": "count_if(sampled AND labelled)",
     }
     gaps = {"unsampled": "n_submitted = 0", "unlabelled": "n_labelled = 0"}
     return (

@@ -11,7 +11,8 @@ WITH people AS (
 ), quotas AS (
     SELECT stratum_key,
            target * n // brand_n + (
-               row_number() OVER (PARTITION BY brand ORDER BY target * n % brand_n DESC, stratum_key)
+               row_number() OVER (PARTITION BY brand
+                                  ORDER BY target * n % brand_n DESC, stratum_key)
                <= target - sum(target * n // brand_n) OVER (PARTITION BY brand)
            )::INT AS quota
     FROM strata

@@ -5,7 +5,8 @@ WITH ids AS (
     SELECT 'nik', nik, msisdn, wave, s FROM stored_sample s
 )
 SELECT id_kind, id_value, count(*) AS n_rows, count(DISTINCT s) AS n_distinct_rows,
-       count(DISTINCT wave) AS n_waves, min(wave) AS first_wave, count(DISTINCT partner) AS n_partners,
+       count(DISTINCT wave) AS n_waves, min(wave) AS first_wave,
+       count(DISTINCT partner) AS n_partners,
        max(in_wave) > 1 AS within_wave
 FROM (SELECT *, count(*) OVER (PARTITION BY id_kind, id_value, wave) AS in_wave FROM ids)
 WHERE id_value IS NOT NULL

@@ -1,12 +1,12 @@
 -- Pearson and Spearman correlations between income and the numeric features.
 WITH names AS (
-    SELECT unnest(['annual_income', 'arpu', 'bundle_tier', 'data_kb', 'roaming_events', 'tenure_days',
-                   'topup_amount', 'topup_count']) AS name,
+    SELECT unnest(['annual_income', 'arpu', 'bundle_tier', 'data_kb', 'roaming_events',
+                   'tenure_days', 'topup_amount', 'topup_count']) AS name,
            unnest(range(8)) AS place
 ), long AS (
     SELECT msisdn, unnest(range(8)) AS place,
-           unnest([annual_income, arpu, bundle_tier, data_kb, roaming_events, tenure_days, topup_amount,
-                   topup_count]) AS value
+           unnest([annual_income, arpu, bundle_tier, data_kb, roaming_events, tenure_days,
+                   topup_amount, topup_count]) AS value
     FROM training_table
     WHERE tenure_days IS NOT NULL
 ), scaled AS (

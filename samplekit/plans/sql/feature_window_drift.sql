@@ -1,8 +1,8 @@
 -- Accounts per old decile bin in the two periods.
 WITH long AS (
     SELECT period,
-           unnest(['arpu', 'data_kb', 'bundle_tier', 'roaming_events', 'topup_count', 'topup_amount'])
-               AS feature,
+           unnest(['arpu', 'data_kb', 'bundle_tier', 'roaming_events', 'topup_count',
+                   'topup_amount']) AS feature,
            unnest([arpu, data_kb, bundle_tier, roaming_events, topup_count, topup_amount]) AS value
     FROM period_features
 ), old_values AS (

@@ -13,7 +13,8 @@ WITH counted AS (
                     first_value(ses_category) OVER (
                         PARTITION BY province, neighborhood_tier_grouped
                         ORDER BY n_in_area DESC, ses_category),
-                    first_value(ses_category) OVER (ORDER BY n_overall DESC, ses_category)) AS new_class
+                    first_value(ses_category) OVER (ORDER BY n_overall DESC, ses_category))
+                        AS new_class
     FROM counted
 )
 SELECT msisdn, new_age AS age, new_class AS ses_category,

@@ -11,5 +11,6 @@ SELECT periods.msisdn, period, coalesce(sum(charge), 0)::BIGINT / 12 AS arpu,
        count(*) FILTER (event_type = 'topup') AS topup_count,
        coalesce(sum(amount) FILTER (event_type = 'topup'), 0)::BIGINT AS topup_amount
 FROM periods
-LEFT JOIN unique_events e ON e.msisdn = periods.msisdn AND event_day BETWEEN first_day AND first_day + 364
+LEFT JOIN unique_events e
+    ON e.msisdn = periods.msisdn AND event_day BETWEEN first_day AND first_day + 364
 GROUP BY periods.msisdn, period

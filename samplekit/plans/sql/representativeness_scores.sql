@@ -5,7 +5,9 @@ WITH shares AS (
     FROM sampling_frame JOIN base_values USING (msisdn)
     GROUP BY brand, dimension, value
 ), seen AS (
-    SELECT wave, brand, dimension, value, count(DISTINCT msisdn) AS lines FROM sample_values GROUP BY ALL
+    SELECT wave, brand, dimension, value, count(DISTINCT msisdn) AS lines
+    FROM sample_values
+    GROUP BY ALL
 ), cells AS (
     SELECT wave, brand, dimension, share, coalesce(lines, 0) AS observed,
            (sum(lines) OVER (PARTITION BY wave, brand, dimension))::BIGINT AS n

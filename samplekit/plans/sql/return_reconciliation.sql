@@ -1,7 +1,8 @@
 -- Each person's submission against the provider's answers.
 SELECT nik, min(submitted_on) AS first_submitted,
        make_timestamp(epoch_us(min(received_ts)))::DATE AS first_answered,
-       (first_answered - first_submitted)::INT AS turnaround_days, count(DISTINCT return_id) AS n_answers,
+       (first_answered - first_submitted)::INT AS turnaround_days,
+       count(DISTINCT return_id) AS n_answers,
        CASE WHEN count(wave) = 0 THEN 'unsolicited'
             WHEN n_answers = 0 THEN 'unanswered'
             WHEN bool_or(match_status = 'matched') THEN 'matched'

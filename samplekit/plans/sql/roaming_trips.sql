@@ -1,12 +1,14 @@
 -- Roaming events joined into trips.
 WITH gaps AS (
     SELECT *,
-           epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER (PARTITION BY msisdn ORDER BY event_ts) AS gap
+           epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER (PARTITION BY msisdn ORDER BY event_ts)
+               AS gap
     FROM unique_events
     WHERE event_type = 'roaming' AND msisdn IS NOT NULL AND event_ts IS NOT NULL
 ), numbered AS (
     SELECT *,
-           1 + count(*) FILTER (gap > 72 * 3600e6) OVER (PARTITION BY msisdn ORDER BY event_ts) AS trip_no
+           1 + count(*) FILTER (gap > 72 * 3600e6) OVER (PARTITION BY msisdn ORDER BY event_ts)
+               AS trip_no
     FROM gaps
 )
 SELECT msisdn, trip_no, min(event_ts) AS started, max(event_ts) AS ended, count(*) AS n_events,

@@ -1,6 +1,7 @@
 -- The issues of each sampled line.
 WITH sent AS (
-    SELECT wave, msisdn, min(submitted_on) AS submitted_on, list(nik) AS niks, list(age_bin) AS age_bins
+    SELECT wave, msisdn, min(submitted_on) AS submitted_on, list(nik) AS niks,
+           list(age_bin) AS age_bins
     FROM stored_sample
     GROUP BY ALL
 ), tests AS (

@@ -1,13 +1,15 @@
 -- Sampled lines outside Tukey's fences.
 WITH metrics AS (
-    SELECT msisdn, unnest(['spend', 'data_kb', 'topup_count', 'topup_amount', 'tenure_days']) AS metric,
+    SELECT msisdn,
+           unnest(['spend', 'data_kb', 'topup_count', 'topup_amount', 'tenure_days']) AS metric,
            unnest([round(12 * arpu)::BIGINT, data_kb, topup_count, topup_amount, tenure_days])
                AS metric_value
     FROM subscriber_features
     WHERE msisdn IN (SELECT msisdn FROM stored_sample)
 ), quartiles AS (
     SELECT metric, list_sort(list(metric_value)) AS sorted,
-           sorted[(count(metric_value) + 3) // 4] AS q1, sorted[(3 * count(metric_value) + 3) // 4] AS q3
+           sorted[(count(metric_value) + 3) // 4] AS q1,
+           sorted[(3 * count(metric_value) + 3) // 4] AS q3
     FROM metrics
     GROUP BY metric
 )

@@ -14,6 +14,7 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT *, 100 * n_sample / nullif(sum(n_sample) OVER whole, 0) AS sample_pct,
-       100 * n_base / nullif(sum(n_base) OVER whole, 0) AS base_pct, sample_pct - base_pct AS diff_points
+       100 * n_base / nullif(sum(n_base) OVER whole, 0) AS base_pct,
+       sample_pct - base_pct AS diff_points
 FROM paired
 WINDOW whole AS (PARTITION BY wave, dimension)

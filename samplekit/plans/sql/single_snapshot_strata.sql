@@ -11,7 +11,9 @@ WITH registered AS (
     SELECT msisdn, partition_month,
            [brand, province, user_persona, age_bin, neighborhood_tier_grouped, cat] AS parts,
            array_to_string(parts, '||') AS stratum_key
-    FROM snapshots JOIN registered USING (msisdn, month) JOIN classes USING (msisdn, partition_month)
+    FROM snapshots
+    JOIN registered USING (msisdn, month)
+    JOIN classes USING (msisdn, partition_month)
     WHERE list_count(parts) = 6
 ), calendar AS (
     SELECT partition_month, lag(partition_month) OVER (ORDER BY partition_month) AS month_before

@@ -10,8 +10,8 @@ WITH strata AS (
 ), counts AS (
     SELECT frame_share, coalesce(expected_match_pct, 40) AS guess,
            unnest(['random', 'stratified', 'quota']) AS strategy,
-           unnest([frame_share * (SELECT n FROM unstratified_size), stratified_n, coalesce(planned, 0)])
-               AS expected
+           unnest([frame_share * (SELECT n FROM unstratified_size), stratified_n,
+                   coalesce(planned, 0)]) AS expected
     FROM cells
     LEFT JOIN quota_shortfall USING (age_bin, ses_category)
     LEFT JOIN quota_targets USING (age_bin, ses_category)
@@ -21,5 +21,6 @@ WITH strata AS (
 SELECT strategy, round(coalesce(sum(expected), 0))::BIGINT AS sample_n,
        sum(share * guess) AS match_pct, 100 / nullif(match_pct, 0) AS multiplier,
        sum(least(share, frame_share)) FILTER (share IS NOT NULL) AS mix_overlap
-FROM (SELECT unnest(['random', 'stratified', 'quota']) AS strategy) LEFT JOIN shares USING (strategy)
+FROM (SELECT unnest(['random', 'stratified', 'quota']) AS strategy)
+LEFT JOIN shares USING (strategy)
 GROUP BY strategy

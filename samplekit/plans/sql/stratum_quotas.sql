@@ -11,7 +11,8 @@ WITH strata AS (
 )
 SELECT *,
        floor_quota + (
-           row_number() OVER (PARTITION BY brand ORDER BY target * stratum_n % brand_n DESC, stratum_key)
+           row_number() OVER (PARTITION BY brand
+                              ORDER BY target * stratum_n % brand_n DESC, stratum_key)
            <= target - sum(floor_quota) OVER (PARTITION BY brand)
        )::INT AS quota
 FROM shares

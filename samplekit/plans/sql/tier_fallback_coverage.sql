@@ -1,5 +1,7 @@
 -- Profile rows by the origin of their neighbourhood tier.
-WITH cells AS (SELECT geohash_6, min(neighborhood_tier) AS lookup_tier FROM geohash_tier GROUP BY ALL)
+WITH cells AS (
+    SELECT geohash_6, min(neighborhood_tier) AS lookup_tier FROM geohash_tier GROUP BY ALL
+)
 SELECT CASE WHEN regexp_matches(msisdn, '^628(1[4-6]|5[5-8])') THEN 'brand_a'
             WHEN regexp_matches(msisdn, '^6289[5-9]') THEN 'brand_b'
        END AS brand,

@@ -1,7 +1,8 @@
 -- Each line's top-up amounts and the gaps between them.
 WITH topups AS (
     SELECT msisdn, amount, event_ts, count(*) OVER (PARTITION BY msisdn, amount) AS repeats,
-           (epoch_us(event_ts) - lag(epoch_us(event_ts)) OVER (PARTITION BY msisdn ORDER BY event_ts))
+           (epoch_us(event_ts) - lag(epoch_us(event_ts))
+               OVER (PARTITION BY msisdn ORDER BY event_ts))
                / 3600e6 AS gap
     FROM unique_events
     WHERE event_type = 'topup' AND amount > 0 AND msisdn IS NOT NULL AND event_ts IS NOT NULL

@@ -16,12 +16,7 @@ from samplekit.operators.draw import draw_per_stratum
 from samplekit.operators.rows import category_counts
 from samplekit.plans.frame import FRAME_SOURCES, SAMPLE_COLUMNS, frame_of, identities, profiles
 from samplekit.plans.gate import enforce_gate
-from samplekit.plans.handoff import (
-    DELIVERED_COLUMNS,
-    PLACEHOLDER_SALT,
-    pseudonymised,
-    reads_back_as,
-)
+from samplekit.plans.handoff import FIELD_PURPOSES, PLACEHOLDER_SALT, pseudonymised, reads_back_as
 from samplekit.plans.quotas import brand_strata, with_proportional_quota
 from samplekit.plans.universe import eligibility
 from samplekit.runs import Run, job
@@ -31,19 +26,6 @@ from samplekit.sources.warehouse import Warehouse
 
 SUBMISSION_RECORD = "submission.json"
 
-# What each delivered field is and why it is shared, for the privacy sign-off.
-FIELD_PURPOSES = {
-    "hash_msisdn": "salted hash of the phone number, to link answers back to lines",
-    "nik": "national id in clear, the key on which the provider matches",
-    "kabupaten": "district, for information",
-    "province": "province, a stratum",
-    "user_persona": "behavioural segment, a stratum",
-    "age_bin": "age group, a stratum",
-    "neighborhood_tier": "neighbourhood tier, for information",
-    "neighborhood_tier_grouped": "neighbourhood tier group, a stratum",
-    "ses_category": "socioeconomic class, a stratum",
-}
-
 
 @dataclass(frozen=True)
 class _Design:
@@ -92,7 +74,7 @@ def validation_sampling_run(
 
     delivery = run.table("delivery", file_format=FORMATS[file_format])
     if not delivery.exists:
-        run.record("personal_fields", **{name: FIELD_PURPOSES[name] for name in DELIVERED_COLUMNS})
+        run.record("personal_fields", **FIELD_PURPOSES)
         outgoing = pseudonymised(run, sample, salt)
         delivery.replace(outgoing, audit=reads_back_as(outgoing))
 

@@ -14,10 +14,10 @@ from samplekit.operators.ranks import MEDIAN, even_cuts, quantile, ranked_values
 from samplekit.operators.rows import most_frequent
 from samplekit.operators.timeline import gap_statistics, session_parts
 from samplekit.plans.features import (
-    SIGNALS,
     USAGE_FEATURES,
     each_event_once,
     signal_inputs,
+    signal_totals,
     usage_signals,
 )
 from samplekit.runs import job
@@ -25,7 +25,7 @@ from samplekit.sources.scratch import materialise
 from samplekit.sources.warehouse import Warehouse
 
 # The sketch's rank error is at most the group's size divided by this.
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 1000
 
 _HAS_LINE_AND_TIME = all_present(["msisdn", "event_ts"])
 
@@ -193,9 +193,9 @@ def _features_of_two_periods(warehouse: Warehouse, old: Period, new: Period) ->
     in_either = " OR ".join(period.contains("event_ts") for period in periods.values())
     events = warehouse.read("usage_events").where(in_either)
     sums = {
-        f"{side}_{name}": f"{signal.combine}({signal.contribution}) FILTER (WHERE in_{side})"
+        f"{side}_{name}": f"{aggregate} FILTER (WHERE in_{side})"
         for side in periods
-        for name, signal in SIGNALS.items()
+        for name, aggregate in signal_totals().items()
     }
     usage = each_event_once(events, "msisdn", *flags, *signal_inputs())
     arpu = [f"{side}_spend / {period.months} AS {side}_arpu" for side, period in periods.items()]

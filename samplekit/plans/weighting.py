@@ -6,8 +6,8 @@ from samplekit import defaults
 from samplekit.functions.sql import named
 from samplekit.operators.joins import lookup_join
 from samplekit.operators.raking import rake
-from samplekit.plans.frame import frame
-from samplekit.plans.labels import incomes_of_year, labelled_people
+from samplekit.plans.frame import frame, join_by_person
+from samplekit.plans.labels import incomes_of_year, labelled_people, sampled_lines
 from samplekit.runs import Run, job
 from samplekit.sources.scratch import materialise
 from samplekit.sources.warehouse import Warehouse
@@ -20,10 +20,8 @@ RAKING_MARGINS = ("brand", "age_bin", "neighborhood_tier_grouped", "ses_category
 def sample_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight each sampled line by how many lines of its brand, age and class it stands for."""
     warehouse = Warehouse(spark, data_dir)
-    sampled = warehouse.sample().select("msisdn").distinct().selectExpr("*", "true AS sampled")
-    lines = materialise(
-        frame(warehouse).select("msisdn", *WEIGHTING_CELL).join(sampled, "msisdn", "left")
-    )
+    lines = frame(warehouse).select("msisdn", *WEIGHTING_CELL)
+    lines = materialise(lines.join(sampled_lines(warehouse), "msisdn", "left"))
     mean_weight = "(sum(cell_n) OVER () / sum(sampled_n) OVER ())"
     cells = (
         lines.groupBy(*WEIGHTING_CELL)
@@ -47,10 +45,8 @@ def raking_weights(
     """
     run = Run(spark, "raking_weights", output_dir)
     warehouse = Warehouse(spark, data_dir)
-    lines = lookup_join(
-        frame(warehouse), labelled_people(warehouse), ["nik"], "left", spread_by="msisdn"
-    )
-    lines = materialise(lines.select("msisdn", *RAKING_MARGINS, "labelled"))
+    lines = frame(warehouse).select("msisdn", "nik", *RAKING_MARGINS)
+    lines = materialise(join_by_person(lines, labelled_people(warehouse)).drop("nik"))
     raking = rake(lines, RAKING_MARGINS, responded="labelled", key="msisdn")
     run.record(
         "raked", warn=not raking.converged, passes=raking.iterations, totals_met=raking.converged
@@ -68,8 +64,8 @@ def weighted_income_estimate(
     the classes that do.
     """
     warehouse = Warehouse(spark, data_dir)
-    incomes = incomes_of_year(warehouse, tax_year)
-    lines = lookup_join(frame(warehouse), incomes, ["nik"], "left", spread_by="msisdn")
+    lines = frame(warehouse).select("msisdn", "nik", "province", "ses_category")
+    lines = join_by_person(lines, incomes_of_year(warehouse, tax_year))
     cells = named(
         size="count(*)",
         n="count(annual_income)",

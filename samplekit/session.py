@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Intermediate results hold personal data and should not outlive their use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording Python call sites costs a dozen JVM calls for each column expression.

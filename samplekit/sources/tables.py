@@ -7,7 +7,7 @@ the folders now making up the table::
     <table>/data/load=<id>/[<partition>=<value>/]part-...
     <table>/versions/00000007.json
 
-Superseded folders stay where they are; removing them is left to the storage's retention rules.
+Nothing is ever deleted here. A table can list its superseded folders for its owner to clear away.
 """
 
 import uuid
@@ -64,6 +64,11 @@ class StoredTable:
         """The folders that hold the current rows, for readers outside this library."""
         return self._full_paths(self._current["folders"])
 
+    def superseded_folders(self) -> list[str]:
+        """The writes that no current row is in. Ask only while no job is writing the table."""
+        in_use = {folder.partition("/")[0] for folder in self._current["folders"]}
+        return self._full_paths(sorted(set(self._folder.names_in("data")) - in_use))
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what the returned frame reads."""
         if self._current["schema"] is None:

@@ -1,17 +1,14 @@
 """Tables that follow the usage stream, counting each event once however late it is replayed."""
 
-from collections.abc import Callable, Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from samplekit.functions.dates import MICROS_PER_HOUR, micros_between, utc_date, utc_month
+from samplekit.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
 from samplekit.functions.sql import is_in, named, total
-from samplekit.operators.rows import categories
-from samplekit.plans.features import SIGNALS, or_zero, signal_inputs, sum_signals
+from samplekit.plans.features import SIGNALS, combined_totals, or_zero, signal_inputs, signal_totals
 from samplekit.runs import Run, job
 from samplekit.sources.warehouse import Warehouse
-from samplekit.streaming.batches import drain, has_batch, upsert
+from samplekit.streaming.batches import has_batch, upsert
+from samplekit.streaming.replays import Months, drain_new_events
 
 _DAILY_SCHEMA = (
     "event_day date, event_type string, n_events bigint, amount bigint, volume_kb bigint,"
@@ -22,36 +19,6 @@ _MONTHLY_SCHEMA = (
     " roaming_events bigint, topup_count bigint, topup_amount bigint"
 )
 
-Months = Sequence[date | None]
-
-
-def drain_new_events(
-    run: Run, events: DataFrame, apply: Callable[[DataFrame, Months, int], None]
-) -> None:
-    """Call ``apply`` with each batch's unseen events, their ``month_start`` values and its number.
-
-    The ids seen so far are stored by the month of their event. A replay has the same month as its
-    original, so a batch is compared only with the months that it touches. Its own ids are added
-    last: until then, a restart finds the same events to be new.
-    """
-    ledger = run.table(
-        "seen_events", partition_by=["month_start"], schema="event_id bigint, month_start date"
-    )
-
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(ledger, batch_id):
-            return
-        months = categories(batch, "month_start")
-        seen = ledger.read().where(is_in("month_start", months))
-        new_events = batch.distinct().join(seen, "event_id", "left_anti").persist()
-        try:
-            apply(new_events, months, batch_id)
-            ledger.append(new_events.select("event_id", "month_start"), notes={"batch_id": batch_id})
-        finally:
-            new_events.unpersist()
-
-    drain(run, events.selectExpr("*", f"{utc_month('event_ts')} AS month_start"), take_in)
-
 
 @job
 def stream_daily_usage(
@@ -122,10 +89,10 @@ def stream_monthly_features(
     def apply(events: DataFrame, months: Months, batch_id: int) -> None:
         if has_batch(table, batch_id):
             return
-        changes = sum_signals(events, key).join(accounts, "msisdn", "left_semi")
+        totals = events.groupBy(*key).agg(*named(**signal_totals()))
+        changes = totals.join(accounts, "msisdn", "left_semi")
         stored = table.read().where(is_in("month_start", months))
-        combined = named(**{name: f"{signal.combine}({name})" for name, signal in SIGNALS.items()})
-        merged = stored.unionByName(changes).groupBy(*key).agg(*combined)
+        merged = stored.unionByName(changes).groupBy(*key).agg(*named(**combined_totals()))
         table.replace_partitions(merged, notes={"batch_id": batch_id})
 
     stream = warehouse.stream("usage_events", files_per_batch).where("event_ts IS NOT NULL")

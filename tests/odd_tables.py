@@ -22,7 +22,7 @@ TIERS = ["Upper High", "Lower High", "Upper Med", "Lower Med", "Low"]
 PROVINCES = ["North"] * 5 + ["north", "Île, \"Old\"", "～", "\U0001f334"]
 DISTRICTS = ["Port", "Hill", "*", " Bay ", "two\r\nlines", "back\\slash"]
 ODD_TEXT = [None, "", " ", "(null)"]
-BAD_NUMBERS = [None, "", "628", "0814123456789", "+62814123456789", "628141234567 ", "62999123456789"]
+BAD_NUMBERS = [None, "", "628", "08141234567", "+628141234567", "628141234567 ", "629991234567"]
 BAD_NIKS = [
     None,
     "",
@@ -111,11 +111,11 @@ class _Maker:
         return self.with_copies([(cell, self.mostly(TIERS, [None, ""])) for cell in cells])
 
     def accounts(self):
-        activations = [date(2025, 10, 3), date(2025, 10, 4), date(2026, 5, 1), date(1970, 1, 1), None]
+        odd_days = [date(2025, 10, 3), date(2025, 10, 4), date(2026, 5, 1), date(1970, 1, 1), None]
         return [
             (
                 line,
-                self.mostly([date(2015 + n, 1 + n, 1) for n in range(10)], activations, 0.25),
+                self.mostly([date(2015 + n, 1 + n, 1) for n in range(10)], odd_days, 0.25),
                 self.mostly(["active"], ["ACTIVE", "churned", None]),
                 self.mostly(["prepaid", "postpaid"], [None]),
                 self.mostly(["basic", "entry", "mid", "high", "flagship"], [None, "Mid"]),
@@ -130,8 +130,9 @@ class _Maker:
         tick = timedelta(microseconds=1)
         types = ["data", "voice", "bundle", "topup", "topup", "roaming", "roaming"]
         rows = []
-        for event_id in range(8 * N_LINES * 2):
-            time = self.pick(edges) + timedelta(hours=self.pick(hours)) + self.pick([-1, 0, 1]) * tick
+        for event_id in [-(2**63), 2**63 - 1, *range(-100, 16 * N_LINES)]:
+            time = self.pick(edges) + timedelta(hours=self.pick(hours))
+            time += self.pick([-1, 0, 1]) * tick
             delay = timedelta(hours=self.pick([-1, 0, 1, 48, 700])) + self.pick([0, 1]) * tick
             rows.append(
                 (

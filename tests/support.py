@@ -125,8 +125,8 @@ def tuples(rows: DataFrame) -> list[tuple]:
 def assert_same_rows(actual: Sequence[dict], expected: Sequence[dict]) -> None:
     """Compare as multisets; floats need only agree to nine digits."""
     assert len(actual) == len(expected)
-    pairs = zip(*(sorted(side, key=lambda row: _order(row.values())) for side in (actual, expected)))
-    for found, wanted in pairs:
+    sides = (sorted(side, key=lambda row: _order(row.values())) for side in (actual, expected))
+    for found, wanted in zip(*sides):
         assert list(found) == list(wanted)
         assert all(_agree(found[name], wanted[name]) for name in found), f"{found} != {wanted}"
 

@@ -19,7 +19,7 @@ from tests.support import frame, tuples
         pytest.param([10, 20, 35, 35], 13, [1, 3, 5, 4], id="tie goes to the smaller key"),
         pytest.param([3, 3, 4], 7, [2, 2, 3], id="plain"),
         pytest.param([3, 3, 4], 0, [0, 0, 0], id="no slots"),
-        pytest.param([13, 37, 36, 10, 27, 20], 121, [11, 31, 31, 8, 23, 17], id="floats miss a tie"),
+        pytest.param([13, 37, 36, 10, 27, 20], 121, [11, 31, 31, 8, 23, 17], id="lost in floats"),
         pytest.param([10**12, 2 * 10**12], 10**11, [33333333333, 66666666667], id="beyond 64 bits"),
     ],
 )

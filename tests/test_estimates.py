@@ -79,7 +79,8 @@ def test_usage_percentiles_are_amounts_near_the_true_rank(spark, any_dir):
     groups = {}
     for event in defined(any_dir, "unique_events"):
         if event["event_ts"] and event["amount"] is not None:
-            groups.setdefault((event["month_start"], event["event_type"]), []).append(event["amount"])
+            group = event["month_start"], event["event_type"]
+            groups.setdefault(group, []).append(event["amount"])
     estimates = tuples(approx_usage_quantiles(spark, any_dir))
     assert len(set(estimates)) == 5 * len(groups)
     for month, event_type, pct, n, amount in estimates:

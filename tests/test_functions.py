@@ -30,7 +30,8 @@ def test_is_in_takes_null_and_an_empty_list(spark):
 def test_a_national_id_needs_a_possible_day_and_month(spark):
     birthdays = [(day, month) for day in range(100) for month in (0, 1, 2, 12, 13)]
     ids = [f"123456{day:02d}{month:02d}900001" for day, month in birthdays]
-    expected = [(1 <= day <= 31 or 41 <= day <= 71) and 1 <= month <= 12 for day, month in birthdays]
+    possible_days = {*range(1, 32), *range(41, 72)}
+    expected = [day in possible_days and 1 <= month <= 12 for day, month in birthdays]
     assert apply(spark, identifiers.is_valid_nik("x"), "string", ids) == expected
     assert apply(spark, f"{identifiers.nik_verdict('x')} = 'valid'", "string", ids) == expected
 

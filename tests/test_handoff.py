@@ -87,7 +87,7 @@ def test_delivering_again_replaces_only_those_waves(spark, tmp_path, out):
     expected = [(1, hashed("6281400000001")), (2, hashed("6281400000004"))]
     assert tuples(delivered.select("wave", "hash_msisdn")) == expected
     held_back = StoredTable(spark, f"{out}/held_back").read().select("wave", "reason")
-    assert tuples(held_back) == [(2, "conflicting_rows"), (2, "conflicting_rows"), (3, "invalid_nik")]
+    assert tuples(held_back) == [(2, "conflicting_rows")] * 2 + [(3, "invalid_nik")]
     record = logged(out, "delivered")[-1]
     assert {wave["wave"]: wave["n_delivered"] for wave in record["waves"]} == {2: 1, 3: 0}
 

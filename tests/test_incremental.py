@@ -44,7 +44,8 @@ def test_class_merge_resumes_at_the_first_missing_month(spark, odd_dir, out):
     for _ in range(2):
         merged = records(latest_ses_merge(spark, odd_dir, output_dir=out))
         assert_same_rows(merged, defined(odd_dir, "latest_ses_merge"))
-    assert [entry["months"] for entry in logged(out, "merged")] == [["2026-03-01", "2026-04-01"], []]
+    months_per_run = [entry["months"] for entry in logged(out, "merged")]
+    assert months_per_run == [["2026-03-01", "2026-04-01"], []]
 
 
 def test_class_merge_takes_in_a_month_that_comes_late(spark, tmp_path, out):

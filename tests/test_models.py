@@ -76,7 +76,8 @@ def one_label_each_dir(tmp_path_factory):
             (line, nik, "brand_a", *[None] * 7, 1, date(2026, 1, 1)) for line, nik in people.items()
         ],
         "provider_returns": [
-            (n, nik, 2025, "matched", 1000 * n, MID_2025) for n, nik in enumerate(people.values(), 1)
+            (n, nik, 2025, "matched", 1000 * n, MID_2025)
+            for n, nik in enumerate(people.values(), 1)
         ],
     }
     return write_warehouse(tmp_path_factory.mktemp("one_label"), tables)
@@ -103,12 +104,13 @@ def test_signal_importance_refits_without_each_family(spark, any_dir):
         "topups": ["topup_count", "topup_amount"],
     }
     rows, lines = defined(any_dir, "training_table"), labelled_lines(any_dir)
+    sides = lines.groupby("split_name")
     found = tuples(baseline.income_signal_importance(spark, any_dir))
     assert [row[0] for row in found] == list(families)
     for family, *results in found:
         names = [name for name in NUMERIC + DEVICES if name not in families[family]]
         predictions = pd.Series(ridge_predictions(rows, names), [row["msisdn"] for row in rows])
-        errors = [rmse(lines[lines["split_name"] == side], predictions) for side in ("train", "test")]
+        errors = [rmse(sides.get_group(side), predictions) for side in ("train", "test")]
         assert results == pytest.approx([len(names), *errors], rel=1e-9)
 
 
@@ -291,7 +293,8 @@ def test_match_propensity_beats_the_overall_rate(spark, medium_dir):
            FROM stored_sample s WHERE nik IS NOT NULL""",
     ).to_pandas()
     outcomes = dict(examples.query("held_out")[["nik", "matched"]].to_numpy())
-    truth = {row["msisdn"]: outcomes.get(row["nik"]) for row in defined(medium_dir, "sampling_frame")}
+    lines = defined(medium_dir, "sampling_frame")
+    truth = {line["msisdn"]: outcomes.get(line["nik"]) for line in lines}
 
     found = by_line(match_propensity_model(spark, medium_dir))
     assert found["held_out_match"].to_dict() == truth
@@ -354,7 +357,7 @@ def test_few_distinct_points_each_get_a_segment(spark, tmp_path, n_points):
     assert found["distance"].max() < 1e-9
 
 
-def test_applicability_distrusts_machines_minors_and_rarely_labelled_segments(spark, medium_dir, out):
+def test_applicability_distrusts_machines_minors_and_thin_segments(spark, medium_dir, out):
     found = by_line(model_applicability_report(spark, medium_dir, output_dir=out))
     assert len(found) == len(query(medium_dir, "FROM subscriber_accounts"))
     assert found["trusted"].equals(found["line_doubts"].isna() & found["segment_doubts"].isna())

@@ -28,7 +28,8 @@ NO_COALESCING = {
 
 def test_first_per_key_puts_nulls_last(spark):
     rows = [("a", None, 1), ("a", "y", 3), ("a", "y", 2), ("b", None, 9), (None, "z", 0)]
-    first = row_operators.first_per_key(frame(spark, "k string, x string, y int", rows), ["k"], "xy")
+    table = frame(spark, "k string, x string, y int", rows)
+    first = row_operators.first_per_key(table, ["k"], ["x", "y"])
     assert tuples(first) == [("a", "y", 2), ("b", None, 9), (None, "z", 0)]
 
 
@@ -101,9 +102,10 @@ def at_hours(spark, hours_by_key):
 
 
 def test_gaps_are_found_within_and_between_hours(spark):
-    events = at_hours(spark, {"alone": [5], "brief": [0, 0.25, 0.75], "long": [0, 0, 24, 47.5, 100]})
-    gaps = gap_statistics(events, "key", "time", short_hours=24).drop("last_time")
-    assert tuples(gaps) == [("alone", None, None, 0), ("brief", 0.375, 0.5, 2), ("long", 25, 52.5, 2)]
+    hours = {"alone": [5], "brief": [0, 0.25, 0.75], "long": [0, 0, 24, 47.5, 100]}
+    gaps = gap_statistics(at_hours(spark, hours), "key", "time", short_hours=24)
+    expected = [("alone", None, None, 0), ("brief", 0.375, 0.5, 2), ("long", 25, 52.5, 2)]
+    assert tuples(gaps.drop("last_time")) == expected
 
 
 def test_a_session_ends_only_after_more_than_the_gap(spark):

@@ -35,11 +35,12 @@ def test_a_failed_write_or_audit_leaves_the_table_whole(spark, out):
 
 def test_a_reader_keeps_its_version_and_no_file_is_removed(spark, out):
     table = StoredTable(spark, out).replace(parts(spark, ("old", 1)))
-    earlier, files = table.read(), set(Path(out).rglob("*"))
+    earlier, folders, files = table.read(), table.folders, set(Path(out).rglob("*"))
     table.replace(parts(spark, ("new", 1)), notes={"step": 2}).append(parts(spark, ("more", 2)))
     assert tuples(earlier) == [("old", 1)]
     assert tuples(StoredTable(spark, out).read()) == [("more", 2), ("new", 1)]
     assert files < set(Path(out).rglob("*"))
+    assert table.superseded_folders() == folders
 
 
 def test_only_written_or_named_partitions_are_replaced(spark, out):

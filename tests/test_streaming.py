@@ -85,4 +85,4 @@ def test_the_tracker_lists_every_wave_before_any_file_arrives(spark, tmp_path):
     add_file(tmp_path, "stored_sample", odd_tables()["stored_sample"])
     Path(tmp_path, "provider_returns.parquet").mkdir()
     tracker = records(stream_match_tracker(spark, tmp_path))
-    assert sorted((row["wave"], row["n_answered"]) for row in tracker) == [(n, 0) for n in range(1, 5)]
+    assert {row["wave"]: row["n_answered"] for row in tracker} == {1: 0, 2: 0, 3: 0, 4: 0}
