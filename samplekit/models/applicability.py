@@ -15,7 +15,7 @@ from samplekit.models.inputs import IS_TRAIN, LINEAR_INPUTS, LOG_INCOME, LOG_INP
 from samplekit.models.ridge import fit_ridge, income_moments
 from samplekit.operators.joins import lookup_join
 from samplekit.operators.moments import Moments, weighted_sum
-from samplekit.plans.features import USAGE_FEATURES, base_features, training_rows
+from samplekit.plans.features import USAGE_FEATURES, base_features_per_period, training_rows
 from samplekit.plans.frame import profiles
 from samplekit.plans.labels import sampled_lines
 from samplekit.runs import Run, job
@@ -51,7 +51,8 @@ def model_applicability_report(
     """
     run = Run(spark, "model_applicability_report", output_dir)
     warehouse = Warehouse(spark, data_dir)
-    labelled = materialise(training_rows(warehouse))
+    past, current = base_features_per_period(warehouse, defaults.LABEL_PERIOD, period)
+    labelled = materialise(training_rows(warehouse, past))
     evidence = income_moments(labelled.where(IS_TRAIN), LINEAR_INPUTS)
     error = f"{fit_ridge(evidence, LINEAR_INPUTS).prediction} - {LOG_INCOME}"
 
@@ -61,8 +62,7 @@ def model_applicability_report(
         "unlike_labelled_lines": _is_far_from(evidence),
     }
     lines = materialise(
-        base_features(warehouse, period)
-        .join(profiles(warehouse), "msisdn", "left")
+        current.join(profiles(warehouse), "msisdn", "left")
         .join(sampled_lines(warehouse), "msisdn", "left")
         .selectExpr("msisdn", *SEGMENT, "sampled", f"{_listed(line_doubts)} AS line_doubts")
         .join(labelled.selectExpr("msisdn", "nik", f"{error} AS error"), "msisdn", "left")

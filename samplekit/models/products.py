@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from samplekit.functions.sql import first_match, literal, named
 from samplekit.models.baseline import fit_baseline
 from samplekit.models.inputs import IS_TRAIN, with_vector
-from samplekit.models.regressors import DEFAULT_SETTING, SETTINGS, split_labelled_lines
+from samplekit.models.regressors import DEFAULT_SETTING, SETTINGS, split_lines
 from samplekit.operators.ranks import cut_points, part_number
 from samplekit.operators.rows import measure
 from samplekit.plans.features import training_rows
@@ -26,7 +26,7 @@ def income_band_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     The bands are thirds of the train lines. A regression first orders the lines by income, which
     uses more of each label than its band; a logistic model then turns that score into chances.
     """
-    split = split_labelled_lines(Warehouse(spark, data_dir))
+    split = split_lines(training_rows(Warehouse(spark, data_dir)))
     chances = [f"p_{band}" for band in BANDS]
     if not split.n_train:
         bands = (f"string(NULL) AS {name}" for name in ("actual_band", "predicted_band"))

@@ -27,11 +27,10 @@ from samplekit.models.inputs import (
 )
 from samplekit.models.ridge import rmse
 from samplekit.operators.rows import measure
-from samplekit.plans.features import FEATURES, training_rows
+from samplekit.plans.features import FEATURES
 from samplekit.runs import Run
 from samplekit.sources.files import Folder
 from samplekit.sources.scratch import materialise
-from samplekit.sources.warehouse import Warehouse
 
 _KINDS = {
     "ridge": (LinearRegression, LinearRegressionModel),
@@ -111,9 +110,9 @@ class Split:
     n_test: int
 
 
-def split_labelled_lines(warehouse: Warehouse) -> Split:
-    """Build the training table and divide it."""
-    labelled = materialise(training_rows(warehouse))
+def split_lines(labelled: DataFrame) -> Split:
+    """Divide the rows of the training table."""
+    labelled = materialise(labelled)
     sizes = measure(labelled, n_train=f"count_if({IS_TRAIN})", n_test=f"count_if({IS_TEST})")
     train = in_fixed_layout(labelled.where(IS_TRAIN), sizes["n_train"])
     return Split(train, labelled.where(IS_TEST), **sizes)

@@ -9,7 +9,12 @@ from samplekit.models import regressors
 from samplekit.models.inputs import LOG_INCOME
 from samplekit.models.regressors import DEFAULT_SETTING, SETTINGS, IncomeModel, Split
 from samplekit.operators.ranks import cut_points, part_number
-from samplekit.plans.features import base_features, line_labels
+from samplekit.plans.features import (
+    base_features,
+    base_features_per_period,
+    line_labels,
+    training_rows,
+)
 from samplekit.runs import Run, job
 from samplekit.sources.files import Folder
 from samplekit.sources.scratch import materialise
@@ -29,7 +34,7 @@ def income_train(
     Returns its predictions for the held-out lines.
     """
     run = Run(spark, "income_train", output_dir)
-    split = regressors.split_labelled_lines(Warehouse(spark, data_dir))
+    split = regressors.split_lines(training_rows(Warehouse(spark, data_dir)))
     if not split.n_train:
         raise SourceError("there are no labelled lines to train on")
     tested = _train(run, split, setting).predict(split.test)
@@ -50,7 +55,7 @@ def income_score(
     run = Run(spark, "income_score", output_dir)
     warehouse = Warehouse(spark, data_dir)
     model, version = regressors.load(Folder(spark, model_dir), version)
-    lines = _lines_to_score(warehouse, period, line_labels(warehouse))
+    lines = _mark_labelled(base_features(warehouse, period), line_labels(warehouse))
     return run.publish("scores", _scores(model, lines), model_version=version, period=period)
 
 
@@ -70,8 +75,9 @@ def income_train_and_score(
     """
     run = Run(spark, "income_train_and_score", output_dir)
     warehouse = Warehouse(spark, data_dir)
-    split = regressors.split_labelled_lines(warehouse)
-    lines = _lines_to_score(warehouse, period, split.train.unionByName(split.test))
+    past, current = base_features_per_period(warehouse, defaults.LABEL_PERIOD, period)
+    split = regressors.split_lines(training_rows(warehouse, past))
+    lines = _mark_labelled(current, split.train.unionByName(split.test))
     if not split.n_train:
         run.record("no_model", warn=True, n_train=0)
         unknown = ("double(NULL) AS predicted_income", "int(NULL) AS income_decile")
@@ -87,9 +93,8 @@ def _train(run: Run, split: Split, setting: str) -> IncomeModel:
     return model
 
 
-def _lines_to_score(warehouse: Warehouse, period: Period, labelled: DataFrame) -> DataFrame:
-    holders = labelled.select("msisdn", "nik")
-    lines = base_features(warehouse, period).join(holders, "msisdn", "left")
+def _mark_labelled(features: DataFrame, labelled: DataFrame) -> DataFrame:
+    lines = features.join(labelled.select("msisdn", "nik"), "msisdn", "left")
     return lines.selectExpr("* EXCEPT (nik)", "nik IS NOT NULL AS labelled")
 
 

@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.concurrency import in_parallel
-from samplekit.models.regressors import SETTINGS, Setting, register, split_labelled_lines
+from samplekit.models.regressors import SETTINGS, Setting, register, split_lines
 from samplekit.operators.rows import categories
+from samplekit.plans.features import training_rows
 from samplekit.runs import Run, job
 from samplekit.sources.warehouse import Warehouse
 
@@ -60,7 +61,7 @@ def income_model_tuning(
     The held-out people are used once, after the choice, so their error is an honest estimate.
     """
     run = Run(spark, "income_model_tuning", output_dir)
-    split = split_labelled_lines(Warehouse(spark, data_dir))
+    split = split_lines(training_rows(Warehouse(spark, data_dir)))
     errors = cross_validate(split.train, list(SETTINGS.values()), n_folds)
     best, test_rmse = min(errors, key=errors.get, default=None), None
     if best:

@@ -7,6 +7,7 @@ one task, which ends the loop early once the remaining chains are short.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,9 @@ from samplekit.functions.sql import named, one_row_each
 from samplekit.operators.joins import lookup_join
 from samplekit.sources.scratch import materialise
 
+# A task holds this many Arrow batches at a time: a million links under Spark's defaults.
+_BATCHES_PER_CHUNK = 100
+
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Map each ``node`` to its ``root``, the smallest node of its component.
@@ -41,13 +45,13 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _merge_within_tasks(links: DataFrame) -> DataFrame:
-    """Bring each node's links together, and turn every component within a batch into a star."""
+    """Bring each node's links together, and turn every component within a chunk into a star."""
 
     def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held_back = []
-        for batch in batches:
-            batch = pd.concat([*held_back, batch])
-            codes, names = pd.factorize(pd.concat([batch["node"], batch["root"]]), sort=True)
+        while arrived := list(islice(batches, _BATCHES_PER_CHUNK)):
+            chunk = pd.concat(held_back + arrived)
+            codes, names = pd.factorize(pd.concat([chunk["node"], chunk["root"]]), sort=True)
             ends, roots = codes.reshape(2, -1), np.arange(len(names))
             while (ends[0] != ends[1]).any():
                 np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
@@ -56,12 +60,12 @@ def _merge_within_tasks(links: DataFrame) -> DataFrame:
                 ends = roots[ends]
             is_leaf = roots != np.arange(len(names))
             stars = pd.DataFrame({"node": names[is_leaf], "root": names[roots[is_leaf]]})
-            # The last node's links may continue in the next batch.
+            # The last node's links may continue in the next chunk.
             held_back = [stars.iloc[-1:]]
             yield stars.iloc[:-1]
         yield from held_back
 
-    # Merging before the shuffle leaves a hub with one link per batch.
+    # Merging before the shuffle leaves a hub with one link per chunk.
     combined = links.mapInPandas(to_stars, links.schema)
     together = combined.repartition("node").sortWithinPartitions("node")
     return together.mapInPandas(to_stars, links.schema)

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from samplekit import limits
 from samplekit.functions.arithmetic import ceil_div
-from samplekit.functions.sql import named
+from samplekit.functions.sql import named, total
+from samplekit.operators.rows import measure
 from samplekit.sources.scratch import materialise
 
 # Any key outside the busiest ones holds under a 10,000th of the rows and joins unsplit.
 MAX_SPLIT_KEYS = 10_000
 
+# A table of unusually wide rows reaches the broadcast limit sooner.
+_BYTES_PER_ROW = 200
+
 _LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -31,7 +35,7 @@ def lookup_join(
 
     A table within the broadcast limit is broadcast. Beyond it both sides are shuffled, and the
     rows of each busy key are spread over several tasks by the hash of ``spread_by``. The table is
-    counted to decide, unless the caller knows an upper bound, ``max_table_rows``. Finding the busy
+    measured to decide, unless the caller knows an upper bound, ``max_table_rows``. Finding the busy
     keys takes a pass of its own, for which ``costly_rows`` are materialised and others read again.
     With ``null_safe``, null matches null.
     """
@@ -39,10 +43,12 @@ def lookup_join(
         raise ValueError(f"a lookup is one of {_LOOKUP_KINDS}, not {how!r}")
     join = null_safe_join if null_safe else DataFrame.join
     limit = limits.broadcast_rows(rows.sparkSession)
-    if max_table_rows is None or max_table_rows > limit:
+    is_small = max_table_rows is not None and max_table_rows <= limit
+    if not is_small:
         table = materialise(table)
-        max_table_rows = table.count()
-    if max_table_rows <= limit:
+        size = measure(table, rows="count(*)", bytes=total("octet_length(string(struct(*)))"))
+        is_small = size["rows"] <= limit and size["bytes"] <= limit * _BYTES_PER_ROW
+    if is_small:
         return join(rows, F.broadcast(table), list(on), how)
 
     if costly_rows:

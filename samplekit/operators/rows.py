@@ -34,7 +34,7 @@ def most_frequent(value: str, count: str) -> str:
     return f"min_by({value}, struct(-{count}, {value})) FILTER (WHERE {value} IS NOT NULL)"
 
 
-def measure(rows: DataFrame, **aggregates: str) -> dict[str, Any]:
+def measure(rows: DataFrame, /, **aggregates: str) -> dict[str, Any]:
     """Compute aggregates over all rows and return them as Python values."""
     return rows.agg(*named(**aggregates)).collect()[0].asDict()
 

@@ -23,24 +23,22 @@ from samplekit.sources.warehouse import Warehouse
 
 
 class Signal(NamedTuple):
-    """What one event contributes to a signal, from which columns, and how contributions combine."""
+    """What one event contributes to a signal, and the aggregate that combines contributions."""
 
     contribution: str
-    inputs: tuple[str, ...]
     combine: str = "sum"
 
 
 SIGNALS = {
     # A top-up buys credit; it becomes revenue only when the credit is spent.
-    "spend": Signal("if(event_type = 'topup', 0, amount)", ("event_type", "amount")),
-    "data_kb": Signal("volume_kb", ("volume_kb",)),
-    "bundle_tier": Signal(
-        "if(event_type = 'bundle', bundle_tier, NULL)", ("event_type", "bundle_tier"), "max"
-    ),
-    "roaming_events": Signal("if(event_type = 'roaming', 1, 0)", ("event_type",)),
-    "topup_count": Signal("if(event_type = 'topup', 1, 0)", ("event_type",)),
-    "topup_amount": Signal("if(event_type = 'topup', amount, 0)", ("event_type", "amount")),
+    "spend": Signal("if(event_type = 'topup', 0, amount)"),
+    "data_kb": Signal("volume_kb"),
+    "bundle_tier": Signal("if(event_type = 'bundle', bundle_tier, NULL)", combine="max"),
+    "roaming_events": Signal("if(event_type = 'roaming', 1, 0)"),
+    "topup_count": Signal("if(event_type = 'topup', 1, 0)"),
+    "topup_amount": Signal("if(event_type = 'topup', amount, 0)"),
 }
+ALL_SIGNALS = tuple(SIGNALS)
 
 USAGE_FEATURES = ("arpu", "data_kb", "bundle_tier", "roaming_events", "topup_count", "topup_amount")
 NUMERIC_FEATURES = (*USAGE_FEATURES, "tenure_days")
@@ -49,33 +47,32 @@ FEATURES = (*NUMERIC_FEATURES, "device_segment")
 # The last digit of an id is as good as random, and keeps all of a person's lines on one side.
 IS_HELD_OUT = "(endswith(nik, '0') OR endswith(nik, '5'))"
 
+_ACCOUNT_COLUMNS = ("msisdn", "activated_on", "device_segment")
+
 
 def each_event_once(events: DataFrame, *columns: str) -> DataFrame:
     """The given columns of the events, without replays, which are exact copies."""
     return events.selectExpr("event_id", *columns).distinct()
 
 
-def signal_inputs(names: Sequence[str] = tuple(SIGNALS)) -> list[str]:
-    """The event columns that these signals read."""
-    return sorted({column for name in names for column in SIGNALS[name].inputs})
-
-
-def signal_totals(names: Sequence[str] = tuple(SIGNALS)) -> dict[str, str]:
-    """The signals as aggregates over events without replays; null where nothing contributes."""
-    return {name: f"{SIGNALS[name].combine}({SIGNALS[name].contribution})" for name in names}
+def contributions(
+    events: DataFrame, kept: Sequence[str], names: Sequence[str] = ALL_SIGNALS
+) -> DataFrame:
+    """One row per event, replayed or not, with its ``kept`` columns and its part in each signal."""
+    parts = named(**{name: f"max({SIGNALS[name].contribution})" for name in names})
+    return events.groupBy("event_id", *kept).agg(*parts)
 
 
-def combined_totals(names: Sequence[str] = tuple(SIGNALS)) -> dict[str, str]:
-    """The aggregates that combine totals of the signals, as of several lines or batches."""
+def signal_totals(names: Sequence[str] = ALL_SIGNALS) -> dict[str, str]:
+    """The aggregates that combine contributions, or totals of them; null where there are none."""
     return {name: f"{SIGNALS[name].combine}({name})" for name in names}
 
 
 def usage_signals(
-    events: DataFrame, by: Sequence[str], names: Sequence[str] = tuple(SIGNALS)
+    events: DataFrame, by: Sequence[str], names: Sequence[str] = ALL_SIGNALS
 ) -> DataFrame:
     """Aggregate raw events into the named signals, counting each event once."""
-    events = each_event_once(events, *by, *signal_inputs(names))
-    return events.groupBy(*by).agg(*named(**signal_totals(names)))
+    return contributions(events, by, names).groupBy(*by).agg(*named(**signal_totals(names)))
 
 
 def or_zero(*names: str) -> list[str]:
@@ -86,8 +83,40 @@ def or_zero(*names: str) -> list[str]:
 def line_features(accounts: DataFrame, events: DataFrame, period: Period) -> DataFrame:
     """Each account's :data:`FEATURES` over a period, and its exact ``spend``."""
     usage = usage_signals(events.where(period.contains("event_ts")), ["msisdn"])
+    return _as_features(accounts.join(usage, "msisdn", "left"), period)
+
+
+def base_features(warehouse: Warehouse, period: Period = defaults.LABEL_PERIOD) -> DataFrame:
+    """The features of every account."""
+    accounts, events = warehouse.read("subscriber_accounts"), warehouse.read("usage_events")
+    return line_features(accounts, events, period).drop("spend")
+
+
+def base_features_per_period(warehouse: Warehouse, *periods: Period) -> list[DataFrame]:
+    """The features of every account for each period, materialised from one pass over the events."""
+    tests = {f"period_{n}": period.contains("event_ts") for n, period in enumerate(periods)}
+    events = warehouse.read("usage_events").where(" OR ".join(tests.values()))
+
+    def totals_where(flag: str) -> str:
+        totals = (f"{sql} FILTER (WHERE {flag}) AS {name}" for name, sql in signal_totals().items())
+        return f"struct({', '.join(totals)})"
+
+    usage = (
+        contributions(events.select("*", *named(**tests)), ["msisdn", *tests])
+        .groupBy("msisdn")
+        .agg(*named(**{flag: totals_where(flag) for flag in tests}))
+    )
+    accounts = warehouse.read("subscriber_accounts").select(*_ACCOUNT_COLUMNS)
+    lines = materialise(accounts.join(usage, "msisdn", "left"))
+    return [
+        _as_features(lines.select(*_ACCOUNT_COLUMNS, f"{flag}.*"), period)
+        for flag, period in zip(tests, periods)
+    ]
+
+
+def _as_features(lines: DataFrame, period: Period) -> DataFrame:
     tenure = f"datediff({literal(period.end)}, activated_on)"
-    return accounts.join(usage, "msisdn", "left").selectExpr(
+    return lines.selectExpr(
         "msisdn",
         f"coalesce(spend, 0) / {period.months} AS arpu",
         *or_zero(*SIGNALS),
@@ -96,12 +125,6 @@ def line_features(accounts: DataFrame, events: DataFrame, period: Period) -> Dat
     )
 
 
-def base_features(warehouse: Warehouse, period: Period = defaults.LABEL_PERIOD) -> DataFrame:
-    """The features of every account."""
-    accounts, events = warehouse.read("subscriber_accounts"), warehouse.read("usage_events")
-    return line_features(accounts, events, period).drop("spend")
-
-
 def sampled_line_features(warehouse: Warehouse) -> DataFrame:
     """The label year's features and ``spend`` of the accounts that were ever sampled."""
     sampled = sampled_lines(warehouse)
@@ -123,10 +146,11 @@ def line_labels(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def training_rows(warehouse: Warehouse) -> DataFrame:
-    """The sampled lines that have both features and a label."""
-    lines = line_labels(warehouse).join(sampled_line_features(warehouse), "msisdn")
-    return _as_training_rows(lines)
+def training_rows(warehouse: Warehouse, features: DataFrame | None = None) -> DataFrame:
+    """The labelled lines with the label year's ``features``, which are computed if not given."""
+    if features is None:
+        features = sampled_line_features(warehouse)
+    return _as_training_rows(line_labels(warehouse).join(features, "msisdn"))
 
 
 def _as_training_rows(lines: DataFrame) -> DataFrame:
@@ -197,12 +221,12 @@ def label_aligned_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A year's active months are kept as twelve bits, which combine across lines like any sum.
     usage = (
-        each_event_once(events, "msisdn", "month_start", *signal_inputs(signals))
+        contributions(events, ["msisdn", "month_start"], signals)
         .groupBy("msisdn", *named(tax_year="year(month_start)"))
         .agg(*named(months="bit_or(1 << month(month_start))", **signal_totals(signals)))
         .join(holders, "msisdn")
         .groupBy(*LABEL_KEY)
-        .agg(*named(active_months="bigint(bit_count(bit_or(months)))", **combined_totals(signals)))
+        .agg(*named(active_months="bigint(bit_count(bit_or(months)))", **signal_totals(signals)))
     )
     line_counts = holders.groupBy("nik").agg(*named(n_lines="count(*)"))
     return (

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.concurrency import in_parallel
+from samplekit.errors import SourceError
 from samplekit.functions.identifiers import is_usable_msisdn
 from samplekit.functions.sql import literal, named
 from samplekit.operators.rows import categories, union_all
@@ -78,6 +79,8 @@ def latest_ses_merge(
     pending = [month for month in months if month not in merged]
     current = table.read()
     if merged and pending and pending[0] < merged[-1]:
+        if not set(merged) <= set(months):
+            raise SourceError(f"{pending[0]} came late, and earlier merged months are gone")
         run.record("rebuild", warn=True, late_month=pending[0])
         current, merged, pending = current.limit(0), [], months
 

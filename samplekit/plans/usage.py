@@ -8,20 +8,18 @@ from pyspark.sql import functions as F
 from samplekit import defaults
 from samplekit.functions.attributes import all_present
 from samplekit.functions.dates import Period, utc_month
-from samplekit.functions.sql import literal, named, one_row_each, total
+from samplekit.functions.sql import literal, named, one_row_each, stacked, total
 from samplekit.operators.joins import lookup_join
 from samplekit.operators.ranks import MEDIAN, even_cuts, quantile, ranked_values
 from samplekit.operators.rows import most_frequent
 from samplekit.operators.timeline import gap_statistics, session_parts
 from samplekit.plans.features import (
     USAGE_FEATURES,
+    base_features_per_period,
     each_event_once,
-    signal_inputs,
-    signal_totals,
     usage_signals,
 )
 from samplekit.runs import job
-from samplekit.sources.scratch import materialise
 from samplekit.sources.warehouse import Warehouse
 
 # The sketch's rank error is at most the group's size divided by this.
@@ -158,51 +156,23 @@ def feature_window_drift(
     Bins are the old period's deciles. A feature's ``psi_part`` values add up to its population
     stability index. Both periods come from one pass over the events.
     """
-    lines = materialise(_features_of_two_periods(Warehouse(spark, data_dir), old, new))
-    values = lines.select(
-        "msisdn",
-        one_row_each(
-            {"feature": literal(name), "old": f"double(old_{name})", "new": f"double(new_{name})"}
-            for name in USAGE_FEATURES
-        ),
+    old_values, new_values = (
+        features.select("msisdn", stacked(USAGE_FEATURES, "feature"))
+        for features in base_features_per_period(Warehouse(spark, data_dir), old, new)
     )
     edges = (
-        ranked_values(values, "old", ["feature"])
+        ranked_values(old_values, "value", ["feature"])
         .groupBy("feature")
-        .agg(*named(edges=f"array_distinct({even_cuts('old', 10)})", n="max(n)"))
+        .agg(*named(edges=f"array_distinct({even_cuts('value', 10)})", n="max(n)"))
     )
+    values = old_values.selectExpr("*", "true AS is_old").union(new_values.selectExpr("*", "false"))
     values = lookup_join(
         values, edges, ["feature"], spread_by="msisdn", max_table_rows=len(USAGE_FEATURES)
     )
-    bins = one_row_each(
-        {"bin": f"size(filter(edges, edge -> edge < {side}))", "side": literal(side)}
-        for side in ("old", "new")
-    )
     psi_part = "if(least(n_old, n_new) > 0, (n_new - n_old) / n * ln(n_new / n_old), NULL)"
     return (
-        values.select("feature", "n", bins)
+        values.selectExpr("*", "size(filter(edges, edge -> edge < value)) AS bin")
         .groupBy("feature", "bin", "n")
-        .agg(*named(n_old="count_if(side = 'old')", n_new="count_if(side = 'new')"))
+        .agg(*named(n_old="count_if(is_old)", n_new="count_if(NOT is_old)"))
         .selectExpr("* EXCEPT (n)", f"{psi_part} AS psi_part")
     )
-
-
-def _features_of_two_periods(warehouse: Warehouse, old: Period, new: Period) -> DataFrame:
-    periods = {"old": old, "new": new}
-    flags = [f"{period.contains('event_ts')} AS in_{side}" for side, period in periods.items()]
-    in_either = " OR ".join(period.contains("event_ts") for period in periods.values())
-    events = warehouse.read("usage_events").where(in_either)
-    sums = {
-        f"{side}_{name}": f"{aggregate} FILTER (WHERE in_{side})"
-        for side in periods
-        for name, aggregate in signal_totals().items()
-    }
-    usage = each_event_once(events, "msisdn", *flags, *signal_inputs())
-    arpu = [f"{side}_spend / {period.months} AS {side}_arpu" for side, period in periods.items()]
-    return (
-        warehouse.read("subscriber_accounts")
-        .select("msisdn")
-        .join(usage.groupBy("msisdn").agg(*named(**sums)), "msisdn", "left")
-        .fillna(0)
-        .selectExpr("*", *arpu)
-    )

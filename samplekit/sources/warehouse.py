@@ -29,7 +29,8 @@ class Warehouse:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A source table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(ddl(table))
+        # By default Spark would skip a late file that is dated a week before the newest one.
+        reader = self.spark.readStream.schema(ddl(table)).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern; this pattern matches a lone file as well.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
 from samplekit.functions.sql import is_in, named, total
-from samplekit.plans.features import SIGNALS, combined_totals, or_zero, signal_inputs, signal_totals
+from samplekit.plans.features import SIGNALS, or_zero, signal_totals
 from samplekit.runs import Run, job
 from samplekit.sources.warehouse import Warehouse
 from samplekit.streaming.batches import has_batch, upsert
@@ -84,17 +84,17 @@ def stream_monthly_features(
     warehouse = Warehouse(spark, data_dir)
     accounts = warehouse.read("subscriber_accounts")
     table = run.table("monthly_features", partition_by=["month_start"], schema=_MONTHLY_SCHEMA)
-    key = ["msisdn", "month_start"]
+    key, totals = ["msisdn", "month_start"], named(**signal_totals())
 
     def apply(events: DataFrame, months: Months, batch_id: int) -> None:
         if has_batch(table, batch_id):
             return
-        totals = events.groupBy(*key).agg(*named(**signal_totals()))
-        changes = totals.join(accounts, "msisdn", "left_semi")
+        changes = events.groupBy(*key).agg(*totals).join(accounts, "msisdn", "left_semi")
         stored = table.read().where(is_in("month_start", months))
-        merged = stored.unionByName(changes).groupBy(*key).agg(*named(**combined_totals()))
+        merged = stored.unionByName(changes).groupBy(*key).agg(*totals)
         table.replace_partitions(merged, notes={"batch_id": batch_id})
 
     stream = warehouse.stream("usage_events", files_per_batch).where("event_ts IS NOT NULL")
-    drain_new_events(run, stream.select("event_id", "msisdn", "event_ts", *signal_inputs()), apply)
+    parts = named(**{name: signal.contribution for name, signal in SIGNALS.items()})
+    drain_new_events(run, stream.select("event_id", "msisdn", "event_ts", *parts), apply)
     return table.read().selectExpr(*key, *or_zero(*SIGNALS))

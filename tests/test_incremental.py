@@ -2,6 +2,9 @@
 
 from datetime import date, datetime, timezone
 
+import pytest
+
+from samplekit.errors import SourceError
 from samplekit.plans.intake import latest_ses_merge, source_intake
 from samplekit.plans.provider_files import label_table_upsert, provider_return_ingest
 from samplekit.sources.tables import StoredTable
@@ -57,6 +60,11 @@ def test_class_merge_takes_in_a_month_that_comes_late(spark, tmp_path, out):
     merged = latest_ses_merge(spark, data_dir, output_dir=out)
     assert tuples(merged) == [("6281400000001", "A", "B", months[0], months[2], 2)]
 
+    older = [("6281400000001", "C", date(2025, 12, 1))]
+    without_history = write_warehouse(tmp_path / "purged", {"subscriber_ses": older})
+    with pytest.raises(SourceError):
+        latest_ses_merge(spark, without_history, output_dir=out)
+
 
 def test_taking_in_files_again_adds_only_the_new_lines(spark, tmp_path, out):
     lines = odd_tables()["provider_lines"]

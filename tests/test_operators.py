@@ -117,8 +117,8 @@ def test_a_session_ends_only_after_more_than_the_gap(spark):
 
 @pytest.mark.parametrize(
     "sizing",
-    [{}, AS_IF_LARGE | NO_COALESCING | {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}],
-    ids=["one batch", "many batches"],
+    [{}, AS_IF_LARGE | NO_COALESCING | {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}],
+    ids=["one chunk", "many chunks"],
 )
 def test_components_of_long_chains_and_hubs(spark, sizing):
     random = Random(0)

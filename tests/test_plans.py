@@ -56,11 +56,12 @@ def test_features_read_only_the_events_and_columns_they_need(spark, small_dir, p
 
 
 @pytest.mark.parametrize("job", [usage.topup_patterns, usage.roaming_trips, usage.monthly_arpu])
-def test_events_are_shuffled_once_and_not_by_their_line(spark, small_dir, plan_of, job):
+def test_events_are_read_once_and_spread_by_their_id(spark, small_dir, plan_of, job):
     plan = plan_of(job(spark, small_dir))
     (scan,) = scans(plan, "usage_events")
-    first_shuffle = plan[: plan.index(scan)].rpartition("Exchange ")[2]
-    assert first_shuffle.startswith("hashpartitioning(event_id")
+    above_scan = plan[: plan.index(scan)]
+    (first_shuffle,) = shuffle_keys(above_scan[above_scan.rindex("- Exchange ") :])
+    assert "event_id" in first_shuffle.split(", ")
 
 
 def test_all_dimensions_are_profiled_in_one_scan(spark, small_dir, plan_of):

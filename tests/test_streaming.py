@@ -1,5 +1,6 @@
 """Order of arrival, batch sizes and restarts must not show in a stream's table."""
 
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -22,10 +23,11 @@ from tests.support import (
 )
 
 STREAMED = ("identity_a", "identity_b", "usage_events", "provider_returns")
+LONG_AGO = 1_000_000_000
 
 
 def run_in_fits_and_starts(spark, stream, data_dir, out, crash_at):
-    """Two batches with a crash in the second, a restart, and then a third batch."""
+    """Two batches with a crash in the second, a restart, and a third of very old files."""
     tables = odd_tables()
     write_warehouse(data_dir, tables | {name: tables[name][0::3] for name in STREAMED})
 
@@ -38,6 +40,8 @@ def run_in_fits_and_starts(spark, stream, data_dir, out, crash_at):
         stream(spark, data_dir, files_per_batch=1, output_dir=out)
     stream(spark, data_dir, files_per_batch=1, output_dir=out)
     let_arrive(2)
+    for late_file in data_dir.glob("*/part-002.parquet"):
+        os.utime(late_file, (LONG_AGO, LONG_AGO))
     return records(stream(spark, data_dir, output_dir=out))
 
 
