@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.functions.dates import utc_month
 from samplekit.functions.identifiers import is_sixteen_digits, matches_whole
-from samplekit.functions.sql import first_match, literal, named
+from samplekit.functions.sql import first_match, literal, named, one_row_each
 from samplekit.operators.joins import lookup_join
 from samplekit.operators.pseudonyms import pseudonym
 from samplekit.operators.rows import category_counts, collect_summary
@@ -41,7 +41,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     }
     return (
         lines.selectExpr("*", f"split({text}, '[|]') AS fields")
-        .select("*", *named(**fields))
+        # As a generator, so that Spark does not copy the split into every later filter.
+        .select("*", one_row_each([fields]))
         .where("hash_msisdn <> 'hash_msisdn' AND NOT (size(fields) = 1 AND hash_msisdn = '')")
         .selectExpr("*", f"{first_match(faults, otherwise='ok')} AS status")
         .selectExpr(

@@ -127,13 +127,13 @@ def sample_outliers(
     quartiles = quantiles(values, "metric_value", shares, ["metric"])
 
     multiplier = Fraction(str(fence_multiplier))
-    reach = f"({wide('q3')} - q1) * {multiplier.numerator}"
-    sides = {
-        "low": f"({wide('q1')} - metric_value) * {multiplier.denominator} > {reach}",
-        "high": f"({wide('metric_value')} - q3) * {multiplier.denominator} > {reach}",
-    }
+    reach = f"({wide('q3')} - q1) * {multiplier.numerator} DIV {multiplier.denominator}"
+    fences = quartiles.selectExpr(
+        "*", f"try_subtract(q1, {reach}) AS low_fence", f"try_add(q3, {reach}) AS high_fence"
+    )
+    sides = {"low": "metric_value < low_fence", "high": "metric_value > high_fence"}
     judged = lookup_join(
-        values, quartiles, ["metric"], spread_by="msisdn", max_table_rows=len(OUTLIER_METRICS)
+        values, fences, ["metric"], spread_by="msisdn", max_table_rows=len(OUTLIER_METRICS)
     )
     return judged.selectExpr(
         "msisdn", "metric", "metric_value", "q1", "q3", f"{first_match(sides)} AS side"

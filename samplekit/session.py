@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The longer jobs have more stages than the default of 100 compiled classes can serve.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites costs a dozen JVM calls for each column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
