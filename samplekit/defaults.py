@@ -20,6 +20,8 @@ SMALL_POPULATION_RATE = Fraction(1, 5)
 SEED = "draw-1"
 
 ADULT_AGE = 18
+# A national id on more lines than this belongs to a dealer or is a filler.
+MAX_PERSONAL_LINES = 10
 MAX_MISSING_PCT = 5
 LOW_MATCH_PCT = 40
 HIGH_MATCH_PCT = 70

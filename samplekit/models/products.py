@@ -38,11 +38,13 @@ def income_band_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def examples(lines: DataFrame) -> DataFrame:
         scored = regression.predict(lines).selectExpr(
-            "msisdn", "prediction AS score", f"{band_no} AS label"
+            "msisdn", "weight", "prediction AS score", f"{band_no} AS label"
         )
         return with_vector(scored, ["score"])
 
-    classifier = LogisticRegression(family="multinomial", regParam=1 / split.n_train, maxIter=30)
+    classifier = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=1 / split.n_train, maxIter=30
+    )
     actual = first_match({band: f"label = {number}" for number, band in enumerate(BANDS)})
     likeliest = first_match({band: f"p_{band} = greatest({', '.join(chances)})" for band in BANDS})
     # MLlib leaves out the bands above the highest one that it has seen.

@@ -13,8 +13,9 @@ from pyspark.ml.regression import (
 )
 from pyspark.sql import DataFrame
 
+from samplekit import defaults
 from samplekit.errors import SourceError
-from samplekit.functions.sql import literal
+from samplekit.functions.sql import literal, named
 from samplekit.models.inputs import (
     CROSSED_INPUTS,
     CURVED_INPUTS,
@@ -28,6 +29,7 @@ from samplekit.models.inputs import (
 from samplekit.models.ridge import rmse
 from samplekit.operators.rows import measure
 from samplekit.plans.features import FEATURES
+from samplekit.plans.frame import join_by_person
 from samplekit.runs import Run
 from samplekit.sources.files import Folder
 from samplekit.sources.scratch import materialise
@@ -52,12 +54,13 @@ class Setting:
         return f"{self.name} ({len(self.inputs)} inputs, {parameters})"
 
     def fit(self, train: DataFrame) -> "IncomeModel":
-        """Fit on at least one labelled line."""
+        """Fit on train lines of a :class:`Split`, at least one."""
         examples = with_vector(train, self.inputs.values())
-        examples = examples.selectExpr("features", f"{LOG_INCOME} AS label")
+        examples = examples.selectExpr("features", "weight", f"{LOG_INCOME} AS label")
         estimator, _ = _KINDS[self.kind]
         seen = measure(examples, lowest="min(label)", highest="max(label)")
-        return IncomeModel(self, estimator(**self.parameters).fit(examples), **seen)
+        regressor = estimator(weightCol="weight", **self.parameters).fit(examples)
+        return IncomeModel(self, regressor, **seen)
 
 
 SETTINGS = {
@@ -111,11 +114,18 @@ class Split:
 
 
 def split_lines(labelled: DataFrame) -> Split:
-    """Divide the rows of the training table."""
+    """Divide the rows of the training table, and give each line a ``weight``.
+
+    Every line of a dealer or filler id carries the same income, whoever uses it. In training those
+    lines together weigh no more than one person's could, so that they cannot take over a model.
+    """
     labelled = materialise(labelled)
     sizes = measure(labelled, n_train=f"count_if({IS_TRAIN})", n_test=f"count_if({IS_TEST})")
-    train = in_fixed_layout(labelled.where(IS_TRAIN), sizes["n_train"])
-    return Split(train, labelled.where(IS_TEST), **sizes)
+    train = labelled.where(IS_TRAIN)
+    shares = train.groupBy("nik").agg(*named(weight=f"{defaults.MAX_PERSONAL_LINES} / count(*)"))
+    train = join_by_person(train, shares.where("weight < 1")).fillna({"weight": 1.0})
+    test = labelled.where(IS_TEST).selectExpr("*", "1D AS weight")
+    return Split(in_fixed_layout(train, sizes["n_train"]), test, **sizes)
 
 
 def register(run: Run, model: IncomeModel, metrics: Mapping[str, Any]) -> int:

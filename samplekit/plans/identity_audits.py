@@ -97,7 +97,7 @@ def stale_nik_picks(
 
 @job
 def shared_nik_lines(
-    spark: SparkSession, data_dir: str, *, max_personal_lines: int = 10
+    spark: SparkSession, data_dir: str, *, max_personal_lines: int = defaults.MAX_PERSONAL_LINES
 ) -> DataFrame:
     """List national ids that are on several lines; ``bulk`` marks likely dealer and filler ids."""
     warehouse = Warehouse(spark, data_dir)

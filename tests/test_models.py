@@ -16,14 +16,15 @@ from samplekit.errors import SourceError
 from samplekit.models import baseline, products, scoring
 from samplekit.models.applicability import model_applicability_report
 from samplekit.models.propensity import match_propensity_model
+from samplekit.models.regressors import split_lines
 from samplekit.models.segments import Segmentation, usage_segments
 from samplekit.models.self_training import income_semi_supervised
 from samplekit.models.tuning import income_model_tuning
-from samplekit.plans.features import base_features
+from samplekit.plans.features import base_features, training_rows
 from samplekit.sources.tables import StoredTable
 from samplekit.sources.warehouse import Warehouse
 from tests.brute_force import DEVICES, NUMERIC, model_inputs, ridge_predictions
-from tests.odd_tables import odd_tables
+from tests.odd_tables import BUSY_NIK, odd_tables
 from tests.support import assert_same_rows, defined, logged, query, records, tuples, write_warehouse
 
 MID_2025 = datetime(2025, 6, 1, tzinfo=timezone.utc)
@@ -161,6 +162,14 @@ def test_every_account_gets_an_income_and_its_exact_decile(spark, odd_dir, out):
         assert StoredTable(spark, f"{out}/scores").notes["model_version"] == version
 
 
+def test_a_filler_id_weighs_no_more_than_one_persons_lines_could(spark, odd_dir):
+    train = by_line(split_lines(training_rows(Warehouse(spark, odd_dir))).train)
+    is_filler = train["nik"] == BUSY_NIK
+    assert is_filler.sum() > 30
+    assert train[is_filler]["weight"].sum() == pytest.approx(10)
+    assert set(train[~is_filler]["weight"]) == {1}
+
+
 def test_tuning_confirms_the_best_candidate(spark, medium_dir, medium_lines, held_out, out):
     report = income_model_tuning(spark, medium_dir, output_dir=out).toPandas()
     assert list(report["candidate_no"]) == [1, 2, 3, 4, 5, 6] and report["setting"].is_unique

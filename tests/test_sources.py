@@ -13,7 +13,7 @@ from samplekit.sources.schemas import SCHEMAS
 from samplekit.sources.scratch import materialise, shared_folder
 from samplekit.sources.tables import StoredTable
 from samplekit.sources.warehouse import Warehouse
-from tests.support import arrow_table, frame, tuples
+from tests.support import arrow_table, frame, settings, tuples
 
 
 def parts(spark, *rows):
@@ -50,6 +50,13 @@ def test_only_written_or_named_partitions_are_replaced(spark, out):
     assert tuples(table.read()) == [("c", 3), ("d", None), ("new", 1)]
 
 
+def test_a_large_partition_is_written_by_several_tasks(spark, out):
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 1000 = 0, 1, 2) AS part")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+        small, large = StoredTable(spark, out, partition_by=["part"]).replace(rows).folders
+    assert len(list(Path(small).glob("*.parquet"))) == 1 < len(list(Path(large).glob("*.parquet")))
+
+
 def test_the_slower_of_two_writers_is_refused(spark, out):
     slower = StoredTable(spark, out)
     StoredTable(spark, out).replace(parts(spark, ("first", 1)))
