@@ -20,7 +20,7 @@ from samplekit.errors import SampleKitError
 from samplekit.functions.dates import Period
 from samplekit.runs import JOBS, logger
 from samplekit.session import build_session
-from samplekit.sources.warehouse import Warehouse
+from samplekit.sources.warehouse import CHECK_EVERY_SOURCE
 
 EXIT_STOPPED = 3
 
@@ -45,7 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=summary, description=description, allow_abbrev=False
         )
-        command.add_argument("--data-dir", required=True, help="folder of the source tables")
+        command.add_argument("--data-dir", required=True, help="source folder, or catalog:DATABASE")
         command.add_argument("--result", help="write the job's rows to this new Parquet folder")
         command.add_argument("--show", type=int, metavar="N", help="print N of the job's rows")
         for parameter in inspect.signature(function).parameters.values():
@@ -61,10 +61,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     result, show = options.pop("result"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session({CHECK_EVERY_SOURCE: "true"})
     try:
-        warehouse = Warehouse(spark, data_dir)
-        warehouse.checked(warehouse.tables_present())
         rows = JOBS[name](spark, data_dir, **options)
     except SampleKitError as error:
         logger.error("%s stopped: %s", name, error)

@@ -40,6 +40,12 @@ class Period:
         )
 
 
+def is_between(day: str, first: date | None, last: date | None) -> str:
+    """Whether a date lies in a range that includes its ends; a missing end is open."""
+    bounds = [f"{day} {test} DATE'{end}'" for test, end in ((">=", first), ("<=", last)) if end]
+    return f"({' AND '.join(bounds) or 'true'})"
+
+
 def utc_date(timestamp: str) -> str:
     """The UTC date of an instant."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"

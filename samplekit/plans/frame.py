@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from samplekit import defaults
 from samplekit.functions import attributes
 from samplekit.functions.attributes import DEMOGRAPHICS
+from samplekit.functions.dates import is_between
 from samplekit.functions.identifiers import brand_of, has_brand_prefix, is_valid_nik
 from samplekit.functions.sql import first_match, literal, named
 from samplekit.operators.joins import lookup_join
@@ -51,7 +52,9 @@ _LINE = ("msisdn",)
 _NEWEST_FIRST = "-unix_date(partition_month)"
 
 
-def valid_registrations(read: Callable[[str], DataFrame], since: date | None = None) -> DataFrame:
+def valid_registrations(
+    read: Callable[[str], DataFrame], since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Identity rows with a well-formed national id and a number of their own table's brand.
 
     ``read`` opens a source table, as a batch or as a stream.
@@ -60,30 +63,35 @@ def valid_registrations(read: Callable[[str], DataFrame], since: date | None = N
         read(table).where(has_brand_prefix("msisdn", brand))
         for table, brand in IDENTITY_BRANDS.items()
     )
-    if since:
-        rows = rows.where(f"dt_id >= {literal(since)}")
-    return rows.where(is_valid_nik("nik")).selectExpr("*", f"{brand_of('msisdn')} AS brand")
+    valid = rows.where(f"{is_between('dt_id', since, until)} AND {is_valid_nik('nik')}")
+    return valid.selectExpr("*", f"{brand_of('msisdn')} AS brand")
 
 
-def identities(warehouse: Warehouse, since: date = defaults.SNAPSHOTS_FROM) -> DataFrame:
-    """One national id and brand per validly registered line."""
-    return _reduce_identities(valid_registrations(warehouse.read, since), _LINE)
+def identities(
+    warehouse: Warehouse, since: date = defaults.SNAPSHOTS_FROM, until: date | None = None
+) -> DataFrame:
+    """One national id and brand per line that was validly registered between the two days."""
+    return _reduce_identities(valid_registrations(warehouse.read, since, until), _LINE)
 
 
-def profiles(warehouse: Warehouse, since: date = defaults.SNAPSHOTS_FROM) -> DataFrame:
-    """One enriched profile per line, from the snapshots on or after ``since``."""
-    is_recent = f"partition_month >= {literal(since)}"
+def profiles(
+    warehouse: Warehouse, since: date = defaults.SNAPSHOTS_FROM, until: date | None = None
+) -> DataFrame:
+    """One enriched profile per line, from the snapshots between the two days."""
+    is_in_range = is_between("partition_month", since, until)
     return _reduce_profiles(
-        warehouse.read("subscriber_profile").where(is_recent),
-        warehouse.read("subscriber_ses").where(is_recent),
+        warehouse.read("subscriber_profile").where(is_in_range),
+        warehouse.read("subscriber_ses").where(is_in_range),
         warehouse.read("geohash_tier"),
         _LINE,
     )
 
 
-def frame(warehouse: Warehouse, since: date = defaults.SNAPSHOTS_FROM) -> DataFrame:
+def frame(
+    warehouse: Warehouse, since: date = defaults.SNAPSHOTS_FROM, until: date | None = None
+) -> DataFrame:
     """The lines that can be sampled, each with its ``stratum_key``."""
-    return frame_of(identities(warehouse, since), profiles(warehouse, since))
+    return frame_of(identities(warehouse, since, until), profiles(warehouse, since, until))
 
 
 def frame_of(
@@ -180,10 +188,17 @@ def base_profile(
 
 @job
 def sampling_frame(
-    spark: SparkSession, data_dir: str, *, since: date = defaults.SNAPSHOTS_FROM
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = defaults.SNAPSHOTS_FROM,
+    until: date | None = None,
 ) -> DataFrame:
-    """List the lines that can be sampled: those with a valid id and all six stratum values."""
-    return frame(Warehouse(spark, data_dir), since)
+    """List the lines that can be sampled: those with a valid id and all six stratum values.
+
+    ``until`` leaves out later rows, to use a single snapshot or to rebuild an earlier frame.
+    """
+    return frame(Warehouse(spark, data_dir), since, until)
 
 
 @job

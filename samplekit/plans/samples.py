@@ -40,6 +40,7 @@ def stratified_sample(
     data_dir: str,
     *,
     since: date = defaults.SNAPSHOTS_FROM,
+    until: date | None = None,
     target: int = defaults.BRAND_TARGET,
     seed: str = defaults.SEED,
     hard_cap: int | None = None,
@@ -48,15 +49,15 @@ def stratified_sample(
 ) -> DataFrame:
     """Draw ``target`` lines per brand in proportion to the strata, and store them as ``sample``.
 
-    Strata combine brand, province, persona, age bin, tier group and socioeconomic class. The
-    sources are checked before the draw and the sample after it. A ``hard_cap`` below the sample's
-    size thins it at random, so that no stratum is cut off more than another.
+    Strata combine brand, province, persona, age bin, tier group and socioeconomic class, as known
+    from ``since`` to ``until``. The sources are checked before the draw and the sample after it. A
+    ``hard_cap`` below the sample's size thins it at random, so that no stratum is cut off.
     """
     run = Run(spark, "stratified_sample", output_dir)
     warehouse = Warehouse(spark, data_dir).checked(FRAME_SOURCES)
     _check_tier_lookup(run, warehouse.read("geohash_tier"), stop_on_repeated_cells)
 
-    lines = materialise(frame(warehouse, since))
+    lines = materialise(frame(warehouse, since, until))
     strata = planning.brand_strata(lines, ["stratum_key"], target)
     quotas = materialise(planning.with_proportional_quota(strata))
     _report_small_brands(run, quotas, target)
@@ -71,7 +72,7 @@ def stratified_sample(
         sample, n_rows = draw_simple(sample, n_rows, hard_cap, thinning).drop("draw_no"), hard_cap
 
     stored = run.publish("sample", sample.orderBy(*STRATUM_COLUMNS, "msisdn"), seed=seed)
-    run.record("drawn", seed=seed, since=since, target=target, n_rows=n_rows)
+    run.record("drawn", seed=seed, since=since, until=until, target=target, n_rows=n_rows)
     return stored
 
 

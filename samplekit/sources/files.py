@@ -26,9 +26,9 @@ class Folder:
         """Whether the folder holds this file or subfolder."""
         return self._file_system.exists(self._child(name))
 
-    def has_files(self, name: str) -> bool:
-        """Whether the name is a file, or a subfolder that is not empty."""
-        return self.has(name) and self._file_system.listStatusIterator(self._child(name)).hasNext()
+    def has_file(self, name: str) -> bool:
+        """Whether the name is that of a plain file."""
+        return self.has(name) and self._file_system.getFileStatus(self._child(name)).isFile()
 
     def names_in(self, subfolder: str) -> list[str]:
         """The sorted names in a subfolder, without hidden and marker files."""

@@ -1,4 +1,4 @@
-"""Access to the source tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""Access to the source tables, as Parquet under one folder or as tables of one catalog database."""
 
 from collections.abc import Sequence
 
@@ -10,31 +10,61 @@ from samplekit.sources.files import Folder
 from samplekit.sources.schemas import IDENTITY_BRANDS, SCHEMAS, ddl
 from samplekit.sources.tables import StoredTable
 
+CATALOG_PREFIX = "catalog:"
+CHECK_EVERY_SOURCE = "spark.samplekit.checkEverySource"
+
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 
 
 class Warehouse:
-    """The source tables under one folder, read against their declared schemas."""
+    """The source tables, read against their declared schemas.
+
+    ``data_dir`` is a folder with a file or folder ``<table>.parquet`` for each table, or
+    ``catalog:<database>``.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
-        self._data_dir = str(data_dir).rstrip("/")
+        self._in_catalog = str(data_dir).startswith(CATALOG_PREFIX)
+        self._location = str(data_dir).removeprefix(CATALOG_PREFIX).rstrip("/")
+        self._check_all = self._in_catalog or spark.conf.get(CHECK_EVERY_SOURCE, "") == "true"
         self._opened: dict[str, DataFrame] = {}
 
     def read(self, table: str) -> DataFrame:
         """A source table. Its files are listed once, so every use sees the same rows."""
-        if table not in self._opened:
-            self._opened[table] = self.spark.read.schema(ddl(table)).parquet(self._path(table))
-        return self._opened[table]
+        if table in self._opened:
+            return self._opened[table]
+        if self._check_all:
+            rows = _as_declared(table, self._read_as_stored(table))
+        else:
+            rows = self.spark.read.schema(ddl(table)).parquet(f"{self._location}/{table}.parquet")
+        return self._opened.setdefault(table, rows)
+
+    def checked(self, tables: Sequence[str]) -> "Warehouse":
+        """Compare these tables' own schemas with the declared ones, and stop on a difference.
+
+        It costs a small job per table. Without it, a column that has gone missing from the files
+        is read as all nulls.
+        """
+        stored = dict(zip(tables, in_parallel(self.spark, self._read_as_stored, tables)))
+        self._opened |= {table: _as_declared(table, rows) for table, rows in stored.items()}
+        if len({frozenset(stored[name].dtypes) for name in IDENTITY_BRANDS if name in stored}) > 1:
+            raise SourceError(f"{' and '.join(IDENTITY_BRANDS)} have different schemas")
+        return self
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A source table as a stream of the files that arrive in it."""
         # By default Spark would skip a late file that is dated a week before the newest one.
-        reader = self.spark.readStream.schema(ddl(table)).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream takes a folder or a pattern; this pattern matches a lone file as well.
-        return reader.parquet(f"{self._data_dir}/{{{table}.parquet}}")
+        if self._in_catalog:
+            return _as_declared(table, reader.table(f"{self._location}.{table}"))
+        name = f"{table}.parquet"
+        if Folder(self.spark, self._location).has_file(name):
+            # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
+            name = f"{{{name}}}"
+        return reader.schema(ddl(table)).parquet(f"{self._location}/{name}")
 
     def sample(self, path: str | None = None) -> DataFrame:
         """``stored_sample``, or the sample at ``path``: a published table or plain Parquet."""
@@ -43,41 +73,22 @@ class Warehouse:
         table = StoredTable(self.spark, path)
         return table.read() if table.exists else self.spark.read.parquet(path)
 
-    def tables_present(self) -> list[str]:
-        """The source tables that have any files."""
-        folder = Folder(self.spark, self._data_dir)
-        return [table for table in SCHEMAS if folder.has_files(f"{table}.parquet")]
-
-    def checked(self, tables: Sequence[str]) -> "Warehouse":
-        """Compare the files' own schemas with the declared ones, and stop on a difference.
-
-        Without this a column that has gone missing upstream would be read as all nulls.
-        """
-        stored = in_parallel(self.spark, self._read_as_stored, tables)
-        found = {table: dict(rows.dtypes) for table, rows in zip(tables, stored)}
-        faults = [fault for table in tables for fault in _schema_faults(table, found[table])]
-        identity_schemas = [found[table] for table in IDENTITY_BRANDS if table in found]
-        if any(schema != identity_schemas[0] for schema in identity_schemas):
-            faults.append(f"{' and '.join(IDENTITY_BRANDS)} have different schemas")
-        if faults:
-            raise SourceError("; ".join(faults))
-        for table, rows in zip(tables, stored):
-            casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in SCHEMAS[table].items())
-            self._opened[table] = rows.selectExpr(*casts)
-        return self
-
     def _read_as_stored(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(table))
-
-    def _path(self, table: str) -> str:
-        return f"{self._data_dir}/{table}.parquet"
+        if self._in_catalog:
+            return self.spark.table(f"{self._location}.{table}")
+        return self.spark.read.parquet(f"{self._location}/{table}.parquet")
 
 
-def _schema_faults(table: str, found: dict[str, str]) -> list[str]:
-    faults = []
+def _as_declared(table: str, rows: DataFrame) -> DataFrame:
+    """The declared columns in their declared types. Numbers may be stored as any integer type."""
+    found, faults = dict(rows.dtypes), []
     for column, declared in SCHEMAS[table].items():
+        is_number = declared in _INTEGER_TYPES or column == "msisdn"
         if column not in found:
             faults.append(f"{table}.{column} is missing")
-        elif found[column] != declared and not {found[column], declared} <= _INTEGER_TYPES:
+        elif found[column] != declared and not (is_number and found[column] in _INTEGER_TYPES):
             faults.append(f"{table}.{column} is {found[column]}, not {declared}")
-    return faults
+    if faults:
+        raise SourceError("; ".join(faults))
+    casts = (f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[table].items())
+    return rows.selectExpr(*casts)

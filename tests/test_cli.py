@@ -9,7 +9,14 @@ import pytest
 from samplekit.cli import EXIT_STOPPED, build_parser, main
 from samplekit.functions.dates import Period
 from samplekit.sources.tables import StoredTable
-from tests.support import arrow_table, query, tuples
+from samplekit.sources.warehouse import CHECK_EVERY_SOURCE
+from tests.support import arrow_table, query, settings, tuples
+
+
+@pytest.fixture(autouse=True)
+def restore_session(spark):
+    with settings(spark, {CHECK_EVERY_SOURCE: "false"}):
+        yield
 
 
 def parse(*arguments):

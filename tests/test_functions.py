@@ -50,6 +50,13 @@ def test_a_malformed_national_id_gets_its_first_fault(spark):
     assert not any(apply(spark, identifiers.is_valid_nik("x"), "string", faults))
 
 
+def test_each_prefix_belongs_to_one_brand_only(spark):
+    prefixes = [str(prefix) for prefix in range(62800, 62900)]
+    tests = [identifiers.has_brand_prefix("x", brand) for brand in identifiers.BRAND_PREFIXES]
+    n_brands = apply(spark, " + ".join(f"int({test})" for test in tests), "string", prefixes)
+    assert (max(n_brands), sum(n_brands)) == (1, 12)
+
+
 def test_birth_dates_follow_the_calendar(spark):
     ids = ["0000004101250001", "0000003112260001", "0000006902000001", "0000002902990001"]
     expected = [date(2025, 1, 1), date(1926, 12, 31), date(2000, 2, 29), None]

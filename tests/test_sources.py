@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from samplekit.errors import ConflictError, DeliveryError, SampleKitError, SourceError
+from samplekit.plans.frame import valid_identities
 from samplekit.sources.formats import FORMATS
 from samplekit.sources.schemas import SCHEMAS
 from samplekit.sources.scratch import materialise, shared_folder
 from samplekit.sources.tables import StoredTable
 from samplekit.sources.warehouse import Warehouse
-from tests.support import arrow_table, frame, settings, tuples
+from samplekit.streaming.identities import stream_valid_identities
+from tests.support import arrow_table, assert_same_rows, defined, frame, records, settings, tuples
 
 
 def parts(spark, *rows):
@@ -103,6 +105,26 @@ def test_any_integer_type_will_do_for_an_age(spark, tmp_path):
     assert tuples(ages.select("age")) == [(30,)]
 
 
+def test_catalog_tables_with_numeric_phone_numbers_serve_batch_and_stream(spark):
+    spark.sql("CREATE DATABASE registry")
+    day, nik = date(2026, 3, 1), "0123450101900001"
+    for table, number in (("identity_a", 6281400000001), ("identity_b", 6289500000002)):
+        rows = frame(spark, "dt_id date, msisdn bigint, nik string", [(day, number, nik)])
+        rows.write.partitionBy("dt_id").saveAsTable(f"registry.{table}")
+    expected = [("6281400000001", nik, "brand_a"), ("6289500000002", nik, "brand_b")]
+    assert tuples(valid_identities(spark, "catalog:registry")) == expected
+    streamed = stream_valid_identities(spark, "catalog:registry")
+    assert tuples(streamed.select("msisdn", "nik", "brand")) == expected
+
+
+def test_folders_partitioned_by_date_serve_batch_and_stream(spark, odd_dir, tmp_path):
+    for table in ("identity_a", "identity_b"):
+        rows = Warehouse(spark, odd_dir).read(table)
+        rows.write.partitionBy("dt_id").parquet(str(tmp_path / f"{table}.parquet"))
+    for job in (valid_identities, stream_valid_identities):
+        assert_same_rows(records(job(spark, tmp_path)), defined(odd_dir, job.__name__))
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(folder.glob("*/rdd-*"))
