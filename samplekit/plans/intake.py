@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.concurrency import in_parallel
 from samplekit.errors import SourceError
+from samplekit.functions.dates import is_between
 from samplekit.functions.identifiers import is_usable_msisdn
 from samplekit.functions.sql import literal, named
 from samplekit.operators.rows import categories, union_all
@@ -13,6 +14,11 @@ from samplekit.runs import Run, job
 from samplekit.sources.schemas import SNAPSHOT_DATES
 from samplekit.sources.warehouse import Warehouse
 
+_OUTPUTS = {
+    "loaded": is_usable_msisdn("msisdn"),
+    "quarantine": f"{is_usable_msisdn('msisdn')} IS NOT TRUE",
+}
+
 _LATEST_CLASS_SCHEMA = (
     "msisdn string, ses_category string, previous_category string,"
     " first_month date, last_month date, n_changes bigint"
@@ -29,32 +35,32 @@ def source_intake(
 ) -> DataFrame:
     """Check the four dated sources, store them by date, and quarantine unusable phone numbers.
 
-    Each source becomes a table with an ``intake=loaded`` and an ``intake=quarantined`` folder per
-    date. The two are written in one scan and replaced together, and dates that are not loaded
-    again stay as they are. Returns the counts found in the stored tables.
+    Each source gets a table under ``loaded`` and one under ``quarantine``, with its values as they
+    came. Loading a date again replaces that date in both and leaves the others alone. Returns the
+    counts found in the stored tables.
     """
     run = Run(spark, "source_intake", output_dir)
     warehouse = Warehouse(spark, data_dir).checked(list(SNAPSHOT_DATES))
 
-    def load(source: str) -> DataFrame:
-        day = SNAPSHOT_DATES[source]
-        rows = warehouse.read(source).selectExpr(
-            "*", f"if({is_usable_msisdn('msisdn')}, 'loaded', 'quarantined') AS intake"
-        )
-        if only_date:
-            rows = rows.where(f"{day} = {literal(only_date)}")
-        table = run.table(source, partition_by=[day, "intake"])
-        table.replace_partitions(rows, values=[only_date] if only_date else [])
-        return table.read().selectExpr(
-            f"{literal(source)} AS source_table", f"{day} AS snapshot_date", "intake", "msisdn"
-        )
-
-    stored = union_all(in_parallel(spark, load, SNAPSHOT_DATES))
+    def take_in(source: str) -> DataFrame:
+        rows, day = warehouse.read(source), SNAPSHOT_DATES[source]
+        days = [only_date] if only_date else categories(rows, day)
+        rows = rows.where(is_between(day, only_date, only_date))
+
+        def store(output: str) -> DataFrame:
+            table = run.table(f"{output}/{source}", partition_by=[day])
+            table.replace_partitions(rows.where(_OUTPUTS[output]), values=days)
+            labels = named(source_table=literal(source), snapshot_date=day, output=literal(output))
+            return table.read().select(*labels, "msisdn")
+
+        return union_all(in_parallel(spark, store, _OUTPUTS))
+
+    stored = union_all(in_parallel(spark, take_in, SNAPSHOT_DATES))
     run.record("loaded", sources=list(SNAPSHOT_DATES), only_date=only_date)
     counts = named(
-        n_loaded="count_if(intake = 'loaded')",
-        n_quarantined="count_if(intake = 'quarantined')",
-        n_lines="count(DISTINCT if(intake = 'loaded', msisdn, NULL))",
+        n_loaded="count_if(output = 'loaded')",
+        n_quarantined="count_if(output = 'quarantine')",
+        n_lines="count(DISTINCT if(output = 'loaded', msisdn, NULL))",
     )
     return stored.groupBy("source_table", "snapshot_date").agg(*counts)
 

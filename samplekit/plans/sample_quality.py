@@ -132,10 +132,10 @@ def sample_outliers(
         "*", f"try_subtract(q1, {reach}) AS low_fence", f"try_add(q3, {reach}) AS high_fence"
     )
     sides = {"low": "metric_value < low_fence", "high": "metric_value > high_fence"}
-    judged = lookup_join(
+    fenced = lookup_join(
         values, fences, ["metric"], spread_by="msisdn", max_table_rows=len(OUTLIER_METRICS)
     )
-    return judged.selectExpr(
+    return fenced.selectExpr(
         "msisdn", "metric", "metric_value", "q1", "q3", f"{first_match(sides)} AS side"
     ).where("side IS NOT NULL")
 

@@ -1,5 +1,5 @@
 -- Rows per source, day and first fault of the national id.
-WITH judged AS (
+WITH checked AS (
     SELECT *,
            CASE WHEN coalesce(nik, '') = '' THEN 'missing'
                 WHEN length(nik) <> 16 THEN 'bad_length'
@@ -13,5 +13,5 @@ WITH judged AS (
 )
 SELECT source_table, dt_id, verdict, count(*) AS n_rows, count(DISTINCT msisdn) AS n_lines,
        100 * count(*) / sum(count(*)) OVER (PARTITION BY source_table, dt_id) AS pct
-FROM judged
+FROM checked
 GROUP BY source_table, dt_id, verdict

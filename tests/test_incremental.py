@@ -27,8 +27,12 @@ NIK = "0123450101900001"
 def test_intake_keeps_every_value_of_every_row(spark, odd_dir, out):
     source_intake(spark, odd_dir, output_dir=out)
     original = Warehouse(spark, odd_dir).read("subscriber_profile")
-    stored = StoredTable(spark, f"{out}/subscriber_profile").read().select(*original.columns)
-    assert sorted(map(repr, records(stored))) == sorted(map(repr, records(original)))
+    loaded, quarantined = (
+        records(StoredTable(spark, f"{out}/{output}/subscriber_profile").read())
+        for output in ("loaded", "quarantine")
+    )
+    assert loaded and quarantined
+    assert sorted(map(repr, loaded + quarantined)) == sorted(map(repr, records(original)))
 
 
 def test_reloading_a_date_replaces_only_that_date(spark, tmp_path, out):
