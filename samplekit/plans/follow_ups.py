@@ -92,7 +92,7 @@ def replacement_wave_sample(
     lottery = seeded_lottery("msisdn", f"{seed}/wave-{wave}")
     drawn = draw_per_stratum(candidates, quotas, _CELL, lottery, max_drawn=needed)
     new_wave = drawn.selectExpr(f"{wave} AS wave", *_LINE_COLUMNS, "quota AS needed")
-    table = run.table("waves", partition_by=["wave"])
+    table = run.table("waves", partition_by="wave")
     table.replace_partitions(new_wave, values=[wave], notes={"seed": seed})
     run.record("drawn", seed=seed, wave=wave, needed=needed)
     return table.read().where(f"wave = {wave}").select(*new_wave.columns)

@@ -15,7 +15,6 @@ from samplekit.operators.pseudonyms import pseudonym, unsalted_pseudonym
 from samplekit.operators.rows import categories, collect_summary, measure
 from samplekit.plans.sample_quality import wave_checks
 from samplekit.runs import Run, job
-from samplekit.sources.formats import FORMATS
 from samplekit.sources.scratch import materialise
 from samplekit.sources.tables import Audit
 from samplekit.sources.warehouse import Warehouse
@@ -143,10 +142,10 @@ def provider_file_delivery(
     waves = collect_summary(rows.groupBy("wave").agg(*counts))
     wave_numbers = [wave["wave"] for wave in waves]
 
-    held_back = run.table("held_back", partition_by=["wave"])
+    held_back = run.table("held_back", partition_by="wave")
     held_back.replace_partitions(rows.where("reason IS NOT NULL"), values=wave_numbers)
     outgoing = pseudonymised(run, rows.where("reason IS NULL"), salt, "wave")
-    delivery = run.table("delivery", partition_by=["wave"], file_format=FORMATS[file_format])
+    delivery = run.table("delivery", partition_by="wave", file_format=file_format)
     delivery.replace_partitions(outgoing, values=wave_numbers, audit=reads_back_as(outgoing))
     run.record("delivered", waves=waves, folders=delivery.folders)
     return delivery.read().selectExpr("wave", *DELIVERED_COLUMNS)
@@ -159,7 +158,7 @@ def delivery_specification(
     """Describe each readable field of each wave's delivery, for the provider to size its intake.
 
     The figures cover the rows that would be delivered, and name no value, so they can be sent
-    ahead of the privacy sign-off.
+    ahead of the files themselves.
     """
     rows = _with_hold_back_reason(Warehouse(spark, data_dir).sample(sample_path), failed_waves=[])
     facts = named(

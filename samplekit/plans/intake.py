@@ -48,7 +48,7 @@ def source_intake(
         rows = rows.where(is_between(day, only_date, only_date))
 
         def store(output: str) -> DataFrame:
-            table = run.table(f"{output}/{source}", partition_by=[day])
+            table = run.table(f"{output}/{source}", partition_by=day)
             table.replace_partitions(rows.where(_OUTPUTS[output]), values=days)
             labels = named(source_table=literal(source), snapshot_date=day, output=literal(output))
             return table.read().select(*labels, "msisdn")

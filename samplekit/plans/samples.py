@@ -51,7 +51,7 @@ def stratified_sample(
 
     Strata combine brand, province, persona, age bin, tier group and socioeconomic class, as known
     from ``since`` to ``until``. The sources are checked before the draw and the sample after it. A
-    ``hard_cap`` below the sample's size thins it at random, so that no stratum is cut off.
+    ``hard_cap`` below the sample's size thins it at random, so that no stratum is favoured.
     """
     run = Run(spark, "stratified_sample", output_dir)
     warehouse = Warehouse(spark, data_dir).checked(FRAME_SOURCES)

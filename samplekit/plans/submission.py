@@ -20,7 +20,6 @@ from samplekit.plans.handoff import FIELD_PURPOSES, PLACEHOLDER_SALT, pseudonymi
 from samplekit.plans.quotas import brand_strata, with_proportional_quota
 from samplekit.plans.universe import eligibility
 from samplekit.runs import Run, job
-from samplekit.sources.formats import FORMATS
 from samplekit.sources.scratch import materialise
 from samplekit.sources.warehouse import Warehouse
 
@@ -50,6 +49,8 @@ def validation_sampling_run(
     provinces: Sequence[str] = (),
     salt: str = PLACEHOLDER_SALT,
     file_format: str = "csv",
+    provider_contact: str | None = None,
+    answers_due: date | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Draw, check, pseudonymise and deliver a sample of eligible lines, and record the submission.
@@ -72,7 +73,7 @@ def validation_sampling_run(
     sample = raw_sample.read()
     n_rows = enforce_gate(run, sample, run.table("quotas").read(), defaults.MAX_MISSING_PCT)
 
-    delivery = run.table("delivery", file_format=FORMATS[file_format])
+    delivery = run.table("delivery", file_format=file_format)
     if not delivery.exists:
         run.record("personal_fields", **FIELD_PURPOSES)
         outgoing = pseudonymised(run, sample, salt)
@@ -82,6 +83,8 @@ def validation_sampling_run(
         submission = {
             "run_id": run.run_id,
             "submitted_on": run.started.date(),
+            "provider_contact": provider_contact,
+            "answers_due": answers_due,
             "n_rows": n_rows,
             "folders": delivery.folders,
             "design": vars(design),

@@ -11,14 +11,14 @@ Nothing is ever deleted here. A table can list its superseded folders for its ow
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.errors import SourceError
 from samplekit.sources.files import Folder
-from samplekit.sources.formats import PARQUET, FileFormat
+from samplekit.sources.formats import FORMATS
 
 Notes = Mapping[str, Any]
 Audit = Callable[[DataFrame], object]
@@ -29,7 +29,8 @@ class StoredTable:
 
     ``notes`` are published together with the rows, which lets a restarted job see exactly how far
     it got. An ``audit`` gets the new files read back, and stops their publication by raising.
-    With a ``schema``, a table that was never written reads as empty.
+    With a ``schema``, a table that was never written reads as empty. A table keeps the format of
+    its first write, by default Parquet.
     """
 
     def __init__(
@@ -37,17 +38,19 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         *,
-        partition_by: Sequence[str] = (),
-        file_format: FileFormat = PARQUET,
+        partition_by: str | None = None,
+        file_format: str | None = None,
         schema: str | None = None,
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._partition_by = tuple(partition_by)
-        self._format = file_format
+        self._partition_by = partition_by
         self._current = {"version": 0, "folders": [], "schema": schema, "notes": {}}
         if versions := self._folder.names_in("versions"):
             self._current = self._folder.read_json(f"versions/{versions[-1]}")
+        self._format = FORMATS[self._current.get("format") or file_format or "parquet"]
+        if file_format not in (None, self._format.name):
+            raise ConflictError(f"{path} is stored as {self._format.name}, not {file_format}")
 
     @property
     def exists(self) -> bool:
@@ -65,9 +68,12 @@ class StoredTable:
         return self._full_paths(self._current["folders"])
 
     def superseded_folders(self) -> list[str]:
-        """The writes that no current row is in. Ask only while no job is writing the table."""
-        in_use = {folder.partition("/")[0] for folder in self._current["folders"]}
-        return self._full_paths(sorted(set(self._folder.names_in("data")) - in_use))
+        """The folders that no current row is in. Ask only while no job is writing the table."""
+        current = set(self._current["folders"])
+        partly_used = {folder.partition("/")[0] for folder in current} - current
+        folders = set(self._folder.names_in("data")) - partly_used
+        folders.update(*(self._partitions_in(load) for load in partly_used))
+        return self._full_paths(sorted(folders - current))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what the returned frame reads."""
@@ -93,10 +99,10 @@ class StoredTable:
         notes: Notes | None = None,
         audit: Audit | None = None,
     ) -> "StoredTable":
-        """Replace the values of the first partition column that occur in ``rows`` or ``values``."""
+        """Replace the partitions that occur in ``rows``, and empty any others among ``values``."""
         written = self._write(rows, audit)
         replaced = {_partition_of(folder) for folder in written}
-        replaced.update(f"{self._partition_by[0]}={value}" for value in values)
+        replaced.update(f"{self._partition_by}={value}" for value in values)
         kept = [name for name in self._current["folders"] if _partition_of(name) not in replaced]
         return self._publish(rows, kept + written, notes)
 
@@ -104,19 +110,23 @@ class StoredTable:
         load = f"load=x{uuid.uuid4().hex}"
         if self._partition_by:
             # Gives files of even size: a large partition is split, a small one is one file.
-            rows = rows.hint("rebalance", *self._partition_by)
+            rows = rows.hint("rebalance", self._partition_by)
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
-        writer.save(f"{self._folder.path}/data/{load}", partitionBy=self._partition_by or None)
-        folders = [load]
-        if self._partition_by:
-            folders = [f"{load}/{name}" for name in self._folder.names_in(f"data/{load}")]
+        writer.save(f"{self._folder.path}/data/{load}", partitionBy=self._partition_by)
+        folders = self._partitions_in(load) if self._partition_by else [load]
         if audit:
             audit(self._scan(folders, _ddl(rows)))
         return folders
 
     def _publish(self, rows: DataFrame, folders: list[str], notes: Notes | None) -> "StoredTable":
         version = self._current["version"] + 1
-        state = {"version": version, "folders": folders, "schema": _ddl(rows), "notes": notes or {}}
+        state = {
+            "version": version,
+            "format": self._format.name,
+            "schema": _ddl(rows),
+            "folders": folders,
+            "notes": notes or {},
+        }
         self._folder.create_json(f"versions/{version:08d}.json", state)
         self._current = state
         return self
@@ -128,6 +138,9 @@ class StoredTable:
         reader = reader.options(basePath=f"{self._folder.path}/data", **self._format.read_options)
         return reader.load(self._full_paths(folders)).drop("load")
 
+    def _partitions_in(self, load: str) -> list[str]:
+        return [f"{load}/{name}" for name in self._folder.names_in(f"data/{load}")]
+
     def _full_paths(self, folders: list[str]) -> list[str]:
         return [f"{self._folder.path}/data/{folder}" for folder in folders]
 

@@ -31,7 +31,7 @@ def drain_new_events(
 
     The batch's ids are recorded last: until then, a restart finds the same events to be new.
     """
-    ledger = run.table("seen_events", partition_by=["month_start"], schema=_LEDGER_SCHEMA)
+    ledger = run.table("seen_events", partition_by="month_start", schema=_LEDGER_SCHEMA)
 
     def seen_in(months: Months) -> DataFrame:
         return ledger.read().where(is_in("month_start", months))

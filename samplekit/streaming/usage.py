@@ -83,7 +83,7 @@ def stream_monthly_features(
     run = Run(spark, "stream_monthly_features", output_dir)
     warehouse = Warehouse(spark, data_dir)
     accounts = warehouse.read("subscriber_accounts")
-    table = run.table("monthly_features", partition_by=["month_start"], schema=_MONTHLY_SCHEMA)
+    table = run.table("monthly_features", partition_by="month_start", schema=_MONTHLY_SCHEMA)
     key, totals = ["msisdn", "month_start"], named(**signal_totals())
 
     def apply(events: DataFrame, months: Months, batch_id: int) -> None:

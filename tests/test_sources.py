@@ -46,16 +46,18 @@ def test_a_reader_keeps_its_version_and_no_file_is_removed(spark, out):
 
 
 def test_only_written_or_named_partitions_are_replaced(spark, out):
-    table = StoredTable(spark, out, partition_by=["part"])
+    table = StoredTable(spark, out, partition_by="part")
     table.replace(parts(spark, ("a", 1), ("b", 2), ("c", 3), ("d", None)))
+    first_folders = table.folders
     table.replace_partitions(parts(spark, ("new", 1)), values=[2])
+    assert table.superseded_folders() == first_folders[:2]
     assert tuples(table.read()) == [("c", 3), ("d", None), ("new", 1)]
 
 
 def test_a_large_partition_is_written_by_several_tasks(spark, out):
     rows = spark.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 1000 = 0, 1, 2) AS part")
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
-        small, large = StoredTable(spark, out, partition_by=["part"]).replace(rows).folders
+        small, large = StoredTable(spark, out, partition_by="part").replace(rows).folders
     assert len(list(Path(small).glob("*.parquet"))) == 1 < len(list(Path(large).glob("*.parquet")))
 
 
@@ -67,14 +69,20 @@ def test_the_slower_of_two_writers_is_refused(spark, out):
     assert tuples(StoredTable(spark, out).read()) == [("first", 1)]
 
 
-@pytest.mark.parametrize("file_format", FORMATS.values(), ids=FORMATS)
+@pytest.mark.parametrize("file_format", FORMATS)
 def test_awkward_text_survives_every_format(spark, out, file_format):
     # Made-up text that trips up careless quoting.
     texts = [None, "", " ", " a ", "007", "a,b", '"', '""', "\\", '\\"', "\\N", "null", "#x"]
     texts += ["a\nb", "a\rb", "a\r\nb", "\n", "\t", "é\U0001f334", "﻿a", "\x00", "x" * 100_000]
     rows = parts(spark, *((text, number) for number, text in enumerate(texts)))
-    stored = StoredTable(spark, out, file_format=file_format).replace(rows).read()
-    assert tuples(stored) == tuples(rows)
+    StoredTable(spark, out, file_format=file_format).replace(rows)
+    assert tuples(StoredTable(spark, out).read()) == tuples(rows)
+
+
+def test_a_table_cannot_change_its_format(spark, out):
+    StoredTable(spark, out, file_format="csv").replace(parts(spark, ("a", 1)))
+    with pytest.raises(ConflictError, match="csv"):
+        StoredTable(spark, out, file_format="json")
 
 
 def write_source(folder, table, rows=(), **changes):
