@@ -20,6 +20,7 @@ from samplekit.errors import SampleKitError
 from samplekit.functions.dates import Period
 from samplekit.runs import JOBS, logger
 from samplekit.session import build_session
+from samplekit.sources.reuse import REUSE_DIR
 from samplekit.sources.warehouse import CHECK_EVERY_SOURCE
 
 EXIT_STOPPED = 3
@@ -46,6 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=summary, description=description, allow_abbrev=False
         )
         command.add_argument("--data-dir", required=True, help="source folder, or catalog:DATABASE")
+        command.add_argument("--reuse-dir", help="share frame, labels and features between jobs")
         command.add_argument("--result", help="write the job's rows to this new Parquet folder")
         command.add_argument("--show", type=int, metavar="N", help="print N of the job's rows")
         for parameter in inspect.signature(function).parameters.values():
@@ -62,6 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = build_session({CHECK_EVERY_SOURCE: "true"})
+    if reuse_dir := options.pop("reuse_dir"):
+        spark.conf.set(REUSE_DIR, reuse_dir)
     try:
         rows = JOBS[name](spark, data_dir, **options)
     except SampleKitError as error:

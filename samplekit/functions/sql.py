@@ -55,8 +55,8 @@ def all_matches(conditions: Mapping[str, str]) -> str:
 
 def total(value: str, where: str | None = None) -> str:
     """An aggregate sum that is 0, not null, when nothing counts."""
-    restriction = f" FILTER (WHERE {where})" if where else ""
-    return f"coalesce(sum({value}){restriction}, 0)"
+    counted = f"if({where}, {value}, NULL)" if where else value
+    return f"coalesce(sum({counted}), 0)"
 
 
 def one_row_each(records: Iterable[Mapping[str, str]]) -> Column:

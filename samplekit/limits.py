@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 BROADCAST_ROWS = "spark.samplekit.broadcastRows"
 ROWS_PER_SHARD = "spark.samplekit.rowsPerShard"
+SIEVE_FROM_BYTES = "spark.samplekit.sieveFromBytes"
+BYTES_PER_BATCH = "spark.samplekit.bytesPerBatch"
 
 
 def broadcast_rows(spark: SparkSession) -> int:
@@ -14,3 +16,13 @@ def broadcast_rows(spark: SparkSession) -> int:
 def rows_per_shard(spark: SparkSession) -> int:
     """The number of rows above which a single key or stratum is split over several tasks."""
     return int(spark.conf.get(ROWS_PER_SHARD, "50000"))
+
+
+def sieve_from_bytes(spark: SparkSession) -> int:
+    """The input size from which it pays to find the repeated ids before dropping copies."""
+    return int(spark.conf.get(SIEVE_FROM_BYTES, str(16 * 2**20)))
+
+
+def bytes_per_batch(spark: SparkSession) -> int:
+    """The most bytes of a source that a stream takes in before it saves its progress."""
+    return int(spark.conf.get(BYTES_PER_BATCH, str(64 * 2**30)))

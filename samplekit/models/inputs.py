@@ -4,7 +4,7 @@ Usage spans many orders of magnitude, so it enters on a log scale. Null counts a
 device as the entry-level one, which gives every line a prediction.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 from pyspark.ml.functions import array_to_vector
@@ -42,10 +42,10 @@ def with_vector(rows: DataFrame, inputs: Iterable[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
 
-def in_fixed_layout(lines: DataFrame, n_lines: int) -> DataFrame:
-    """Materialise lines in partitions and an order that depend on nothing but the lines.
+def in_fixed_layout(rows: DataFrame, n_rows: int, key: Sequence[str] = ("msisdn",)) -> DataFrame:
+    """Materialise rows in partitions and an order that depend on nothing but their unique keys.
 
     MLlib draws its random numbers row by row, so only then does a seed give the same model twice.
     """
-    partitions = _MIN_PARTITIONS + n_lines // _ROWS_PER_PARTITION
-    return materialise(lines.repartition(partitions, "msisdn").sortWithinPartitions("msisdn"))
+    partitions = _MIN_PARTITIONS + n_rows // _ROWS_PER_PARTITION
+    return materialise(rows.repartition(partitions, *key).sortWithinPartitions(*key))

@@ -32,7 +32,7 @@ from samplekit.plans.features import FEATURES
 from samplekit.plans.frame import join_by_person
 from samplekit.runs import Run
 from samplekit.sources.files import Folder
-from samplekit.sources.scratch import materialise
+from samplekit.sources.scratch import materialise_and_measure
 
 _KINDS = {
     "ridge": (LinearRegression, LinearRegressionModel),
@@ -119,8 +119,9 @@ def split_lines(labelled: DataFrame) -> Split:
     Every line of a dealer or filler id carries the same income, whoever uses it. In training those
     lines together weigh no more than one person's could, so that they cannot take over a model.
     """
-    labelled = materialise(labelled)
-    sizes = measure(labelled, n_train=f"count_if({IS_TRAIN})", n_test=f"count_if({IS_TEST})")
+    labelled, sizes = materialise_and_measure(
+        labelled, n_train=f"count_if({IS_TRAIN})", n_test=f"count_if({IS_TEST})"
+    )
     train = labelled.where(IS_TRAIN)
     shares = train.groupBy("nik").agg(*named(weight=f"{defaults.MAX_PERSONAL_LINES} / count(*)"))
     train = join_by_person(train, shares.where("weight < 1")).fillna({"weight": 1.0})

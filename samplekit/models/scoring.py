@@ -10,9 +10,9 @@ from samplekit.models.inputs import LOG_INCOME
 from samplekit.models.regressors import DEFAULT_SETTING, SETTINGS, IncomeModel, Split
 from samplekit.operators.ranks import cut_points, part_number
 from samplekit.plans.features import (
-    base_features,
     base_features_per_period,
     line_labels,
+    period_features,
     training_rows,
 )
 from samplekit.runs import Run, job
@@ -49,13 +49,17 @@ def income_score(
     model_dir: str,
     version: int | None = None,
     period: Period = defaults.SCORING_PERIOD,
+    monthly_path: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Score every account with a model registered in ``model_dir``, and replace ``scores``."""
+    """Score every account with a model registered in ``model_dir``, and replace ``scores``.
+
+    With ``monthly_path``, the table that ``stream_monthly_features`` keeps, no event is read.
+    """
     run = Run(spark, "income_score", output_dir)
     warehouse = Warehouse(spark, data_dir)
     model, version = regressors.load(Folder(spark, model_dir), version)
-    lines = _mark_labelled(base_features(warehouse, period), line_labels(warehouse))
+    lines = _mark_labelled(period_features(warehouse, period, monthly_path), line_labels(warehouse))
     return run.publish("scores", _scores(model, lines), model_version=version, period=period)
 
 

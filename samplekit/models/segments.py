@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.concurrency import in_parallel
 from samplekit.errors import SourceError
-from samplekit.functions.sql import literal, named
+from samplekit.functions.sql import is_in, literal, named
 from samplekit.models.inputs import LOG_INPUTS, in_fixed_layout, with_vector
 from samplekit.operators.rows import collect_summary, measure
 from samplekit.plans.features import USAGE_FEATURES, base_features
 from samplekit.runs import Run, job
 from samplekit.sources.files import Folder
-from samplekit.sources.scratch import materialise
+from samplekit.sources.scratch import materialise, materialise_and_count, materialise_and_measure
 from samplekit.sources.warehouse import Warehouse
 
 Point = list[float]
 
 _RESTARTS = 3
+# In standard deviations. Segments are several times as wide.
+_GRID_STEP = 0.25
 _MAX_MISPLACED_SHARE = 0.01
 _POINT = f"array({', '.join(USAGE_FEATURES)})"
 
@@ -63,16 +65,17 @@ def usage_segments(
     so that new lines can be placed without a new fit.
     """
     run = Run(spark, "usage_segments", output_dir)
-    features = materialise(base_features(Warehouse(spark, data_dir)))
     logs = {name: LOG_INPUTS[name] for name in USAGE_FEATURES}
     spreads = {
         name: f"array(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0))"
         for name, x in logs.items()
     }
-    scaling = measure(features, n_lines="count(*)", **spreads)
+    features, scaling = materialise_and_measure(
+        base_features(Warehouse(spark, data_dir)), n_lines="count(*)", **spreads
+    )
     centres, means = [], []
-    if n_lines := scaling.pop("n_lines"):
-        points = in_fixed_layout(_standardised(features, scaling), n_lines)
+    if scaling.pop("n_lines"):
+        points = materialise(_standardised(features, scaling).drop("msisdn"))
         # MLlib fails if it ends up with a single centre.
         divisible = n_segments > 1 and any(spread for _, spread in scaling.values())
         start = _best_centres(points, n_segments) if divisible else [[0.0] * len(scaling)]
@@ -91,10 +94,13 @@ def _standardised(features: DataFrame, scaling: dict[str, list[float]]) -> DataF
 
 
 def _best_centres(points: DataFrame, k: int) -> list[Point]:
-    vectors = with_vector(points, USAGE_FEATURES)
+    """Search on the counts of a coarse grid, so that the many trial passes do not read the base."""
+    snapped = {name: f"rint({name} / {_GRID_STEP}) * {_GRID_STEP}" for name in USAGE_FEATURES}
+    cells, n_cells = materialise_and_count(points.groupBy(*named(**snapped)).count())
+    vectors = with_vector(in_fixed_layout(cells, n_cells, USAGE_FEATURES), USAGE_FEATURES)
     models = in_parallel(
         points.sparkSession,
-        lambda seed: KMeans(k=k, seed=seed, tol=0.01).fit(vectors),
+        lambda seed: KMeans(k=k, seed=seed, tol=0.01, weightCol="count").fit(vectors),
         range(_RESTARTS),
     )
     best = min(models, key=lambda model: model.summary.trainingCost)
@@ -102,25 +108,24 @@ def _best_centres(points: DataFrame, k: int) -> list[Point]:
 
 
 def _settle(points: DataFrame, centres: list[Point], k: int) -> tuple[list[Point], list[Point]]:
-    """Go on from MLlib's centres until no segment is missing and hardly a line would move.
+    """Refine the centres on all lines until no segment is missing and hardly a line would move.
 
-    Every step lowers the sum of squared distances, so the loop ends; usually after one.
+    Every step lowers the sum of squared distances, so the loop ends; usually after one or two.
     """
-    mean_point = "array(" + ", ".join(f"avg({name})" for name in USAGE_FEATURES) + ")"
+    facts = named(
+        mean="array(" + ", ".join(f"avg({name})" for name in USAGE_FEATURES) + ")",
+        divisible=" OR ".join(f"min({name}) < max({name})" for name in USAGE_FEATURES),
+    )
     while True:
-        facts = named(
-            mean=mean_point,
-            farthest=f"max(struct(array_min({_squared_distances(centres)}), {_POINT} AS point))",
-            divisible=f"min({_POINT}) < max({_POINT})",
-        )
-        segments = collect_summary(points.groupBy(*named(number=_nearest(centres))).agg(*facts))
+        assigned = points.selectExpr("*", f"{_nearest(centres)} AS number")
+        segments = collect_summary(assigned.groupBy("number").agg(*facts))
         segments.sort(key=lambda segment: segment["mean"])
         centres = [centres[segment["number"] - 1] for segment in segments]
         means = [segment["mean"] for segment in segments]
 
-        outliers = [segment["farthest"] for segment in segments if segment["divisible"]]
-        if len(segments) < k and outliers:
-            centres = [*means, max(outliers)["point"]]
+        divisible = [segment["number"] for segment in segments if segment["divisible"]]
+        if len(segments) < k and divisible:
+            centres = [*means, _farthest(assigned.where(is_in("number", divisible)), means)]
             continue
         misplaced = f"avg(int({_nearest(centres)} <> {_nearest(means)}))"
         if measure(points, share=misplaced)["share"] <= _MAX_MISPLACED_SHARE:
@@ -128,12 +133,17 @@ def _settle(points: DataFrame, centres: list[Point], k: int) -> tuple[list[Point
         centres = means
 
 
+def _farthest(points: DataFrame, centres: Sequence[Point]) -> Point:
+    by_distance = f"struct(array_min({_squared_distances(centres)}), {_POINT} AS point)"
+    return measure(points, farthest=f"max({by_distance}).point")["farthest"]
+
+
 def _squared_distances(centres: Sequence[Point]) -> str:
-    distances = (
-        " + ".join(f"pow({name} - {literal(at)}, 2)" for name, at in zip(USAGE_FEATURES, centre))
-        for centre in centres
-    )
-    return f"CAST(array({', '.join(distances)}) AS ARRAY<DOUBLE>)"
+    def squared_distance(centre: Point) -> str:
+        offsets = (f"({name} - {literal(at)})" for name, at in zip(USAGE_FEATURES, centre))
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+
+    return f"CAST(array({', '.join(map(squared_distance, centres))}) AS ARRAY<DOUBLE>)"
 
 
 def _nearest(centres: Sequence[Point]) -> str:

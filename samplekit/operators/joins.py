@@ -6,13 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplekit import limits
-from samplekit.functions.arithmetic import ceil_div
-from samplekit.functions.sql import named, total
-from samplekit.operators.rows import measure
-from samplekit.sources.scratch import materialise
-
-# Any key outside the busiest ones holds under a 10,000th of the rows and joins unsplit.
-MAX_SPLIT_KEYS = 10_000
+from samplekit.functions.sql import total
+from samplekit.operators.skew import busy_keys, key_hash
+from samplekit.sources.scratch import materialise, materialise_and_measure
 
 # A table of unusually wide rows reaches the broadcast limit sooner.
 _BYTES_PER_ROW = 200
@@ -45,19 +41,20 @@ def lookup_join(
     limit = limits.broadcast_rows(rows.sparkSession)
     is_small = max_table_rows is not None and max_table_rows <= limit
     if not is_small:
-        table = materialise(table)
-        size = measure(table, rows="count(*)", bytes=total("octet_length(string(struct(*)))"))
+        row_bytes = f"octet_length(string(struct({', '.join(table.columns)})))"
+        table, size = materialise_and_measure(table, rows="count(*)", bytes=total(row_bytes))
         is_small = size["rows"] <= limit and size["bytes"] <= limit * _BYTES_PER_ROW
     if is_small:
         return join(rows, F.broadcast(table), list(on), how)
 
     if costly_rows:
         rows = materialise(rows)
-    key_hash = "xxhash64(" + ", ".join(f"string({column})" for column in on) + ") AS _key_hash"
-    busy_keys = F.broadcast(_shards_of_busy_keys(rows.selectExpr(key_hash)))
+    busy = busy_keys(rows, on)
+    if busy is None:
+        return join(rows, table, list(on), how)
 
     def sharded(side: DataFrame, shard: str) -> DataFrame:
-        side = side.selectExpr("*", key_hash).join(busy_keys, "_key_hash", "left")
+        side = side.selectExpr("*", f"{key_hash(on)} AS _key_hash").join(busy, "_key_hash", "left")
         return side.selectExpr("*", f"{shard} AS _shard").drop("_key_hash", "_shards")
 
     spread = sharded(rows, f"pmod(xxhash64({spread_by}), coalesce(_shards, 1))")
@@ -73,9 +70,3 @@ def null_safe_join(
     condition = " AND ".join(f"{column} <=> {other}" for column, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
     return joined.drop(*renamed.values())
-
-
-def _shards_of_busy_keys(key_hashes: DataFrame) -> DataFrame:
-    shard_rows = limits.rows_per_shard(key_hashes.sparkSession)
-    shards = key_hashes.groupBy("_key_hash").agg(*named(_shards=ceil_div("count(*)", shard_rows)))
-    return materialise(shards.where("_shards > 1").orderBy(F.desc("_shards")).limit(MAX_SPLIT_KEYS))

@@ -1,0 +1,35 @@
+"""Finding the few keys that are too busy for one task, so that only they pay for being split."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from samplekit import limits
+from samplekit.functions.arithmetic import ceil_div
+from samplekit.functions.sql import named
+from samplekit.sources.scratch import materialise_and_count
+
+# Any key outside the busiest ones holds under a 10,000th of the rows and is processed unsplit.
+MAX_SPLIT_KEYS = 10_000
+
+
+def key_hash(key: Sequence[str]) -> str:
+    """A fixed-width stand-in for a key. Two keys that share one are merely split together."""
+    return "xxhash64(" + ", ".join(f"string({column})" for column in key) + ")"
+
+
+def busy_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The ``_key_hash`` of each busy key and the ``_shards`` it needs; ``None`` if none is busy.
+
+    The table has at most :data:`MAX_SPLIT_KEYS` rows and is marked for broadcast.
+    """
+    shards = ceil_div("count(*)", limits.rows_per_shard(rows.sparkSession))
+    busiest, n_busy = materialise_and_count(
+        rows.groupBy(*named(_key_hash=key_hash(key)))
+        .agg(*named(_shards=shards))
+        .where("_shards > 1")
+        .orderBy(F.desc("_shards"))
+        .limit(MAX_SPLIT_KEYS)
+    )
+    return F.broadcast(busiest) if n_busy else None

@@ -1,8 +1,7 @@
 """Behavioural signals of income, per line and per labelled person.
 
 Usage events are by far the largest table. They are filtered by time at the scan, cut to the columns
-that the wanted signals need, rid of replays on the evenly spread event id, and summed per line
-before they meet any other table.
+that the wanted signals need, rid of replays, and summed per line before they meet any other table.
 """
 
 from collections.abc import Sequence
@@ -14,11 +13,14 @@ from pyspark.sql import functions as F
 from samplekit import defaults, limits
 from samplekit.functions.dates import Period, utc_month
 from samplekit.functions.sql import literal, named
-from samplekit.operators.rows import first_per_key, measure
+from samplekit.operators.copies import drop_copies
+from samplekit.operators.rows import first_per_key
 from samplekit.plans.frame import identities, join_by_person
 from samplekit.plans.labels import LABEL_KEY, incomes_of_year, labels, sampled_lines
 from samplekit.runs import Run, job
-from samplekit.sources.scratch import materialise
+from samplekit.sources.reuse import reusable
+from samplekit.sources.scratch import materialise, materialise_and_measure
+from samplekit.sources.tables import StoredTable
 from samplekit.sources.warehouse import Warehouse
 
 
@@ -52,15 +54,15 @@ _ACCOUNT_COLUMNS = ("msisdn", "activated_on", "device_segment")
 
 def each_event_once(events: DataFrame, *columns: str) -> DataFrame:
     """The given columns of the events, without replays, which are exact copies."""
-    return events.selectExpr("event_id", *columns).distinct()
+    return drop_copies(events.selectExpr("event_id", *columns), "event_id")
 
 
 def contributions(
     events: DataFrame, kept: Sequence[str], names: Sequence[str] = ALL_SIGNALS
 ) -> DataFrame:
     """One row per event, replayed or not, with its ``kept`` columns and its part in each signal."""
-    parts = named(**{name: f"max({SIGNALS[name].contribution})" for name in names})
-    return events.groupBy("event_id", *kept).agg(*parts)
+    parts = (f"{SIGNALS[name].contribution} AS {name}" for name in names)
+    return each_event_once(events, *kept, *parts)
 
 
 def signal_totals(names: Sequence[str] = ALL_SIGNALS) -> dict[str, str]:
@@ -86,14 +88,40 @@ def line_features(accounts: DataFrame, events: DataFrame, period: Period) -> Dat
     return _as_features(accounts.join(usage, "msisdn", "left"), period)
 
 
+@reusable
 def base_features(warehouse: Warehouse, period: Period = defaults.LABEL_PERIOD) -> DataFrame:
     """The features of every account."""
     accounts, events = warehouse.read("subscriber_accounts"), warehouse.read("usage_events")
     return line_features(accounts, events, period).drop("spend")
 
 
+def period_features(warehouse: Warehouse, period: Period, monthly_path: str | None) -> DataFrame:
+    """:func:`base_features`, added up from the stream's table if its ``monthly_path`` is given."""
+    if monthly_path is None:
+        return base_features(warehouse, period)
+    usage = (
+        StoredTable(warehouse.spark, monthly_path)
+        .read()
+        .where(f"month_start >= {literal(period.start)} AND month_start < {literal(period.end)}")
+        .groupBy("msisdn")
+        .agg(*named(**signal_totals()))
+    )
+    lines = warehouse.read("subscriber_accounts").join(usage, "msisdn", "left")
+    return _as_features(lines, period).drop("spend")
+
+
 def base_features_per_period(warehouse: Warehouse, *periods: Period) -> list[DataFrame]:
     """The features of every account for each period, materialised from one pass over the events."""
+    lines = materialise(signals_per_period(warehouse, *periods))
+    return [
+        _as_features(lines.select(*_ACCOUNT_COLUMNS, f"period_{n}.*"), period)
+        for n, period in enumerate(periods)
+    ]
+
+
+@reusable
+def signals_per_period(warehouse: Warehouse, *periods: Period) -> DataFrame:
+    """Every account with its signals in the structs ``period_0``, ``period_1`` and so on."""
     tests = {f"period_{n}": period.contains("event_ts") for n, period in enumerate(periods)}
     events = warehouse.read("usage_events").where(" OR ".join(tests.values()))
 
@@ -107,11 +135,7 @@ def base_features_per_period(warehouse: Warehouse, *periods: Period) -> list[Dat
         .agg(*named(**{flag: totals_where(flag) for flag in tests}))
     )
     accounts = warehouse.read("subscriber_accounts").select(*_ACCOUNT_COLUMNS)
-    lines = materialise(accounts.join(usage, "msisdn", "left"))
-    return [
-        _as_features(lines.select(*_ACCOUNT_COLUMNS, f"{flag}.*"), period)
-        for flag, period in zip(tests, periods)
-    ]
+    return accounts.join(usage, "msisdn", "left")
 
 
 def _as_features(lines: DataFrame, period: Period) -> DataFrame:
@@ -125,14 +149,20 @@ def _as_features(lines: DataFrame, period: Period) -> DataFrame:
     )
 
 
+@reusable
 def sampled_line_features(warehouse: Warehouse) -> DataFrame:
     """The label year's features and ``spend`` of the accounts that were ever sampled."""
-    sampled = sampled_lines(warehouse)
+    return features_of_sample(warehouse, warehouse.sample())
+
+
+def features_of_sample(warehouse: Warehouse, sample: DataFrame) -> DataFrame:
+    """The label year's features and ``spend`` of the accounts that occur in a sample."""
+    sampled = sample.select("msisdn").distinct()
     accounts = warehouse.read("subscriber_accounts").join(sampled, "msisdn", "left_semi")
     events = warehouse.read("usage_events")
     # A small sample filters the events as they are read. A larger one would need a shuffle of raw
     # events by line, so it is applied only to their sums.
-    if warehouse.sample().count() <= limits.broadcast_rows(warehouse.spark):
+    if sample.count() <= limits.broadcast_rows(warehouse.spark):
         events = events.join(F.broadcast(sampled), "msisdn", "left_semi")
     return line_features(accounts, events, defaults.LABEL_PERIOD)
 
@@ -163,14 +193,16 @@ def subscriber_features(
     data_dir: str,
     *,
     period: Period = defaults.LABEL_PERIOD,
+    monthly_path: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Compute every account's income signals over ``period``, and replace that period's table.
 
     The signals are monthly revenue, data volume, top bundle, roaming, top-ups, tenure and device.
+    With ``monthly_path``, the table that ``stream_monthly_features`` keeps, no event is read.
     """
     run = Run(spark, "subscriber_features", output_dir)
-    features = base_features(Warehouse(spark, data_dir), period)
+    features = period_features(Warehouse(spark, data_dir), period, monthly_path)
     return run.publish(f"features_{period.start:%Y%m}_{period.months}m", features, period=period)
 
 
@@ -185,14 +217,11 @@ def training_table(
     """
     run = Run(spark, "training_table", output_dir)
     warehouse = Warehouse(spark, data_dir)
-    lines = materialise(
+    is_complete = "annual_income IS NOT NULL AND arpu IS NOT NULL"
+    lines, coverage = materialise_and_measure(
         sampled_lines(warehouse)
         .join(line_labels(warehouse), "msisdn", "left")
-        .join(sampled_line_features(warehouse), "msisdn", "left")
-    )
-    is_complete = "annual_income IS NOT NULL AND arpu IS NOT NULL"
-    coverage = measure(
-        lines,
+        .join(sampled_line_features(warehouse), "msisdn", "left"),
         sampled="count(*)",
         without_label="count_if(annual_income IS NULL)",
         without_features="count_if(arpu IS NULL)",

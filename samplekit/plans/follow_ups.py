@@ -5,19 +5,28 @@ from pyspark.sql import DataFrame, SparkSession
 from samplekit import defaults
 from samplekit.functions.arithmetic import ceil_div
 from samplekit.functions.lottery import seeded_lottery
-from samplekit.functions.sql import named
+from samplekit.functions.sql import literal, named, total
+from samplekit.operators.allocation import capped_largest_remainder
 from samplekit.operators.draw import draw_per_stratum
 from samplekit.operators.rows import collect_summary, measure
-from samplekit.plans.frame import frame, join_by_person
-from samplekit.plans.labels import matched_people
-from samplekit.plans.quotas import brand_strata, count_strata, with_wanted_matches
+from samplekit.plans.frame import SAMPLE_COLUMNS, frame, join_by_person
+from samplekit.plans.labels import incomes_of_year, matched_people
+from samplekit.plans.quotas import (
+    brand_strata,
+    count_strata,
+    unstratified_size,
+    with_wanted_matches,
+)
 from samplekit.runs import Run, job
-from samplekit.sources.scratch import materialise
+from samplekit.sources.scratch import materialise, materialise_and_measure
 from samplekit.sources.warehouse import Warehouse
 
 _CELL = ["brand", "ses_category"]
 _LINE_COLUMNS = ("msisdn", "nik", *_CELL)
 
+# Spreads are rounded to thousandths of their average, so that slots are shared in whole numbers.
+_SPREAD_STEPS = 1000
+
 
 @job
 def match_adjusted_sample(
@@ -65,7 +74,7 @@ def replacement_wave_sample(
     """Replace the last wave's unmatched lines with new people of the same brand and class.
 
     Neither the number nor the person of a replacement was ever submitted. The new wave is stored
-    in ``waves``, where a rerun replaces it and leaves other waves alone.
+    in ``waves``, ready for delivery; a rerun replaces it and leaves other waves alone.
     """
     run = Run(spark, "replacement_wave_sample", output_dir)
     warehouse = Warehouse(spark, data_dir)
@@ -74,7 +83,7 @@ def replacement_wave_sample(
 
     last_sent = sample.where(f"wave = {last_wave}").select(*_LINE_COLUMNS).distinct()
     unmatched = join_by_person(last_sent, matched_people(warehouse), "left_anti")
-    lines = frame(warehouse).select(*_LINE_COLUMNS)
+    lines = frame(warehouse).drop("stratum_key")
     unsent = lines.join(sample.select("msisdn").distinct(), "msisdn", "left_anti")
     candidates = materialise(join_by_person(unsent, sample.select("nik").distinct(), "left_anti"))
     quotas = materialise(
@@ -91,8 +100,49 @@ def replacement_wave_sample(
     wave, needed = last_wave + 1, sum(cell["needed"] for cell in cells)
     lottery = seeded_lottery("msisdn", f"{seed}/wave-{wave}")
     drawn = draw_per_stratum(candidates, quotas, _CELL, lottery, max_drawn=needed)
-    new_wave = drawn.selectExpr(f"{wave} AS wave", *_LINE_COLUMNS, "quota AS needed")
+    new_wave = drawn.selectExpr(f"{wave} AS wave", *SAMPLE_COLUMNS, "quota AS needed")
     table = run.table("waves", partition_by="wave")
     table.replace_partitions(new_wave, values=[wave], notes={"seed": seed})
     run.record("drawn", seed=seed, wave=wave, needed=needed)
-    return table.read().where(f"wave = {wave}").select(*new_wave.columns)
+    return table.read().where(f"wave = {wave}").select("wave", *_LINE_COLUMNS, "needed")
+
+
+@job
+def neyman_quotas(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size: int = defaults.SAMPLE_SIZE,
+    min_labelled_people: int = 10,
+) -> DataFrame:
+    """Share a sample among brands and classes so that it pins down mean income most precisely.
+
+    A cell's quota follows its size times the spread of the incomes that came back for it (Neyman
+    allocation), up to the lines it has. A cell with under ``min_labelled_people`` labels gets the
+    average spread of the others; without any labels, the quotas are proportional.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    measured = f"if(count(*) >= {min_labelled_people}, stddev_samp(annual_income), NULL)"
+    spreads = (
+        warehouse.sample()
+        .select("nik", *_CELL)
+        .distinct()
+        .join(incomes_of_year(warehouse), "nik")
+        .groupBy(*_CELL)
+        .agg(*named(income_sd=measured))
+    )
+    cells, totals = materialise_and_measure(
+        count_strata(frame(warehouse), _CELL).join(spreads, _CELL, "left"),
+        frame_n=total("stratum_n"),
+        usual_sd="avg(income_sd)",
+    )
+    relative_sd = f"coalesce(try_divide(income_sd, {literal(totals['usual_sd'])}), 1)"
+    weight = f"greatest(bigint(round({_SPREAD_STEPS} * {relative_sd})), 1) * stratum_n"
+    quotas = capped_largest_remainder(
+        cells.selectExpr("*", f"{weight} AS weight"),
+        weight="weight",
+        capacity="stratum_n",
+        slots=unstratified_size(totals["frame_n"], size),
+        tie_break=_CELL,
+    )
+    return quotas.select(*_CELL, "stratum_n", "income_sd", "quota")

@@ -19,6 +19,7 @@ from samplekit.operators.joins import lookup_join
 from samplekit.operators.profiles import exclusion_funnel
 from samplekit.operators.rows import categories, first_per_key, union_all
 from samplekit.runs import job
+from samplekit.sources.reuse import reusable
 from samplekit.sources.schemas import IDENTITY_BRANDS
 from samplekit.sources.warehouse import Warehouse
 
@@ -67,6 +68,7 @@ def valid_registrations(
     return valid.selectExpr("*", f"{brand_of('msisdn')} AS brand")
 
 
+@reusable
 def identities(
     warehouse: Warehouse, since: date = defaults.SNAPSHOTS_FROM, until: date | None = None
 ) -> DataFrame:
@@ -74,6 +76,7 @@ def identities(
     return _reduce_identities(valid_registrations(warehouse.read, since, until), _LINE)
 
 
+@reusable
 def profiles(
     warehouse: Warehouse, since: date = defaults.SNAPSHOTS_FROM, until: date | None = None
 ) -> DataFrame:
@@ -87,6 +90,7 @@ def profiles(
     )
 
 
+@reusable
 def frame(
     warehouse: Warehouse, since: date = defaults.SNAPSHOTS_FROM, until: date | None = None
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from samplekit.plans.sample_quality import wave_checks
 from samplekit.runs import Run, job
 from samplekit.sources.scratch import materialise
 from samplekit.sources.tables import Audit
-from samplekit.sources.warehouse import Warehouse
+from samplekit.sources.warehouse import UNNUMBERED_WAVE, Warehouse
 
 # For trial runs only. A real hand-off passes a secret salt.
 PLACEHOLDER_SALT = "SALT_PLACEHOLDER"
@@ -65,7 +65,7 @@ def reads_back_as(expected: DataFrame) -> Audit:
         if in_files["n_usable"] != in_files["n_rows"]:
             raise DeliveryError("the files hold malformed hashes or national ids")
         if in_files != fingerprint(expected):
-            raise DeliveryError("the files do not read back as they were written")
+            raise DeliveryError("the files do not hold this sample under this salt")
 
     return audit
 
@@ -121,6 +121,7 @@ def provider_file_delivery(
     data_dir: str,
     *,
     sample_path: str | None = None,
+    new_wave: int = UNNUMBERED_WAVE,
     salt: str = PLACEHOLDER_SALT,
     file_format: str = "csv",
     only_passing_waves: bool = False,
@@ -131,9 +132,10 @@ def provider_file_delivery(
     Rows with an unusable national id, and lines that a wave describes in conflicting ways, go to
     ``held_back`` instead. So do whole waves that fail quality control, with ``only_passing_waves``.
     Files are published only once they are proven intact, and replace that wave's earlier ones.
+    A fresh draw at ``sample_path`` is delivered as wave number ``new_wave``.
     """
     run = Run(spark, "provider_file_delivery", output_dir)
-    sample = Warehouse(spark, data_dir).sample(sample_path)
+    sample = Warehouse(spark, data_dir).sample(sample_path, new_wave)
     failed_waves = []
     if only_passing_waves:
         failed_waves = categories(wave_checks(sample).where("NOT passed"), "wave")

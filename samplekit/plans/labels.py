@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplekit import defaults
 from samplekit.functions.identifiers import is_sixteen_digits
-from samplekit.functions.sql import named
+from samplekit.functions.sql import literal, named
 from samplekit.runs import job
+from samplekit.sources.reuse import reusable
 from samplekit.sources.warehouse import Warehouse
 
 LABEL_KEY = ("nik", "tax_year")
@@ -15,6 +16,7 @@ DECIDING_ANSWER = "max(struct(received_ts, return_id, match_status, annual_incom
 GIVES_INCOME = "(match_status = 'matched' AND annual_income > 0)"
 
 
+@reusable
 def labels(warehouse: Warehouse) -> DataFrame:
     """One row per person and tax year whose latest answer gives an income."""
     return (
@@ -56,3 +58,22 @@ def income_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     The latest answer decides, so a correction replaces a label and a withdrawal removes it.
     """
     return labels(Warehouse(spark, data_dir))
+
+
+@job
+def income_label_jumps(spark: SparkSession, data_dir: str, *, min_ratio: float = 5) -> DataFrame:
+    """Compare each label with the same person's other years, to find those worth querying.
+
+    ``ratio`` sets a label against the higher of the ones just before and after it; people with a
+    single label give no row. From ``min_ratio`` on a label is ``suspect``: a ratio near 10 points
+    to a slipped digit rather than a good year.
+    """
+    years = "OVER (PARTITION BY nik ORDER BY tax_year)"
+    neighbour = f"greatest(lag(annual_income) {years}, lead(annual_income) {years})"
+    return (
+        labels(Warehouse(spark, data_dir))
+        .selectExpr(*LABEL_KEY, "annual_income", f"{neighbour} AS neighbour_income")
+        .where("neighbour_income IS NOT NULL")
+        .selectExpr("*", "annual_income / neighbour_income AS ratio")
+        .selectExpr("*", f"ratio >= {literal(min_ratio)} AS suspect")
+    )

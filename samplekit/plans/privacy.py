@@ -1,4 +1,4 @@
-"""How well sampled lines hide in the crowd once their identifiers are gone."""
+"""The privacy review: whether a wave may leave, and how well its lines hide in the crowd."""
 
 from itertools import accumulate
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.functions.sql import literal, named, one_row_each, total
 from samplekit.operators.joins import lookup_join
-from samplekit.operators.rows import first_per_key, measure
+from samplekit.operators.rows import first_per_key
+from samplekit.plans.frame import join_by_person
+from samplekit.plans.sample_quality import eligibility_issues
 from samplekit.runs import Run, job
-from samplekit.sources.scratch import materialise
+from samplekit.sources.scratch import materialise, materialise_and_measure
 from samplekit.sources.warehouse import Warehouse
 
 MIN_CROWD = 5
@@ -26,10 +28,59 @@ FIELD_SETS = dict(enumerate(accumulate(_ADDED_FIELDS), start=1))
 RELEASED_FIELDS = ("kabupaten", "province", "age_bin", "ses_category")
 BLUR_LEVELS = (0, 1, 2)
 
+# The items of the checklist. Lines with a blocking one must not be shared at all; those with an
+# advisory one disclose a person for little gain.
+BLOCKING_ITEMS = ("restricted", "no_account", "minor", "nik_changed")
+ADVISORY_ITEMS = ("inactive", "no_valid_nik", "sent_before")
+
+
+@job
+def handoff_checklist(
+    spark: SparkSession, data_dir: str, *, sample_path: str | None = None
+) -> DataFrame:
+    """Fill in the checklist that the data protection officer signs before a wave is sent.
+
+    Each item counts the wave's lines that raise it: the issues of ``sample_eligibility_recheck``,
+    and ``sent_before`` for people in an earlier wave. For a draw at ``sample_path``, every stored
+    wave is an earlier one. A wave is cleared if no line raises a blocking item.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    sent = warehouse.sample(sample_path).select("wave", "msisdn", "nik").distinct()
+    first_waves = warehouse.sample().groupBy("nik").agg(*named(first_wave="min(wave)"))
+    is_repeat = "first_wave IS NOT NULL" if sample_path else "first_wave < wave"
+    repeats = (
+        join_by_person(sent, first_waves)
+        .groupBy("wave", "msisdn")
+        .agg(*named(issue=f"if(bool_or({is_repeat}), 'sent_before', NULL)", is_line="true"))
+    )
+    issues = eligibility_issues(warehouse, sample_path)
+
+    items = (*BLOCKING_ITEMS, *ADVISORY_ITEMS)
+    counts = {item: f"count_if(issue = {literal(item)})" for item in items}
+    checklist = one_row_each(
+        {
+            "item": literal(item),
+            "blocking": literal(item in BLOCKING_ITEMS),
+            "n_lines": "n_lines",
+            "n_affected": item,
+        }
+        for item in items
+    )
+    return (
+        repeats.unionByName(issues, allowMissingColumns=True)
+        .groupBy("wave")
+        .agg(*named(n_lines="count(is_line)", **counts))
+        .select("wave", checklist, *named(wave_cleared=f"{' + '.join(BLOCKING_ITEMS)} = 0"))
+    )
+
 
 @job
 def handoff_anonymity_audit(
-    spark: SparkSession, data_dir: str, *, min_crowd: int = MIN_CROWD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sample_path: str | None = None,
+    min_crowd: int = MIN_CROWD,
 ) -> DataFrame:
     """Show per wave how each further set of shared fields shrinks the groups that lines hide in.
 
@@ -40,7 +91,7 @@ def handoff_anonymity_audit(
         {"field_set": literal(number), "field_values": f"array({', '.join(fields)})"}
         for number, fields in FIELD_SETS.items()
     )
-    sample = Warehouse(spark, data_dir).sample()
+    sample = Warehouse(spark, data_dir).sample(sample_path)
     members = materialise(sample.select("wave", "msisdn", field_sets).distinct())
     groups = members.groupBy(*group).agg(*named(size="count(*)"))
     small_groups = groups.where(f"size < {min_crowd}")
@@ -79,10 +130,9 @@ def anonymised_release(
         crowd = f"sum(if(blur IS NULL, size, 0)) OVER (PARTITION BY {visible})"
         blur = f"coalesce(blur, if({crowd} >= {min_crowd}, {level}, NULL))"
         groups = groups.selectExpr(*RELEASED_FIELDS, "size", f"{blur} AS blur")
-    groups = materialise(groups)
 
     outcomes = {f"blur_{level}": total("size", f"blur = {level}") for level in BLUR_LEVELS}
-    counts = measure(
+    groups, counts = materialise_and_measure(
         groups, n_groups="count(*)", suppressed=total("size", "blur IS NULL"), **outcomes
     )
     run.record("released", min_crowd=min_crowd, **counts)

@@ -1,4 +1,7 @@
-"""The provider's follow-up files: parsing them, linking them to lines and applying them."""
+"""The provider's follow-up files: parsing them, linking them to lines and applying them.
+
+Each job reads the table ``provider_lines`` or, given an ``inbox`` folder, the text files themselves.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,13 +56,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _accepted_records(warehouse: Warehouse) -> DataFrame:
-    return parse_lines(warehouse.read("provider_lines")).where("status = 'ok'").drop("raw_line")
+def _accepted_records(warehouse: Warehouse, inbox: str | None) -> DataFrame:
+    return parse_lines(warehouse.provider_lines(inbox)).where("status = 'ok'").drop("raw_line")
 
 
 @job
 def provider_return_ingest(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, inbox: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Parse the provider's files into ``records``, and keep malformed lines in ``quarantine``.
 
@@ -67,7 +70,7 @@ def provider_return_ingest(
     status of every stored line.
     """
     run = Run(spark, "provider_return_ingest", output_dir)
-    parsed = parse_lines(Warehouse(spark, data_dir).read("provider_lines"))
+    parsed = parse_lines(Warehouse(spark, data_dir).provider_lines(inbox))
     good = parsed.where("status = 'ok'").drop("raw_line")
     bad = parsed.where("status <> 'ok'").drop(*_RECORD_COLUMNS)
     records = _add_new_lines(run.table("records"), good)
@@ -85,7 +88,7 @@ def _add_new_lines(table: StoredTable, lines: DataFrame) -> DataFrame:
 
 @job
 def label_table_upsert(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, inbox: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Apply late answers, corrections and withdrawals to the stored table ``labels``.
 
@@ -101,7 +104,7 @@ def label_table_upsert(
         starting = labels(warehouse)
         table.replace(starting.selectExpr(*columns, "bigint(NULL) AS line_id", "true AS at_start"))
 
-    records = _accepted_records(warehouse).selectExpr(
+    records = _accepted_records(warehouse, inbox).selectExpr(
         *columns, "line_id", "false AS at_start", f"string({utc_month('received_ts')}) AS delivery"
     )
     records = materialise(records)
@@ -128,13 +131,16 @@ def _newest_records(records: DataFrame) -> DataFrame:
 
 
 @job
-def pseudonym_relink(spark: SparkSession, data_dir: str, *, salt: str = PILOT_SALT) -> DataFrame:
+def pseudonym_relink(
+    spark: SparkSession, data_dir: str, *, inbox: str | None = None, salt: str = PILOT_SALT
+) -> DataFrame:
     """Find the line behind each hash that came back, given the salt that it was sent with.
 
     ``nik_differs`` marks an answer about someone who was never submitted with that line.
     """
     warehouse = Warehouse(spark, data_dir)
-    answers = materialise(_accepted_records(warehouse).select("line_id", "nik", "hash_msisdn"))
+    records = _accepted_records(warehouse, inbox)
+    answers = materialise(records.select("line_id", "nik", "hash_msisdn"))
     numbers = (
         warehouse.read("subscriber_accounts")
         .select("msisdn", pseudonym(spark, "msisdn", salt))

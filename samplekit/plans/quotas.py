@@ -15,10 +15,9 @@ from samplekit.operators.allocation import (
     sample_size,
     sample_size_of,
 )
-from samplekit.operators.rows import measure
 from samplekit.plans.frame import frame
 from samplekit.runs import job
-from samplekit.sources.scratch import materialise
+from samplekit.sources.scratch import materialise, materialise_and_measure
 from samplekit.sources.warehouse import Warehouse
 
 PROVIDER_CELL = ("age_bin", "ses_category")
@@ -66,13 +65,16 @@ def provider_cells(strata: DataFrame, targets: DataFrame) -> tuple[DataFrame, in
 
     ``strata`` counts the frame in ``stratum_n``, by provider cell or anything finer.
     """
-    counts = materialise(strata.groupBy(*PROVIDER_CELL).agg(*named(available="sum(stratum_n)")))
+    counts, size = materialise_and_measure(
+        strata.groupBy(*PROVIDER_CELL).agg(*named(available="sum(stratum_n)")),
+        frame_n=total("available"),
+    )
     cells = (
         targets.where("target_weight > 0")
         .join(counts, list(PROVIDER_CELL), "left")
         .selectExpr(*PROVIDER_CELL, "target_weight", "coalesce(available, 0) AS available")
     )
-    return cells, measure(counts, frame_n=total("available"))["frame_n"]
+    return cells, size["frame_n"]
 
 
 def provider_quotas(cells: DataFrame, n: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samplekit.functions.arithmetic import rounded_percent
 from samplekit.functions.attributes import DEMOGRAPHICS, STRATUM_COLUMNS, stratum_key
-from samplekit.functions.sql import first_match, named, total
+from samplekit.functions.sql import first_match, named, stacked, total
 from samplekit.operators.profiles import value_counts
 from samplekit.plans.frame import frame, join_by_person, profiles
 from samplekit.plans.labels import labelled_people, sampled_lines
@@ -13,6 +13,13 @@ from samplekit.plans.quotas import count_strata, with_proportional_quota
 from samplekit.runs import job
 from samplekit.sources.warehouse import Warehouse
 
+# How many frame lines reach each stage on the way to a label.
+_STAGE_COUNTS = {
+    "n_frame": "count(*)",
+    "n_submitted": "count(sampled)",
+    "n_labelled": "count_if(sampled AND labelled)",
+}
+
 
 @job
 def distribution_profile(
@@ -33,11 +40,14 @@ def distribution_profile(
 
 
 @job
-def sample_vs_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_vs_base(
+    spark: SparkSession, data_dir: str, *, sample_path: str | None = None
+) -> DataFrame:
     """Set each wave's share of every demographic value against its share of the whole base."""
     warehouse = Warehouse(spark, data_dir)
-    in_sample = value_counts(warehouse.sample(), DEMOGRAPHICS, ["wave"], distinct="msisdn")
-    waves = warehouse.sample().selectExpr("collect_set(wave)").scalar()
+    sample = warehouse.sample(sample_path)
+    in_sample = value_counts(sample, DEMOGRAPHICS, ["wave"], distinct="msisdn")
+    waves = sample.selectExpr("collect_set(wave)").scalar()
     in_base = (
         value_counts(profiles(warehouse), DEMOGRAPHICS)
         .withColumn("waves", waves)
@@ -57,10 +67,12 @@ def sample_vs_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def allocation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocation_check(
+    spark: SparkSession, data_dir: str, *, sample_path: str | None = None
+) -> DataFrame:
     """Compare each wave's lines per stratum with a proportional allocation of the same size."""
     warehouse = Warehouse(spark, data_dir)
-    sample = warehouse.sample()
+    sample = warehouse.sample(sample_path)
     drawn = (
         sample.selectExpr("wave", "msisdn", f"{stratum_key()} AS stratum_key")
         .where("stratum_key IS NOT NULL")
@@ -87,7 +99,9 @@ def allocation_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def representativeness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def representativeness_scores(
+    spark: SparkSession, data_dir: str, *, sample_path: str | None = None
+) -> DataFrame:
     """Score each wave and brand against the frame, per dimension, by chi-square and distance.
 
     ``distance`` is the share of the wave that would have to change value to match the frame.
@@ -100,8 +114,9 @@ def representativeness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         f"sum(n) {dimension} AS brand_n",
         f"count(*) {dimension} AS n_values",
     )
+    sample = warehouse.sample(sample_path)
     observed = (
-        value_counts(warehouse.sample(), DEMOGRAPHICS, ["wave", "brand"], distinct="msisdn")
+        value_counts(sample, DEMOGRAPHICS, ["wave", "brand"], distinct="msisdn")
         .withColumnRenamed("n", "observed")
         .join(in_frame, ["brand", "dimension", "value"])
         .selectExpr("*", "sum(observed) OVER (PARTITION BY wave, brand, dimension) AS n")
@@ -121,19 +136,43 @@ def representativeness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill from the whole frame to brand, province and class, to find parts without labels."""
-    warehouse = Warehouse(spark, data_dir)
     levels = ("brand", "province", "ses_category")
-    lines = frame(warehouse).select("msisdn", "nik", *levels)
-    lines = lines.join(sampled_lines(warehouse), "msisdn", "left")
-    lines = join_by_person(lines, labelled_people(warehouse))
-    counts = {
-        "n_frame": "count(*)",
-        "n_submitted": "count(sampled)",
-        "n_labelled": "count_if(sampled AND labelled)",
-    }
+    lines = _frame_progress(Warehouse(spark, data_dir), *levels)
     gaps = {"unsampled": "n_submitted = 0", "unlabelled": "n_labelled = 0"}
+    coverage = first_match(gaps, otherwise="covered")
     return (
         lines.rollup(*levels)
-        .agg(*named(depth=f"{len(levels)} - bit_count(grouping_id())", **counts))
-        .selectExpr("depth", *levels, *counts, f"{first_match(gaps, 'covered')} AS coverage")
+        .agg(*named(depth=f"{len(levels)} - bit_count(grouping_id())", **_STAGE_COUNTS))
+        .selectExpr("depth", *levels, *_STAGE_COUNTS, f"{coverage} AS coverage")
     )
+
+
+@job
+def labelled_sample_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether the labels that came back still mirror the frame, and which step bent them.
+
+    For each stratum value, ``draw_gap`` is the percentage points that it gained from the frame to
+    the submitted lines, and ``match_gap`` those gained from there to the labelled ones. The first
+    calls for a better draw, the second for oversampling or weights.
+    """
+    lines = _frame_progress(Warehouse(spark, data_dir), *STRATUM_COLUMNS)
+    whole = "OVER (PARTITION BY dimension)"
+    percents = {
+        f"{stage}_pct": f"try_divide(100 * n_{stage}, sum(n_{stage}) {whole})"
+        for stage in ("frame", "submitted", "labelled")
+    }
+    gaps = named(draw_gap="submitted_pct - frame_pct", match_gap="labelled_pct - submitted_pct")
+    return (
+        lines.select("sampled", "labelled", stacked(STRATUM_COLUMNS))
+        .groupBy("dimension", "value")
+        .agg(*named(**_STAGE_COUNTS))
+        .select("*", *named(**percents))
+        .select("*", *gaps)
+    )
+
+
+def _frame_progress(warehouse: Warehouse, *columns: str) -> DataFrame:
+    """The frame's lines, marked if they were ``sampled`` and if their holder is ``labelled``."""
+    lines = frame(warehouse).select("msisdn", "nik", *columns)
+    lines = lines.join(sampled_lines(warehouse), "msisdn", "left")
+    return join_by_person(lines, labelled_people(warehouse))

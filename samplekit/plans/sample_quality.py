@@ -21,7 +21,7 @@ from samplekit.functions.sql import (
 from samplekit.operators.joins import lookup_join
 from samplekit.operators.ranks import quantiles
 from samplekit.operators.rows import collect_summary
-from samplekit.plans.features import sampled_line_features
+from samplekit.plans.features import features_of_sample
 from samplekit.plans.frame import ATTRIBUTES, identities, profiles
 from samplekit.plans.universe import IS_INACTIVE, IS_RESTRICTED
 from samplekit.runs import Run, job
@@ -87,9 +87,11 @@ def sample_qc_report(
 
 
 @job
-def duplicate_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_subscribers(
+    spark: SparkSession, data_dir: str, *, sample_path: str | None = None
+) -> DataFrame:
     """List the numbers and national ids that were sampled more than once, in or across waves."""
-    sample = Warehouse(spark, data_dir).sample()
+    sample = Warehouse(spark, data_dir).sample(sample_path)
     ids = one_row_each(
         {"id_kind": literal(own), "id_value": own, "partner": other}
         for own, other in (("msisdn", "nik"), ("nik", "msisdn"))
@@ -115,13 +117,18 @@ def duplicate_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def sample_outliers(
-    spark: SparkSession, data_dir: str, *, fence_multiplier: float = 1.5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sample_path: str | None = None,
+    fence_multiplier: float = 1.5,
 ) -> DataFrame:
     """Flag sampled lines whose usage or tenure lies outside Tukey's fences.
 
     The fences are ``fence_multiplier`` interquartile ranges beyond the sample's exact quartiles.
     """
-    features = materialise(sampled_line_features(Warehouse(spark, data_dir)))
+    warehouse = Warehouse(spark, data_dir)
+    features = materialise(features_of_sample(warehouse, warehouse.sample(sample_path)))
     values = features.select("msisdn", stacked(OUTLIER_METRICS, "metric", "metric_value"))
     shares = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
     quartiles = quantiles(values, "metric_value", shares, ["metric"])
@@ -141,13 +148,19 @@ def sample_outliers(
 
 
 @job
-def sample_eligibility_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_eligibility_recheck(
+    spark: SparkSession, data_dir: str, *, sample_path: str | None = None
+) -> DataFrame:
     """List what speaks against each sampled line today: consent, status, age or a new holder."""
-    warehouse = Warehouse(spark, data_dir)
+    return eligibility_issues(Warehouse(spark, data_dir), sample_path)
+
+
+def eligibility_issues(warehouse: Warehouse, sample_path: str | None = None) -> DataFrame:
+    """One row per wave, sampled line and ``issue`` that applies to it."""
     registered = identities(warehouse).selectExpr("msisdn", "nik", "true AS registered")
     as_sent = named(submitted_on="min(submitted_on)", sent_as_minor="bool_or(sent_as_minor)")
     sent = (
-        warehouse.sample()
+        warehouse.sample(sample_path)
         .selectExpr("*", "age_bin = '<18' AS sent_as_minor")
         .groupBy("wave", "msisdn", "nik")
         .agg(*as_sent)

@@ -1,7 +1,8 @@
 """Drawing samples from the frame.
 
 Every draw is a function of the lines and the seed alone: the same seed picks the same lines
-however the input is ordered or split, and another seed picks independently.
+however the input is ordered or split, and another seed picks independently. The stratified, simple
+and quota samples are stored with all the columns that quality control and the hand-off need.
 """
 
 from datetime import date
@@ -15,7 +16,7 @@ from samplekit.functions.attributes import STRATUM_COLUMNS, binned
 from samplekit.functions.dates import Period
 from samplekit.functions.identifiers import BRAND_PREFIXES
 from samplekit.functions.lottery import published_lottery, seeded_lottery
-from samplekit.functions.sql import literal, total
+from samplekit.functions.sql import literal
 from samplekit.operators.allocation import largest_remainder
 from samplekit.operators.draw import draw_per_stratum, draw_simple
 from samplekit.operators.profiles import value_counts
@@ -25,7 +26,7 @@ from samplekit.plans.features import usage_signals
 from samplekit.plans.frame import FRAME_SOURCES, SAMPLE_COLUMNS, frame
 from samplekit.plans.gate import enforce_gate
 from samplekit.runs import Run, job
-from samplekit.sources.scratch import materialise
+from samplekit.sources.scratch import materialise, materialise_and_count, materialise_and_measure
 from samplekit.sources.warehouse import Warehouse
 
 # Each usage tier with the lowest quarterly spend that reaches it.
@@ -57,10 +58,12 @@ def stratified_sample(
     warehouse = Warehouse(spark, data_dir).checked(FRAME_SOURCES)
     _check_tier_lookup(run, warehouse.read("geohash_tier"), stop_on_repeated_cells)
 
-    lines = materialise(frame(warehouse, since, until))
+    brand_counts = {brand: f"count_if(brand = {literal(brand)})" for brand in BRAND_PREFIXES}
+    lines, brand_sizes = materialise_and_measure(frame(warehouse, since, until), **brand_counts)
+    if small := {brand: n for brand, n in brand_sizes.items() if n < target}:
+        run.record("brands_under_target", warn=True, target=target, frame_rows=small)
     strata = planning.brand_strata(lines, ["stratum_key"], target)
     quotas = materialise(planning.with_proportional_quota(strata))
-    _report_small_brands(run, quotas, target)
 
     lottery = seeded_lottery("msisdn", seed)
     max_drawn = target * len(BRAND_PREFIXES)
@@ -84,13 +87,6 @@ def _check_tier_lookup(run: Run, tiers: DataFrame, stop: bool) -> None:
             raise SourceError("geohash_tier has {n_rows} rows for {n_cells} cells".format(**counts))
 
 
-def _report_small_brands(run: Run, quotas: DataFrame, target: int) -> None:
-    sizes = {brand: total("stratum_n", f"brand = {literal(brand)}") for brand in BRAND_PREFIXES}
-    small = {brand: n for brand, n in measure(quotas, **sizes).items() if n < target}
-    if small:
-        run.record("brands_under_target", warn=True, target=target, frame_rows=small)
-
-
 @job
 def simple_random_sample(
     spark: SparkSession,
@@ -105,14 +101,12 @@ def simple_random_sample(
     The first lines by ``draw_no`` are themselves a random sample, for a pilot of any size.
     """
     run = Run(spark, "simple_random_sample", output_dir)
-    columns = ("msisdn", "nik", "brand", "stratum_key")
-    lines = materialise(frame(Warehouse(spark, data_dir)).select(*columns))
-    frame_n = lines.count()
+    lines, frame_n = materialise_and_count(frame(Warehouse(spark, data_dir)))
     n = planning.unstratified_size(frame_n, size)
     drawn = draw_simple(lines, frame_n, n, seeded_lottery("msisdn", seed))
-    stored = run.publish("sample", drawn.select("draw_no", *columns), seed=seed)
+    stored = run.publish("sample", drawn, seed=seed)
     run.record("drawn", seed=seed, frame_rows=frame_n, n_rows=n)
-    return stored
+    return stored.select("draw_no", "msisdn", "nik", "brand", "stratum_key")
 
 
 @job
@@ -132,8 +126,7 @@ def quota_sample(
     run = Run(spark, "quota_sample", output_dir)
     warehouse = Warehouse(spark, data_dir)
     cell = planning.PROVIDER_CELL
-    columns = ("msisdn", "nik", "brand", *cell)
-    lines = materialise(frame(warehouse).select(*columns))
+    lines = materialise(frame(warehouse).drop("stratum_key"))
     cells, frame_n = planning.provider_cells(
         planning.count_strata(lines, cell), warehouse.read("quota_targets")
     )
@@ -143,10 +136,10 @@ def quota_sample(
 
     quotas = plan.selectExpr(*cell, "planned AS quota", "available AS stratum_n")
     drawn = draw_per_stratum(lines, quotas, cell, seeded_lottery("msisdn", seed), max_drawn=size)
-    sample = drawn.selectExpr(*columns, "quota / stratum_n AS inclusion_probability")
+    sample = drawn.selectExpr(*SAMPLE_COLUMNS, "quota / stratum_n AS inclusion_probability")
     stored = run.publish("sample", sample, seed=seed)
     run.record("drawn", seed=seed, frame_rows=frame_n)
-    return stored
+    return stored.select("msisdn", "nik", "brand", *cell, "inclusion_probability")
 
 
 @job
@@ -162,13 +155,13 @@ def usage_tier_sample(
     warehouse = Warehouse(spark, data_dir)
     stratum = ["province", "usage_tier"]
     events = warehouse.read("usage_events").where(period.contains("event_ts"))
-    lines = materialise(
+    lines, frame_n = materialise_and_count(
         frame(warehouse)
         .join(usage_signals(events, ["msisdn"], ["spend"]), "msisdn", "left")
         .selectExpr("msisdn", "coalesce(spend, 0) AS spend", "province")
         .selectExpr("*", f"{binned('spend', USAGE_TIERS)} AS usage_tier")
     )
-    n = planning.unstratified_size(lines.count(), size)
+    n = planning.unstratified_size(frame_n, size)
     strata = planning.count_strata(lines, stratum)
     quotas = largest_remainder(strata, weight="stratum_n", slots=n, tie_break=stratum)
     drawn = draw_per_stratum(lines, quotas, stratum, seeded_lottery("msisdn", seed), max_drawn=n)

@@ -35,6 +35,7 @@ class _Design:
     factor: Fraction
     seed: str
     provinces: tuple[str, ...]
+    districts: tuple[str, ...]
 
 
 @job
@@ -47,6 +48,7 @@ def validation_sampling_run(
     factor: float = 2,
     seed: str = defaults.SEED,
     provinces: Sequence[str] = (),
+    districts: Sequence[str] = (),
     salt: str = PLACEHOLDER_SALT,
     file_format: str = "csv",
     provider_contact: str | None = None,
@@ -55,13 +57,15 @@ def validation_sampling_run(
 ) -> DataFrame:
     """Draw, check, pseudonymise and deliver a sample of eligible lines, and record the submission.
 
-    Each brand submits ``target`` times ``factor`` lines, since many will not be matched. Without
-    ``provinces`` the scope is the whole country. A failed quality gate stops the job before any
-    file is delivered. Run again on the same ``output_dir``, the job picks up after its last
-    finished step, so nobody is drawn or submitted twice. Returns the delivered rows.
+    Each brand submits ``target`` times ``factor`` lines, since many will not be matched. The scope
+    is the given ``provinces`` and ``districts``, or else the whole country. A failed quality gate
+    stops the job before any file is delivered. Run again on the same ``output_dir``, the job picks
+    up after its last finished step, so nobody is drawn or submitted twice, and stops if the files
+    there were changed or made with another salt. Returns the delivered rows.
     """
     run = Run(spark, "validation_sampling_run", output_dir)
-    design = _Design(since, target, Fraction(str(factor)), seed, tuple(sorted(provinces)))
+    scope = tuple(sorted(provinces)), tuple(sorted(districts))
+    design = _Design(since, target, Fraction(str(factor)), seed, *scope)
     run.fix_design(**vars(design))
 
     raw_sample = run.table("raw_sample")
@@ -74,10 +78,13 @@ def validation_sampling_run(
     n_rows = enforce_gate(run, sample, run.table("quotas").read(), defaults.MAX_MISSING_PCT)
 
     delivery = run.table("delivery", file_format=file_format)
-    if not delivery.exists:
+    outgoing = pseudonymised(run, sample, salt)
+    audit = reads_back_as(outgoing)
+    if delivery.exists:
+        audit(delivery.read())
+    else:
         run.record("personal_fields", **FIELD_PURPOSES)
-        outgoing = pseudonymised(run, sample, salt)
-        delivery.replace(outgoing, audit=reads_back_as(outgoing))
+        delivery.replace(outgoing, audit=audit)
 
     if not run.folder.has(SUBMISSION_RECORD):
         submission = {
@@ -97,8 +104,9 @@ def _universe(run: Run, warehouse: Warehouse, design: _Design) -> DataFrame:
     """The frame's eligible lines within scope. Logs how many are left out, and why."""
     line_profiles = materialise(profiles(warehouse, design.since))
     verdict = "coalesce(verdict, 'no_account')"
-    if design.provinces:
-        verdict = f"if({is_in('province', design.provinces)}, {verdict}, 'out_of_scope')"
+    if design.provinces or design.districts:
+        areas = is_in("province", design.provinces), is_in("kabupaten", design.districts)
+        verdict = f"if({' OR '.join(areas)}, {verdict}, 'out_of_scope')"
     lines = materialise(
         frame_of(identities(warehouse, design.since), line_profiles)
         .join(eligibility(warehouse, line_profiles), "msisdn", "left")

@@ -8,10 +8,11 @@ from samplekit.functions.dates import Period
 from samplekit.functions.sql import first_match, literal, named, total
 from samplekit.operators.joins import lookup_join, null_safe_join
 from samplekit.operators.ranks import MEDIAN, quantiles
-from samplekit.operators.rows import category_counts, measure, most_frequent
+from samplekit.operators.rows import category_counts, most_frequent
+from samplekit.plans.features import each_event_once
 from samplekit.plans.frame import profiles
 from samplekit.runs import Run, job
-from samplekit.sources.scratch import materialise
+from samplekit.sources.scratch import materialise, materialise_and_measure
 from samplekit.sources.warehouse import Warehouse
 
 MIN_TENURE_DAYS = 180
@@ -28,12 +29,8 @@ def eligibility(
     min_tenure_days: int = MIN_TENURE_DAYS,
 ) -> DataFrame:
     """Each account's ``verdict`` as of the end of ``period``."""
-    activity = (
-        warehouse.read("usage_events")
-        .where(period.contains("event_ts"))
-        .groupBy("msisdn")
-        .agg(*named(n_events="count(DISTINCT event_id)"))
-    )
+    events = warehouse.read("usage_events").where(period.contains("event_ts"))
+    activity = each_event_once(events, "msisdn").groupBy("msisdn").agg(*named(n_events="count(*)"))
     lines = (
         warehouse.read("subscriber_accounts")
         .selectExpr("*", f"datediff({literal(period.end)}, activated_on) AS tenure_days")
@@ -93,7 +90,14 @@ def imputed_profile(
     base = materialise(
         profiles(Warehouse(spark, data_dir)).select("msisdn", *area, "age", "ses_category")
     )
-    counts = materialise(base.groupBy(*area, "age", "ses_category").agg(*named(lines="count(*)")))
+    fillable = {
+        field: f"if(count({field}) > 0, sum(if({field} IS NULL, lines, 0)), 0)"
+        for field in ("age", "ses_category")
+    }
+    counts, n_filled = materialise_and_measure(
+        base.groupBy(*area, "age", "ses_category").agg(*named(lines="count(*)")), **fillable
+    )
+    run.record("imputed", **n_filled)
 
     def median_age(by: list[str]) -> DataFrame:
         return quantiles(counts, "age", {"usual_age": MEDIAN}, by, weight="lines")
@@ -109,11 +113,6 @@ def imputed_profile(
             "usual_class": F.coalesce("usual_class", commonest_class([]).scalar()),
         }
     )
-    filled = {
-        field: f"if(count({field}) > 0, {total('lines', f'{field} IS NULL')}, 0)"
-        for field in ("age", "ses_category")
-    }
-    run.record("imputed", **measure(counts, **filled))
     return lookup_join(base, fills, area, spread_by="msisdn", null_safe=True).selectExpr(
         "msisdn",
         "coalesce(age, usual_age) AS age",

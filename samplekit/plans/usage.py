@@ -55,7 +55,8 @@ def topup_patterns(spark: SparkSession, data_dir: str, *, quick_hours: int = 24)
     """Describe how much and how often each line tops up; many small, quick top-ups suggest need."""
     events = Warehouse(spark, data_dir).read("usage_events")
     events = events.where(f"event_type = 'topup' AND amount > 0 AND {_HAS_LINE_AND_TIME}")
-    topups = each_event_once(events, "msisdn", "event_ts", "amount")
+    # Both summaries start from this one shuffle, so the events are scanned only once.
+    topups = events.select("event_id", "msisdn", "event_ts", "amount").distinct()
     amount_facts = {
         "n_topups": "sum(n_equal)",
         "total_amount": "sum(amount * n_equal)",
@@ -84,7 +85,7 @@ def roaming_trips(spark: SparkSession, data_dir: str, *, max_gap_hours: int = 72
     events = Warehouse(spark, data_dir).read("usage_events")
     events = events.where(f"event_type = 'roaming' AND {_HAS_LINE_AND_TIME}")
     parts = session_parts(
-        each_event_once(events, "msisdn", "event_ts", "amount", "country"),
+        events.select("event_id", "msisdn", "event_ts", "amount", "country").distinct(),
         "msisdn",
         "event_ts",
         max_gap_hours,

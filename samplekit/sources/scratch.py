@@ -1,10 +1,12 @@
 """The shared folder for intermediate results."""
 
 import tempfile
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from samplekit.errors import SampleKitError
+from samplekit.functions.sql import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,3 +30,17 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialise_and_measure(
+    rows: DataFrame, /, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialise rows, and compute aggregates, without DISTINCT or FILTER, in the same pass."""
+    observation = Observation()
+    return materialise(rows.observe(observation, *named(**aggregates))), observation.get
+
+
+def materialise_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise rows, and count them in the same pass."""
+    stored, size = materialise_and_measure(rows, n="count(*)")
+    return stored, size["n"]

@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samplekit.errors import SourceError
+from samplekit.errors import ConflictError, SourceError
 from samplekit.sources.files import Folder
 from samplekit.sources.formats import FORMATS
 

@@ -4,15 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from samplekit import limits
 from samplekit.concurrency import in_parallel
 from samplekit.errors import SourceError
 from samplekit.sources.files import Folder
+from samplekit.sources.inbox import read_lines
 from samplekit.sources.schemas import IDENTITY_BRANDS, SCHEMAS, ddl
 from samplekit.sources.tables import StoredTable
 
 CATALOG_PREFIX = "catalog:"
 CHECK_EVERY_SOURCE = "spark.samplekit.checkEverySource"
 
+# The wave of a sample that has been drawn but not yet given a number.
+UNNUMBERED_WAVE = 0
+
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 
 
@@ -25,8 +30,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
-        self._in_catalog = str(data_dir).startswith(CATALOG_PREFIX)
-        self._location = str(data_dir).removeprefix(CATALOG_PREFIX).rstrip("/")
+        self.data_dir = str(data_dir).rstrip("/")
+        self._in_catalog = self.data_dir.startswith(CATALOG_PREFIX)
+        self._location = self.data_dir.removeprefix(CATALOG_PREFIX)
         self._check_all = self._in_catalog or spark.conf.get(CHECK_EVERY_SOURCE, "") == "true"
         self._opened: dict[str, DataFrame] = {}
 
@@ -58,6 +64,8 @@ class Warehouse:
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", limits.bytes_per_batch(self.spark))
         if self._in_catalog:
             return _as_declared(table, reader.table(f"{self._location}.{table}"))
         name = f"{table}.parquet"
@@ -66,12 +74,22 @@ class Warehouse:
             name = f"{{{name}}}"
         return reader.schema(ddl(table)).parquet(f"{self._location}/{name}")
 
-    def sample(self, path: str | None = None) -> DataFrame:
-        """``stored_sample``, or the sample at ``path``: a published table or plain Parquet."""
+    def sample(self, path: str | None = None, wave: int = UNNUMBERED_WAVE) -> DataFrame:
+        """``stored_sample``, or the sample at ``path``: a published table or plain Parquet.
+
+        A fresh draw has no waves of its own. It becomes wave number ``wave``, not yet submitted.
+        """
         if path is None:
             return self.read("stored_sample")
         table = StoredTable(self.spark, path)
-        return table.read() if table.exists else self.spark.read.parquet(path)
+        rows = table.read() if table.exists else self.spark.read.parquet(path)
+        unsent = {"wave": f"{wave:d}", "submitted_on": "date(NULL)"}
+        absent = (f"{sql} AS {name}" for name, sql in unsent.items() if name not in rows.columns)
+        return rows.selectExpr("*", *absent)
+
+    def provider_lines(self, inbox: str | None = None) -> DataFrame:
+        """``provider_lines``, or the lines of the text files in the folder ``inbox``."""
+        return self.read("provider_lines") if inbox is None else read_lines(self.spark, inbox)
 
     def _read_as_stored(self, table: str) -> DataFrame:
         if self._in_catalog:

@@ -3,6 +3,7 @@
 The ids seen so far are stored as bit masks, one for each block of 64 consecutive ids, under the
 month of their event. A replay has the month of its original, so a batch is compared only with the
 months that it touches, and since ids are handed out in sequence that takes a few bits per event.
+Masks are compared with masks, so the events themselves need not be shuffled.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,56 +13,52 @@ from pyspark.sql import DataFrame
 
 from samplekit.functions.dates import utc_month
 from samplekit.functions.sql import is_in, named
+from samplekit.operators.copies import drop_copies, id_block, id_masks, is_in_mask
+from samplekit.operators.joins import lookup_join
 from samplekit.operators.rows import categories
 from samplekit.runs import Run
+from samplekit.sources.scratch import materialise
 from samplekit.streaming.batches import drain, has_batch
 
 Months = Sequence[date | None]
 
 _LEDGER_SCHEMA = "block bigint, seen bigint, month_start date"
-_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-_BLOCK = "event_id >> 6 AS block"
-_BIT = "(1L << int(event_id & 63))"
 
 
 def drain_new_events(
     run: Run, events: DataFrame, apply: Callable[[DataFrame, Months, int], None]
 ) -> None:
-    """Call ``apply`` with each batch's unseen events, their ``month_start`` values and its number.
+    """Call ``apply`` with each batch's unseen events, its ``month_start`` values and its number.
 
     The batch's ids are recorded last: until then, a restart finds the same events to be new.
     """
     ledger = run.table("seen_events", partition_by="month_start", schema=_LEDGER_SCHEMA)
 
-    def seen_in(months: Months) -> DataFrame:
-        return ledger.read().where(is_in("month_start", months))
-
     def take_in(batch: DataFrame, batch_id: int) -> None:
         if has_batch(ledger, batch_id):
             return
-        new_events = batch.distinct()
+        arrived = materialise(id_masks(batch, "event_id", ["month_start"]))
+        months = categories(arrived, "month_start")
+        earlier = ledger.read().where(is_in("month_start", months))
+        new_events = drop_copies(batch, "event_id", arrived)
         if ledger.exists:
-            new_events = _unseen(new_events, seen_in(categories(batch, "month_start")))
-        # Lets a small batch be cached in few partitions. The session is the stream's own copy.
-        batch.sparkSession.conf.set(_COALESCE_CACHED, "true")
-        new_events.persist()
-        try:
-            months = categories(new_events, "month_start")
-            apply(new_events, months, batch_id)
-            updated = _with_ids_of(new_events, seen_in(months))
-            ledger.replace_partitions(updated, notes={"batch_id": batch_id})
-        finally:
-            new_events.unpersist()
-
-    drain(run, events.selectExpr("*", f"{utc_month('event_ts')} AS month_start"), take_in)
+            new_events = _unseen(new_events, arrived, earlier)
+        apply(new_events, months, batch_id)
 
+        masks = arrived.drop("repeated").unionByName(earlier).groupBy("month_start", "block")
+        updated = masks.agg(*named(seen="bit_or(seen)"))
+        ledger.replace_partitions(updated, notes={"batch_id": batch_id})
 
-def _unseen(events: DataFrame, ledger: DataFrame) -> DataFrame:
-    blocks = ledger.groupBy("block").agg(*named(seen="bit_or(seen)"))
-    compared = events.selectExpr("*", _BLOCK).join(blocks, "block", "left")
-    return compared.where(f"coalesce(seen & {_BIT}, 0) = 0").drop("block", "seen")
+    drain(run, events.selectExpr("*", f"{utc_month('event_ts')} AS month_start"), take_in)
 
 
-def _with_ids_of(events: DataFrame, ledger: DataFrame) -> DataFrame:
-    marks = events.selectExpr("month_start", _BLOCK, f"{_BIT} AS seen").unionByName(ledger)
-    return marks.groupBy("month_start", "block").agg(*named(seen="bit_or(seen)"))
+def _unseen(events: DataFrame, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    replays = (
+        arrived.join(earlier.selectExpr("block", "seen AS seen_before"), "block")
+        .groupBy("block")
+        .agg(*named(replayed="bit_or(seen & seen_before)"))
+        .where("replayed <> 0")
+    )
+    events = events.selectExpr("*", f"{id_block('event_id')} AS block")
+    compared = lookup_join(events, replays, ["block"], "left", spread_by="event_id")
+    return compared.where(f"NOT {is_in_mask('event_id', 'replayed')}").drop("block", "replayed")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from samplekit import limits
 from samplekit.cli import all_jobs
 from samplekit.definitions import defined_names, definition
 from tests.support import assert_same_rows, query, settings
@@ -30,6 +31,24 @@ def test_on_odd_rows_split_as_if_large_in_another_time_zone(spark, odd_dir, as_i
         assert assert_matches_definition(spark, odd_dir, name) > 0
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "eligible_universe",
+        "feature_window_drift",
+        "label_aligned_features",
+        "monthly_arpu",
+        "stream_daily_usage",
+        "stream_monthly_features",
+        "subscriber_features",
+        "training_table",
+    ],
+)
+def test_on_odd_rows_with_replays_sieved_out(spark, odd_dir, name):
+    with settings(spark, {limits.SIEVE_FROM_BYTES: "0"}):
+        assert assert_matches_definition(spark, odd_dir, name) > 0
+
+
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_definition(spark, empty_dir, name)

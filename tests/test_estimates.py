@@ -1,10 +1,13 @@
 """Iterative and approximate jobs against exact, slow computations."""
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from math import ceil, comb, floor, sqrt
+from statistics import mean, stdev
 
 import pytest
 
+from samplekit.plans.follow_ups import neyman_quotas
 from samplekit.plans.identity_audits import approx_universe_size, identity_clusters
 from samplekit.plans.income_analysis import bootstrap_income_interval
 from samplekit.plans.quotas import capped_quota_reallocation
@@ -22,6 +25,7 @@ from tests.support import defined, query, records, tuples
         bootstrap_income_interval,
         capped_quota_reallocation,
         identity_clusters,
+        neyman_quotas,
         raking_weights,
     ],
 )
@@ -54,6 +58,23 @@ def test_capped_quotas_keep_the_sample_size(spark, any_dir):
     assert found == sorted((*cell, *outcome) for cell, outcome in expected.items())
 
 
+def test_neyman_quotas_follow_size_times_spread(spark, any_dir):
+    sizes = Counter((r["brand"], r["ses_category"]) for r in defined(any_dir, "sampling_frame"))
+    labels = [row for row in defined(any_dir, "income_labels") if row["tax_year"] == 2025]
+    income = {row["nik"]: row["annual_income"] for row in labels}
+    earners = {cell: {} for cell in sizes}
+    for row in query(any_dir, "FROM stored_sample").to_pylist():
+        if (cell := (row["brand"], row["ses_category"])) in sizes and row["nik"] in income:
+            earners[cell][row["nik"]] = income[row["nik"]]
+    spreads = {cell: stdev(known.values()) for cell, known in earners.items() if len(known) >= 10}
+    usual = mean(spreads.values())
+    weights = {c: n * round(1000 * spreads.get(c, usual) / usual) for c, n in sizes.items()}
+    expected = brute_force.apportion_capped(weights, sizes, ceil(sizes.total() / 5))
+
+    found = tuples(neyman_quotas(spark, any_dir).select("brand", "ses_category", "quota"))
+    assert found == sorted((*cell, quota) for cell, (quota, _) in expected.items())
+
+
 def test_raking_weights_match_a_fit_line_by_line(spark, any_dir):
     lines = defined(any_dir, "sampling_frame")
     labelled = {row["nik"] for row in defined(any_dir, "income_labels")}

@@ -13,10 +13,12 @@ import pytest
 from samplekit.errors import ConflictError, DeliveryError, QualityGateError
 from samplekit.operators.pseudonyms import pseudonym
 from samplekit.plans import handoff, submission
+from samplekit.plans.follow_ups import replacement_wave_sample
+from samplekit.plans.privacy import handoff_checklist
 from samplekit.plans.provider_files import pseudonym_relink
-from samplekit.plans.representativeness import distribution_profile
+from samplekit.plans.representativeness import allocation_check, distribution_profile
 from samplekit.plans.sample_quality import sample_qc_report
-from samplekit.plans.samples import stratified_sample
+from samplekit.plans.samples import quota_sample, simple_random_sample, stratified_sample
 from samplekit.plans.submission import validation_sampling_run
 from samplekit.sources.tables import StoredTable
 from tests.brute_force import apportion
@@ -25,6 +27,7 @@ from tests.support import (
     defined,
     frame,
     logged,
+    query,
     records,
     tuples,
     write_warehouse,
@@ -77,6 +80,40 @@ def test_a_fresh_sample_can_be_profiled_and_handed_off(spark, odd_dir, out):
     )
 
 
+@pytest.mark.parametrize(
+    ("draw", "table"),
+    [
+        (stratified_sample, "sample"),
+        (simple_random_sample, "sample"),
+        (quota_sample, "sample"),
+        (replacement_wave_sample, "waves"),
+    ],
+)
+def test_a_fresh_draw_is_checked_and_delivered_as_the_next_wave(spark, small_dir, out, draw, table):
+    sample, path = records(draw(spark, small_dir, output_dir=out)), f"{out}/{table}"
+    sample_qc_report(spark, small_dir, sample_path=path, stop_on_failure=True)
+    delivered = handoff.provider_file_delivery(
+        spark, small_dir, sample_path=path, new_wave=5, salt=SALT
+    )
+    expected = sorted((5, hashed(row["msisdn"])) for row in sample)
+    assert tuples(delivered.select("wave", "hash_msisdn")) == expected
+
+
+def test_a_fresh_stratified_draw_meets_its_allocation(spark, odd_dir, out):
+    stratified_sample(spark, odd_dir, output_dir=out)
+    strata = allocation_check(spark, odd_dir, sample_path=f"{out}/sample")
+    assert set(tuples(strata.select("verdict"))) == {("met",)}
+
+
+def test_a_draw_from_the_eligible_universe_clears_the_checklist(spark, odd_dir, out):
+    delivered = records(validation_sampling_run(spark, odd_dir, output_dir=out))
+    checklist = records(handoff_checklist(spark, odd_dir, sample_path=f"{out}/raw_sample"))
+    earlier = set(query(odd_dir, "FROM stored_sample")["nik"].to_pylist())
+    raised = {row["item"]: row["n_affected"] for row in checklist if row["n_affected"]}
+    assert raised == {"sent_before": sum(row["nik"] in earlier for row in delivered)}
+    assert {(row["n_lines"], row["wave_cleared"]) for row in checklist} == {(len(delivered), True)}
+
+
 def test_delivering_again_replaces_only_those_waves(spark, tmp_path, out):
     first = write_warehouse(tmp_path / "a", {"stored_sample": [sent(1, 1), sent(2, 2), sent(3, 3)]})
     handoff.provider_file_delivery(spark, first, salt=SALT, output_dir=out)
@@ -148,6 +185,14 @@ def test_a_submission_can_be_scoped_and_sized(spark, odd_dir):
     assert tuples(delivered.select("province")) == [("North",)] * 10
 
 
+def test_a_scope_may_combine_provinces_and_districts(spark, odd_dir, out):
+    scope = {"provinces": ["north"], "districts": ["Port"]}
+    validation_sampling_run(spark, odd_dir, output_dir=out, **scope)
+    lines = eligible_lines(odd_dir)
+    in_scope = sum(line["province"] == "north" or line["kabupaten"] == "Port" for line in lines)
+    assert 0 < logged(out, "universe")[0]["size"] == in_scope < len(lines)
+
+
 def test_an_empty_universe_gives_an_empty_submission(spark, empty_dir):
     assert records(validation_sampling_run(spark, empty_dir)) == []
 
@@ -165,6 +210,8 @@ def test_a_restart_neither_draws_nor_submits_again(spark, odd_dir, empty_dir, ou
     assert Path(out, "submission.json").read_text() == record
     with pytest.raises(ConflictError):
         validation_sampling_run(spark, odd_dir, seed="another", output_dir=out)
+    with pytest.raises(DeliveryError, match="salt"):
+        validation_sampling_run(spark, odd_dir, salt=SALT, output_dir=out)
 
 
 def test_a_failed_gate_blocks_the_delivery(spark, odd_dir, out, monkeypatch):

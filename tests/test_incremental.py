@@ -7,6 +7,7 @@ import pytest
 from samplekit.errors import SourceError
 from samplekit.plans.intake import latest_ses_merge, source_intake
 from samplekit.plans.provider_files import label_table_upsert, provider_return_ingest
+from samplekit.sources.inbox import read_lines
 from samplekit.sources.tables import StoredTable
 from samplekit.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
@@ -17,6 +18,7 @@ from tests.support import (
     defined,
     logged,
     records,
+    settings,
     tuples,
     write_warehouse,
 )
@@ -83,6 +85,29 @@ def test_taking_in_files_again_adds_only_the_new_lines(spark, tmp_path, out):
     assert quarantine and all(row["raw_line"] == lines[row["line_id"]][3] for row in quarantine)
 
 
+def test_lines_of_a_split_file_keep_their_numbers(spark, tmp_path):
+    files = {"long.txt": [f"line {n}\r" if n % 7 else "" for n in range(300)], "short.txt": ["é"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        found = records(read_lines(spark, str(tmp_path)))
+    for name, lines in files.items():
+        own = [(r["line_id"], r["raw_line"]) for r in found if r["file_name"].endswith(name)]
+        assert sorted(own) == list(enumerate(lines, start=1))
+
+
+def test_text_files_in_an_inbox_become_labels(spark, empty_dir, tmp_path, out):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    answers = [f"{'a' * 64}|{NIK}|2025|{income}|" for income in ("900", "N/A", "700")]
+    (inbox / "late.txt").write_bytes("\r\n".join(["hash_msisdn|nik", *answers]).encode())
+    for _ in range(2):
+        lines = provider_return_ingest(spark, empty_dir, inbox=str(inbox), output_dir=out)
+    assert tuples(lines.select("line_id", "status")) == [(2, "ok"), (3, "bad_income"), (4, "ok")]
+    labels = label_table_upsert(spark, empty_dir, inbox=str(inbox))
+    assert tuples(labels.select("annual_income", "outcome")) == [(700, "inserted")]
+
+
 def test_label_upsert_resumes_without_repeating_a_delivery(spark, odd_dir, out):
     with crash_before_publishing("labels/versions/00000003.json"):
         label_table_upsert(spark, odd_dir, output_dir=out)

@@ -4,6 +4,7 @@ The numbers, national ids and incomes that these tests build are made up.
 """
 
 import json
+from collections import Counter
 from datetime import date, datetime, timezone
 from math import ceil
 from pathlib import Path
@@ -12,8 +13,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from samplekit import defaults
 from samplekit.errors import SourceError
-from samplekit.models import baseline, products, scoring
+from samplekit.models import baseline, products, reliability, scoring
 from samplekit.models.applicability import model_applicability_report
 from samplekit.models.propensity import match_propensity_model
 from samplekit.models.regressors import split_lines
@@ -376,3 +378,67 @@ def test_applicability_distrusts_machines_minors_and_thin_segments(spark, medium
     assert not found.query("age_bin == '<18' or segment_label_rate < 0.3")["trusted"].any()
     segments = StoredTable(spark, f"{out}/segments").read().toPandas()
     assert segments["n_lines"].sum() == len(found)
+
+
+def deciles(values, scale):
+    """Each value's decile among the values of ``scale``, from 1 to 10."""
+    cuts = np.sort(scale)[[ceil(len(scale) * tenth / 10) - 1 for tenth in range(1, 10)]]
+    return 1 + np.searchsorted(cuts.round(9), np.round(values, 9))
+
+
+def test_lift_counts_the_top_earners_of_each_decile(spark, any_dir):
+    lines = labelled_lines(any_dir)
+    train, tested = lines.query("split_name == 'train'"), lines.query("split_name == 'test'")
+    is_top = tested["annual_income"] > np.sort(train["annual_income"])[ceil(4 * len(train) / 5) - 1]
+    by_decile = is_top.groupby(deciles(tested["baseline"], train["baseline"]))
+    found = reliability.income_decile_lift(spark, any_dir).toPandas().sort_values("decile")
+    assert dict(zip(found["decile"], found["n_lines"])) == by_decile.size().to_dict()
+    np.testing.assert_allclose(found["lift"], by_decile.mean() / is_top.mean())
+    captured = by_decile.sum()[::-1].cumsum()[::-1] / is_top.sum()
+    np.testing.assert_allclose(found["captured_share"], captured)
+
+
+def test_intervals_cover_the_promised_share_of_held_out_people(spark, medium_dir, held_out, out):
+    options = {"period": defaults.LABEL_PERIOD, "output_dir": out}
+    ranges = by_line(reliability.income_prediction_intervals(spark, medium_dir, **options))
+    people = held_out.drop_duplicates("nik").join(ranges)
+    covered = people["annual_income"].between(people["income_low"], people["income_high"]).mean()
+    assert covered == pytest.approx(0.8, abs=0.07)
+    assert logged(out, "calibrated")[0]["test"]["covered"] == pytest.approx(covered)
+
+
+def test_every_odd_account_gets_a_range_around_its_income(spark, odd_dir):
+    ranges = records(reliability.income_prediction_intervals(spark, odd_dir))
+    assert len(ranges) == len(query(odd_dir, "FROM subscriber_accounts"))
+    assert all(0 < r["income_low"] < r["predicted_income"] < r["income_high"] for r in ranges)
+
+
+def test_too_few_people_to_calibrate_leave_the_range_open(spark, one_label_each_dir):
+    ranges = reliability.income_prediction_intervals(spark, one_label_each_dir)
+    assert tuples(ranges.select("income_low", "income_high")) == [(None, None)] * 3
+
+
+def test_migration_counts_each_pair_of_deciles(spark, odd_dir):
+    labelled = defined(odd_dir, "training_table")
+
+    def scores(period):
+        lines = records(base_features(Warehouse(spark, odd_dir), period).orderBy("msisdn"))
+        unlabelled = [line | {"split_name": "test", "annual_income": 1} for line in lines]
+        return np.asarray(ridge_predictions(labelled + unlabelled))[len(labelled) :]
+
+    old, new = scores(defaults.LABEL_PERIOD), scores(defaults.SCORING_PERIOD)
+    moves = Counter(zip(deciles(old, old), deciles(new, old)))
+    found = tuples(reliability.income_score_migration(spark, odd_dir).drop("share"))
+    assert found == sorted((*move, n) for move, n in moves.items())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reliability.income_decile_lift,
+        reliability.income_prediction_intervals,
+        reliability.income_score_migration,
+    ],
+)
+def test_reliability_reports_are_empty_without_lines(spark, empty_dir, job):
+    assert records(job(spark, empty_dir)) == []

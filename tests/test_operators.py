@@ -12,6 +12,7 @@ from samplekit import limits
 from samplekit.errors import SampleKitError
 from samplekit.operators import rows as row_operators
 from samplekit.operators.components import connected_components
+from samplekit.operators.copies import drop_copies, id_masks
 from samplekit.operators.joins import lookup_join
 from samplekit.operators.moments import moments
 from samplekit.operators.raking import rake
@@ -33,6 +34,23 @@ def test_first_per_key_puts_nulls_last(spark):
     assert tuples(first) == [("a", "y", 2), ("b", None, 9), (None, "z", 0)]
 
 
+@pytest.mark.parametrize("slots", ["1000", "7", "1"], ids=["exact", "false alarms", "full"])
+def test_copies_are_dropped_whatever_the_size_of_the_sieve(spark, slots):
+    random = Random(0)
+    ids = [-(2**63), *range(-700, 700), 2**63 - 1]
+    extra = [n for n in random.sample(ids, 60) for _ in range(random.choice([1] * 30 + [2]))]
+    rows = [(n, None if n % 3 else "x") for n in [*ids, *extra, ids[0], *ids[-1:] * 700]]
+    random.shuffle(rows)
+    with settings(spark, {limits.SIEVE_FROM_BYTES: "0", limits.BROADCAST_ROWS: slots}):
+        once = drop_copies(frame(spark, "id bigint, text string", rows), "id")
+        assert tuples(once) == sorted(set(rows))
+
+
+def test_masks_name_doubled_ids_and_suspect_a_whole_block_beyond_that(spark):
+    ids = frame(spark, "id bigint", [(n,) for n in [0, 1, 64, 65, 65, 128, 129, 129, 129]])
+    assert tuples(id_masks(ids, "id")) == [(0, 0b11, 0), (1, 0b11, 0b10), (2, 0b11, 0b11)]
+
+
 def test_a_summary_that_is_too_long_stops_the_job(spark, monkeypatch):
     monkeypatch.setattr(row_operators, "MAX_SUMMARY_ROWS", 3)
     assert len(row_operators.collect_summary(spark.range(3))) == 3

@@ -55,6 +55,15 @@ def test_features_read_only_the_events_and_columns_they_need(spark, small_dir, p
     assert not any(f"{column}:" in scan for column in ("note", "country", "received_ts"))
 
 
+def test_of_many_events_only_likely_replays_are_shuffled_by_id(spark, small_dir, plan_of):
+    with settings(spark, {limits.SIEVE_FROM_BYTES: "0"}):
+        plan = plan_of(features.base_features(Warehouse(spark, small_dir)))
+    (by_id,) = re.finditer(r"Exchange hashpartitioning\(.*event_id", plan)
+    assert re.search(r"Filter .*_suspects", plan[by_id.end() :].split("FileScan")[0])
+    for scan in scans(plan, "usage_events"):
+        assert "GreaterThanOrEqual(event_ts" in scan and "note:" not in scan
+
+
 @pytest.mark.parametrize("job", [usage.topup_patterns, usage.roaming_trips, usage.monthly_arpu])
 def test_events_are_read_once_and_spread_by_their_id(spark, small_dir, plan_of, job):
     plan = plan_of(job(spark, small_dir))

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from samplekit import limits
 from samplekit.errors import ConflictError
+from samplekit.plans.features import subscriber_features
 from samplekit.sources.tables import StoredTable
 from samplekit.streaming.answers import stream_match_tracker
 from samplekit.streaming.identities import stream_standing_sample, stream_valid_identities
@@ -19,6 +21,7 @@ from tests.support import (
     defined,
     query,
     records,
+    settings,
     write_warehouse,
 )
 
@@ -67,6 +70,20 @@ def test_a_replayed_batch_doubles_neither_totals_nor_quarantine(spark, tmp_path,
     assert_same_rows(records(StoredTable(spark, f"{out}/quarantine").read()), timeless.to_pylist())
 
 
+def test_a_backlog_is_taken_in_bounded_batches(spark, odd_dir, out):
+    with settings(spark, {limits.BYTES_PER_BATCH: "1", limits.SIEVE_FROM_BYTES: "0"}):
+        totals = records(stream_daily_usage(spark, odd_dir, output_dir=out))
+    assert_same_rows(totals, defined(odd_dir, "stream_daily_usage"))
+    assert StoredTable(spark, f"{out}/daily_usage").notes["batch_id"] == 1
+
+
+def test_features_add_up_from_the_monthly_table_without_any_event(spark, odd_dir, tmp_path, out):
+    stream_monthly_features(spark, odd_dir, output_dir=out)
+    add_file(tmp_path, "subscriber_accounts", odd_tables()["subscriber_accounts"])
+    features = subscriber_features(spark, tmp_path, monthly_path=f"{out}/monthly_features")
+    assert_same_rows(records(features), defined(odd_dir, "subscriber_features"))
+
+
 def test_the_standing_sample_has_fifty_valid_lines_per_prefix(spark, any_dir):
     brands = {row["msisdn"]: row["brand"] for row in defined(any_dir, "valid_identities")}
     sample = records(stream_standing_sample(spark, any_dir))
