@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from samplekit import models, plans, streaming
 from samplekit.errors import SampleKitError
 from samplekit.functions.dates import Period
-from samplekit.runs import JOBS, logger
+from samplekit.runs import JOBS, OUTPUT_DATABASE, logger
 from samplekit.session import build_session
 from samplekit.sources.reuse import REUSE_DIR
 from samplekit.sources.warehouse import CHECK_EVERY_SOURCE
 
 EXIT_STOPPED = 3
 
+_SESSION_FLAGS = {"reuse_dir": REUSE_DIR, "output_database": OUTPUT_DATABASE}
 _TEXT_PARSERS = {date: date.fromisoformat, Period: Period.parse}
 
 
@@ -48,6 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--data-dir", required=True, help="source folder, or catalog:DATABASE")
         command.add_argument("--reuse-dir", help="share frame, labels and features between jobs")
+        command.add_argument("--output-database", help="list replaced tables in this database")
         command.add_argument("--result", help="write the job's rows to this new Parquet folder")
         command.add_argument("--show", type=int, metavar="N", help="print N of the job's rows")
         for parameter in inspect.signature(function).parameters.values():
@@ -63,9 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     result, show = options.pop("result"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    spark = build_session({CHECK_EVERY_SOURCE: "true"})
-    if reuse_dir := options.pop("reuse_dir"):
-        spark.conf.set(REUSE_DIR, reuse_dir)
+    settings = {key: value for flag, key in _SESSION_FLAGS.items() if (value := options.pop(flag))}
+    spark = build_session({CHECK_EVERY_SOURCE: "true", **settings})
     try:
         rows = JOBS[name](spark, data_dir, **options)
     except SampleKitError as error:

@@ -1,7 +1,7 @@
 """Calendar rules in UTC, whatever the session's time zone."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -46,6 +46,17 @@ def is_between(day: str, first: date | None, last: date | None) -> str:
     return f"({' AND '.join(bounds) or 'true'})"
 
 
+def is_in_years(timestamp: str, first: int | None, last: int | None) -> str:
+    """Whether an instant lies in a run of UTC years; an end outside the calendar is open."""
+    ends = ((">=", first, "01-01 00:00:00"), ("<=", last, "12-31 23:59:59.999999"))
+    bounds = [
+        f"{timestamp} {test} TIMESTAMP'{year:04d}-{moment}Z'"
+        for test, year, moment in ends
+        if year is not None and MINYEAR <= year <= MAXYEAR
+    ]
+    return f"({' AND '.join(bounds) or 'true'})"
+
+
 def utc_date(timestamp: str) -> str:
     """The UTC date of an instant."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"

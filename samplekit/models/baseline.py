@@ -66,7 +66,7 @@ def model_validation_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     )
     return (
         tested.where("predicted IS NOT NULL")
-        .join(profiles(warehouse), "msisdn", "left")
+        .join(profiles(warehouse.focused_on(tested)), "msisdn", "left")
         .selectExpr("*", "'all' AS `all`")
         .select("actual", "predicted", stacked(["all", *VALIDATION_DIMENSIONS]))
         .groupBy("dimension", "value")

@@ -8,10 +8,9 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from samplekit import defaults, limits
-from samplekit.functions.dates import Period, utc_month
+from samplekit import defaults
+from samplekit.functions.dates import Period, is_in_years, utc_month
 from samplekit.functions.sql import literal, named
 from samplekit.operators.copies import drop_copies
 from samplekit.operators.rows import first_per_key
@@ -159,11 +158,7 @@ def features_of_sample(warehouse: Warehouse, sample: DataFrame) -> DataFrame:
     """The label year's features and ``spend`` of the accounts that occur in a sample."""
     sampled = sample.select("msisdn").distinct()
     accounts = warehouse.read("subscriber_accounts").join(sampled, "msisdn", "left_semi")
-    events = warehouse.read("usage_events")
-    # A small sample filters the events as they are read. A larger one would need a shuffle of raw
-    # events by line, so it is applied only to their sums.
-    if sample.count() <= limits.broadcast_rows(warehouse.spark):
-        events = events.join(F.broadcast(sampled), "msisdn", "left_semi")
+    events = warehouse.focused_on(sample).read("usage_events")
     return line_features(accounts, events, defaults.LABEL_PERIOD)
 
 
@@ -239,14 +234,19 @@ def label_aligned_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, data_dir)
     signals = ("spend", "topup_amount", "data_kb")
-    year_labels = materialise(labels(warehouse).select(*LABEL_KEY, "annual_income"))
-    holders = materialise(identities(warehouse).select("msisdn", "nik"))
+    year_labels, years = materialise_and_measure(
+        labels(warehouse).select(*LABEL_KEY, "annual_income"),
+        first="min(tax_year)",
+        last="max(tax_year)",
+    )
+    lines = identities(warehouse).select("msisdn", "nik")
+    holders = materialise(join_by_person(lines, year_labels.select("nik").distinct(), "left_semi"))
 
     events = (
-        warehouse.read("usage_events")
+        warehouse.focused_on(holders)
+        .read("usage_events")
+        .where(is_in_years("event_ts", **years))
         .selectExpr("*", f"{utc_month('event_ts')} AS month_start")
-        .withColumn("label_years", year_labels.selectExpr("collect_set(tax_year)").scalar())
-        .where("array_contains(label_years, year(month_start))")
     )
     # A year's active months are kept as twelve bits, which combine across lines like any sum.
     usage = (

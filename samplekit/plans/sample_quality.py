@@ -157,11 +157,12 @@ def sample_eligibility_recheck(
 
 def eligibility_issues(warehouse: Warehouse, sample_path: str | None = None) -> DataFrame:
     """One row per wave, sampled line and ``issue`` that applies to it."""
+    sample = warehouse.sample(sample_path)
+    warehouse = warehouse.focused_on(sample)
     registered = identities(warehouse).selectExpr("msisdn", "nik", "true AS registered")
     as_sent = named(submitted_on="min(submitted_on)", sent_as_minor="bool_or(sent_as_minor)")
     sent = (
-        warehouse.sample(sample_path)
-        .selectExpr("*", "age_bin = '<18' AS sent_as_minor")
+        sample.selectExpr("*", "age_bin = '<18' AS sent_as_minor")
         .groupBy("wave", "msisdn", "nik")
         .agg(*as_sent)
         .join(registered, ["msisdn", "nik"], "left")

@@ -23,17 +23,16 @@ IS_RESTRICTED = "sharing_restricted IS NOT FALSE"
 
 
 def eligibility(
-    warehouse: Warehouse,
+    accounts: DataFrame,
+    recent_events: DataFrame,
     line_profiles: DataFrame,
     period: Period = defaults.RECENT_USAGE,
     min_tenure_days: int = MIN_TENURE_DAYS,
 ) -> DataFrame:
-    """Each account's ``verdict`` as of the end of ``period``."""
-    events = warehouse.read("usage_events").where(period.contains("event_ts"))
-    activity = each_event_once(events, "msisdn").groupBy("msisdn").agg(*named(n_events="count(*)"))
+    """Each account's ``verdict`` as of the end of ``period``, given that period's events."""
+    activity = recent_events.groupBy("msisdn").agg(*named(n_events="count(*)"))
     lines = (
-        warehouse.read("subscriber_accounts")
-        .selectExpr("*", f"datediff({literal(period.end)}, activated_on) AS tenure_days")
+        accounts.selectExpr("*", f"datediff({literal(period.end)}, activated_on) AS tenure_days")
         .join(activity, "msisdn", "left")
         .join(line_profiles.select("msisdn", "age"), "msisdn", "left")
     )
@@ -69,7 +68,9 @@ def eligible_universe(
     """
     run = Run(spark, "eligible_universe", output_dir)
     warehouse = Warehouse(spark, data_dir)
-    verdicts = eligibility(warehouse, profiles(warehouse), period, min_tenure_days)
+    accounts, events = warehouse.read("subscriber_accounts"), warehouse.read("usage_events")
+    events = each_event_once(events.where(period.contains("event_ts")), "msisdn")
+    verdicts = eligibility(accounts, events, profiles(warehouse), period, min_tenure_days)
     stored = run.publish("universe", verdicts, as_of=period.end)
     counts = category_counts(stored, "verdict")
     run.record("universe", size=counts.pop("eligible", 0), exclusions=counts)

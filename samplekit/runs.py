@@ -18,6 +18,8 @@ Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
 JOBS: dict[str, Callable[..., DataFrame]] = {}
 
+OUTPUT_DATABASE = "spark.samplekit.outputDatabase"
+
 _DESIGN_FILE = "design.json"
 
 logger = logging.getLogger("samplekit")
@@ -50,8 +52,14 @@ class Run:
         return StoredTable(self.spark, f"{self.folder.path}/{name}", **layout)
 
     def publish(self, name: str, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Replace a table with these rows and return it as stored."""
-        return self.table(name).replace(rows, notes={"run_id": self.run_id, **notes}).read()
+        """Replace a table with these rows and return it as stored.
+
+        Where the session names an output database, the table can also be queried there by name.
+        """
+        table = self.table(name).replace(rows, notes={"run_id": self.run_id, **notes})
+        if database := self.spark.conf.get(OUTPUT_DATABASE, ""):
+            table.expose_as(f"{database}.{name}")
+        return table.read()
 
     def fix_design(self, **options: Any) -> None:
         """Tie the output folder to these options; resuming it with others is then refused."""

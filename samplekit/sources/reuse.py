@@ -22,12 +22,12 @@ REUSE_DIR = "spark.samplekit.reuseDir"
 
 
 def reusable(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Let the reuse folder keep the result of ``build(warehouse, *options)``, per set of options."""
+    """Keep the result of ``build(warehouse, *options)`` in the reuse folder, per set of options."""
 
     @wraps(build)
     def read_or_build(warehouse: Warehouse, *args: Any, **kwargs: Any) -> DataFrame:
         folder = warehouse.spark.conf.get(REUSE_DIR, "")
-        if not folder:
+        if not folder or warehouse.focus is not None:
             return build(warehouse, *args, **kwargs)
 
         call = inspect.signature(build).bind(warehouse, *args, **kwargs)

@@ -17,6 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.errors import ConflictError, SourceError
+from samplekit.functions.sql import literal
 from samplekit.sources.files import Folder
 from samplekit.sources.formats import FORMATS
 
@@ -106,6 +107,22 @@ class StoredTable:
         kept = [name for name in self._current["folders"] if _partition_of(name) not in replaced]
         return self._publish(rows, kept + written, notes)
 
+    def expose_as(self, name: str) -> None:
+        """Point an external catalog table at the current rows, which must lie in one folder.
+
+        Readers by name switch in one step, and no file is touched. A table of that name that reads
+        from elsewhere, or has other columns, is somebody else's and is left alone.
+        """
+        (folder,) = self.folders
+        catalog, schema = self._spark.catalog, self.read().schema
+        if not catalog.tableExists(name):
+            catalog.createTable(name, folder, self._format.name, schema, self._folder.path)
+            return
+        is_own = catalog.getTable(name).description == self._folder.path
+        if not is_own or self._spark.table(name).schema != schema:
+            raise ConflictError(f"{name} does not show the table at {self._folder.path}")
+        self._spark.sql(f"ALTER TABLE IDENTIFIER({literal(name)}) SET LOCATION {literal(folder)}")
+
     def _write(self, rows: DataFrame, audit: Audit | None = None) -> list[str]:
         load = f"load=x{uuid.uuid4().hex}"
         if self._partition_by:

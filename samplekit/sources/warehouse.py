@@ -1,8 +1,10 @@
 """Access to the source tables, as Parquet under one folder or as tables of one catalog database."""
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from samplekit import limits
 from samplekit.concurrency import in_parallel
@@ -35,16 +37,28 @@ class Warehouse:
         self._location = self.data_dir.removeprefix(CATALOG_PREFIX)
         self._check_all = self._in_catalog or spark.conf.get(CHECK_EVERY_SOURCE, "") == "true"
         self._opened: dict[str, DataFrame] = {}
+        self.focus: DataFrame | None = None
 
     def read(self, table: str) -> DataFrame:
         """A source table. Its files are listed once, so every use sees the same rows."""
-        if table in self._opened:
-            return self._opened[table]
-        if self._check_all:
-            rows = _as_declared(table, self._read_as_stored(table))
-        else:
-            rows = self.spark.read.schema(ddl(table)).parquet(f"{self._location}/{table}.parquet")
-        return self._opened.setdefault(table, rows)
+        if table not in self._opened:
+            self._opened[table] = self._open(table)
+        if self.focus is not None and "msisdn" in SCHEMAS[table]:
+            return self._opened[table].join(F.broadcast(self.focus), "msisdn", "left_semi")
+        return self._opened[table]
+
+    def focused_on(self, lines: DataFrame) -> "Warehouse":
+        """The sources for a job that will keep only the ``msisdn`` values of ``lines``.
+
+        If those are few enough to broadcast, other lines' rows are dropped as they are read and
+        never shuffled. Otherwise all rows stay, since choosing among them would take a shuffle of
+        raw rows by line. Either way, the job must still join its result to the lines.
+        """
+        if lines.count() > limits.broadcast_rows(self.spark):
+            return self
+        focused = copy(self)
+        focused.focus = lines.select("msisdn").distinct()
+        return focused
 
     def checked(self, tables: Sequence[str]) -> "Warehouse":
         """Compare these tables' own schemas with the declared ones, and stop on a difference.
@@ -75,14 +89,18 @@ class Warehouse:
         return reader.schema(ddl(table)).parquet(f"{self._location}/{name}")
 
     def sample(self, path: str | None = None, wave: int = UNNUMBERED_WAVE) -> DataFrame:
-        """``stored_sample``, or the sample at ``path``: a published table or plain Parquet.
+        """``stored_sample``, or the sample at ``path``.
 
-        A fresh draw has no waves of its own. It becomes wave number ``wave``, not yet submitted.
+        That is a published table, plain Parquet or ``catalog:<database>.<table>``. A fresh draw has
+        no waves of its own. It becomes wave number ``wave``, not yet submitted.
         """
         if path is None:
             return self.read("stored_sample")
-        table = StoredTable(self.spark, path)
-        rows = table.read() if table.exists else self.spark.read.parquet(path)
+        if path.startswith(CATALOG_PREFIX):
+            rows = self.spark.table(path.removeprefix(CATALOG_PREFIX))
+        else:
+            table = StoredTable(self.spark, path)
+            rows = table.read() if table.exists else self.spark.read.parquet(path)
         unsent = {"wave": f"{wave:d}", "submitted_on": "date(NULL)"}
         absent = (f"{sql} AS {name}" for name, sql in unsent.items() if name not in rows.columns)
         return rows.selectExpr("*", *absent)
@@ -91,6 +109,11 @@ class Warehouse:
         """``provider_lines``, or the lines of the text files in the folder ``inbox``."""
         return self.read("provider_lines") if inbox is None else read_lines(self.spark, inbox)
 
+    def _open(self, table: str) -> DataFrame:
+        if self._check_all:
+            return _as_declared(table, self._read_as_stored(table))
+        return self.spark.read.schema(ddl(table)).parquet(f"{self._location}/{table}.parquet")
+
     def _read_as_stored(self, table: str) -> DataFrame:
         if self._in_catalog:
             return self.spark.table(f"{self._location}.{table}")

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekit import defaults
-from samplekit.functions.identifiers import prefix_of
-from samplekit.functions.lottery import seeded_lottery
+from samplekit.functions.identifiers import BRAND_PREFIXES, prefix_of
+from samplekit.functions.lottery import Lottery, seeded_lottery
 from samplekit.functions.sql import named
+from samplekit.operators.joins import lookup_join
 from samplekit.plans.frame import SMALLEST_NIK, valid_registrations
 from samplekit.runs import Run, job
 from samplekit.sources.warehouse import Warehouse
@@ -80,5 +81,20 @@ def stream_standing_sample(
         ranked = lines.selectExpr("prefix", f"{slot} AS slot", "brand", "msisdn")
         return ranked.where(f"slot <= {per_prefix}")
 
-    drain(run, entrants, lambda batch, batch_id: upsert(table, batch, batch_id, merge))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if table.exists:
+            batch = _contenders(batch, table.read().where(f"slot = {per_prefix}"), lottery)
+        upsert(table, batch, batch_id, merge)
+
+    drain(run, entrants, apply)
     return table.read()
+
+
+def _contenders(entrants: DataFrame, last_places: DataFrame, lottery: Lottery) -> DataFrame:
+    """Drop, before any shuffle, the lines that cannot beat the last place of a full prefix."""
+    bars = last_places.selectExpr("prefix", f"{lottery.ticket} AS bar")
+    n_prefixes = sum(map(len, BRAND_PREFIXES.values()))
+    compared = lookup_join(
+        entrants, bars, ["prefix"], "left", spread_by="msisdn", max_table_rows=n_prefixes
+    )
+    return compared.where(f"bar IS NULL OR {lottery.ticket} <= bar").drop("bar")

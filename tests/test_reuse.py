@@ -8,6 +8,7 @@ from samplekit.errors import ConflictError
 from samplekit.plans.features import subscriber_features
 from samplekit.plans.frame import sampling_frame, valid_identities
 from samplekit.plans.quotas import stratum_quotas
+from samplekit.plans.sample_quality import sample_eligibility_recheck
 from samplekit.plans.usage import feature_window_drift
 from samplekit.sources.reuse import REUSE_DIR
 from samplekit.sources.warehouse import Warehouse
@@ -39,6 +40,11 @@ def test_other_options_get_a_table_of_their_own(spark, odd_dir):
     assert 0 < valid_identities(spark, odd_dir, since=date(2026, 4, 1)).count() < from_march
 
 
+def test_a_job_on_a_few_lines_leaves_no_partial_table_behind(spark, odd_dir):
+    sample_eligibility_recheck(spark, odd_dir)
+    assert_same_rows(records(sampling_frame(spark, odd_dir)), defined(odd_dir, "sampling_frame"))
+
+
 def test_a_table_built_from_other_sources_is_refused(spark, odd_dir, empty_dir):
     valid_identities(spark, odd_dir)
     with pytest.raises(ConflictError):

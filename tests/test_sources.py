@@ -7,14 +7,17 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from samplekit import limits
 from samplekit.errors import ConflictError, DeliveryError, SampleKitError, SourceError
 from samplekit.plans.frame import valid_identities
+from samplekit.runs import OUTPUT_DATABASE, Run
 from samplekit.sources.formats import FORMATS
 from samplekit.sources.schemas import SCHEMAS
-from samplekit.sources.scratch import materialise, shared_folder
+from samplekit.sources.scratch import materialise, materialise_and_measure, shared_folder
 from samplekit.sources.tables import StoredTable
 from samplekit.sources.warehouse import Warehouse
 from samplekit.streaming.identities import stream_valid_identities
+from tests.odd_tables import BUSY_LINE
 from tests.support import arrow_table, assert_same_rows, defined, frame, records, settings, tuples
 
 
@@ -85,6 +88,28 @@ def test_a_table_cannot_change_its_format(spark, out):
         StoredTable(spark, out, file_format="json")
 
 
+def test_a_catalog_name_follows_the_table_and_is_never_taken_over(spark, tmp_path, out):
+    spark.sql("CREATE DATABASE results")
+    with settings(spark, {OUTPUT_DATABASE: "results"}):
+        for text in ("old", "new"):
+            Run(spark, "job", out).publish("parts", parts(spark, (text, 1)))
+            assert tuples(spark.table("results.parts")) == [(text, 1)]
+        with pytest.raises(ConflictError):
+            Run(spark, "job", str(tmp_path / "other")).publish("parts", parts(spark, ("other", 1)))
+    by_name = Warehouse(spark, tmp_path).sample("catalog:results.parts", wave=5)
+    assert tuples(by_name) == [("new", 1, 5, None)]
+
+
+def test_a_focus_drops_other_lines_only_while_it_can_be_broadcast(spark, odd_dir):
+    warehouse = Warehouse(spark, odd_dir)
+    lines = frame(spark, "msisdn string", [(BUSY_LINE,), (BUSY_LINE,), (None,)])
+    events = warehouse.read("usage_events")
+    own_events = events.where(events.msisdn == BUSY_LINE).count()
+    assert warehouse.focused_on(lines).read("usage_events").count() == own_events > 0
+    with settings(spark, {limits.BROADCAST_ROWS: "2"}):
+        assert warehouse.focused_on(lines).read("usage_events").count() == events.count()
+
+
 def write_source(folder, table, rows=(), **changes):
     columns = {name: kind for name, kind in (SCHEMAS[table] | changes).items() if kind}
     pq.write_table(arrow_table(columns, rows), folder / f"{table}.parquet")
@@ -140,6 +165,12 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert set(folder.glob("*/rdd-*")) > before
 
 
+@pytest.mark.parametrize(("n", "highest"), [(5, 4), (0, None)])
+def test_rows_are_measured_as_they_are_materialised(spark, n, highest):
+    rows, facts = materialise_and_measure(spark.range(n).distinct(), n="count(*)", top="max(id)")
+    assert (rows.count(), facts) == (n, {"n": n, "top": highest})
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SampleKitError, match="spark.checkpoint.dir"):

@@ -102,6 +102,12 @@ def test_the_standing_sample_does_not_depend_on_the_batches(spark, odd_dir, tmp_
         stream_standing_sample(spark, tmp_path / "data", seed="another", output_dir=out)
 
 
+def test_later_lines_displace_those_of_a_full_prefix(spark, odd_dir):
+    at_once = records(stream_standing_sample(spark, odd_dir, per_prefix=20))
+    in_batches = records(stream_standing_sample(spark, odd_dir, per_prefix=20, files_per_batch=1))
+    assert_same_rows(in_batches, at_once)
+
+
 def test_the_tracker_lists_every_wave_before_any_file_arrives(spark, tmp_path):
     add_file(tmp_path, "stored_sample", odd_tables()["stored_sample"])
     Path(tmp_path, "provider_returns.parquet").mkdir()
