@@ -63,6 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     name, data_dir = options.pop("job"), options.pop("data_dir")
     result, show = options.pop("result"), options.pop("show")
+    options.pop("unsalted", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     settings = {key: value for flag, key in _SESSION_FLAGS.items() if (value := options.pop(flag))}
@@ -84,15 +85,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "salt":
-        # A salt given as an argument would show in process lists and Spark's own settings.
-        command.add_argument(
-            "--salt-file",
-            dest="salt",
-            metavar="FILE",
-            type=lambda path: Path(path).read_text(encoding="utf-8").rstrip("\r\n"),
-            required=True,
-            help="file that holds the secret salt",
-        )
+        _add_salt_options(command, may_go_without=parameter.default is None)
         return
 
     settings: dict[str, Any] = {"required": True}
@@ -106,3 +99,17 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if get_origin(parameter.annotation) is Sequence:
         settings["nargs"] = "+"
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
+
+
+def _add_salt_options(command: argparse.ArgumentParser, may_go_without: bool) -> None:
+    choice = command.add_mutually_exclusive_group(required=True)
+    # A salt given as an argument would show in process lists and Spark's own settings.
+    choice.add_argument(
+        "--salt-file",
+        dest="salt",
+        metavar="FILE",
+        type=lambda path: Path(path).read_text(encoding="utf-8").rstrip("\r\n"),
+        help="file that holds the secret salt",
+    )
+    if may_go_without:
+        choice.add_argument("--unsalted", action="store_true", help="make reversible hashes")

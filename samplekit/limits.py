@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_ROWS = "spark.samplekit.broadcastRows"
 ROWS_PER_SHARD = "spark.samplekit.rowsPerShard"
+SIEVE_ROWS = "spark.samplekit.sieveRows"
 SIEVE_FROM_BYTES = "spark.samplekit.sieveFromBytes"
 BYTES_PER_BATCH = "spark.samplekit.bytesPerBatch"
 
@@ -18,6 +19,11 @@ def rows_per_shard(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SHARD, "50000"))
 
 
+def sieve_rows(spark: SparkSession) -> int:
+    """The most rows, of two numbers each, in the sieve of repeated ids that is broadcast."""
+    return int(spark.conf.get(SIEVE_ROWS, "2000000"))
+
+
 def sieve_from_bytes(spark: SparkSession) -> int:
     """The input size from which it pays to find the repeated ids before dropping copies."""
     return int(spark.conf.get(SIEVE_FROM_BYTES, str(16 * 2**20)))

@@ -55,7 +55,7 @@ def drop_copies(rows: DataFrame, row_id: str, masks: DataFrame | None = None) ->
     """
     if _estimated_bytes(rows) < limits.sieve_from_bytes(rows.sparkSession):
         return rows.distinct()
-    slots = max(limits.broadcast_rows(rows.sparkSession), 1)
+    slots = limits.sieve_rows(rows.sparkSession)
     if masks is None:
         masks = id_masks(rows, row_id)
     sieve, size = materialise_and_measure(

@@ -48,20 +48,23 @@ FEATURES = (*NUMERIC_FEATURES, "device_segment")
 # The last digit of an id is as good as random, and keeps all of a person's lines on one side.
 IS_HELD_OUT = "(endswith(nik, '0') OR endswith(nik, '5'))"
 
+EVENT_MONTH = f"{utc_month('event_ts')} AS month_start"
+
 _ACCOUNT_COLUMNS = ("msisdn", "activated_on", "device_segment")
 
 
-def each_event_once(events: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of the events, without replays, which are exact copies."""
-    return drop_copies(events.selectExpr("event_id", *columns), "event_id")
+def each_event_once(warehouse: Warehouse, where: str, *columns: str) -> DataFrame:
+    """Columns or expressions of the events that meet a condition, without their replays."""
+    events = warehouse.read("usage_events").where(where).selectExpr("event_id", *columns)
+    if warehouse.focus is not None:
+        # Shuffling a few lines' events costs less than scanning everyone's again to sieve them.
+        return events.distinct()
+    return drop_copies(events, "event_id")
 
 
-def contributions(
-    events: DataFrame, kept: Sequence[str], names: Sequence[str] = ALL_SIGNALS
-) -> DataFrame:
-    """One row per event, replayed or not, with its ``kept`` columns and its part in each signal."""
-    parts = (f"{SIGNALS[name].contribution} AS {name}" for name in names)
-    return each_event_once(events, *kept, *parts)
+def contributions(names: Sequence[str] = ALL_SIGNALS) -> list[str]:
+    """The expressions for an event's part in each signal."""
+    return [f"{SIGNALS[name].contribution} AS {name}" for name in names]
 
 
 def signal_totals(names: Sequence[str] = ALL_SIGNALS) -> dict[str, str]:
@@ -69,11 +72,13 @@ def signal_totals(names: Sequence[str] = ALL_SIGNALS) -> dict[str, str]:
     return {name: f"{SIGNALS[name].combine}({name})" for name in names}
 
 
-def usage_signals(
-    events: DataFrame, by: Sequence[str], names: Sequence[str] = ALL_SIGNALS
+def line_signals(
+    warehouse: Warehouse, period: Period, names: Sequence[str] = ALL_SIGNALS
 ) -> DataFrame:
-    """Aggregate raw events into the named signals, counting each event once."""
-    return contributions(events, by, names).groupBy(*by).agg(*named(**signal_totals(names)))
+    """The named signals of each line that was used in the period."""
+    in_period = period.contains("event_ts")
+    events = each_event_once(warehouse, in_period, "msisdn", *contributions(names))
+    return events.groupBy("msisdn").agg(*named(**signal_totals(names)))
 
 
 def or_zero(*names: str) -> list[str]:
@@ -81,17 +86,16 @@ def or_zero(*names: str) -> list[str]:
     return [f"coalesce({name}, 0) AS {name}" for name in names]
 
 
-def line_features(accounts: DataFrame, events: DataFrame, period: Period) -> DataFrame:
+def line_features(warehouse: Warehouse, period: Period) -> DataFrame:
     """Each account's :data:`FEATURES` over a period, and its exact ``spend``."""
-    usage = usage_signals(events.where(period.contains("event_ts")), ["msisdn"])
+    accounts, usage = warehouse.read("subscriber_accounts"), line_signals(warehouse, period)
     return _as_features(accounts.join(usage, "msisdn", "left"), period)
 
 
 @reusable
 def base_features(warehouse: Warehouse, period: Period = defaults.LABEL_PERIOD) -> DataFrame:
     """The features of every account."""
-    accounts, events = warehouse.read("subscriber_accounts"), warehouse.read("usage_events")
-    return line_features(accounts, events, period).drop("spend")
+    return line_features(warehouse, period).drop("spend")
 
 
 def period_features(warehouse: Warehouse, period: Period, monthly_path: str | None) -> DataFrame:
@@ -122,14 +126,14 @@ def base_features_per_period(warehouse: Warehouse, *periods: Period) -> list[Dat
 def signals_per_period(warehouse: Warehouse, *periods: Period) -> DataFrame:
     """Every account with its signals in the structs ``period_0``, ``period_1`` and so on."""
     tests = {f"period_{n}": period.contains("event_ts") for n, period in enumerate(periods)}
-    events = warehouse.read("usage_events").where(" OR ".join(tests.values()))
+    flags = (f"{test} AS {flag}" for flag, test in tests.items())
 
     def totals_where(flag: str) -> str:
         totals = (f"{sql} FILTER (WHERE {flag}) AS {name}" for name, sql in signal_totals().items())
         return f"struct({', '.join(totals)})"
 
     usage = (
-        contributions(events.select("*", *named(**tests)), ["msisdn", *tests])
+        each_event_once(warehouse, " OR ".join(tests.values()), "msisdn", *flags, *contributions())
         .groupBy("msisdn")
         .agg(*named(**{flag: totals_where(flag) for flag in tests}))
     )
@@ -156,10 +160,8 @@ def sampled_line_features(warehouse: Warehouse) -> DataFrame:
 
 def features_of_sample(warehouse: Warehouse, sample: DataFrame) -> DataFrame:
     """The label year's features and ``spend`` of the accounts that occur in a sample."""
-    sampled = sample.select("msisdn").distinct()
-    accounts = warehouse.read("subscriber_accounts").join(sampled, "msisdn", "left_semi")
-    events = warehouse.focused_on(sample).read("usage_events")
-    return line_features(accounts, events, defaults.LABEL_PERIOD)
+    features = line_features(warehouse.focused_on(sample), defaults.LABEL_PERIOD)
+    return features.join(sample.select("msisdn").distinct(), "msisdn", "left_semi")
 
 
 def line_labels(warehouse: Warehouse) -> DataFrame:
@@ -242,15 +244,10 @@ def label_aligned_features(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = identities(warehouse).select("msisdn", "nik")
     holders = materialise(join_by_person(lines, year_labels.select("nik").distinct(), "left_semi"))
 
-    events = (
-        warehouse.focused_on(holders)
-        .read("usage_events")
-        .where(is_in_years("event_ts", **years))
-        .selectExpr("*", f"{utc_month('event_ts')} AS month_start")
-    )
+    columns = ("msisdn", EVENT_MONTH, *contributions(signals))
     # A year's active months are kept as twelve bits, which combine across lines like any sum.
     usage = (
-        contributions(events, ["msisdn", "month_start"], signals)
+        each_event_once(warehouse.focused_on(holders), is_in_years("event_ts", **years), *columns)
         .groupBy("msisdn", *named(tax_year="year(month_start)"))
         .agg(*named(months="bit_or(1 << month(month_start))", **signal_totals(signals)))
         .join(holders, "msisdn")

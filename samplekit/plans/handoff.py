@@ -4,6 +4,8 @@ The provider matches on the national id, so that stays readable. The phone numbe
 hash, and every other column only if it is on the list below.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.errors import DeliveryError
@@ -77,13 +79,20 @@ def external_handoff(
     *,
     sample_path: str | None = None,
     salt: str = PLACEHOLDER_SALT,
+    fields: Sequence[str] = SHARED_COLUMNS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Replace ``sample_external``: the sample, row for row, with phone numbers as salted hashes."""
+    """Replace ``sample_external``: the sample, row for row, with phone numbers as salted hashes.
+
+    ``fields`` narrows what goes with the hash, where the privacy review has approved less.
+    """
+    if unlisted := sorted(set(fields) - set(SHARED_COLUMNS)):
+        raise ValueError(f"{unlisted} may not be shared")
     run = Run(spark, "external_handoff", output_dir)
     sample = Warehouse(spark, data_dir).sample(sample_path)
-    stored = run.publish("sample_external", pseudonymised(run, sample, salt))
-    run.record("handed_off", fields=DELIVERED_COLUMNS)
+    outgoing = pseudonymised(run, sample, salt).select("hash_msisdn", *fields)
+    stored = run.publish("sample_external", outgoing)
+    run.record("handed_off", fields=stored.columns)
     return stored
 
 
@@ -101,17 +110,19 @@ def minimal_handoff(
     data_dir: str,
     *,
     sample_path: str | None = None,
+    salt: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Replace ``sample_minimal``: only national ids and UNSALTED hashes of the phone numbers.
+    """Replace ``sample_minimal``: only national ids and hashed numbers, UNSALTED without a salt.
 
     This is the fallback for a receiving system that demands unsalted hashes, and the only job that
-    makes them. Anyone can reverse them by trying all numbers.
+    can make them. Anyone can reverse them by trying all numbers, so the command line insists on
+    either a salt or ``--unsalted``.
     """
     run = Run(spark, "minimal_handoff", output_dir)
     sample = Warehouse(spark, data_dir).sample(sample_path)
-    stored = run.publish("sample_minimal", identifiers_only(sample, salt=None))
-    run.record("handed_off", warn=True, fields=stored.columns, salted=False)
+    stored = run.publish("sample_minimal", identifiers_only(sample, salt=salt))
+    run.record("handed_off", warn=salt is None, fields=stored.columns, salted=salt is not None)
     return stored
 
 

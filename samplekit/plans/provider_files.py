@@ -1,6 +1,6 @@
 """The provider's follow-up files: parsing them, linking them to lines and applying them.
 
-Each job reads the table ``provider_lines`` or, given an ``inbox`` folder, the text files themselves.
+Each job reads the table ``provider_lines`` or, given an ``inbox`` folder, its text files.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -22,7 +22,7 @@ from samplekit.operators.draw import draw_per_stratum, draw_simple
 from samplekit.operators.profiles import value_counts
 from samplekit.operators.rows import collect_summary, first_per_key, measure
 from samplekit.plans import quotas as planning
-from samplekit.plans.features import usage_signals
+from samplekit.plans.features import line_signals
 from samplekit.plans.frame import FRAME_SOURCES, SAMPLE_COLUMNS, frame
 from samplekit.plans.gate import enforce_gate
 from samplekit.runs import Run, job
@@ -154,10 +154,9 @@ def usage_tier_sample(
     """Draw a sample in proportion to province and recent spending, a stand-in for income."""
     warehouse = Warehouse(spark, data_dir)
     stratum = ["province", "usage_tier"]
-    events = warehouse.read("usage_events").where(period.contains("event_ts"))
     lines, frame_n = materialise_and_count(
         frame(warehouse)
-        .join(usage_signals(events, ["msisdn"], ["spend"]), "msisdn", "left")
+        .join(line_signals(warehouse, period, ["spend"]), "msisdn", "left")
         .selectExpr("msisdn", "coalesce(spend, 0) AS spend", "province")
         .selectExpr("*", f"{binned('spend', USAGE_TIERS)} AS usage_tier")
     )

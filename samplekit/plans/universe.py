@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from samplekit import defaults
 from samplekit.functions.dates import Period
-from samplekit.functions.sql import first_match, literal, named, total
+from samplekit.functions.sql import first_match, literal, named
 from samplekit.operators.joins import lookup_join, null_safe_join
 from samplekit.operators.ranks import MEDIAN, quantiles
 from samplekit.operators.rows import category_counts, most_frequent
@@ -68,8 +68,8 @@ def eligible_universe(
     """
     run = Run(spark, "eligible_universe", output_dir)
     warehouse = Warehouse(spark, data_dir)
-    accounts, events = warehouse.read("subscriber_accounts"), warehouse.read("usage_events")
-    events = each_event_once(events.where(period.contains("event_ts")), "msisdn")
+    accounts = warehouse.read("subscriber_accounts")
+    events = each_event_once(warehouse, period.contains("event_ts"), "msisdn")
     verdicts = eligibility(accounts, events, profiles(warehouse), period, min_tenure_days)
     stored = run.publish("universe", verdicts, as_of=period.end)
     counts = category_counts(stored, "verdict")

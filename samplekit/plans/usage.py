@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from samplekit import defaults
 from samplekit.functions.attributes import all_present
-from samplekit.functions.dates import Period, utc_month
+from samplekit.functions.dates import Period
 from samplekit.functions.sql import literal, named, one_row_each, stacked, total
 from samplekit.operators.joins import lookup_join
 from samplekit.operators.ranks import MEDIAN, even_cuts, quantile, ranked_values
 from samplekit.operators.rows import most_frequent
 from samplekit.operators.timeline import gap_statistics, session_parts
 from samplekit.plans.features import (
+    EVENT_MONTH,
     USAGE_FEATURES,
     base_features_per_period,
+    contributions,
     each_event_once,
-    usage_signals,
 )
 from samplekit.runs import job
 from samplekit.sources.warehouse import Warehouse
@@ -32,16 +33,14 @@ _HAS_LINE_AND_TIME = all_present(["msisdn", "event_ts"])
 def monthly_arpu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report revenue per active line by month, plan and device, against the month before."""
     warehouse = Warehouse(spark, data_dir)
-    events = (
-        warehouse.read("usage_events")
-        .where(_HAS_LINE_AND_TIME)
-        .selectExpr("*", f"{utc_month('event_ts')} AS month_start")
-    )
+    columns = ("msisdn", EVENT_MONTH, *contributions(["spend"]))
     history = "OVER (PARTITION BY plan_type, device_segment ORDER BY month_start)"
     follows_on = f"lag(month_start) {history} = add_months(month_start, -1)"
     ratio = f"if({follows_on}, try_divide(arpu, lag(arpu) {history}), NULL)"
     return (
-        usage_signals(events, ["msisdn", "month_start"], ["spend"])
+        each_event_once(warehouse, _HAS_LINE_AND_TIME, *columns)
+        .groupBy("msisdn", "month_start")
+        .agg(*named(spend="sum(spend)"))
         .join(warehouse.read("subscriber_accounts"), "msisdn")
         .groupBy("month_start", "plan_type", "device_segment")
         .agg(*named(active_lines="count(*)", revenue=total("spend")))
@@ -128,8 +127,7 @@ def approx_usage_quantiles(
     spark: SparkSession, data_dir: str, *, pcts: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Estimate percentiles of the amounts per month and event type, to set tiers and limits."""
-    events = Warehouse(spark, data_dir).read("usage_events")
-    events = events.where(all_present(["event_ts", "amount"]))
+    is_usable = all_present(["event_ts", "amount"])
     shares = ", ".join(literal(pct / 100) for pct in pcts)
     sketch = f"percentile_approx(amount, array({shares}), {_QUANTILE_ACCURACY})"
     percentiles = one_row_each(
@@ -137,7 +135,7 @@ def approx_usage_quantiles(
         for place, pct in enumerate(pcts)
     )
     return (
-        each_event_once(events, f"{utc_month('event_ts')} AS month_start", "event_type", "amount")
+        each_event_once(Warehouse(spark, data_dir), is_usable, EVENT_MONTH, "event_type", "amount")
         .groupBy("month_start", "event_type")
         .agg(*named(n="count(*)", amounts=sketch))
         .select("month_start", "event_type", percentiles)

@@ -4,13 +4,17 @@ Spark replays the batch that was under way when a job stopped. Every table is pu
 with the number of the batch that produced it, so a replay skips the tables it has already reached.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from samplekit.functions.sql import Value, is_in
+from samplekit.operators.rows import categories
 from samplekit.runs import Run
 from samplekit.sources.tables import StoredTable
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 def drain(run: Run, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
     """Pass everything that has arrived to ``apply``, batch by batch, with the batch's number."""
@@ -32,9 +36,55 @@ def has_batch(table: StoredTable, batch_id: int) -> bool:
     return table.notes.get("batch_id", -1) >= batch_id
 
 
-def upsert(
-    table: StoredTable, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]
-) -> None:
+def upsert(table: StoredTable, changes: DataFrame, batch_id: int, merge: Merge) -> None:
     """Replace the table by ``merge`` of its rows and the batch's, unless that has been done."""
     if not has_batch(table, batch_id):
         table.replace(merge(table.read().unionByName(changes)), notes={"batch_id": batch_id})
+
+
+class StagedUpsert:
+    """Upserts into a table that is too large to rewrite for every batch of a backlog.
+
+    A run's first batch, usually its only one, goes straight into the table. Further ones are
+    reduced and set aside in ``<name>_staged``, and :meth:`finish` merges them all at once. So
+    ``merge`` must give the same rows whether it is applied once or to its own partial results.
+    """
+
+    def __init__(
+        self, run: Run, name: str, schema: str, merge: Merge, partition_by: str | None = None
+    ) -> None:
+        self._table = run.table(name, schema=schema, partition_by=partition_by)
+        self._staged = run.table(f"{name}_staged")
+        self._merge = merge
+        self._partition_by = partition_by
+        self._is_rewritten = False
+
+    def add(self, changes: DataFrame, batch_id: int, partitions: Sequence[Value] = ()) -> None:
+        """Take in a batch, unless that has been done. Naming its ``partitions`` saves a pass."""
+        if has_batch(self._table, batch_id) or has_batch(self._staged, batch_id):
+            return
+        if self._has_backlog:
+            self._staged.append(self._merge(changes), notes={"batch_id": batch_id})
+        elif self._is_rewritten:
+            self._staged.replace(self._merge(changes), notes={"batch_id": batch_id})
+        else:
+            self._rewrite(changes, batch_id, partitions)
+
+    def finish(self) -> DataFrame:
+        """Merge what this run, or one that was stopped, has set aside, and return the table."""
+        if self._has_backlog:
+            self._rewrite(self._staged.read(), self._staged.notes["batch_id"])
+        return self._table.read()
+
+    @property
+    def _has_backlog(self) -> bool:
+        return self._staged.exists and not has_batch(self._table, self._staged.notes["batch_id"])
+
+    def _rewrite(self, changes: DataFrame, batch_id: int, partitions: Sequence[Value] = ()) -> None:
+        stored, publish = self._table.read(), self._table.replace
+        if self._partition_by:
+            touched = partitions or categories(changes, self._partition_by)
+            stored = stored.where(is_in(self._partition_by, touched))
+            publish = self._table.replace_partitions
+        publish(self._merge(stored.unionByName(changes)), notes={"batch_id": batch_id})
+        self._is_rewritten = True

@@ -12,7 +12,7 @@ from samplekit.operators.joins import lookup_join
 from samplekit.plans.frame import SMALLEST_NIK, valid_registrations
 from samplekit.runs import Run, job
 from samplekit.sources.warehouse import Warehouse
-from samplekit.streaming.batches import drain, upsert
+from samplekit.streaming.batches import StagedUpsert, drain, upsert
 
 _IDENTITY_SCHEMA = "msisdn string, nik string, brand string, first_seen date, last_seen date"
 _SAMPLE_SCHEMA = "prefix string, slot int, brand string, msisdn string"
@@ -34,7 +34,6 @@ def stream_valid_identities(
     """Keep ``identities`` current: each valid line, its smallest id and when it was seen."""
     run = Run(spark, "stream_valid_identities", output_dir)
     run.fix_design(since=since)
-    table = run.table("identities", schema=_IDENTITY_SCHEMA)
     sightings = _registrations(Warehouse(spark, data_dir), since, files_per_batch).selectExpr(
         "msisdn", "nik", "brand", "dt_id AS first_seen", "dt_id AS last_seen"
     )
@@ -43,8 +42,9 @@ def stream_valid_identities(
         facts = named(nik=SMALLEST_NIK, first_seen="min(first_seen)", last_seen="max(last_seen)")
         return rows.groupBy("msisdn", "brand").agg(*facts).select(*rows.columns)
 
-    drain(run, sightings, lambda batch, batch_id: upsert(table, batch, batch_id, merge))
-    return table.read()
+    table = StagedUpsert(run, "identities", _IDENTITY_SCHEMA, merge)
+    drain(run, sightings, table.add)
+    return table.finish()
 
 
 @job

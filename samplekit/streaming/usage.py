@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
-from samplekit.functions.sql import is_in, named, total
-from samplekit.plans.features import SIGNALS, or_zero, signal_totals
+from samplekit.functions.sql import named, total
+from samplekit.plans.features import SIGNALS, contributions, or_zero, signal_totals
 from samplekit.runs import Run, job
 from samplekit.sources.warehouse import Warehouse
-from samplekit.streaming.batches import has_batch, upsert
+from samplekit.streaming.batches import StagedUpsert, has_batch, upsert
 from samplekit.streaming.replays import Months, drain_new_events
 
 _DAILY_SCHEMA = (
@@ -83,18 +83,16 @@ def stream_monthly_features(
     run = Run(spark, "stream_monthly_features", output_dir)
     warehouse = Warehouse(spark, data_dir)
     accounts = warehouse.read("subscriber_accounts")
-    table = run.table("monthly_features", partition_by="month_start", schema=_MONTHLY_SCHEMA)
-    key, totals = ["msisdn", "month_start"], named(**signal_totals())
+    table = StagedUpsert(run, "monthly_features", _MONTHLY_SCHEMA, _monthly_totals, "month_start")
 
     def apply(events: DataFrame, months: Months, batch_id: int) -> None:
-        if has_batch(table, batch_id):
-            return
-        changes = events.groupBy(*key).agg(*totals).join(accounts, "msisdn", "left_semi")
-        stored = table.read().where(is_in("month_start", months))
-        merged = stored.unionByName(changes).groupBy(*key).agg(*totals)
-        table.replace_partitions(merged, notes={"batch_id": batch_id})
+        table.add(_monthly_totals(events).join(accounts, "msisdn", "left_semi"), batch_id, months)
 
     stream = warehouse.stream("usage_events", files_per_batch).where("event_ts IS NOT NULL")
-    parts = named(**{name: signal.contribution for name, signal in SIGNALS.items()})
-    drain_new_events(run, stream.select("event_id", "msisdn", "event_ts", *parts), apply)
-    return table.read().selectExpr(*key, *or_zero(*SIGNALS))
+    signals = stream.selectExpr("event_id", "msisdn", "event_ts", *contributions())
+    drain_new_events(run, signals, apply)
+    return table.finish().selectExpr("msisdn", "month_start", *or_zero(*SIGNALS))
+
+
+def _monthly_totals(signals: DataFrame) -> DataFrame:
+    return signals.groupBy("msisdn", "month_start").agg(*named(**signal_totals()))

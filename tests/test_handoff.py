@@ -114,6 +114,15 @@ def test_a_draw_from_the_eligible_universe_clears_the_checklist(spark, odd_dir,
     assert {(row["n_lines"], row["wave_cleared"]) for row in checklist} == {(len(delivered), True)}
 
 
+def test_a_hand_off_can_share_fewer_fields_but_no_others(spark, tmp_path):
+    data_dir = write_warehouse(tmp_path, {"stored_sample": [sent(1, 1)]})
+    expected = [(hashed("6281400000001"), "0123450101900001")]
+    assert tuples(handoff.external_handoff(spark, data_dir, salt=SALT, fields=["nik"])) == expected
+    assert tuples(handoff.minimal_handoff(spark, data_dir, salt=SALT)) == expected
+    with pytest.raises(ValueError, match="msisdn"):
+        handoff.external_handoff(spark, data_dir, fields=["nik", "msisdn"])
+
+
 def test_delivering_again_replaces_only_those_waves(spark, tmp_path, out):
     first = write_warehouse(tmp_path / "a", {"stored_sample": [sent(1, 1), sent(2, 2), sent(3, 3)]})
     handoff.provider_file_delivery(spark, first, salt=SALT, output_dir=out)

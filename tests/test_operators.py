@@ -41,7 +41,7 @@ def test_copies_are_dropped_whatever_the_size_of_the_sieve(spark, slots):
     extra = [n for n in random.sample(ids, 60) for _ in range(random.choice([1] * 30 + [2]))]
     rows = [(n, None if n % 3 else "x") for n in [*ids, *extra, ids[0], *ids[-1:] * 700]]
     random.shuffle(rows)
-    with settings(spark, {limits.SIEVE_FROM_BYTES: "0", limits.BROADCAST_ROWS: slots}):
+    with settings(spark, {limits.SIEVE_FROM_BYTES: "0", limits.SIEVE_ROWS: slots}):
         once = drop_copies(frame(spark, "id bigint, text string", rows), "id")
         assert tuples(once) == sorted(set(rows))
 

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -54,6 +55,7 @@ def run_in_fits_and_starts(spark, stream, data_dir, out, crash_at):
         (stream_valid_identities, "identities"),
         (stream_daily_usage, "daily_usage"),
         (stream_monthly_features, "seen_events"),
+        (stream_monthly_features, "monthly_features"),
         (stream_match_tracker, "tracker"),
     ],
 )
@@ -77,6 +79,21 @@ def test_a_backlog_is_taken_in_bounded_batches(spark, odd_dir, out):
     assert StoredTable(spark, f"{out}/daily_usage").notes["batch_id"] == 1
 
 
+@pytest.mark.parametrize(
+    ("stream", "table"),
+    [(stream_valid_identities, "identities"), (stream_monthly_features, "monthly_features")],
+)
+def test_a_large_table_is_rewritten_at_most_twice_per_run(spark, tmp_path, out, stream, table):
+    data_dir, tables = tmp_path / "data", odd_tables()
+    write_warehouse(data_dir, {"subscriber_accounts": tables["subscriber_accounts"]})
+    for parts in ([0, 1, 2], [3, 4]):
+        for part, name in product(parts, STREAMED):
+            add_file(data_dir, name, tables[name][part::5])
+        rows = stream(spark, data_dir, files_per_batch=1, output_dir=out)
+    assert_same_rows(records(rows), defined(data_dir, stream.__name__))
+    assert len(list(Path(out, table).glob("versions/0*.json"))) == 4
+
+
 def test_features_add_up_from_the_monthly_table_without_any_event(spark, odd_dir, tmp_path, out):
     stream_monthly_features(spark, odd_dir, output_dir=out)
     add_file(tmp_path, "subscriber_accounts", odd_tables()["subscriber_accounts"])
