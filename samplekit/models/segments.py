@@ -98,9 +98,11 @@ def _best_centres(points: DataFrame, k: int) -> list[Point]:
     snapped = {name: f"rint({name} / {_GRID_STEP}) * {_GRID_STEP}" for name in USAGE_FEATURES}
     cells, n_cells = materialise_and_count(points.groupBy(*named(**snapped)).count())
     vectors = with_vector(in_fixed_layout(cells, n_cells, USAGE_FEATURES), USAGE_FEATURES)
+    # The block solver fails if seeding finds fewer than k distinct centres.
+    options = {"k": k, "tol": 0.01, "weightCol": "count", "solver": "row"}
     models = in_parallel(
         points.sparkSession,
-        lambda seed: KMeans(k=k, seed=seed, tol=0.01, weightCol="count").fit(vectors),
+        lambda seed: KMeans(seed=seed, **options).fit(vectors),
         range(_RESTARTS),
     )
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -3,10 +3,10 @@
 import tempfile
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.errors import SampleKitError
-from samplekit.functions.sql import named
+from samplekit.operators.rows import measure
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,12 +35,16 @@ def materialise(rows: DataFrame) -> DataFrame:
 def materialise_and_measure(
     rows: DataFrame, /, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialise rows, and compute aggregates, without DISTINCT or FILTER, in the same pass."""
-    observation = Observation()
-    return materialise(rows.observe(observation, *named(**aggregates))), observation.get
+    """Materialise rows, and compute aggregates over the stored copy.
+
+    An ``Observation`` would save a job, but in Spark 4.1 it leaves the session unserialisable, and
+    MLlib's logistic models can then no longer be sent to the executors.
+    """
+    stored = materialise(rows)
+    return stored, measure(stored, **aggregates)
 
 
 def materialise_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialise rows, and count them in the same pass."""
-    stored, size = materialise_and_measure(rows, n="count(*)")
-    return stored, size["n"]
+    """Materialise rows, and count the stored copy."""
+    stored = materialise(rows)
+    return stored, stored.count()
