@@ -4,9 +4,10 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
+from samplekit.errors import QualityGateError
 from samplekit.functions.sql import literal, named, one_row_each, total
 from samplekit.operators.joins import lookup_join
-from samplekit.operators.rows import first_per_key
+from samplekit.operators.rows import categories, first_per_key
 from samplekit.plans.frame import join_by_person
 from samplekit.plans.sample_quality import eligibility_issues
 from samplekit.runs import Run, job
@@ -36,15 +37,30 @@ ADVISORY_ITEMS = ("inactive", "no_valid_nik", "sent_before")
 
 @job
 def handoff_checklist(
-    spark: SparkSession, data_dir: str, *, sample_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sample_path: str | None = None,
+    stop_on_failure: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Fill in the checklist that the data protection officer signs before a wave is sent.
 
     Each item counts the wave's lines that raise it: the issues of ``sample_eligibility_recheck``,
     and ``sent_before`` for people in an earlier wave. For a draw at ``sample_path``, every stored
-    wave is an earlier one. A wave is cleared if no line raises a blocking item.
+    wave is an earlier one. A wave is cleared if no line raises a blocking item. The result is
+    stored as ``checklist``; with ``stop_on_failure``, a wave that is not cleared ends the job.
     """
-    warehouse = Warehouse(spark, data_dir)
+    run = Run(spark, "handoff_checklist", output_dir)
+    checklist = run.publish("checklist", _checklist(Warehouse(spark, data_dir), sample_path))
+    if blocked := categories(checklist.where("NOT wave_cleared"), "wave"):
+        run.record("blocked_waves", warn=True, waves=blocked)
+        if stop_on_failure:
+            raise QualityGateError(f"waves {blocked} hold lines that must not be shared")
+    return checklist
+
+
+def _checklist(warehouse: Warehouse, sample_path: str | None) -> DataFrame:
     sent = warehouse.sample(sample_path).select("wave", "msisdn", "nik").distinct()
     first_waves = warehouse.sample().groupBy("nik").agg(*named(first_wave="min(wave)"))
     is_repeat = "first_wave IS NOT NULL" if sample_path else "first_wave < wave"

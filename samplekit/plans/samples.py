@@ -23,8 +23,9 @@ from samplekit.operators.profiles import value_counts
 from samplekit.operators.rows import collect_summary, first_per_key, measure
 from samplekit.plans import quotas as planning
 from samplekit.plans.features import line_signals
-from samplekit.plans.frame import FRAME_SOURCES, SAMPLE_COLUMNS, frame
+from samplekit.plans.frame import FRAME_SOURCES, SAMPLE_COLUMNS, frame, profiles
 from samplekit.plans.gate import enforce_gate
+from samplekit.plans.universe import current_verdicts
 from samplekit.runs import Run, job
 from samplekit.sources.scratch import materialise, materialise_and_count, materialise_and_measure
 from samplekit.sources.warehouse import Warehouse
@@ -45,6 +46,7 @@ def stratified_sample(
     target: int = defaults.BRAND_TARGET,
     seed: str = defaults.SEED,
     hard_cap: int | None = None,
+    only_eligible: bool = False,
     stop_on_repeated_cells: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -53,13 +55,19 @@ def stratified_sample(
     Strata combine brand, province, persona, age bin, tier group and socioeconomic class, as known
     from ``since`` to ``until``. The sources are checked before the draw and the sample after it. A
     ``hard_cap`` below the sample's size thins it at random, so that no stratum is favoured.
+    A sample that will leave the company needs ``only_eligible``, which applies the consent,
+    activity and age rules of ``eligible_universe``.
     """
     run = Run(spark, "stratified_sample", output_dir)
     warehouse = Warehouse(spark, data_dir).checked(FRAME_SOURCES)
     _check_tier_lookup(run, warehouse.read("geohash_tier"), stop_on_repeated_cells)
 
+    lines = frame(warehouse, since, until)
+    if only_eligible:
+        verdicts = current_verdicts(warehouse, profiles(warehouse, since, until))
+        lines = lines.join(verdicts.where("verdict = 'eligible'"), "msisdn", "left_semi")
     brand_counts = {brand: f"count_if(brand = {literal(brand)})" for brand in BRAND_PREFIXES}
-    lines, brand_sizes = materialise_and_measure(frame(warehouse, since, until), **brand_counts)
+    lines, brand_sizes = materialise_and_measure(lines, **brand_counts)
     if small := {brand: n for brand, n in brand_sizes.items() if n < target}:
         run.record("brands_under_target", warn=True, target=target, frame_rows=small)
     strata = planning.brand_strata(lines, ["stratum_key"], target)

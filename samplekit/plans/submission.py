@@ -18,7 +18,7 @@ from samplekit.plans.frame import FRAME_SOURCES, SAMPLE_COLUMNS, frame_of, ident
 from samplekit.plans.gate import enforce_gate
 from samplekit.plans.handoff import FIELD_PURPOSES, PLACEHOLDER_SALT, pseudonymised, reads_back_as
 from samplekit.plans.quotas import brand_strata, with_proportional_quota
-from samplekit.plans.universe import eligibility
+from samplekit.plans.universe import current_verdicts
 from samplekit.runs import Run, job
 from samplekit.sources.scratch import materialise
 from samplekit.sources.warehouse import Warehouse
@@ -103,16 +103,13 @@ def validation_sampling_run(
 def _universe(run: Run, warehouse: Warehouse, design: _Design) -> DataFrame:
     """The frame's eligible lines within scope. Logs how many are left out, and why."""
     line_profiles = materialise(profiles(warehouse, design.since))
-    # Only whether a line has any usage matters here, so replayed events can stay.
-    events = warehouse.read("usage_events").where(defaults.RECENT_USAGE.contains("event_ts"))
-    verdicts = eligibility(warehouse.read("subscriber_accounts"), events, line_profiles)
     verdict = "coalesce(verdict, 'no_account')"
     if design.provinces or design.districts:
         areas = is_in("province", design.provinces), is_in("kabupaten", design.districts)
         verdict = f"if({' OR '.join(areas)}, {verdict}, 'out_of_scope')"
     lines = materialise(
         frame_of(identities(warehouse, design.since), line_profiles)
-        .join(verdicts, "msisdn", "left")
+        .join(current_verdicts(warehouse, line_profiles), "msisdn", "left")
         .selectExpr(*SAMPLE_COLUMNS, "stratum_key", f"{verdict} AS verdict")
     )
     counts = category_counts(lines, "verdict")

@@ -52,6 +52,14 @@ def eligibility(
     )
 
 
+def current_verdicts(warehouse: Warehouse, line_profiles: DataFrame) -> DataFrame:
+    """Each account's ``verdict`` by the default rules, for a draw that needs nothing else."""
+    # Only whether a line has any usage matters here, so replayed events can stay.
+    events = warehouse.read("usage_events").where(defaults.RECENT_USAGE.contains("event_ts"))
+    accounts = warehouse.read("subscriber_accounts")
+    return eligibility(accounts, events, line_profiles).select("msisdn", "verdict")
+
+
 @job
 def eligible_universe(
     spark: SparkSession,

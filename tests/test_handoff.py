@@ -114,6 +114,17 @@ def test_a_draw_from_the_eligible_universe_clears_the_checklist(spark, odd_dir,
     assert {(row["n_lines"], row["wave_cleared"]) for row in checklist} == {(len(delivered), True)}
 
 
+def test_the_checklist_stops_a_draw_that_ignored_consent(spark, odd_dir, out):
+    review = {"sample_path": f"{out}/sample", "stop_on_failure": True}
+    stratified_sample(spark, odd_dir, output_dir=out)
+    with pytest.raises(QualityGateError, match="must not be shared"):
+        handoff_checklist(spark, odd_dir, **review)
+    drawn = records(stratified_sample(spark, odd_dir, only_eligible=True, output_dir=out))
+    eligible = {line["msisdn"] for line in eligible_lines(odd_dir)}
+    assert drawn and {row["msisdn"] for row in drawn} <= eligible
+    handoff_checklist(spark, odd_dir, **review)
+
+
 def test_a_hand_off_can_share_fewer_fields_but_no_others(spark, tmp_path):
     data_dir = write_warehouse(tmp_path, {"stored_sample": [sent(1, 1)]})
     expected = [(hashed("6281400000001"), "0123450101900001")]
