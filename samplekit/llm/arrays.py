@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_PLAIN_ASCII = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
 
 
 class Words(NamedTuple):
@@ -18,21 +19,26 @@ class Words(NamedTuple):
     codes: np.ndarray
     owners: np.ndarray
 
-    def respelled(self, distinct: pa.Array) -> "Words":
-        """The same words under new spellings. Those spelled as an empty string are left out."""
-        present = byte_lengths(distinct)[self.codes] > 0
-        return Words(distinct, self.codes[present], self.owners[present])
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        spellings = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.codes]
+        hashed = map(xxhash.xxh3_64_intdigest, as_bytes(self.distinct))
+        return np.fromiter(hashed, np.uint64)[self.codes]
 
     def offsets(self, n_texts: int) -> np.ndarray:
         """Where each text's words begin, and where the last text's end."""
         return np.searchsorted(self.owners, np.arange(n_texts + 1))
 
 
+def as_bytes(strings: pa.Array) -> np.ndarray:
+    """Each string as a ``bytes`` object."""
+    return strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+
+
+def content_of(strings: pa.Array) -> np.ndarray:
+    """The bytes of all strings, one after the other."""
+    return np.frombuffer(b"".join(as_bytes(strings)), np.uint8)
+
+
 def byte_lengths(strings: pa.Array) -> np.ndarray:
     """The size of each string; none for a null."""
     return pc.binary_length(strings).fill_null(0).to_numpy()
@@ -76,21 +82,28 @@ def bounded_texts(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Ar
             yield texts[part].fill_null("")
 
 
-def words_of(word_lists: pa.Array) -> Words:
-    """Number the distinct words of texts that have been split into lists."""
-    encoded = word_lists.flatten().dictionary_encode()
-    owners = np.repeat(np.arange(len(word_lists)), pc.list_value_length(word_lists).to_numpy())
-    words = Words(encoded.dictionary, encoded.indices.to_numpy(), owners)
-    return words.respelled(words.distinct)
+def split_words(texts: pa.Array) -> Words:
+    """The words between ASCII white space."""
+    pieces = pc.ascii_split_whitespace(texts)
+    numbered = pieces.values.dictionary_encode()
+    owners = np.repeat(np.arange(len(texts)), np.diff(pieces.offsets))
+    present = byte_lengths(pieces.values) > 0
+    return Words(numbered.dictionary, numbered.indices.to_numpy()[present], owners[present])
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The words between white space, in lower case and with only their letters and digits."""
-    words = words_of(pc.utf8_split_whitespace(texts))
-    spellings = pc.utf8_lower(words.distinct)
-    marked = pc.invert(pc.utf8_is_alnum(spellings))
-    cleaned = pc.replace_substring_regex(spellings.filter(marked), r"[^\pL\pM\pN]+", "")
-    return words.respelled(pc.replace_with_mask(spellings, marked, cleaned))
+    """The runs of letters and digits, in lower case."""
+    # ASCII is dealt with byte by byte; the slower Unicode rules then see distinct pieces only.
+    spaced = pa.array([text.translate(_PLAIN_ASCII) for text in as_bytes(texts)], pa.string())
+    pieces = pc.ascii_split_whitespace(spaced)
+    numbered = pieces.values.dictionary_encode()
+    lowered = pc.utf8_lower(numbered.dictionary)
+    marked = pc.invert(pc.utf8_is_alnum(lowered))
+    cleaned = pc.replace_substring_regex(lowered.filter(marked), r"[^\pL\pM\pN]+", " ")
+    parts = split_words(pc.replace_with_mask(lowered, marked, cleaned))
+    words = lists(parts.offsets(len(lowered)), parts.codes).take(numbered.indices)
+    owners = np.repeat(np.arange(len(texts)), np.diff(words.offsets.take(pieces.offsets)))
+    return Words(parts.distinct, words.values.to_numpy(), owners)
 
 
 def fold_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:

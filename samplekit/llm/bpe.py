@@ -22,8 +22,15 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samplekit.llm.arrays import byte_lengths, distinct_sorted, even_slices, lists, offsets_of
-from samplekit.llm.chunks import SPLIT_PATTERN, chunks_of, content_of
+from samplekit.llm.arrays import (
+    byte_lengths,
+    content_of,
+    distinct_sorted,
+    even_slices,
+    lists,
+    offsets_of,
+)
+from samplekit.llm.chunks import SPLIT_PATTERN, chunks_of
 from samplekit.llm.corpus import texts
 
 BLOCK_BYTES = 12 * 2**20

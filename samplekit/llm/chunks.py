@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from samplekit.llm.arrays import byte_lengths, lists, offsets_of
+from samplekit.llm.arrays import byte_lengths, content_of, lists, offsets_of
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,11 +30,6 @@ class Chunks(NamedTuple):
         return pa.ListArray.from_arrays(taken.offsets.take(self.texts.offsets), taken.values)
 
 
-def content_of(strings: pa.Array) -> np.ndarray:
-    """The bytes of all strings, one after the other."""
-    return np.frombuffer(b"".join(strings.cast(pa.large_binary()).to_numpy(False)), np.uint8)
-
-
 def safe_cuts(content: np.ndarray) -> np.ndarray:
     """For each position, and the end, whether a chunk begins there."""
     is_cut = np.zeros(len(content) + 1, bool)

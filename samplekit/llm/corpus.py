@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplekit.errors import SampleKitError
-from samplekit.functions.sql import named
+from samplekit.operators.joins import lookup_join
 from samplekit.sources.scratch import shared_folder
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
@@ -17,6 +17,7 @@ ROW_KEY = ["doc_id", "text_hash"]
 
 _ID = "bigint(doc_id) AS doc_id"
 _TEXT = "coalesce(text, '')"
+_SAMPLE_SLICES = 256
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -52,13 +53,18 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def training_sample(labelled: DataFrame, rows_per_label: int) -> DataFrame:
-    """About ``rows_per_label`` whole rows of each ``label``, or all rows of a rarer label.
+def training_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int) -> DataFrame:
+    """The distinct ``text`` and ``label`` of at most ``rows_per_label`` documents per label.
 
-    A hash of ``doc_id`` decides, so the sample does not change with partitioning or retries.
+    ``labels`` has ``doc_id`` and ``label``; rows that lack either are not used. The ids with the
+    smallest hashes are taken, so the sample does not change with partitioning or retries.
     """
-    labelled = labelled.where("label IS NOT NULL")
-    rates = labelled.groupBy("label").agg(*named(rate=f"{rows_per_label:d} / count(*)"))
-    rate_of = rates.agg(F.expr("map_from_entries(collect_list(struct(label, rate)))")).scalar()
-    ticket = F.expr("shiftrightunsigned(xxhash64(doc_id), 11) / pow(2, 53)")
-    return labelled.where(ticket < rate_of[F.col("label")])
+    known = labels.selectExpr(_ID, "label").dropna().distinct()
+    ticketed = known.selectExpr("*", "xxhash64(doc_id) AS ticket")
+    # Ranking within slices first keeps a very common label from filling one task.
+    for group in (f"label, pmod(ticket, {_SAMPLE_SLICES})", "label"):
+        turn = F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY ticket, doc_id)")
+        ticketed = ticketed.withColumn("turn", turn).where(f"turn <= {rows_per_label:d}")
+    chosen = ticketed.select("doc_id", "label")
+    sample = lookup_join(texts(docs), chosen, ["doc_id"], spread_by="text")
+    return sample.select("text", "label").distinct()

@@ -9,7 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from samplekit.llm import bpe, line_dedup, sharding, token_store
+from samplekit.llm import (
+    bpe,
+    decontamination,
+    language_id,
+    line_dedup,
+    near_dedup,
+    neighbours,
+    sharding,
+    token_store,
+    toxicity,
+)
 from samplekit.llm.corpus import new_folder, read_table, tokenizer_file
 from samplekit.llm.ordering import with_prefix_sums
 from samplekit.sources.scratch import materialise
@@ -18,6 +28,25 @@ N_SHARDS = 40
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+N_NEIGHBOURS = 20
+IS_QUERY = "vec_id % 20 = 0"
+IS_HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
+
+
+def vocabulary() -> bpe.Vocabulary:
+    """The production vocabulary."""
+    return bpe.Vocabulary.load(tokenizer_file(RANK_FILE))
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark as questions and answers."""
+    return decontamination.as_completion_items(read_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model, trained without the quarter of the labels that is held out."""
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {IS_HELD_OUT}")
+    return toxicity.fit(read_table(spark, data_dir, "documents"), labels)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,17 +59,12 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes decoded from them."""
-    return round_trip_digests(read_table(spark, data_dir, "documents"))
-
-
-def round_trip_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode the documents, and describe both results."""
-    vocabulary = bpe.Vocabulary.load(tokenizer_file(RANK_FILE, tokenizer_dir))
-    return bpe.encode(docs, vocabulary).select(
+    pieces = vocabulary()
+    return bpe.encode(read_table(spark, data_dir, "documents"), pieces).select(
         "doc_id",
         F.expr("bigint(size(ids)) AS n_tokens"),
         F.expr("sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2(bpe.decode("ids", pieces), 256).alias("decoded_sha256"),
     )
 
 
@@ -66,3 +90,45 @@ def orc_token_files(spark: SparkSession, data_dir: str, *, path: str | None = No
     digests = materialise(stored.select("doc_id", "n_tokens", checksum("ids").alias("ids_crc32")))
     placed = with_prefix_sums(digests, digests.columns, start="n_tokens")
     return placed.select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's language and the evidence for it, with a text model learnt from the documents."""
+    model = language_id.fit(read_table(spark, data_dir, "documents"))
+    return language_id.identify(read_table(spark, data_dir, "pages"), model)
+
+
+def hilbert_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product that are found."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where(IS_QUERY), vectors, N_NEIGHBOURS)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_dedup.near_duplicate_groups(docs).drop("text_hash")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and the strongest evidence."""
+    docs = read_table(spark, data_dir, "documents")
+    measures = ("bm25", "question_overlap", "answer_overlap")
+    return decontamination.find_leaks(docs, benchmark_items(spark, data_dir)).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "leaks.item_id AS item_ids",
+        *(f"coalesce(array_max(leaks.{name}), 0) AS {name}" for name in measures),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    score = toxicity_model(spark, data_dir).score("text").alias("score")
+    scored = read_table(spark, data_dir, "documents").select("doc_id", score)
+    return scored.selectExpr(
+        "doc_id",
+        f"{IS_HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {toxicity.REJECT_FROM}D) AS predicted",
+    )
