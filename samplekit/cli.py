@@ -18,15 +18,23 @@ from pyspark.sql import DataFrame
 from samplekit import models, plans, streaming
 from samplekit.errors import SampleKitError
 from samplekit.functions.dates import Period
+from samplekit.plans.agreements import Agreement
 from samplekit.runs import JOBS, OUTPUT_DATABASE, logger
 from samplekit.session import build_session
 from samplekit.sources.reuse import REUSE_DIR
-from samplekit.sources.warehouse import CHECK_EVERY_SOURCE
+from samplekit.sources.warehouse import HISTORY_PATH, LABELS_PATH, MONTHLY_PATH
 
 EXIT_STOPPED = 3
 
-_SESSION_FLAGS = {"reuse_dir": REUSE_DIR, "output_database": OUTPUT_DATABASE}
-_TEXT_PARSERS = {date: date.fromisoformat, Period: Period.parse}
+# The flags that every job has, each with the session setting that it fills and its help.
+_SESSION_FLAGS = {
+    "reuse_dir": (REUSE_DIR, "share frame, labels and features between jobs"),
+    "output_database": (OUTPUT_DATABASE, "list replaced tables in this database"),
+    "history_path": (HISTORY_PATH, "take the waves sent so far from this history"),
+    "labels_path": (LABELS_PATH, "take the labels from this corrected table"),
+    "monthly_path": (MONTHLY_PATH, "take usage from these monthly totals, not from events"),
+}
+_TEXT_PARSERS = {date: date.fromisoformat, Period: Period.parse, Agreement: Agreement.load}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -48,11 +56,13 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=summary, description=description, allow_abbrev=False
         )
         command.add_argument("--data-dir", required=True, help="source folder, or catalog:DATABASE")
-        command.add_argument("--reuse-dir", help="share frame, labels and features between jobs")
-        command.add_argument("--output-database", help="list replaced tables in this database")
+        parameters = inspect.signature(function).parameters
+        for flag, (setting, purpose) in _SESSION_FLAGS.items():
+            if flag not in parameters:
+                command.add_argument(_flag(flag), dest=setting, metavar=flag.upper(), help=purpose)
         command.add_argument("--result", help="write the job's rows to this new Parquet folder")
         command.add_argument("--show", type=int, metavar="N", help="print N of the job's rows")
-        for parameter in inspect.signature(function).parameters.values():
+        for parameter in parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter)
     return parser
@@ -63,11 +73,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     name, data_dir = options.pop("job"), options.pop("data_dir")
     result, show = options.pop("result"), options.pop("show")
-    options.pop("unsalted", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    settings = {key: value for flag, key in _SESSION_FLAGS.items() if (value := options.pop(flag))}
-    spark = build_session({CHECK_EVERY_SOURCE: "true", **settings})
+    keys = [setting for setting, _ in _SESSION_FLAGS.values()]
+    spark = build_session({key: value for key in keys if (value := options.pop(key, None))})
     try:
         rows = JOBS[name](spark, data_dir, **options)
     except SampleKitError as error:
@@ -83,7 +92,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.name == "unsalted":
+        return
     if parameter.name == "salt":
         _add_salt_options(command, may_go_without=parameter.default is None)
         return
@@ -98,7 +113,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         settings["type"] = _TEXT_PARSERS.get(kind, kind)
     if get_origin(parameter.annotation) is Sequence:
         settings["nargs"] = "+"
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
+    command.add_argument(_flag(parameter.name), **settings)
 
 
 def _add_salt_options(command: argparse.ArgumentParser, may_go_without: bool) -> None:

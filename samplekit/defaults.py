@@ -18,6 +18,7 @@ SAMPLE_SIZE = 50_000
 # A population that is smaller than its target is sampled at this rate, not taken whole.
 SMALL_POPULATION_RATE = Fraction(1, 5)
 SEED = "draw-1"
+AUDIT_SEED = "audit-1"
 
 ADULT_AGE = 18
 # A national id on more lines than this belongs to a dealer or is a filler.

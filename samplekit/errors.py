@@ -17,5 +17,9 @@ class DeliveryError(SampleKitError):
     """Files written for the provider did not read back as they were written."""
 
 
+class AgreementError(SampleKitError):
+    """A sharing agreement does not cover what a hand-off needs."""
+
+
 class ConflictError(SampleKitError):
     """An output folder holds another run's work that this run must not build on or replace."""

@@ -61,6 +61,13 @@ def stratum_key(columns: Sequence[str] = STRATUM_COLUMNS) -> str:
     return "concat(" + ", '||', ".join(columns) + ")"
 
 
+def within_brand(strata: Iterable[str]) -> tuple[str, ...]:
+    """The columns of a stratum, in their usual order: the brand and some of the demographics."""
+    if unknown := sorted(set(strata) - set(STRATUM_COLUMNS)):
+        raise ValueError(f"{unknown} are not among the stratum columns {STRATUM_COLUMNS}")
+    return tuple(column for column in STRATUM_COLUMNS if column in ("brand", *strata))
+
+
 def is_blank(text: str) -> str:
     """Whether text is null, empty or only spaces."""
     return f"({text} IS NULL OR trim({text}) = '')"

@@ -32,12 +32,28 @@ class Period:
         years, month = divmod(self.start.month - 1 + self.months, 12)
         return date(self.start.year + years, month + 1, 1)
 
+    @property
+    def starts(self) -> list[date]:
+        """The first day of each of its months."""
+        return [self.start, *(Period(self.start, n).end for n in range(1, self.months))]
+
     def contains(self, timestamp: str) -> str:
         """A range test on the bare column, so that it reaches the file scan."""
-        return (
-            f"({timestamp} >= TIMESTAMP'{self.start} 00:00:00Z'"
-            f" AND {timestamp} < TIMESTAMP'{self.end} 00:00:00Z')"
-        )
+        return is_on_days(timestamp, self.start, self.end)
+
+    def contains_day(self, day: str) -> str:
+        """The same test for a date."""
+        return f"({day} >= DATE'{self.start}' AND {day} < DATE'{self.end}')"
+
+
+def is_before_day(timestamp: str, day: date) -> str:
+    """Whether an instant is earlier than a UTC day."""
+    return f"({timestamp} < TIMESTAMP'{day} 00:00:00Z')"
+
+
+def is_on_days(timestamp: str, first: date, end: date) -> str:
+    """Whether an instant lies on the UTC days from ``first`` up to, but not including, ``end``."""
+    return f"({timestamp} >= TIMESTAMP'{first} 00:00:00Z' AND {is_before_day(timestamp, end)})"
 
 
 def is_between(day: str, first: date | None, last: date | None) -> str:

@@ -11,8 +11,10 @@ from samplekit import defaults
 from samplekit.functions.arithmetic import is_under_percent
 from samplekit.functions.dates import Period
 from samplekit.functions.sql import all_matches, named
-from samplekit.models.inputs import IS_TRAIN, LINEAR_INPUTS, LOG_INCOME, LOG_INPUTS
-from samplekit.models.ridge import fit_ridge, income_moments
+from samplekit.models.inputs import IS_TEST, IS_TRAIN, LINEAR_INPUTS, LOG_INCOME, LOG_INPUTS
+from samplekit.models.regressors import predicted
+from samplekit.models.ridge import income_moments
+from samplekit.models.scoring import production_model
 from samplekit.operators.joins import lookup_join
 from samplekit.operators.moments import Moments, weighted_sum
 from samplekit.plans.features import USAGE_FEATURES, base_features_per_period, training_rows
@@ -36,6 +38,8 @@ def model_applicability_report(
     data_dir: str,
     *,
     period: Period = defaults.SCORING_PERIOD,
+    model_dir: str | None = None,
+    version: int | None = None,
     min_labelled_people: int = 30,
     min_label_pct: int = 30,
     max_log_bias: float = 0.3,
@@ -46,15 +50,18 @@ def model_applicability_report(
     ``line_doubts`` concern the line itself: it is a minor's, has no usage in ``period``, or
     behaves unlike the labelled lines (by Mahalanobis distance). ``segment_doubts`` concern its age
     bin and class: few labelled people, a low share of labels among those submitted, which points
-    to informal earners, or a baseline that is clearly off there by over ``max_log_bias``. The
-    evidence per segment is stored as ``segments``.
+    to informal earners, or a model that is clearly off by over ``max_log_bias`` on its held-out
+    people. That is the live model of ``model_dir``, or else the one ``income_train_and_score``
+    fits. The evidence per segment is stored as ``segments``.
     """
     run = Run(spark, "model_applicability_report", output_dir)
     warehouse = Warehouse(spark, data_dir)
     past, current = base_features_per_period(warehouse, defaults.LABEL_PERIOD, period)
     labelled = materialise(training_rows(warehouse, past))
     evidence = income_moments(labelled.where(IS_TRAIN), LINEAR_INPUTS)
-    error = f"{fit_ridge(evidence, LINEAR_INPUTS).prediction} - {LOG_INCOME}"
+    errors = predicted(production_model(labelled, model_dir, version), labelled).selectExpr(
+        "msisdn", "nik", f"if({IS_TEST}, prediction - {LOG_INCOME}, NULL) AS error"
+    )
 
     line_doubts = {
         "minor": f"age < {defaults.ADULT_AGE}",
@@ -65,21 +72,23 @@ def model_applicability_report(
         current.join(profiles(warehouse), "msisdn", "left")
         .join(sampled_lines(warehouse), "msisdn", "left")
         .selectExpr("msisdn", *SEGMENT, "sampled", f"{_listed(line_doubts)} AS line_doubts")
-        .join(labelled.selectExpr("msisdn", "nik", f"{error} AS error"), "msisdn", "left")
+        .join(errors, "msisdn", "left")
     )
 
+    tested_people = "count(DISTINCT nik) FILTER (WHERE error IS NOT NULL)"
     facts = named(
         n_lines="count(*)",
         n_sampled="count(sampled)",
         n_labelled="count(nik)",
         n_labelled_people="count(DISTINCT nik)",
+        n_tested_people=tested_people,
         log_bias="avg(error)",
-        bias_error="try_divide(stddev_samp(error), sqrt(count(DISTINCT nik)))",
+        bias_error=f"try_divide(stddev_samp(error), sqrt({tested_people}))",
     )
     segment_doubts = {
         "few_labels": f"n_labelled_people < {min_labelled_people}",
         "low_label_rate": is_under_percent("n_labelled", "n_sampled", min_label_pct),
-        "biased_predictions": f"abs(log_bias) > greatest({max_log_bias}, 2 * bias_error)",
+        "biased_predictions": f"abs(log_bias) > {max_log_bias} AND abs(log_bias) > 2 * bias_error",
     }
     segments = lines.groupBy(*SEGMENT).agg(*facts)
     segments = run.publish(

@@ -44,9 +44,10 @@ def match_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = frame(warehouse).selectExpr("msisdn", "nik", "stratum_key", *STRATUM_COLUMNS)
     lines = join_by_person(lines, held_out)
 
-    if n_examples := measure(examples, n=total("people"))["n"]:
+    sizes = measure(examples, n_examples=total("people"), n_terms=total("size(terms)"))
+    if n_examples := sizes["n_examples"]:
         stages = [
-            CountVectorizer(inputCol="terms", outputCol="features"),
+            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=sizes["n_terms"]),
             LogisticRegression(
                 family="binomial",
                 weightCol="people",

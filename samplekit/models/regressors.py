@@ -1,7 +1,7 @@
-"""The candidate income models, and a folder in which fitted ones are kept by version."""
+"""The candidate income models, and the labelled lines that they are fitted and tested on."""
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import Model
@@ -14,7 +14,6 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 
 from samplekit import defaults
-from samplekit.errors import SourceError
 from samplekit.functions.sql import literal, named
 from samplekit.models.inputs import (
     CROSSED_INPUTS,
@@ -28,10 +27,7 @@ from samplekit.models.inputs import (
 )
 from samplekit.models.ridge import rmse
 from samplekit.operators.rows import measure
-from samplekit.plans.features import FEATURES
 from samplekit.plans.frame import join_by_person
-from samplekit.runs import Run
-from samplekit.sources.files import Folder
 from samplekit.sources.scratch import materialise_and_measure
 
 _KINDS = {
@@ -62,6 +58,11 @@ class Setting:
         regressor = estimator(weightCol="weight", **self.parameters).fit(examples)
         return IncomeModel(self, regressor, **seen)
 
+    def load(self, path: str) -> Model:
+        """A stored regressor of this kind."""
+        _, model_class = _KINDS[self.kind]
+        return model_class.load(path)
+
 
 SETTINGS = {
     setting.name: setting
@@ -97,10 +98,17 @@ class IncomeModel:
         in_range = f"least(greatest(prediction, {literal(self.lowest)}), {literal(self.highest)})"
         return scored.selectExpr("* EXCEPT (features, prediction)", f"{in_range} AS prediction")
 
-    def evaluate(self, labelled: DataFrame) -> dict[str, Any]:
-        """The number of lines and the errors in log income on them."""
+    def evaluate(self, labelled: DataFrame, /, **more: str) -> dict[str, Any]:
+        """The number of lines, the errors in log income on them, and any ``more`` aggregates."""
         errors = {"rmse": rmse("prediction"), "mae": f"avg(abs({LOG_INCOME} - prediction))"}
-        return measure(self.predict(labelled), n="count(*)", **errors)
+        return measure(self.predict(labelled), n="count(*)", **errors, **more)
+
+
+def predicted(model: IncomeModel | None, lines: DataFrame, name: str = "prediction") -> DataFrame:
+    """Add a model's log income under a name; without a model, it is null."""
+    if model is None:
+        return lines.selectExpr("*", f"double(NULL) AS {name}")
+    return model.predict(lines).withColumnRenamed("prediction", name)
 
 
 @dataclass(frozen=True)
@@ -112,6 +120,15 @@ class Split:
     n_train: int
     n_test: int
 
+    @property
+    def lines(self) -> DataFrame:
+        """Both sides together."""
+        return self.train.unionByName(self.test)
+
+    def fit(self, setting: str = DEFAULT_SETTING) -> IncomeModel | None:
+        """The model that the train lines give, if there are any."""
+        return SETTINGS[setting].fit(self.train) if self.n_train else None
+
 
 def split_lines(labelled: DataFrame) -> Split:
     """Divide the rows of the training table, and give each line a ``weight``.
@@ -127,38 +144,3 @@ def split_lines(labelled: DataFrame) -> Split:
     train = join_by_person(train, shares.where("weight < 1")).fillna({"weight": 1.0})
     test = labelled.where(IS_TEST).selectExpr("*", "1D AS weight")
     return Split(in_fixed_layout(train, sizes["n_train"]), test, **sizes)
-
-
-def register(run: Run, model: IncomeModel, metrics: Mapping[str, Any]) -> int:
-    """Store a model in the run's folder under the next version, which its card then publishes."""
-    version = len(run.folder.names_in("model_cards")) + 1
-    location = f"models/{run.run_id}"
-    model.regressor.save(f"{run.folder.path}/{location}")
-    card = {
-        "version": version,
-        "location": location,
-        "features": FEATURES,
-        "setting": asdict(model.setting),
-        "log_income_range": [model.lowest, model.highest],
-        "metrics": metrics,
-        "scope": "learnt from declared incomes, which cover formal earners only",
-    }
-    run.folder.create_json(_card_name(version), card)
-    run.record("registered", version=version, setting=str(model.setting), **metrics)
-    return version
-
-
-def load(folder: Folder, version: int | None = None) -> tuple[IncomeModel, int]:
-    """A registered model and its version, by default the latest."""
-    version = version or len(folder.names_in("model_cards"))
-    if not folder.has(_card_name(version)):
-        raise SourceError(f"no such model is registered in {folder.path}")
-    card = folder.read_json(_card_name(version))
-    setting = Setting(**card["setting"])
-    _, model_class = _KINDS[setting.kind]
-    regressor = model_class.load(f"{folder.path}/{card['location']}")
-    return IncomeModel(setting, regressor, *card["log_income_range"]), version
-
-
-def _card_name(version: int) -> str:
-    return f"model_cards/{version:05d}.json"

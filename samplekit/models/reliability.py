@@ -1,4 +1,8 @@
-"""What a user of the income score needs to know: how well it ranks, how far off, how steady."""
+"""What a user of the income score needs to know: how well it ranks, how far off, how steady.
+
+The reports describe the live model of ``model_dir`` or, without one, the model that
+``income_train_and_score`` fits.
+"""
 
 from fractions import Fraction
 from math import ceil
@@ -8,29 +12,38 @@ from pyspark.sql import DataFrame, SparkSession
 from samplekit import defaults
 from samplekit.functions.dates import Period
 from samplekit.functions.sql import literal, named
-from samplekit.models.baseline import fit_baseline
 from samplekit.models.inputs import IS_TEST, IS_TRAIN, LOG_INCOME
-from samplekit.operators.ranks import cut_points, part_number, ranked_values, value_at_rank
+from samplekit.models.regressors import predicted
+from samplekit.models.scoring import production_model
+from samplekit.operators.ranks import (
+    cut_points,
+    part_number,
+    ranked_values,
+    sketched_cut_points,
+    value_at_rank,
+)
 from samplekit.operators.rows import first_per_key, measure
 from samplekit.plans.features import base_features_per_period, training_rows
 from samplekit.runs import Run, job
 from samplekit.sources.scratch import materialise, materialise_and_count
 from samplekit.sources.warehouse import Warehouse
 
-# A quarter of the train people, told apart like the held-out ones by the last digit of their id.
-IS_CALIBRATION = "(endswith(nik, '1') OR endswith(nik, '6'))"
+# Half of the held-out people, told apart by the last digit of their id.
+IS_CALIBRATION = "endswith(nik, '0')"
 
 
 @job
-def income_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def income_decile_lift(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Show on held-out lines how many top earners a campaign reaches by going down the deciles.
 
-    Deciles of the baseline's score, and the income above which the top fifth starts, come from the
+    Deciles of the model's score, and the income above which the top fifth starts, come from the
     train lines. ``lift`` is a decile's rate of top earners over that of all held-out lines, and
     ``captured_share`` the share of all top earners that are in it or above.
     """
     labelled = materialise(training_rows(Warehouse(spark, data_dir)))
-    scored = labelled.selectExpr("*", f"{fit_baseline(labelled).prediction} AS score")
+    scored = predicted(production_model(labelled, model_dir), labelled, "score")
     train = scored.where(IS_TRAIN)
     decile = f"1 + {part_number('score', cut_points(train, 'score', 10))}"
     is_top = part_number("annual_income", cut_points(train, "annual_income", 5)[-1:])
@@ -51,13 +64,14 @@ def income_prediction_intervals(
     *,
     coverage: float = 0.8,
     period: Period = defaults.SCORING_PERIOD,
+    model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Give every account a range that holds the income of a ``coverage`` share of formal earners.
 
-    This is split conformal prediction (Lei et al., 2018). The baseline is fitted without some of
-    the train people, and their errors, one per person, set the width. With too few of them the
-    ends are null. The log gives the share of held-out people whose income lies in their range.
+    This is split conformal prediction (Lei et al., 2018). The errors of half the held-out people,
+    one per person, set the width; with too few of them the ends are null. The log gives the share
+    of the other half whose income lies in their range.
     """
     if not 0 < coverage < 1:
         raise ValueError("coverage is a share between 0 and 1")
@@ -65,20 +79,22 @@ def income_prediction_intervals(
     warehouse = Warehouse(spark, data_dir)
     past, current = base_features_per_period(warehouse, defaults.LABEL_PERIOD, period)
     labelled = materialise(training_rows(warehouse, past))
-    fit = fit_baseline(labelled.where(f"NOT {IS_CALIBRATION}"))
-    errors = labelled.selectExpr(
-        "nik", "msisdn", "split_name", f"abs({LOG_INCOME} - {fit.prediction}) AS error"
+    model = production_model(labelled, model_dir)
+    errors = predicted(model, labelled.where(IS_TEST)).selectExpr(
+        "nik", "msisdn", f"abs({LOG_INCOME} - prediction) AS error"
     )
     people = first_per_key(errors, ["nik"], ["msisdn"])
 
     reach = _error_bound(people.where(IS_CALIBRATION), Fraction(str(coverage)))
     bound = f"double({literal(reach)})"
-    tested = measure(people.where(IS_TEST), n="count(*)", covered=f"avg(int(error <= {bound}))")
+    unseen = people.where(f"NOT {IS_CALIBRATION}")
+    tested = measure(unseen, n="count(*)", covered=f"avg(int(error <= {bound}))")
     run.record("calibrated", coverage=coverage, log_error_bound=reach, test=tested)
-    return current.selectExpr("msisdn", f"exp({fit.prediction}) AS predicted_income").selectExpr(
-        "*",
-        f"predicted_income * exp(-{bound}) AS income_low",
-        f"predicted_income * exp({bound}) AS income_high",
+    return predicted(model, current).selectExpr(
+        "msisdn",
+        "exp(prediction) AS predicted_income",
+        f"exp(prediction - {bound}) AS income_low",
+        f"exp(prediction + {bound}) AS income_high",
     )
 
 
@@ -90,23 +106,24 @@ def _error_bound(people: DataFrame, coverage: Fraction) -> float | None:
 
 @job
 def income_score_migration(
-    spark: SparkSession, data_dir: str, *, period: Period = defaults.SCORING_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = defaults.SCORING_PERIOD,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Count the accounts that move between score deciles from the label year to ``period``.
 
-    Both periods are scored by the same baseline and cut at the label year's deciles, so any
+    Both periods are scored by the same model and cut at the label year's deciles, so any
     movement comes from the lines. ``share`` is the part of the old decile that ends up in the new
     one; the lower it is where the two are equal, the sooner scores must be refreshed.
     """
     warehouse = Warehouse(spark, data_dir)
     past, current = base_features_per_period(warehouse, defaults.LABEL_PERIOD, period)
-    score = fit_baseline(training_rows(warehouse, past)).prediction
-    scores = materialise(
-        past.selectExpr("msisdn", f"{score} AS old")
-        .join(current.selectExpr("msisdn", f"{score} AS new"), "msisdn")
-        .drop("msisdn")
-    )
-    cuts = cut_points(scores, "old", 10)
+    model = production_model(training_rows(warehouse, past), model_dir)
+    old = predicted(model, past, "old").select("msisdn", "old")
+    scores = old.join(predicted(model, current, "new").select("msisdn", "new"), "msisdn")
+    cuts = sketched_cut_points(old, "old", 10)
     deciles = {f"{when}_decile": f"1 + {part_number(when, cuts)}" for when in ("old", "new")}
     return (
         scores.where("old IS NOT NULL")

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from samplekit import defaults
 from samplekit.errors import SourceError
 from samplekit.functions.dates import Period
-from samplekit.models import regressors
+from samplekit.models import registry
 from samplekit.models.inputs import LOG_INCOME
-from samplekit.models.regressors import DEFAULT_SETTING, SETTINGS, IncomeModel, Split
-from samplekit.operators.ranks import cut_points, part_number
+from samplekit.models.regressors import DEFAULT_SETTING, IncomeModel, predicted, split_lines
+from samplekit.operators.ranks import part_number, sketched_cut_points
 from samplekit.plans.features import (
+    base_features,
     base_features_per_period,
     line_labels,
-    period_features,
     training_rows,
 )
 from samplekit.runs import Run, job
@@ -21,6 +21,15 @@ from samplekit.sources.scratch import materialise
 from samplekit.sources.warehouse import Warehouse
 
 
+def production_model(
+    labelled: DataFrame, model_dir: str | None = None, version: int | None = None
+) -> IncomeModel | None:
+    """A registry's live model, or else the one that ``income_train_and_score`` would fit."""
+    if model_dir is None:
+        return split_lines(labelled).fit()
+    return registry.usable_model(Folder(labelled.sparkSession, model_dir), version)[0]
+
+
 @job
 def income_train(
     spark: SparkSession,
@@ -31,13 +40,16 @@ def income_train(
 ) -> DataFrame:
     """Train an income model, and register it in ``output_dir`` with its held-out errors.
 
+    It goes live only if it is about as good as the baseline and the live model, or better.
     Returns its predictions for the held-out lines.
     """
     run = Run(spark, "income_train", output_dir)
-    split = regressors.split_lines(training_rows(Warehouse(spark, data_dir)))
+    split = split_lines(training_rows(Warehouse(spark, data_dir)))
     if not split.n_train:
         raise SourceError("there are no labelled lines to train on")
-    tested = _train(run, split, setting).predict(split.test)
+    model = split.fit(setting)
+    registry.register(run, model, split)
+    tested = model.predict(split.test)
     return tested.selectExpr("msisdn", f"{LOG_INCOME} AS log_income", "prediction")
 
 
@@ -54,13 +66,15 @@ def income_score(
 ) -> DataFrame:
     """Score every account with a model registered in ``model_dir``, and replace ``scores``.
 
-    With ``monthly_path``, the table that ``stream_monthly_features`` keeps, no event is read.
+    The default is the latest ``version`` that passed validation. With ``monthly_path``, the table
+    of ``monthly_usage`` or of its stream, no event is read.
     """
     run = Run(spark, "income_score", output_dir)
-    warehouse = Warehouse(spark, data_dir)
-    model, version = regressors.load(Folder(spark, model_dir), version)
-    lines = _mark_labelled(period_features(warehouse, period, monthly_path), line_labels(warehouse))
-    return run.publish("scores", _scores(model, lines), model_version=version, period=period)
+    warehouse = Warehouse(spark, data_dir, monthly_path=monthly_path)
+    model, version = registry.usable_model(Folder(spark, model_dir), version)
+    incomes = materialise(_incomes(model, base_features(warehouse, period)))
+    scores = _scores(incomes, line_labels(warehouse))
+    return run.publish("scores", scores, model_dir=model_dir, model_version=version, period=period)
 
 
 @job
@@ -74,39 +88,33 @@ def income_train_and_score(
 ) -> DataFrame:
     """Train and register an income model, then give every account an income and its decile.
 
-    Scoring uses the model as loaded back from storage, so the scores are those of the registered
-    version. Without any label to train on, the scores are null.
+    Scoring uses the model as loaded back from storage, so the scores are those of the version just
+    registered. If that fails validation, the table's notes and the log say so, and ``income_score``
+    will not use it. Without any label to train on, the scores are null.
     """
     run = Run(spark, "income_train_and_score", output_dir)
     warehouse = Warehouse(spark, data_dir)
     past, current = base_features_per_period(warehouse, defaults.LABEL_PERIOD, period)
-    split = regressors.split_lines(training_rows(warehouse, past))
-    lines = _mark_labelled(current, split.train.unionByName(split.test))
-    if not split.n_train:
+    split = split_lines(training_rows(warehouse, past))
+    notes = {"model_dir": None, "model_version": None, "period": period}
+    if split.n_train:
+        release = registry.register(run, split.fit(setting), split)
+        notes.update(model_dir=run.folder.path, model_version=release.version)
+        notes["promoted"] = release.promoted
+    else:
         run.record("no_model", warn=True, n_train=0)
-        unknown = ("double(NULL) AS predicted_income", "int(NULL) AS income_decile")
-        return run.publish("scores", lines.selectExpr("msisdn", *unknown, "labelled"))
-    _train(run, split, setting)
-    model, version = regressors.load(run.folder)
-    return run.publish("scores", _scores(model, lines), model_version=version, period=period)
+    incomes = _incomes(registry.load(run.folder, notes["model_version"]), current)
+    return run.publish("scores", _scores(incomes, split.lines), **notes)
 
 
-def _train(run: Run, split: Split, setting: str) -> IncomeModel:
-    model = SETTINGS[setting].fit(split.train)
-    regressors.register(run, model, {"n_train": split.n_train, "test": model.evaluate(split.test)})
-    return model
+def _incomes(model: IncomeModel | None, features: DataFrame) -> DataFrame:
+    return predicted(model, features).selectExpr("msisdn", "exp(prediction) AS predicted_income")
 
 
-def _mark_labelled(features: DataFrame, labelled: DataFrame) -> DataFrame:
-    lines = features.join(labelled.select("msisdn", "nik"), "msisdn", "left")
-    return lines.selectExpr("* EXCEPT (nik)", "nik IS NOT NULL AS labelled")
-
-
-def _scores(model: IncomeModel, lines: DataFrame) -> DataFrame:
-    scored = materialise(
-        model.predict(lines).selectExpr("msisdn", "exp(prediction) AS predicted_income", "labelled")
-    )
-    tenth = part_number("predicted_income", cut_points(scored, "predicted_income", 10))
-    return scored.selectExpr(
-        "msisdn", "predicted_income", f"1 + {tenth} AS income_decile", "labelled"
+def _scores(incomes: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``incomes`` is read twice, so it should come from a materialised table."""
+    cuts = sketched_cut_points(incomes, "predicted_income", 10)
+    decile = f"1 + {part_number('predicted_income', cuts)}" if cuts else "int(NULL)"
+    return incomes.join(labelled.select("msisdn", "nik"), "msisdn", "left").selectExpr(
+        "msisdn", "predicted_income", f"{decile} AS income_decile", "nik IS NOT NULL AS labelled"
     )

@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.concurrency import in_parallel
-from samplekit.models.regressors import SETTINGS, Setting, register, split_lines
+from samplekit.models.registry import register
+from samplekit.models.regressors import SETTINGS, Setting, split_lines
 from samplekit.operators.rows import categories
 from samplekit.plans.features import training_rows
 from samplekit.runs import Run, job
@@ -65,10 +66,8 @@ def income_model_tuning(
     errors = cross_validate(split.train, list(SETTINGS.values()), n_folds)
     best, test_rmse = min(errors, key=errors.get, default=None), None
     if best:
-        model = SETTINGS[best].fit(split.train)
-        tested = model.evaluate(split.test)
-        register(run, model, {"n_train": split.n_train, "cv_rmse": errors[best], "test": tested})
-        test_rmse = tested["rmse"]
+        release = register(run, split.fit(best), split, cv_rmse=errors[best])
+        test_rmse = release.metrics["test"]["rmse"]
 
     report = [
         {

@@ -18,6 +18,8 @@ from samplekit.sources.scratch import materialise_and_measure
 _IDS_PER_BLOCK = 64
 # A fuller sieve catches so many rows that it no longer pays for its extra scan.
 _MAX_FILL = 0.5
+# With one row in a hundred repeated, about this much Parquet fills a row of the sieve that far.
+_INPUT_BYTES_PER_SLOT = 2**15
 
 
 def id_block(row_id: str) -> str:
@@ -51,11 +53,13 @@ def drop_copies(rows: DataFrame, row_id: str, masks: DataFrame | None = None) ->
     """Keep each row once, given that rows with the same non-null ``row_id`` are exact copies.
 
     ``rows`` is read up to three times, so it should be little more than a scan. A caller that has
-    the rows' :func:`id_masks` already can pass them.
+    the rows' :func:`id_masks` already can pass them. Otherwise, an input that would overfill the
+    sieve is not even scanned for its ids.
     """
-    if _estimated_bytes(rows) < limits.sieve_from_bytes(rows.sparkSession):
+    input_bytes, slots = _estimated_bytes(rows), limits.sieve_rows(rows.sparkSession)
+    is_too_large = masks is None and input_bytes > slots * _INPUT_BYTES_PER_SLOT
+    if is_too_large or input_bytes < limits.sieve_from_bytes(rows.sparkSession):
         return rows.distinct()
-    slots = limits.sieve_rows(rows.sparkSession)
     if masks is None:
         masks = id_masks(rows, row_id)
     sieve, size = materialise_and_measure(

@@ -94,6 +94,12 @@ def cut_points(rows: DataFrame, value: str, parts: int) -> list[float]:
     return [cut for cut in cuts if cut is not None]
 
 
+def sketched_cut_points(rows: DataFrame, value: str, parts: int) -> list[float]:
+    """:func:`cut_points` from one pass without a shuffle; ranks may be off by a 10,000th."""
+    shares = ", ".join(literal(part / parts) for part in range(1, parts))
+    return measure(rows, cuts=f"percentile_approx({value}, array({shares}), 10000)")["cuts"] or []
+
+
 def part_number(value: str, cuts: Sequence[float]) -> str:
     """A value's part, counted from 0: the number of cuts that lie strictly below it."""
     return "(" + " + ".join(["0", *(f"int({value} > {literal(cut)})" for cut in cuts)]) + ")"

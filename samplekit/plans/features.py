@@ -2,6 +2,7 @@
 
 Usage events are by far the largest table. They are filtered by time at the scan, cut to the columns
 that the wanted signals need, rid of replays, and summed per line before they meet any other table.
+On a large base that is done only once, by ``monthly_usage``, and all other jobs read its totals.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekit import defaults
+from samplekit.errors import SourceError
 from samplekit.functions.dates import Period, is_in_years, utc_month
 from samplekit.functions.sql import literal, named
 from samplekit.operators.copies import drop_copies
@@ -41,6 +43,9 @@ SIGNALS = {
 }
 ALL_SIGNALS = tuple(SIGNALS)
 
+_MEASURES = SIGNALS | {"n_events": Signal("1")}
+MONTHLY_MEASURES = tuple(_MEASURES)
+
 USAGE_FEATURES = ("arpu", "data_kb", "bundle_tier", "roaming_events", "topup_count", "topup_amount")
 NUMERIC_FEATURES = (*USAGE_FEATURES, "tenure_days")
 FEATURES = (*NUMERIC_FEATURES, "device_segment")
@@ -64,21 +69,56 @@ def each_event_once(warehouse: Warehouse, where: str, *columns: str) -> DataFram
 
 def contributions(names: Sequence[str] = ALL_SIGNALS) -> list[str]:
     """The expressions for an event's part in each signal."""
-    return [f"{SIGNALS[name].contribution} AS {name}" for name in names]
+    return [f"{_MEASURES[name].contribution} AS {name}" for name in names]
 
 
 def signal_totals(names: Sequence[str] = ALL_SIGNALS) -> dict[str, str]:
     """The aggregates that combine contributions, or totals of them; null where there are none."""
-    return {name: f"{SIGNALS[name].combine}({name})" for name in names}
+    return {name: f"{_MEASURES[name].combine}({name})" for name in names}
+
+
+def monthly_totals(warehouse: Warehouse, *, accounts_suffice: bool = True) -> DataFrame:
+    """The stored totals per line and month. The stream's cover only lines that have an account."""
+    table = StoredTable(warehouse.spark, warehouse.monthly_path)
+    totals = warehouse.in_focus(table.read())
+    if not (accounts_suffice or table.notes.get("all_lines")):
+        raise SourceError(f"{warehouse.monthly_path} lacks the lines without an account")
+    return totals
+
+
+def usage_in(
+    warehouse: Warehouse,
+    periods: Sequence[Period],
+    names: Sequence[str] = ALL_SIGNALS,
+    *,
+    accounts_suffice: bool = True,
+) -> DataFrame:
+    """Parts of the named signals, to be combined per ``msisdn``: stored months, or else events.
+
+    Of several periods, the flags ``period_0``, ``period_1`` and so on say which a part lies in.
+    """
+    if warehouse.monthly_path:
+        tests = [period.contains_day("month_start") for period in periods]
+    else:
+        tests = [period.contains("event_ts") for period in periods]
+    flags = [f"{test} AS period_{n}" for n, test in enumerate(tests) if len(tests) > 1]
+    in_any = " OR ".join(tests)
+    if not warehouse.monthly_path:
+        return each_event_once(warehouse, in_any, "msisdn", *flags, *contributions(names))
+    months = monthly_totals(warehouse, accounts_suffice=accounts_suffice)
+    return months.where(in_any).selectExpr("msisdn", *flags, *names)
 
 
 def line_signals(
-    warehouse: Warehouse, period: Period, names: Sequence[str] = ALL_SIGNALS
+    warehouse: Warehouse,
+    period: Period,
+    names: Sequence[str] = ALL_SIGNALS,
+    *,
+    accounts_suffice: bool = True,
 ) -> DataFrame:
     """The named signals of each line that was used in the period."""
-    in_period = period.contains("event_ts")
-    events = each_event_once(warehouse, in_period, "msisdn", *contributions(names))
-    return events.groupBy("msisdn").agg(*named(**signal_totals(names)))
+    parts = usage_in(warehouse, [period], names, accounts_suffice=accounts_suffice)
+    return parts.groupBy("msisdn").agg(*named(**signal_totals(names)))
 
 
 def or_zero(*names: str) -> list[str]:
@@ -98,21 +138,6 @@ def base_features(warehouse: Warehouse, period: Period = defaults.LABEL_PERIOD)
     return line_features(warehouse, period).drop("spend")
 
 
-def period_features(warehouse: Warehouse, period: Period, monthly_path: str | None) -> DataFrame:
-    """:func:`base_features`, added up from the stream's table if its ``monthly_path`` is given."""
-    if monthly_path is None:
-        return base_features(warehouse, period)
-    usage = (
-        StoredTable(warehouse.spark, monthly_path)
-        .read()
-        .where(f"month_start >= {literal(period.start)} AND month_start < {literal(period.end)}")
-        .groupBy("msisdn")
-        .agg(*named(**signal_totals()))
-    )
-    lines = warehouse.read("subscriber_accounts").join(usage, "msisdn", "left")
-    return _as_features(lines, period).drop("spend")
-
-
 def base_features_per_period(warehouse: Warehouse, *periods: Period) -> list[DataFrame]:
     """The features of every account for each period, materialised from one pass over the events."""
     lines = materialise(signals_per_period(warehouse, *periods))
@@ -124,18 +149,16 @@ def base_features_per_period(warehouse: Warehouse, *periods: Period) -> list[Dat
 
 @reusable
 def signals_per_period(warehouse: Warehouse, *periods: Period) -> DataFrame:
-    """Every account with its signals in the structs ``period_0``, ``period_1`` and so on."""
-    tests = {f"period_{n}": period.contains("event_ts") for n, period in enumerate(periods)}
-    flags = (f"{test} AS {flag}" for flag, test in tests.items())
+    """Every account with the signals of two or more periods, in the structs ``period_0`` etc."""
 
     def totals_where(flag: str) -> str:
         totals = (f"{sql} FILTER (WHERE {flag}) AS {name}" for name, sql in signal_totals().items())
         return f"struct({', '.join(totals)})"
 
     usage = (
-        each_event_once(warehouse, " OR ".join(tests.values()), "msisdn", *flags, *contributions())
+        usage_in(warehouse, periods)
         .groupBy("msisdn")
-        .agg(*named(**{flag: totals_where(flag) for flag in tests}))
+        .agg(*named(**{f"period_{n}": totals_where(f"period_{n}") for n in range(len(periods))}))
     )
     accounts = warehouse.read("subscriber_accounts").select(*_ACCOUNT_COLUMNS)
     return accounts.join(usage, "msisdn", "left")
@@ -164,26 +187,56 @@ def features_of_sample(warehouse: Warehouse, sample: DataFrame) -> DataFrame:
     return features.join(sample.select("msisdn").distinct(), "msisdn", "left_semi")
 
 
-def line_labels(warehouse: Warehouse) -> DataFrame:
+def line_labels(warehouse: Warehouse, known: DataFrame | None = None) -> DataFrame:
     """Each sampled line's ``nik``, ``annual_income`` and ``split_name``, if it has a label."""
     pairs = warehouse.sample().select("msisdn", "nik").distinct()
-    labelled = join_by_person(pairs, incomes_of_year(warehouse), "inner")
+    labelled = join_by_person(pairs, incomes_of_year(warehouse, known=known), "inner")
     return first_per_key(labelled, ["msisdn"], ["nik"]).selectExpr(
         "*", f"if({IS_HELD_OUT}, 'test', 'train') AS split_name"
     )
 
 
-def training_rows(warehouse: Warehouse, features: DataFrame | None = None) -> DataFrame:
-    """The labelled lines with the label year's ``features``, which are computed if not given."""
+def training_rows(
+    warehouse: Warehouse, features: DataFrame | None = None, known: DataFrame | None = None
+) -> DataFrame:
+    """The lines with one of the ``known`` labels and ``features``; both are read if not given."""
     if features is None:
         features = sampled_line_features(warehouse)
-    return _as_training_rows(line_labels(warehouse).join(features, "msisdn"))
+    return _as_training_rows(line_labels(warehouse, known).join(features, "msisdn"))
 
 
 def _as_training_rows(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("msisdn", "nik", *FEATURES, "annual_income", "split_name")
 
 
+@job
+def monthly_usage(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Remove replays once, and store each line's totals per month as ``monthly_usage``.
+
+    Given that table as ``monthly_path``, the feature, revenue, eligibility, drift and model jobs
+    read no events. With a ``period``, only its months are read and replaced.
+    """
+    run = Run(spark, "monthly_usage", output_dir)
+    wanted = period.contains("event_ts") if period else "event_ts IS NOT NULL"
+    columns = ("msisdn", EVENT_MONTH, *contributions(MONTHLY_MEASURES))
+    totals = (
+        each_event_once(Warehouse(spark, data_dir), f"msisdn IS NOT NULL AND {wanted}", *columns)
+        .groupBy("msisdn", "month_start")
+        .agg(*named(**signal_totals(MONTHLY_MEASURES)))
+    )
+    table = run.table("monthly_usage", partition_by="month_start")
+    months = period.starts if period else ()
+    table.replace_partitions(totals, values=months, notes={"all_lines": True})
+    run.record("totalled", period=period)
+    return table.read().selectExpr("msisdn", "month_start", *or_zero(*MONTHLY_MEASURES))
+
+
 @job
 def subscriber_features(
     spark: SparkSession,
@@ -196,10 +249,10 @@ def subscriber_features(
     """Compute every account's income signals over ``period``, and replace that period's table.
 
     The signals are monthly revenue, data volume, top bundle, roaming, top-ups, tenure and device.
-    With ``monthly_path``, the table that ``stream_monthly_features`` keeps, no event is read.
+    With ``monthly_path``, the table of ``monthly_usage`` or of its stream, no event is read.
     """
     run = Run(spark, "subscriber_features", output_dir)
-    features = period_features(Warehouse(spark, data_dir), period, monthly_path)
+    features = base_features(Warehouse(spark, data_dir, monthly_path=monthly_path), period)
     return run.publish(f"features_{period.start:%Y%m}_{period.months}m", features, period=period)
 
 
@@ -244,11 +297,15 @@ def label_aligned_features(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = identities(warehouse).select("msisdn", "nik")
     holders = materialise(join_by_person(lines, year_labels.select("nik").distinct(), "left_semi"))
 
-    columns = ("msisdn", EVENT_MONTH, *contributions(signals))
+    warehouse = warehouse.focused_on(holders)
+    if warehouse.monthly_path:
+        parts = monthly_totals(warehouse, accounts_suffice=False)
+    else:
+        columns = ("msisdn", EVENT_MONTH, *contributions(signals))
+        parts = each_event_once(warehouse, is_in_years("event_ts", **years), *columns)
     # A year's active months are kept as twelve bits, which combine across lines like any sum.
     usage = (
-        each_event_once(warehouse.focused_on(holders), is_in_years("event_ts", **years), *columns)
-        .groupBy("msisdn", *named(tax_year="year(month_start)"))
+        parts.groupBy("msisdn", *named(tax_year="year(month_start)"))
         .agg(*named(months="bit_or(1 << month(month_start))", **signal_totals(signals)))
         .join(holders, "msisdn")
         .groupBy(*LABEL_KEY)

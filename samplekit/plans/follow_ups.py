@@ -1,5 +1,7 @@
 """Samples that learn from how earlier waves fared with the provider."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekit import defaults
@@ -17,6 +19,7 @@ from samplekit.plans.quotas import (
     unstratified_size,
     with_wanted_matches,
 )
+from samplekit.plans.universe import drawable_lines
 from samplekit.runs import Run, job
 from samplekit.sources.scratch import materialise, materialise_and_measure
 from samplekit.sources.warehouse import Warehouse
@@ -37,6 +40,8 @@ def match_adjusted_sample(
     min_match_pct: int = defaults.LOW_MATCH_PCT,
     max_match_pct: int = defaults.HIGH_MATCH_PCT,
     seed: str = defaults.SEED,
+    only_eligible: bool = False,
+    as_of: date = defaults.RECENT_USAGE.end,
 ) -> DataFrame:
     """Oversample each brand and class by its past match rate, so that the labels are proportional.
 
@@ -44,7 +49,7 @@ def match_adjusted_sample(
     submitted gets the lower limit.
     """
     warehouse = Warehouse(spark, data_dir)
-    lines = materialise(frame(warehouse).select(*_LINE_COLUMNS))
+    lines = materialise(drawable_lines(warehouse, only_eligible, as_of).select(*_LINE_COLUMNS))
     history = (
         warehouse.sample()
         .where("nik IS NOT NULL")
@@ -69,21 +74,29 @@ def match_adjusted_sample(
 
 @job
 def replacement_wave_sample(
-    spark: SparkSession, data_dir: str, *, seed: str = defaults.SEED, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    seed: str = defaults.SEED,
+    only_eligible: bool = False,
+    as_of: date = defaults.RECENT_USAGE.end,
+    history_path: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Replace the last wave's unmatched lines with new people of the same brand and class.
 
     Neither the number nor the person of a replacement was ever submitted. The new wave is stored
-    in ``waves``, ready for delivery; a rerun replaces it and leaves other waves alone.
+    in ``waves``; a rerun replaces it and leaves other waves alone. It is fit for delivery only with
+    ``only_eligible``, which applies the consent, activity and age rules on the day ``as_of``.
     """
     run = Run(spark, "replacement_wave_sample", output_dir)
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, history_path=history_path)
     sample = warehouse.sample()
     last_wave = measure(sample, wave="coalesce(max(wave), 0)")["wave"]
 
     last_sent = sample.where(f"wave = {last_wave}").select(*_LINE_COLUMNS).distinct()
     unmatched = join_by_person(last_sent, matched_people(warehouse), "left_anti")
-    lines = frame(warehouse).drop("stratum_key")
+    lines = drawable_lines(warehouse, only_eligible, as_of).drop("stratum_key")
     unsent = lines.join(sample.select("msisdn").distinct(), "msisdn", "left_anti")
     candidates = materialise(join_by_person(unsent, sample.select("nik").distinct(), "left_anti"))
     quotas = materialise(

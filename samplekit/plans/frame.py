@@ -99,13 +99,20 @@ def frame(
 
 
 def frame_of(
-    line_identities: DataFrame, line_profiles: DataFrame, key: Sequence[str] = _LINE
+    line_identities: DataFrame,
+    line_profiles: DataFrame,
+    key: Sequence[str] = _LINE,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Join reduced identities and profiles, and keep the lines whose stratum is complete."""
+    """Join reduced identities and profiles, and keep the lines whose stratum is complete.
+
+    ``also`` names further profile columns to carry along.
+    """
+    stratum = f"{attributes.stratum_key()} AS stratum_key"
     return (
         line_profiles.where(attributes.all_present(DEMOGRAPHICS))
         .join(line_identities, list(key))
-        .selectExpr(*key, "nik", "brand", *ATTRIBUTES, f"{attributes.stratum_key()} AS stratum_key")
+        .selectExpr(*key, "nik", "brand", *ATTRIBUTES, stratum, *also)
     )
 
 

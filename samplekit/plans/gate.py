@@ -1,5 +1,6 @@
 """The checks that a fresh stratified draw must pass before it is stored or delivered."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,6 @@ from pyspark.sql import DataFrame
 from samplekit.errors import QualityGateError
 from samplekit.functions.attributes import STRATUM_COLUMNS, stratum_key
 from samplekit.functions.sql import named
-from samplekit.operators.rows import measure
 from samplekit.runs import Run
 
 
@@ -20,23 +20,30 @@ class Check:
     passed: bool
 
 
-def enforce_gate(run: Run, sample: DataFrame, quotas: DataFrame, max_missing_pct: int = 0) -> int:
+def enforce_gate(
+    run: Run,
+    sample: DataFrame,
+    quotas: DataFrame,
+    max_missing_pct: int = 0,
+    strata: Sequence[str] = STRATUM_COLUMNS,
+) -> int:
     """Log all checks and stop if one fails; otherwise return the sample's number of rows.
 
     Every stratum must have exactly its quota and no line may come twice. The national id and each
     stratum column must be complete, or missing in under ``max_missing_pct`` of the rows.
     """
     missing = {f"missing_{name}": f"count_if({name} IS NULL)" for name in ("nik", *STRATUM_COLUMNS)}
-    counts = measure(sample, n_rows="count(*)", n_lines="count(DISTINCT msisdn)", **missing)
-    n_rows, repeats = counts["n_rows"], counts["n_rows"] - counts["n_lines"]
-    off_quota = (
-        sample.selectExpr(f"{stratum_key()} AS stratum_key", "1L AS surplus")
+    off_strata = (
+        sample.selectExpr(f"{stratum_key(strata)} AS stratum_key", "1L AS surplus")
         .unionByName(quotas.selectExpr("stratum_key", "-quota AS surplus"))
         .groupBy("stratum_key")
         .agg(*named(surplus="sum(surplus)"))
-        .where("surplus <> 0")
-        .count()
+        .selectExpr("count_if(surplus <> 0)")
     )
+    facts = sample.agg(*named(n_rows="count(*)", n_lines="count(DISTINCT msisdn)", **missing))
+    (counts,) = facts.withColumn("off_quota", off_strata.scalar()).collect()
+    n_rows, off_quota = counts["n_rows"], counts["off_quota"]
+    repeats = n_rows - counts["n_lines"]
     checks = [
         Check("strata_off_quota", off_quota, off_quota == 0),
         Check("repeated_msisdn", repeats, repeats == 0),

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.errors import DeliveryError
 from samplekit.functions.identifiers import is_valid_nik, matches_whole
-from samplekit.functions.sql import first_match, is_in, named, total
+from samplekit.functions.sql import first_match, is_in, literal, named, total
 from samplekit.operators.joins import lookup_join
 from samplekit.operators.profiles import value_counts
 from samplekit.operators.pseudonyms import pseudonym, unsalted_pseudonym
 from samplekit.operators.rows import categories, collect_summary, measure
 from samplekit.plans.sample_quality import wave_checks
 from samplekit.runs import Run, job
+from samplekit.sources.outbox import Layout, Outbox
 from samplekit.sources.scratch import materialise
 from samplekit.sources.tables import Audit
 from samplekit.sources.warehouse import UNNUMBERED_WAVE, Warehouse
@@ -38,6 +39,34 @@ FIELD_PURPOSES = {
 }
 DELIVERED_COLUMNS = tuple(FIELD_PURPOSES)
 SHARED_COLUMNS = DELIVERED_COLUMNS[1:]
+MATCHING_KEY = "nik"
+
+_FORMAT_RULES = {
+    "hash_msisdn": matches_whole("hash_msisdn", "[0-9a-f]{64}"),
+    "hash_nik": matches_whole("hash_nik", "[0-9a-f]{64}"),
+    "nik": is_valid_nik("nik"),
+}
+
+
+def delivery_layout(
+    fields: Sequence[str] = SHARED_COLUMNS,
+    headers: Sequence[str] = (),
+    file_format: str = "csv",
+    delimiter: str = ",",
+) -> Layout:
+    """The hashed number and the approved ``fields``, under the provider's ``headers`` if given."""
+    columns = _approved_columns(fields)
+    if MATCHING_KEY not in columns:
+        raise ValueError(f"the provider cannot match without {MATCHING_KEY}")
+    if headers and len(set(headers)) != len(columns):
+        raise ValueError(f"one distinct header is needed for each of {columns}")
+    return Layout(columns, dict(zip(columns, headers)), file_format, delimiter)
+
+
+def _approved_columns(fields: Sequence[str]) -> tuple[str, ...]:
+    if unlisted := sorted(set(fields) - set(SHARED_COLUMNS)):
+        raise ValueError(f"{unlisted} may not be shared")
+    return ("hash_msisdn", *dict.fromkeys(fields))
 
 
 def pseudonymised(run: Run, sample: DataFrame, salt: str, *leading: str) -> DataFrame:
@@ -52,7 +81,8 @@ def reads_back_as(expected: DataFrame) -> Audit:
 
     def fingerprint(rows: DataFrame) -> dict:
         row_hash = f"xxhash64(to_json(struct({', '.join(expected.columns)})))"
-        is_usable = f"{matches_whole('hash_msisdn', '[0-9a-f]{64}')} AND {is_valid_nik('nik')}"
+        rules = (rule for column, rule in _FORMAT_RULES.items() if column in expected.columns)
+        is_usable = " AND ".join(["true", *rules])
         return measure(
             rows,
             n_rows="count(*)",
@@ -61,7 +91,7 @@ def reads_back_as(expected: DataFrame) -> Audit:
         )
 
     def audit(found: DataFrame) -> None:
-        if tuple(name for name in found.columns if name != "wave") != DELIVERED_COLUMNS:
+        if found.columns != expected.columns:
             raise DeliveryError(f"{found.columns} are not the agreed columns")
         in_files = fingerprint(found)
         if in_files["n_usable"] != in_files["n_rows"]:
@@ -86,11 +116,10 @@ def external_handoff(
 
     ``fields`` narrows what goes with the hash, where the privacy review has approved less.
     """
-    if unlisted := sorted(set(fields) - set(SHARED_COLUMNS)):
-        raise ValueError(f"{unlisted} may not be shared")
+    columns = _approved_columns(fields)
     run = Run(spark, "external_handoff", output_dir)
     sample = Warehouse(spark, data_dir).sample(sample_path)
-    outgoing = pseudonymised(run, sample, salt).select("hash_msisdn", *fields)
+    outgoing = pseudonymised(run, sample, salt).select(*columns)
     stored = run.publish("sample_external", outgoing)
     run.record("handed_off", fields=stored.columns)
     return stored
@@ -111,14 +140,16 @@ def minimal_handoff(
     *,
     sample_path: str | None = None,
     salt: str | None = None,
+    unsalted: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Replace ``sample_minimal``: only national ids and hashed numbers, UNSALTED without a salt.
+    """Replace ``sample_minimal``: only national ids and hashed numbers.
 
-    This is the fallback for a receiving system that demands unsalted hashes, and the only job that
-    can make them. Anyone can reverse them by trying all numbers, so the command line insists on
-    either a salt or ``--unsalted``.
+    It needs either a ``salt`` or, for a receiving system that accepts nothing else, the explicit
+    request for ``unsalted`` hashes. Anyone can reverse those by trying all numbers.
     """
+    if unsalted != (salt is None):
+        raise ValueError("pass either a salt or unsalted=True")
     run = Run(spark, "minimal_handoff", output_dir)
     sample = Warehouse(spark, data_dir).sample(sample_path)
     stored = run.publish("sample_minimal", identifiers_only(sample, salt=salt))
@@ -126,6 +157,20 @@ def minimal_handoff(
     return stored
 
 
+@job
+def unsalted_handoff(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sample_path: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The fallback hand-off: ``minimal_handoff`` with UNSALTED, and so reversible, hashes."""
+    return minimal_handoff(
+        spark, data_dir, sample_path=sample_path, unsalted=True, output_dir=output_dir
+    )
+
+
 @job
 def provider_file_delivery(
     spark: SparkSession,
@@ -134,22 +179,34 @@ def provider_file_delivery(
     sample_path: str | None = None,
     new_wave: int = UNNUMBERED_WAVE,
     salt: str = PLACEHOLDER_SALT,
+    fields: Sequence[str] = SHARED_COLUMNS,
+    headers: Sequence[str] = (),
     file_format: str = "csv",
+    delimiter: str = ",",
     only_passing_waves: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write each wave as pseudonymised files under ``delivery``, and return them as read back.
 
-    Rows with an unusable national id, and lines that a wave describes in conflicting ways, go to
-    ``held_back`` instead. So do whole waves that fail quality control, with ``only_passing_waves``.
-    Files are published only once they are proven intact, and replace that wave's earlier ones.
-    A fresh draw at ``sample_path`` is delivered as wave number ``new_wave``.
+    The files hold the hashed number and the approved ``fields``, under the provider's ``headers``
+    if it has its own. Rows with an unusable national id, and lines that a wave describes in
+    conflicting ways, go to ``held_back`` instead. So do whole waves that fail quality control, with
+    ``only_passing_waves``. Files enter ``delivery`` only once they are proven intact, and replace
+    that wave's earlier ones. A fresh draw at ``sample_path`` is delivered as wave ``new_wave``.
     """
+    layout = delivery_layout(fields, headers, file_format, delimiter)
     run = Run(spark, "provider_file_delivery", output_dir)
     sample = Warehouse(spark, data_dir).sample(sample_path, new_wave)
     failed_waves = []
     if only_passing_waves:
         failed_waves = categories(wave_checks(sample).where("NOT passed"), "wave")
+    return deliver_waves(run, sample, salt, layout, failed_waves)
+
+
+def deliver_waves(
+    run: Run, sample: DataFrame, salt: str, layout: Layout, failed_waves: Sequence[int] = ()
+) -> DataFrame:
+    """Deliver the usable rows of each wave, store the others, and read the whole delivery back."""
     rows = materialise(_with_hold_back_reason(sample, failed_waves))
     counts = named(n_delivered="count_if(reason IS NULL)", n_held_back="count(reason)")
     waves = collect_summary(rows.groupBy("wave").agg(*counts))
@@ -158,17 +215,21 @@ def provider_file_delivery(
     held_back = run.table("held_back", partition_by="wave")
     held_back.replace_partitions(rows.where("reason IS NOT NULL"), values=wave_numbers)
     outgoing = pseudonymised(run, rows.where("reason IS NULL"), salt, "wave")
-    delivery = run.table("delivery", partition_by="wave", file_format=file_format)
-    delivery.replace_partitions(outgoing, values=wave_numbers, audit=reads_back_as(outgoing))
-    run.record("delivered", waves=waves, folders=delivery.folders)
-    return delivery.read().selectExpr("wave", *DELIVERED_COLUMNS)
+    outgoing, outbox = outgoing.select("wave", *layout.columns), Outbox(run, layout)
+    outbox.deliver(outgoing, reads_back_as(outgoing), wave_numbers)
+    run.record("delivered", waves=waves, fields=layout.columns, folders=outbox.folders)
+    return outbox.read(outgoing)
 
 
 @job
 def delivery_specification(
-    spark: SparkSession, data_dir: str, *, sample_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sample_path: str | None = None,
+    fields: Sequence[str] = SHARED_COLUMNS,
 ) -> DataFrame:
-    """Describe each readable field of each wave's delivery, for the provider to size its intake.
+    """Define and describe each readable field of each wave's delivery, for the provider's intake.
 
     The figures cover the rows that would be delivered, and name no value, so they can be sent
     ahead of the files themselves.
@@ -181,15 +242,20 @@ def delivery_specification(
         max_length="max(length(value))",
         needs_quoting=r"""count_if(value RLIKE '[",\r\n]') > 0""",
     )
+    fields = delivery_layout(fields).columns[1:]
+    definitions = {FIELD_PURPOSES[name]: f"field_name = {literal(name)}" for name in fields}
+    is_key = f"field_name = {literal(MATCHING_KEY)}"
+    meaning = named(definition=first_match(definitions), matching_key=is_key)
     return (
-        value_counts(rows.where("reason IS NULL"), SHARED_COLUMNS, ["wave"])
+        value_counts(rows.where("reason IS NULL"), fields, ["wave"])
         .withColumnRenamed("dimension", "field_name")
         .groupBy("wave", "field_name")
         .agg(*facts)
+        .select("*", *meaning)
     )
 
 
-def _with_hold_back_reason(sample: DataFrame, failed_waves: list[int]) -> DataFrame:
+def _with_hold_back_reason(sample: DataFrame, failed_waves: Sequence[int]) -> DataFrame:
     line = ["wave", "msisdn"]
     rows = sample.select(*line, *SHARED_COLUMNS).distinct()
     variants = rows.where(is_valid_nik("nik")).groupBy(*line).agg(*named(variants="count(*)"))

@@ -14,10 +14,9 @@ from samplekit.runs import Run, job
 from samplekit.sources.schemas import SNAPSHOT_DATES
 from samplekit.sources.warehouse import Warehouse
 
-_OUTPUTS = {
-    "loaded": is_usable_msisdn("msisdn"),
-    "quarantine": f"{is_usable_msisdn('msisdn')} IS NOT TRUE",
-}
+_OUTCOMES = ("loaded", "quarantine")
+_OUTCOME = f"if({is_usable_msisdn('msisdn')}, 'loaded', 'quarantine') AS outcome"
+_COUNT_KEY = ["source_table", "snapshot_date"]
 
 _LATEST_CLASS_SCHEMA = (
     "msisdn string, ses_category string, previous_category string,"
@@ -36,33 +35,47 @@ def source_intake(
     """Check the four dated sources, store them by date, and quarantine unusable phone numbers.
 
     Each source gets a table under ``loaded`` and one under ``quarantine``, with its values as they
-    came. Loading a date again replaces that date in both and leaves the others alone. Returns the
-    counts found in the stored tables.
+    came. Both are written in one pass. Loading a date again replaces that date in both and leaves
+    the others alone. The new files are counted into ``counts``, which is returned for all dates.
     """
     run = Run(spark, "source_intake", output_dir)
     warehouse = Warehouse(spark, data_dir).checked(list(SNAPSHOT_DATES))
 
     def take_in(source: str) -> DataFrame:
-        rows, day = warehouse.read(source), SNAPSHOT_DATES[source]
-        days = [only_date] if only_date else categories(rows, day)
-        rows = rows.where(is_between(day, only_date, only_date))
+        wanted = is_between(SNAPSHOT_DATES[source], only_date, only_date)
+        return _store_by_outcome(run, source, warehouse.read(source).where(wanted))
 
-        def store(output: str) -> DataFrame:
-            table = run.table(f"{output}/{source}", partition_by=day)
-            table.replace_partitions(rows.where(_OUTPUTS[output]), values=days)
-            labels = named(source_table=literal(source), snapshot_date=day, output=literal(output))
-            return table.read().select(*labels, "msisdn")
+    facts = named(
+        n_loaded="count_if(outcome = 'loaded')",
+        n_quarantined="count_if(outcome = 'quarantine')",
+        n_lines="count(DISTINCT if(outcome = 'loaded', msisdn, NULL))",
+    )
+    counts = union_all(in_parallel(spark, take_in, SNAPSHOT_DATES)).groupBy(*_COUNT_KEY).agg(*facts)
+    if (earlier := run.table("counts")).exists:
+        counts = counts.unionByName(earlier.read().join(counts, _COUNT_KEY, "left_anti"))
+    stored = run.publish("counts", counts)
+    run.record("loaded", sources=list(SNAPSHOT_DATES), only_date=only_date)
+    return stored
 
-        return union_all(in_parallel(spark, store, _OUTPUTS))
 
-    stored = union_all(in_parallel(spark, take_in, SNAPSHOT_DATES))
-    run.record("loaded", sources=list(SNAPSHOT_DATES), only_date=only_date)
-    counts = named(
-        n_loaded="count_if(output = 'loaded')",
-        n_quarantined="count_if(output = 'quarantine')",
-        n_lines="count(DISTINCT if(output = 'loaded', msisdn, NULL))",
-    )
-    return stored.groupBy("source_table", "snapshot_date").agg(*counts)
+def _store_by_outcome(run: Run, source: str, rows: DataFrame) -> DataFrame:
+    """Write the rows once and hand each outcome's files to its table; return the stored numbers."""
+    day, incoming = SNAPSHOT_DATES[source], f"incoming/{run.run_id}/{source}"
+    sorted_out = rows.selectExpr("*", _OUTCOME).hint("rebalance", "outcome", day)
+    sorted_out.write.parquet(f"{run.folder.path}/{incoming}", partitionBy=["outcome", day])
+    found = {name: run.folder.names_in(f"{incoming}/outcome={name}") for name in _OUTCOMES}
+    days = {folder.partition("=")[2] for folders in found.values() for folder in folders}
+
+    def hand_over(outcome: str) -> DataFrame:
+        def place(subfolder: str) -> None:
+            if found[outcome]:
+                run.folder.move(f"{incoming}/outcome={outcome}", f"{outcome}/{source}/{subfolder}")
+
+        table = run.table(f"{outcome}/{source}", partition_by=day)
+        labels = named(source_table=literal(source), snapshot_date=day, outcome=literal(outcome))
+        return table.adopt_partitions(rows, place, days).select(*labels, "msisdn")
+
+    return union_all(in_parallel(run.spark, hand_over, _OUTCOMES))
 
 
 @job

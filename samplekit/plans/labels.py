@@ -5,8 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from samplekit import defaults
 from samplekit.functions.identifiers import is_sixteen_digits
 from samplekit.functions.sql import literal, named
+from samplekit.operators.ranks import MEDIAN, quantiles
 from samplekit.runs import job
 from samplekit.sources.reuse import reusable
+from samplekit.sources.scratch import materialise
+from samplekit.sources.tables import StoredTable
 from samplekit.sources.warehouse import Warehouse
 
 LABEL_KEY = ("nik", "tax_year")
@@ -16,12 +19,25 @@ DECIDING_ANSWER = "max(struct(received_ts, return_id, match_status, annual_incom
 GIVES_INCOME = "(match_status = 'matched' AND annual_income > 0)"
 
 
-@reusable
 def labels(warehouse: Warehouse) -> DataFrame:
+    """The ``annual_income`` per person and tax year, from the corrected table if one is named."""
+    if warehouse.labels_path:
+        known = StoredTable(warehouse.spark, warehouse.labels_path).read()
+    else:
+        known = returned_labels(warehouse)
+    return known.where("annual_income > 0").select(*LABEL_KEY, "annual_income")
+
+
+@reusable
+def returned_labels(warehouse: Warehouse) -> DataFrame:
+    """The labels of all typed answers, before any follow-up file is applied."""
+    return labels_of(warehouse.read("provider_returns"))
+
+
+def labels_of(answers: DataFrame) -> DataFrame:
     """One row per person and tax year whose latest answer gives an income."""
     return (
-        warehouse.read("provider_returns")
-        .where(HAS_LABEL_KEY)
+        answers.where(HAS_LABEL_KEY)
         .groupBy(*LABEL_KEY)
         .agg(*named(answer=DECIDING_ANSWER, n_versions="count(DISTINCT return_id)"))
         .selectExpr("*", "answer.*")
@@ -30,9 +46,12 @@ def labels(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def incomes_of_year(warehouse: Warehouse, tax_year: int = defaults.LABEL_YEAR) -> DataFrame:
-    """One ``annual_income`` per labelled ``nik``."""
-    return labels(warehouse).where(f"tax_year = {tax_year}").select("nik", "annual_income")
+def incomes_of_year(
+    warehouse: Warehouse, tax_year: int = defaults.LABEL_YEAR, known: DataFrame | None = None
+) -> DataFrame:
+    """One ``annual_income`` per labelled ``nik``, among all labels or the ``known`` ones."""
+    known = labels(warehouse) if known is None else known
+    return known.where(f"tax_year = {tax_year}").select("nik", "annual_income")
 
 
 def sampled_lines(warehouse: Warehouse) -> DataFrame:
@@ -57,23 +76,28 @@ def income_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The latest answer decides, so a correction replaces a label and a withdrawal removes it.
     """
-    return labels(Warehouse(spark, data_dir))
+    return returned_labels(Warehouse(spark, data_dir))
 
 
 @job
 def income_label_jumps(spark: SparkSession, data_dir: str, *, min_ratio: float = 5) -> DataFrame:
     """Compare each label with the same person's other years, to find those worth querying.
 
-    ``ratio`` sets a label against the higher of the ones just before and after it; people with a
-    single label give no row. From ``min_ratio`` on a label is ``suspect``: a ratio near 10 points
-    to a slipped digit rather than a good year.
+    ``usual_income`` is the person's middle label. Of two middle ones, it is the one nearer, as a
+    ratio, to the median of all labels. People with a single label give no row. A label is
+    ``suspect`` if it is ``min_ratio`` times higher or lower than the usual one: a ``ratio`` near 10
+    or 0.1 points to a slipped digit rather than a good or bad year.
     """
-    years = "OVER (PARTITION BY nik ORDER BY tax_year)"
-    neighbour = f"greatest(lag(annual_income) {years}, lead(annual_income) {years})"
+    known = materialise(labels(Warehouse(spark, data_dir)))
+    median = quantiles(known, "annual_income", {"median": MEDIAN}).scalar()
+    low, high = "own[(size(own) - 1) >> 1]", "own[size(own) >> 1]"
+    usual = f"if(double({low}) * {high} < double(median) * median, {high}, {low})"
+    apart = "greatest(annual_income, usual_income) / least(annual_income, usual_income)"
     return (
-        labels(Warehouse(spark, data_dir))
-        .selectExpr(*LABEL_KEY, "annual_income", f"{neighbour} AS neighbour_income")
-        .where("neighbour_income IS NOT NULL")
-        .selectExpr("*", "annual_income / neighbour_income AS ratio")
-        .selectExpr("*", f"ratio >= {literal(min_ratio)} AS suspect")
+        known.selectExpr("*", "sort_array(collect_list(annual_income) OVER (PARTITION BY nik)) own")
+        .where("size(own) > 1")
+        .withColumn("median", median)
+        .selectExpr(*known.columns, f"{usual} AS usual_income")
+        .selectExpr("*", "annual_income / usual_income AS ratio")
+        .selectExpr("*", f"{apart} >= {literal(min_ratio)} AS suspect")
     )

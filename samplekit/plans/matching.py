@@ -25,14 +25,18 @@ def submissions(warehouse: Warehouse, *columns: str) -> DataFrame:
 
 @job
 def match_rate_by_segment(
-    spark: SparkSession, data_dir: str, *, low_match_pct: int = defaults.LOW_MATCH_PCT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    low_match_pct: int = defaults.LOW_MATCH_PCT,
+    history_path: str | None = None,
 ) -> DataFrame:
     """Give the share of submitted people that the provider found, per wave and segment.
 
     Rows with a null ``wave`` cover all waves together. ``low_match`` calls for more oversampling.
     """
     return (
-        submissions(Warehouse(spark, data_dir), "wave", *STRATUM_COLUMNS)
+        submissions(Warehouse(spark, data_dir, history_path=history_path), "wave", *STRATUM_COLUMNS)
         .selectExpr("* EXCEPT (wave)", "explode(array(wave, NULL)) AS wave", "'all' AS `all`")
         .select("wave", stacked(["all", *STRATUM_COLUMNS]), "nik", "matched")
         .distinct()
@@ -47,9 +51,11 @@ def match_rate_by_segment(
 
 
 @job
-def return_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_reconciliation(
+    spark: SparkSession, data_dir: str, *, history_path: str | None = None
+) -> DataFrame:
     """Give every person who was submitted or answered about an outcome and a turnaround time."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, history_path=history_path)
     sent = (
         warehouse.sample()
         .where("nik IS NOT NULL")

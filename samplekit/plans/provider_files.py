@@ -11,7 +11,7 @@ from samplekit.functions.sql import first_match, literal, named, one_row_each
 from samplekit.operators.joins import lookup_join
 from samplekit.operators.pseudonyms import pseudonym
 from samplekit.operators.rows import category_counts, collect_summary
-from samplekit.plans.labels import LABEL_KEY, labels
+from samplekit.plans.labels import LABEL_KEY, labels_of, returned_labels
 from samplekit.runs import Run, job
 from samplekit.sources.scratch import materialise
 from samplekit.sources.tables import StoredTable
@@ -23,12 +23,24 @@ PILOT_SALT = "pilot-salt"
 LINE_FIELDS = ("hash_msisdn", "nik", "tax_year", "annual_income", "remark")
 _RECORD_COLUMNS = LINE_FIELDS[:-1]
 _LINE_KEY = ["line_id", "file_name"]
+_LABEL_COLUMNS = (*LABEL_KEY, "annual_income", "received_ts")
+_AS_STARTING_LABEL = (*_LABEL_COLUMNS, "bigint(NULL) AS line_id", "true AS at_start")
+_AS_CHANGE = (*_LABEL_COLUMNS, "line_id", "false AS at_start")
 
+IS_HEADER = "hash_msisdn = 'hash_msisdn'"
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Give every line but headers and blanks a ``status``, and ``ok`` lines their typed fields."""
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields``, and the first four by name, trimmed but not yet checked."""
     text = r"if(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)"
     fields = {name: f"trim(get(fields, {place}))" for place, name in enumerate(_RECORD_COLUMNS)}
+    split = lines.selectExpr("*", f"split({text}, '[|]') AS fields")
+    # As a generator, so that Spark does not copy the split into every later filter.
+    return split.select("*", one_row_each([fields]))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Give every line but headers and blanks a ``status``, and ``ok`` lines their typed fields."""
     faults = {
         "bad_field_count": f"size(fields) <> {len(LINE_FIELDS)}",
         "bad_hash": f"NOT {matches_whole('hash_msisdn', '[0-9a-fA-F]{64}')}",
@@ -43,10 +55,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "annual_income": "try_cast(annual_income AS BIGINT)",
     }
     return (
-        lines.selectExpr("*", f"split({text}, '[|]') AS fields")
-        # As a generator, so that Spark does not copy the split into every later filter.
-        .select("*", one_row_each([fields]))
-        .where("hash_msisdn <> 'hash_msisdn' AND NOT (size(fields) = 1 AND hash_msisdn = '')")
+        with_fields(lines)
+        .where(f"NOT ({IS_HEADER} OR size(fields) = 1 AND hash_msisdn = '')")
         .selectExpr("*", f"{first_match(faults, otherwise='ok')} AS status")
         .selectExpr(
             *lines.columns,
@@ -92,34 +102,41 @@ def label_table_upsert(
 ) -> DataFrame:
     """Apply late answers, corrections and withdrawals to the stored table ``labels``.
 
-    The files of each month of arrival form a delivery, which is published on its own; a restart
-    skips the deliveries that are in. The newest record always wins and withdrawals stay in the
-    table as rows without an income, so neither order nor repetition can change the outcome.
+    The files of each month of arrival form a delivery, which is published on its own. It is
+    skipped only if its files, by name and content, are the ones last merged. The newest record
+    always wins and withdrawals stay in the table as rows without an income, so neither order nor
+    repetition can change the outcome. Other jobs read the table when given it as ``labels_path``.
     """
     run = Run(spark, "label_table_upsert", output_dir)
     warehouse = Warehouse(spark, data_dir)
-    columns = (*LABEL_KEY, "annual_income", "received_ts")
     table = run.table("labels")
     if not table.exists:
-        starting = labels(warehouse)
-        table.replace(starting.selectExpr(*columns, "bigint(NULL) AS line_id", "true AS at_start"))
+        table.replace(returned_labels(warehouse).selectExpr(*_AS_STARTING_LABEL))
 
-    records = _accepted_records(warehouse, inbox).selectExpr(
-        *columns, "line_id", "false AS at_start", f"string({utc_month('received_ts')}) AS delivery"
-    )
+    month = f"string({utc_month('received_ts')}) AS delivery"
+    records = _accepted_records(warehouse, inbox).selectExpr(*_AS_CHANGE, "file_name", month)
     records = materialise(records)
-    content = named(content="concat(count(*), '/', bit_xor(xxhash64(line_id, received_ts)))")
+    checksum = f"sum(CAST(xxhash64({', '.join(records.columns)}) AS DECIMAL(28, 0)))"
+    content = named(content=f"concat(count(*), '/', {checksum})")
     deliveries = collect_summary(records.groupBy("delivery").agg(*content))
     for delivery in sorted(deliveries, key=lambda delivery: delivery["delivery"]):
         name, merged = delivery["delivery"], table.notes.get("deliveries", {})
         if merged.get(name) != delivery["content"]:
-            changes = records.where(f"delivery = {literal(name)}").drop("delivery")
+            changes = records.where(f"delivery = {literal(name)}").drop("file_name", "delivery")
             notes = {"deliveries": {**merged, name: delivery["content"]}}
             table.replace(_newest_records(table.read().unionByName(changes)), notes=notes)
             run.record("merged", delivery=name)
 
     outcome = first_match({"kept": "line_id IS NULL", "updated": "at_start"}, otherwise="inserted")
-    return table.read().where("annual_income > 0").selectExpr(*columns, f"{outcome} AS outcome")
+    remaining = table.read().where("annual_income > 0")
+    return remaining.selectExpr(*_LABEL_COLUMNS, f"{outcome} AS outcome")
+
+
+def corrected_labels(answers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The labels that ``label_table_upsert`` would end with, given these answers and file lines."""
+    changes = parse_lines(lines).where("status = 'ok'").selectExpr(*_AS_CHANGE)
+    records = labels_of(answers).selectExpr(*_AS_STARTING_LABEL).unionByName(changes)
+    return _newest_records(records).where("annual_income > 0").select(*_LABEL_COLUMNS)
 
 
 def _newest_records(records: DataFrame) -> DataFrame:
@@ -132,13 +149,18 @@ def _newest_records(records: DataFrame) -> DataFrame:
 
 @job
 def pseudonym_relink(
-    spark: SparkSession, data_dir: str, *, inbox: str | None = None, salt: str = PILOT_SALT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inbox: str | None = None,
+    salt: str = PILOT_SALT,
+    history_path: str | None = None,
 ) -> DataFrame:
     """Find the line behind each hash that came back, given the salt that it was sent with.
 
     ``nik_differs`` marks an answer about someone who was never submitted with that line.
     """
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, history_path=history_path)
     records = _accepted_records(warehouse, inbox)
     answers = materialise(records.select("line_id", "nik", "hash_msisdn"))
     numbers = (

@@ -156,9 +156,9 @@ def sample_eligibility_recheck(
 
 
 def eligibility_issues(warehouse: Warehouse, sample_path: str | None = None) -> DataFrame:
-    """One row per wave, sampled line and ``issue`` that applies to it."""
+    """One row per wave, sampled line and ``issue`` that applies to it in the live sources."""
     sample = warehouse.sample(sample_path)
-    warehouse = warehouse.focused_on(sample)
+    warehouse = warehouse.live().focused_on(sample)
     registered = identities(warehouse).selectExpr("msisdn", "nik", "true AS registered")
     as_sent = named(submitted_on="min(submitted_on)", sent_as_minor="bool_or(sent_as_minor)")
     sent = (

@@ -3,6 +3,8 @@
 Every draw is a function of the lines and the seed alone: the same seed picks the same lines
 however the input is ordered or split, and another seed picks independently. The stratified, simple
 and quota samples are stored with all the columns that quality control and the hand-off need.
+A sample that will leave the company needs ``only_eligible``, which applies the consent, activity
+and age rules of ``eligible_universe`` on the day ``as_of``.
 """
 
 from datetime import date
@@ -23,9 +25,9 @@ from samplekit.operators.profiles import value_counts
 from samplekit.operators.rows import collect_summary, first_per_key, measure
 from samplekit.plans import quotas as planning
 from samplekit.plans.features import line_signals
-from samplekit.plans.frame import FRAME_SOURCES, SAMPLE_COLUMNS, frame, profiles
+from samplekit.plans.frame import FRAME_SOURCES, SAMPLE_COLUMNS
 from samplekit.plans.gate import enforce_gate
-from samplekit.plans.universe import current_verdicts
+from samplekit.plans.universe import drawable_lines
 from samplekit.runs import Run, job
 from samplekit.sources.scratch import materialise, materialise_and_count, materialise_and_measure
 from samplekit.sources.warehouse import Warehouse
@@ -47,6 +49,7 @@ def stratified_sample(
     seed: str = defaults.SEED,
     hard_cap: int | None = None,
     only_eligible: bool = False,
+    as_of: date = defaults.RECENT_USAGE.end,
     stop_on_repeated_cells: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -54,23 +57,20 @@ def stratified_sample(
 
     Strata combine brand, province, persona, age bin, tier group and socioeconomic class, as known
     from ``since`` to ``until``. The sources are checked before the draw and the sample after it. A
-    ``hard_cap`` below the sample's size thins it at random, so that no stratum is favoured.
-    A sample that will leave the company needs ``only_eligible``, which applies the consent,
-    activity and age rules of ``eligible_universe``.
+    ``hard_cap`` lowers the brands' targets in proportion before anyone is drawn.
     """
     run = Run(spark, "stratified_sample", output_dir)
     warehouse = Warehouse(spark, data_dir).checked(FRAME_SOURCES)
     _check_tier_lookup(run, warehouse.read("geohash_tier"), stop_on_repeated_cells)
 
-    lines = frame(warehouse, since, until)
-    if only_eligible:
-        verdicts = current_verdicts(warehouse, profiles(warehouse, since, until))
-        lines = lines.join(verdicts.where("verdict = 'eligible'"), "msisdn", "left_semi")
+    lines = drawable_lines(warehouse, only_eligible, as_of, since, until)
     brand_counts = {brand: f"count_if(brand = {literal(brand)})" for brand in BRAND_PREFIXES}
     lines, brand_sizes = materialise_and_measure(lines, **brand_counts)
     if small := {brand: n for brand, n in brand_sizes.items() if n < target}:
         run.record("brands_under_target", warn=True, target=target, frame_rows=small)
     strata = planning.brand_strata(lines, ["stratum_key"], target)
+    if hard_cap is not None:
+        strata = _capped(strata, hard_cap)
     quotas = materialise(planning.with_proportional_quota(strata))
 
     lottery = seeded_lottery("msisdn", seed)
@@ -78,15 +78,19 @@ def stratified_sample(
     drawn = draw_per_stratum(lines, quotas, ["stratum_key"], lottery, max_drawn=max_drawn)
     sample = materialise(drawn.selectExpr(*SAMPLE_COLUMNS))
     n_rows = enforce_gate(run, sample, quotas)
-    if hard_cap is not None and hard_cap < n_rows:
-        thinning = seeded_lottery("msisdn", f"{seed}/cap")
-        sample, n_rows = draw_simple(sample, n_rows, hard_cap, thinning).drop("draw_no"), hard_cap
-
     stored = run.publish("sample", sample.orderBy(*STRATUM_COLUMNS, "msisdn"), seed=seed)
     run.record("drawn", seed=seed, since=since, until=until, target=target, n_rows=n_rows)
     return stored
 
 
+def _capped(strata: DataFrame, hard_cap: int) -> DataFrame:
+    """The strata, with brand targets that add up to no more than the cap."""
+    brands = strata.selectExpr("brand", "target AS wanted").where("wanted > 0").distinct()
+    brands = brands.selectExpr("*", f"least(sum(wanted) OVER (), {hard_cap:d}) AS allowed")
+    shares = largest_remainder(brands, weight="wanted", slots="allowed", tie_break=["brand"])
+    return strata.drop("target").join(shares.selectExpr("brand", "quota AS target"), "brand")
+
+
 def _check_tier_lookup(run: Run, tiers: DataFrame, stop: bool) -> None:
     counts = measure(tiers, n_rows="count(*)", n_cells="count(DISTINCT geohash_6)")
     if counts["n_rows"] != counts["n_cells"]:
@@ -102,6 +106,8 @@ def simple_random_sample(
     *,
     size: int = defaults.SAMPLE_SIZE,
     seed: str = defaults.SEED,
+    only_eligible: bool = False,
+    as_of: date = defaults.RECENT_USAGE.end,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Draw ``size`` lines with equal chances and no strata, and store them as ``sample``.
@@ -109,7 +115,8 @@ def simple_random_sample(
     The first lines by ``draw_no`` are themselves a random sample, for a pilot of any size.
     """
     run = Run(spark, "simple_random_sample", output_dir)
-    lines, frame_n = materialise_and_count(frame(Warehouse(spark, data_dir)))
+    lines = drawable_lines(Warehouse(spark, data_dir), only_eligible, as_of)
+    lines, frame_n = materialise_and_count(lines)
     n = planning.unstratified_size(frame_n, size)
     drawn = draw_simple(lines, frame_n, n, seeded_lottery("msisdn", seed))
     stored = run.publish("sample", drawn, seed=seed)
@@ -124,6 +131,8 @@ def quota_sample(
     *,
     size: int = defaults.SAMPLE_SIZE,
     seed: str = defaults.SEED,
+    only_eligible: bool = False,
+    as_of: date = defaults.RECENT_USAGE.end,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Draw the mix of ages and classes that the provider covers best, and store it as ``sample``.
@@ -134,7 +143,7 @@ def quota_sample(
     run = Run(spark, "quota_sample", output_dir)
     warehouse = Warehouse(spark, data_dir)
     cell = planning.PROVIDER_CELL
-    lines = materialise(frame(warehouse).drop("stratum_key"))
+    lines = materialise(drawable_lines(warehouse, only_eligible, as_of).drop("stratum_key"))
     cells, frame_n = planning.provider_cells(
         planning.count_strata(lines, cell), warehouse.read("quota_targets")
     )
@@ -158,13 +167,15 @@ def usage_tier_sample(
     size: int = defaults.SAMPLE_SIZE,
     period: Period = defaults.RECENT_USAGE,
     seed: str = defaults.SEED,
+    only_eligible: bool = False,
+    as_of: date = defaults.RECENT_USAGE.end,
 ) -> DataFrame:
     """Draw a sample in proportion to province and recent spending, a stand-in for income."""
     warehouse = Warehouse(spark, data_dir)
     stratum = ["province", "usage_tier"]
     lines, frame_n = materialise_and_count(
-        frame(warehouse)
-        .join(line_signals(warehouse, period, ["spend"]), "msisdn", "left")
+        drawable_lines(warehouse, only_eligible, as_of)
+        .join(line_signals(warehouse, period, ["spend"], accounts_suffice=False), "msisdn", "left")
         .selectExpr("msisdn", "coalesce(spend, 0) AS spend", "province")
         .selectExpr("*", f"{binned('spend', USAGE_TIERS)} AS usage_tier")
     )
@@ -181,7 +192,9 @@ def auditable_person_draw(
     data_dir: str,
     *,
     target: int = defaults.BRAND_TARGET,
-    seed: str = "audit-1",
+    seed: str = defaults.AUDIT_SEED,
+    only_eligible: bool = False,
+    as_of: date = defaults.RECENT_USAGE.end,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Draw a stratified sample of people by a rule that an auditor can repeat without Spark.
@@ -192,7 +205,7 @@ def auditable_person_draw(
     """
     run = Run(spark, "auditable_person_draw", output_dir)
     columns = ("nik", "msisdn", "brand", "stratum_key")
-    lines = frame(Warehouse(spark, data_dir)).select(*columns)
+    lines = drawable_lines(Warehouse(spark, data_dir), only_eligible, as_of).select(*columns)
     people = materialise(first_per_key(lines, ["nik"], ["msisdn"]))
     strata = planning.brand_strata(people, ["stratum_key"], target)
     quotas = run.publish("quotas", planning.with_proportional_quota(strata), seed=seed)
@@ -215,6 +228,8 @@ def qc_redraw_loop(
     seed: str = defaults.SEED,
     max_attempts: int = 20,
     standard_errors: float = 2.0,
+    only_eligible: bool = False,
+    as_of: date = defaults.RECENT_USAGE.end,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Draw simple random samples until one is balanced, and store that one as ``sample``.
@@ -226,7 +241,8 @@ def qc_redraw_loop(
     if max_attempts < 1:
         raise ValueError("at least one attempt is needed")
     run = Run(spark, "qc_redraw_loop", output_dir)
-    lines = materialise(frame(Warehouse(spark, data_dir)).select("msisdn", *BALANCE_DIMENSIONS))
+    lines = drawable_lines(Warehouse(spark, data_dir), only_eligible, as_of)
+    lines = materialise(lines.select("msisdn", *BALANCE_DIMENSIONS))
     in_frame = _balance_counts(lines)
     frame_n = sum(count for (dimension, _), count in in_frame.items() if dimension == "brand")
     n = planning.unstratified_size(frame_n, size)

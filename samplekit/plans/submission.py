@@ -9,17 +9,25 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekit import defaults
+from samplekit.functions.attributes import DEMOGRAPHICS, stratum_key, within_brand
 from samplekit.functions.identifiers import BRAND_PREFIXES
 from samplekit.functions.lottery import seeded_lottery
-from samplekit.functions.sql import is_in
+from samplekit.functions.sql import is_in, named
 from samplekit.operators.draw import draw_per_stratum
-from samplekit.operators.rows import category_counts
-from samplekit.plans.frame import FRAME_SOURCES, SAMPLE_COLUMNS, frame_of, identities, profiles
+from samplekit.plans.frame import FRAME_SOURCES, SAMPLE_COLUMNS
 from samplekit.plans.gate import enforce_gate
-from samplekit.plans.handoff import FIELD_PURPOSES, PLACEHOLDER_SALT, pseudonymised, reads_back_as
+from samplekit.plans.handoff import (
+    FIELD_PURPOSES,
+    PLACEHOLDER_SALT,
+    SHARED_COLUMNS,
+    delivery_layout,
+    pseudonymised,
+    reads_back_as,
+)
 from samplekit.plans.quotas import brand_strata, with_proportional_quota
-from samplekit.plans.universe import current_verdicts
+from samplekit.plans.universe import judged_frame, record_universe
 from samplekit.runs import Run, job
+from samplekit.sources.outbox import Outbox
 from samplekit.sources.scratch import materialise
 from samplekit.sources.warehouse import Warehouse
 
@@ -34,6 +42,7 @@ class _Design:
     target: int
     factor: Fraction
     seed: str
+    strata: tuple[str, ...]
     provinces: tuple[str, ...]
     districts: tuple[str, ...]
 
@@ -47,44 +56,51 @@ def validation_sampling_run(
     target: int = defaults.BRAND_TARGET,
     factor: float = 2,
     seed: str = defaults.SEED,
+    strata: Sequence[str] = DEMOGRAPHICS,
     provinces: Sequence[str] = (),
     districts: Sequence[str] = (),
     salt: str = PLACEHOLDER_SALT,
+    fields: Sequence[str] = SHARED_COLUMNS,
+    headers: Sequence[str] = (),
     file_format: str = "csv",
+    delimiter: str = ",",
     provider_contact: str | None = None,
     answers_due: date | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Draw, check, pseudonymise and deliver a sample of eligible lines, and record the submission.
 
-    Each brand submits ``target`` times ``factor`` lines, since many will not be matched. The scope
-    is the given ``provinces`` and ``districts``, or else the whole country. A failed quality gate
-    stops the job before any file is delivered. Run again on the same ``output_dir``, the job picks
-    up after its last finished step, so nobody is drawn or submitted twice, and stops if the files
-    there were changed or made with another salt. Returns the delivered rows.
+    Each brand submits ``target`` times ``factor`` lines, since many will not be matched, in
+    proportion to the ``strata``; with only ``brand`` as a stratum, the draw is simply random. The
+    scope is the given ``provinces`` and ``districts``, or else the whole country. The files hold
+    the hashed number and the approved ``fields``. A failed quality gate stops the job before any
+    file is delivered. Run again on the same ``output_dir``, the job picks up after its last
+    finished step, so nobody is drawn or submitted twice, and stops if the files there were changed
+    or made with another salt. Returns the delivered rows.
     """
+    layout = delivery_layout(fields, headers, file_format, delimiter)
     run = Run(spark, "validation_sampling_run", output_dir)
     scope = tuple(sorted(provinces)), tuple(sorted(districts))
-    design = _Design(since, target, Fraction(str(factor)), seed, *scope)
-    run.fix_design(**vars(design))
+    design = _Design(since, target, Fraction(str(factor)), seed, within_brand(strata), *scope)
+    run.fix_design(**vars(design), **layout.describe())
 
     raw_sample = run.table("raw_sample")
     if not raw_sample.exists:
-        sources = [*FRAME_SOURCES, "subscriber_accounts", "usage_events"]
-        universe = _universe(run, Warehouse(spark, data_dir).checked(sources), design)
+        warehouse = Warehouse(spark, data_dir).checked([*FRAME_SOURCES, "subscriber_accounts"])
+        universe = _universe(run, warehouse, design)
         raw_sample.replace(_draw(run, universe, design))
 
-    sample = raw_sample.read()
-    n_rows = enforce_gate(run, sample, run.table("quotas").read(), defaults.MAX_MISSING_PCT)
+    sample, quotas = raw_sample.read(), run.table("quotas").read()
+    n_rows = enforce_gate(run, sample, quotas, defaults.MAX_MISSING_PCT, design.strata)
 
-    delivery = run.table("delivery", file_format=file_format)
-    outgoing = pseudonymised(run, sample, salt)
+    delivery = Outbox(run, layout)
+    outgoing = pseudonymised(run, sample, salt).select(*layout.columns)
     audit = reads_back_as(outgoing)
-    if delivery.exists:
-        audit(delivery.read())
+    if delivery.folders:
+        audit(delivery.read(outgoing))
     else:
-        run.record("personal_fields", **FIELD_PURPOSES)
-        delivery.replace(outgoing, audit=audit)
+        run.record("personal_fields", **{name: FIELD_PURPOSES[name] for name in layout.columns})
+        delivery.deliver(outgoing, audit)
 
     if not run.folder.has(SUBMISSION_RECORD):
         submission = {
@@ -97,23 +113,19 @@ def validation_sampling_run(
             "design": vars(design),
         }
         run.folder.create_json(SUBMISSION_RECORD, submission)
-    return delivery.read()
+    return delivery.read(outgoing)
 
 
 def _universe(run: Run, warehouse: Warehouse, design: _Design) -> DataFrame:
     """The frame's eligible lines within scope. Logs how many are left out, and why."""
-    line_profiles = materialise(profiles(warehouse, design.since))
-    verdict = "coalesce(verdict, 'no_account')"
+    verdict = "verdict"
     if design.provinces or design.districts:
         areas = is_in("province", design.provinces), is_in("kabupaten", design.districts)
         verdict = f"if({' OR '.join(areas)}, {verdict}, 'out_of_scope')"
-    lines = materialise(
-        frame_of(identities(warehouse, design.since), line_profiles)
-        .join(current_verdicts(warehouse, line_profiles), "msisdn", "left")
-        .selectExpr(*SAMPLE_COLUMNS, "stratum_key", f"{verdict} AS verdict")
-    )
-    counts = category_counts(lines, "verdict")
-    run.record("universe", size=counts.pop("eligible", 0), exclusions=counts)
+    columns = named(stratum_key=stratum_key(design.strata), verdict=verdict)
+    judged = judged_frame(warehouse, since=design.since)
+    lines = materialise(judged.select(*SAMPLE_COLUMNS, *columns))
+    record_universe(run, lines)
     return lines.where("verdict = 'eligible'")
 
 

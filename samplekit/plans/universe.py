@@ -1,63 +1,95 @@
 """Which lines may be sampled at all, and filling the gaps in their profiles."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplekit import defaults
-from samplekit.functions.dates import Period
+from samplekit.functions.dates import Period, is_on_days
 from samplekit.functions.sql import first_match, literal, named
 from samplekit.operators.joins import lookup_join, null_safe_join
 from samplekit.operators.ranks import MEDIAN, quantiles
 from samplekit.operators.rows import category_counts, most_frequent
-from samplekit.plans.features import each_event_once
-from samplekit.plans.frame import profiles
+from samplekit.plans.features import line_signals, monthly_totals
+from samplekit.plans.frame import frame, frame_of, identities, profiles
 from samplekit.runs import Run, job
 from samplekit.sources.scratch import materialise, materialise_and_measure
 from samplekit.sources.warehouse import Warehouse
 
 MIN_TENURE_DAYS = 180
+RECENT_DAYS = timedelta(days=90)
 
 # An unknown status or consent counts against the line.
 IS_INACTIVE = "line_status IS DISTINCT FROM 'active'"
 IS_RESTRICTED = "sharing_restricted IS NOT FALSE"
 
 
-def eligibility(
-    accounts: DataFrame,
-    recent_events: DataFrame,
-    line_profiles: DataFrame,
-    period: Period = defaults.RECENT_USAGE,
-    min_tenure_days: int = MIN_TENURE_DAYS,
+def judged_frame(
+    warehouse: Warehouse,
+    as_of: date = defaults.RECENT_USAGE.end,
+    since: date = defaults.SNAPSHOTS_FROM,
+    until: date | None = None,
 ) -> DataFrame:
-    """Each account's ``verdict`` as of the end of ``period``, given that period's events."""
-    activity = recent_events.groupBy("msisdn").agg(*named(n_events="count(*)"))
-    lines = (
-        accounts.selectExpr("*", f"datediff({literal(period.end)}, activated_on) AS tenure_days")
-        .join(activity, "msisdn", "left")
-        .join(line_profiles.select("msisdn", "age"), "msisdn", "left")
+    """The sampling frame, with each line's ``verdict`` as of a day. It never uses reused tables."""
+    warehouse = warehouse.live()
+    sides = identities(warehouse, since, until), profiles(warehouse, since, until)
+    return with_verdict(frame_of(*sides, also=["age"]), warehouse, as_of).drop("age")
+
+
+def drawable_lines(
+    warehouse: Warehouse,
+    only_eligible: bool,
+    as_of: date,
+    since: date = defaults.SNAPSHOTS_FROM,
+    until: date | None = None,
+) -> DataFrame:
+    """The sampling frame, or only those of its lines that are eligible as of a day."""
+    if not only_eligible:
+        return frame(warehouse, since, until)
+    judged = judged_frame(warehouse, as_of, since, until)
+    return judged.where("verdict = 'eligible'").drop("verdict")
+
+
+def with_verdict(
+    lines: DataFrame, warehouse: Warehouse, as_of: date = defaults.RECENT_USAGE.end
+) -> DataFrame:
+    """Add ``verdict`` to distinct lines with an ``age``, going by the 90 days before ``as_of``."""
+    start = as_of - RECENT_DAYS
+    if warehouse.monthly_path and start.day == as_of.day == 1:
+        used = monthly_totals(warehouse).where(Period(start, months=3).contains_day("month_start"))
+    else:
+        # Only whether a line has any usage matters here, so replayed events can stay.
+        used = warehouse.read("usage_events").where(is_on_days("event_ts", start, as_of))
+    accounts = warehouse.read("subscriber_accounts").selectExpr("*", "true AS has_account")
+    verdict = f"if(has_account, {_verdict(as_of, MIN_TENURE_DAYS)}, 'no_account')"
+    return (
+        lines.join(accounts, "msisdn", "left")
+        .join(used.groupBy("msisdn").agg(*named(n_events="count(*)")), "msisdn", "left")
+        .selectExpr(*lines.columns, f"{verdict} AS verdict")
     )
+
+
+def record_universe(run: Run, judged: DataFrame, **facts: object) -> None:
+    """Log how many lines are eligible, and how many each other verdict leaves out."""
+    counts = category_counts(judged, "verdict")
+    run.record("universe", size=counts.pop("eligible", 0), exclusions=counts, **facts)
+
+
+def _tenure_days(as_of: date) -> str:
+    return f"datediff({literal(as_of)}, activated_on)"
+
+
+def _verdict(as_of: date, min_tenure_days: int) -> str:
     exclusions = {
         "inactive": IS_INACTIVE,
         "restricted": IS_RESTRICTED,
-        "short_tenure": f"tenure_days IS NULL OR tenure_days < {min_tenure_days}",
+        "short_tenure": f"activated_on IS NULL OR {_tenure_days(as_of)} < {min_tenure_days}",
         "no_usage": "n_events IS NULL",
         "no_age": "age IS NULL",
         "minor": f"age < {defaults.ADULT_AGE}",
     }
-    return lines.selectExpr(
-        "msisdn",
-        "tenure_days",
-        "coalesce(n_events, 0) AS n_recent_events",
-        f"{first_match(exclusions, otherwise='eligible')} AS verdict",
-    )
-
-
-def current_verdicts(warehouse: Warehouse, line_profiles: DataFrame) -> DataFrame:
-    """Each account's ``verdict`` by the default rules, for a draw that needs nothing else."""
-    # Only whether a line has any usage matters here, so replayed events can stay.
-    events = warehouse.read("usage_events").where(defaults.RECENT_USAGE.contains("event_ts"))
-    accounts = warehouse.read("subscriber_accounts")
-    return eligibility(accounts, events, line_profiles).select("msisdn", "verdict")
+    return first_match(exclusions, otherwise="eligible")
 
 
 @job
@@ -76,12 +108,19 @@ def eligible_universe(
     """
     run = Run(spark, "eligible_universe", output_dir)
     warehouse = Warehouse(spark, data_dir)
-    accounts = warehouse.read("subscriber_accounts")
-    events = each_event_once(warehouse, period.contains("event_ts"), "msisdn")
-    verdicts = eligibility(accounts, events, profiles(warehouse), period, min_tenure_days)
+    verdicts = (
+        warehouse.read("subscriber_accounts")
+        .join(line_signals(warehouse, period, ["n_events"]), "msisdn", "left")
+        .join(profiles(warehouse).select("msisdn", "age"), "msisdn", "left")
+        .selectExpr(
+            "msisdn",
+            f"{_tenure_days(period.end)} AS tenure_days",
+            "coalesce(n_events, 0) AS n_recent_events",
+            f"{_verdict(period.end, min_tenure_days)} AS verdict",
+        )
+    )
     stored = run.publish("universe", verdicts, as_of=period.end)
-    counts = category_counts(stored, "verdict")
-    run.record("universe", size=counts.pop("eligible", 0), exclusions=counts)
+    record_universe(run, stored)
     return stored
 
 

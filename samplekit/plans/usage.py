@@ -19,6 +19,7 @@ from samplekit.plans.features import (
     base_features_per_period,
     contributions,
     each_event_once,
+    monthly_totals,
 )
 from samplekit.runs import job
 from samplekit.sources.warehouse import Warehouse
@@ -33,15 +34,17 @@ _HAS_LINE_AND_TIME = all_present(["msisdn", "event_ts"])
 def monthly_arpu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report revenue per active line by month, plan and device, against the month before."""
     warehouse = Warehouse(spark, data_dir)
-    columns = ("msisdn", EVENT_MONTH, *contributions(["spend"]))
+    if warehouse.monthly_path:
+        line_months = monthly_totals(warehouse)
+    else:
+        columns = ("msisdn", EVENT_MONTH, *contributions(["spend"]))
+        events = each_event_once(warehouse, _HAS_LINE_AND_TIME, *columns)
+        line_months = events.groupBy("msisdn", "month_start").agg(*named(spend="sum(spend)"))
     history = "OVER (PARTITION BY plan_type, device_segment ORDER BY month_start)"
     follows_on = f"lag(month_start) {history} = add_months(month_start, -1)"
     ratio = f"if({follows_on}, try_divide(arpu, lag(arpu) {history}), NULL)"
     return (
-        each_event_once(warehouse, _HAS_LINE_AND_TIME, *columns)
-        .groupBy("msisdn", "month_start")
-        .agg(*named(spend="sum(spend)"))
-        .join(warehouse.read("subscriber_accounts"), "msisdn")
+        line_months.join(warehouse.read("subscriber_accounts"), "msisdn")
         .groupBy("month_start", "plan_type", "device_segment")
         .agg(*named(active_lines="count(*)", revenue=total("spend")))
         .selectExpr("*", "revenue / active_lines AS arpu")
@@ -62,7 +65,13 @@ def topup_patterns(spark: SparkSession, data_dir: str, *, quick_hours: int = 24)
         "median_amount": quantile("amount", MEDIAN),
         "usual_amount": most_frequent("amount", "n_equal"),
     }
-    amounts = ranked_values(topups, "amount", ["msisdn"])
+    # Top-ups come in few denominations, so even a machine line has few rows left to sort.
+    counted = topups.groupBy("msisdn", "amount").agg(*named(n_equal="count(*)"))
+    amounts = counted.selectExpr(
+        "*",
+        "sum(n_equal) OVER (PARTITION BY msisdn ORDER BY amount) - n_equal AS n_below",
+        "sum(n_equal) OVER (PARTITION BY msisdn) AS n",
+    )
     return (
         amounts.groupBy("msisdn")
         .agg(*named(**amount_facts))

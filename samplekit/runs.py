@@ -61,10 +61,15 @@ class Run:
             table.expose_as(f"{database}.{name}")
         return table.read()
 
+    @property
+    def has_design(self) -> bool:
+        """Whether an earlier run tied the output folder to its options."""
+        return self.folder.has(_DESIGN_FILE)
+
     def fix_design(self, **options: Any) -> None:
         """Tie the output folder to these options; resuming it with others is then refused."""
         design = {name: str(value) for name, value in options.items()}
-        if not self.folder.has(_DESIGN_FILE):
+        if not self.has_design:
             self.folder.create_json(_DESIGN_FILE, design)
         elif (earlier := self.folder.read_json(_DESIGN_FILE)) != design:
             raise ConflictError(f"{self.folder.path} was started with other options: {earlier}")

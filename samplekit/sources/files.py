@@ -58,5 +58,12 @@ class Folder:
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             raise ConflictError(f"{self.path}/{name} was written by another run")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a subfolder another name within this folder; fail if that name is taken."""
+        target = self._child(new_name)
+        self._file_system.mkdirs(target.getParent())
+        if self.has(new_name) or not self._file_system.rename(self._child(name), target):
+            raise ConflictError(f"{self.path}/{name} could not become {new_name}")
+
     def _child(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.functions.sql import named
+from samplekit.operators.joins import lookup_join
 from samplekit.sources.scratch import materialise
 
 _SPLIT = ["file_name", "split_start"]
@@ -11,7 +12,11 @@ _SPLIT = ["file_name", "split_start"]
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files at ``path`` in the layout of ``provider_lines``.
 
-    ``line_id`` is the line's number in its file and ``received_ts`` the file's modification time.
+    ``received_ts`` is the file's modification time. ``line_id`` counts on from a 62-bit hash of the
+    file's name and content. It thus rises within a file, differs between files and is the same on
+    every reading, and a file that is sent again with other content gets new ids. The order of
+    two files with the very same time is fixed, but means nothing.
+
     A large file is read in several splits; counting their lines tells where each one starts, so no
     file has to pass through a single task.
     """
@@ -30,6 +35,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(*named(n_lines="count(*)", first_place="min(place)"))
         .selectExpr("*", f"{lines_ahead} AS lines_ahead")
     )
-    return lines.join(splits, _SPLIT).selectExpr(
-        "lines_ahead + place - first_place + 1 AS line_id", "file_name", "received_ts", "raw_line"
+    numbered = lookup_join(lines, splits, _SPLIT, spread_by="place").selectExpr(
+        "*", "lines_ahead + place - first_place + 1 AS line_no"
+    )
+    content = "sum(CAST(xxhash64(line_no, raw_line) AS DECIMAL(28, 0)))"
+    first_ids = named(id_base=f"shiftrightunsigned(xxhash64(file_name, {content}), 2)")
+    files = numbered.groupBy("file_name").agg(*first_ids)
+    return lookup_join(numbered, files, ["file_name"], spread_by="place").selectExpr(
+        "id_base + line_no AS line_id", "file_name", "received_ts", "raw_line"
     )

@@ -3,7 +3,8 @@
 The frame, the labels and the features each take a pass over the largest sources, and dozens of jobs
 begin with them. Where the session names a reuse folder, the first job that needs such a table
 stores it there and later jobs read it. They then also agree on the population, even if the sources
-change between them. Nothing is refreshed: take a new folder for new source data.
+change between them. Nothing is refreshed: take a new folder for new source data. The checks on who
+may be shared today never use the folder.
 """
 
 import inspect
@@ -27,20 +28,20 @@ def reusable(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(build)
     def read_or_build(warehouse: Warehouse, *args: Any, **kwargs: Any) -> DataFrame:
         folder = warehouse.spark.conf.get(REUSE_DIR, "")
-        if not folder or warehouse.focus is not None:
+        if not folder or warehouse.is_live:
             return build(warehouse, *args, **kwargs)
 
-        call = inspect.signature(build).bind(warehouse, *args, **kwargs)
+        call = inspect.signature(build).bind(warehouse.unfocused(), *args, **kwargs)
         call.apply_defaults()
         path = f"{folder}/{'_'.join([build.__name__, *map(str, call.args[1:])])}"
         table = StoredTable(warehouse.spark, path)
         if not table.exists:
             # Of two jobs that build the table at once, the slower takes the faster one's.
             with suppress(ConflictError):
-                table.replace(build(*call.args), notes={"sources": warehouse.data_dir})
+                table.replace(build(*call.args), notes={"sources": warehouse.origin})
             table = StoredTable(warehouse.spark, path)
-        if table.notes.get("sources") != warehouse.data_dir:
-            raise ConflictError(f"{path} was not built from {warehouse.data_dir}")
-        return table.read()
+        if table.notes.get("sources") != warehouse.origin:
+            raise ConflictError(f"{path} was not built from {warehouse.origin}")
+        return warehouse.in_focus(table.read())
 
     return read_or_build

@@ -101,11 +101,20 @@ class StoredTable:
         audit: Audit | None = None,
     ) -> "StoredTable":
         """Replace the partitions that occur in ``rows``, and empty any others among ``values``."""
-        written = self._write(rows, audit)
-        replaced = {_partition_of(folder) for folder in written}
-        replaced.update(f"{self._partition_by}={value}" for value in values)
-        kept = [name for name in self._current["folders"] if _partition_of(name) not in replaced]
-        return self._publish(rows, kept + written, notes)
+        return self._publish_partitions(rows, self._write(rows, audit), values, notes)
+
+    def adopt_partitions(
+        self, like: DataFrame, place: Callable[[str], None], values: Iterable[object]
+    ) -> DataFrame:
+        """Replace partitions by files written elsewhere, and return their rows.
+
+        ``place`` is told the subfolder of the table to put them in. They have ``like``'s columns.
+        """
+        load = _new_load()
+        place(f"data/{load}")
+        folders = self._partitions_in(load)
+        self._publish_partitions(like, folders, values, None)
+        return self._scan(folders, _ddl(like))
 
     def expose_as(self, name: str) -> None:
         """Point an external catalog table at the current rows, which must lie in one folder.
@@ -124,7 +133,7 @@ class StoredTable:
         self._spark.sql(f"ALTER TABLE IDENTIFIER({literal(name)}) SET LOCATION {literal(folder)}")
 
     def _write(self, rows: DataFrame, audit: Audit | None = None) -> list[str]:
-        load = f"load=x{uuid.uuid4().hex}"
+        load = _new_load()
         if self._partition_by:
             # Gives files of even size: a large partition is split, a small one is one file.
             rows = rows.hint("rebalance", self._partition_by)
@@ -135,6 +144,14 @@ class StoredTable:
             audit(self._scan(folders, _ddl(rows)))
         return folders
 
+    def _publish_partitions(
+        self, rows: DataFrame, written: list[str], values: Iterable[object], notes: Notes | None
+    ) -> "StoredTable":
+        replaced = {_partition_of(folder) for folder in written}
+        replaced.update(f"{self._partition_by}={value}" for value in values)
+        kept = [name for name in self._current["folders"] if _partition_of(name) not in replaced]
+        return self._publish(rows, kept + written, notes)
+
     def _publish(self, rows: DataFrame, folders: list[str], notes: Notes | None) -> "StoredTable":
         version = self._current["version"] + 1
         state = {
@@ -162,6 +179,10 @@ class StoredTable:
         return [f"{self._folder.path}/data/{folder}" for folder in folders]
 
 
+def _new_load() -> str:
+    return f"load=x{uuid.uuid4().hex}"
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("/")[2]
 

@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 from copy import copy
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from samplekit import limits
 from samplekit.concurrency import in_parallel
 from samplekit.errors import SourceError
+from samplekit.functions.sql import literal
 from samplekit.sources.files import Folder
 from samplekit.sources.inbox import read_lines
 from samplekit.sources.schemas import IDENTITY_BRANDS, SCHEMAS, ddl
@@ -17,35 +21,87 @@ from samplekit.sources.tables import StoredTable
 CATALOG_PREFIX = "catalog:"
 CHECK_EVERY_SOURCE = "spark.samplekit.checkEverySource"
 
+# Settings that name a table kept by this library, to be read in place of a raw source.
+HISTORY_PATH = "spark.samplekit.historyPath"
+LABELS_PATH = "spark.samplekit.labelsPath"
+MONTHLY_PATH = "spark.samplekit.monthlyPath"
+
+MISSING_FROM_FILE = "is missing from a file"
+
 # The wave of a sample that has been drawn but not yet given a number.
 UNNUMBERED_WAVE = 0
 
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 
+# For each type, a value that no source holds. A stream reads it where a file lacks the column.
+_ABSENT = {
+    "string": "'<no such column>'",
+    "int": "-2147483611",
+    "bigint": "-9223372036854775783L",
+    "date": "DATE'1601-02-03'",
+    "timestamp": "TIMESTAMP'1901-02-03 04:05:06.789012Z'",
+}
+
 
 class Warehouse:
     """The source tables, read against their declared schemas.
 
     ``data_dir`` is a folder with a file or folder ``<table>.parquet`` for each table, or
-    ``catalog:<database>``.
+    ``catalog:<database>``. Three tables that jobs keep can stand in for sources, by argument or by
+    session setting: the sample history of ``send_wave``, the labels of ``label_table_upsert`` and
+    the totals of ``monthly_usage`` or ``stream_monthly_features``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        *,
+        history_path: str | None = None,
+        labels_path: str | None = None,
+        monthly_path: str | None = None,
+    ) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.history_path = history_path or spark.conf.get(HISTORY_PATH, None)
+        self.labels_path = labels_path or spark.conf.get(LABELS_PATH, None)
+        self.monthly_path = monthly_path or spark.conf.get(MONTHLY_PATH, None)
         self._in_catalog = self.data_dir.startswith(CATALOG_PREFIX)
         self._location = self.data_dir.removeprefix(CATALOG_PREFIX)
-        self._check_all = self._in_catalog or spark.conf.get(CHECK_EVERY_SOURCE, "") == "true"
+        self._check_all = self._in_catalog or spark.conf.get(CHECK_EVERY_SOURCE, "") != "false"
         self._opened: dict[str, DataFrame] = {}
         self.focus: DataFrame | None = None
+        self.is_live = False
+
+    @property
+    def origin(self) -> str:
+        """Everything that this warehouse reads from."""
+        places = (self.data_dir, self.history_path, self.labels_path, self.monthly_path)
+        return ", ".join(filter(None, places))
 
     def read(self, table: str) -> DataFrame:
         """A source table. Its files are listed once, so every use sees the same rows."""
         if table not in self._opened:
             self._opened[table] = self._open(table)
-        if self.focus is not None and "msisdn" in SCHEMAS[table]:
-            return self._opened[table].join(F.broadcast(self.focus), "msisdn", "left_semi")
-        return self._opened[table]
+        return self.in_focus(self._opened[table])
+
+    def in_focus(self, rows: DataFrame) -> DataFrame:
+        """The rows without those of lines outside the focus, if there is one."""
+        if self.focus is None or "msisdn" not in rows.columns:
+            return rows
+        return rows.join(F.broadcast(self.focus), "msisdn", "left_semi")
+
+    def live(self) -> "Warehouse":
+        """The sources as they are now, whatever a reuse folder holds."""
+        current = copy(self)
+        current.is_live = True
+        return current
+
+    def unfocused(self) -> "Warehouse":
+        """The sources with all their lines."""
+        whole = copy(self)
+        whole.focus = None
+        return whole
 
     def focused_on(self, lines: DataFrame) -> "Warehouse":
         """The sources for a job that will keep only the ``msisdn`` values of ``lines``.
@@ -63,8 +119,8 @@ class Warehouse:
     def checked(self, tables: Sequence[str]) -> "Warehouse":
         """Compare these tables' own schemas with the declared ones, and stop on a difference.
 
-        It costs a small job per table. Without it, a column that has gone missing from the files
-        is read as all nulls.
+        Any table is checked when it is first read. This checks several side by side and before any
+        work starts, and also that both identity tables have the same columns.
         """
         stored = dict(zip(tables, in_parallel(self.spark, self._read_as_stored, tables)))
         self._opened |= {table: _as_declared(table, rows) for table, rows in stored.items()}
@@ -86,15 +142,22 @@ class Warehouse:
         if Folder(self.spark, self._location).has_file(name):
             # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
             name = f"{{{name}}}"
-        return reader.schema(ddl(table)).parquet(f"{self._location}/{name}")
+        if not self._check_all:
+            return reader.schema(ddl(table)).parquet(f"{self._location}/{name}")
+        try:
+            self.read(table)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        return _guarded_stream(reader, table, f"{self._location}/{name}")
 
     def sample(self, path: str | None = None, wave: int = UNNUMBERED_WAVE) -> DataFrame:
-        """``stored_sample``, or the sample at ``path``.
+        """All waves sent so far, or the sample at ``path``.
 
         That is a published table, plain Parquet or ``catalog:<database>.<table>``. A fresh draw has
         no waves of its own. It becomes wave number ``wave``, not yet submitted.
         """
-        if path is None:
+        if not (path := path or self.history_path):
             return self.read("stored_sample")
         if path.startswith(CATALOG_PREFIX):
             rows = self.spark.table(path.removeprefix(CATALOG_PREFIX))
@@ -133,3 +196,13 @@ def _as_declared(table: str, rows: DataFrame) -> DataFrame:
         raise SourceError("; ".join(faults))
     casts = (f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[table].items())
     return rows.selectExpr(*casts)
+
+
+def _guarded_stream(reader: DataStreamReader, table: str, path: str) -> DataFrame:
+    """A stream that fails on a later file without a column it uses, where Spark would read null."""
+    schema, guarded = StructType.fromDDL(ddl(table)), []
+    for column, kind in SCHEMAS[table].items():
+        schema[column].metadata = {"EXISTS_DEFAULT": _ABSENT[kind]}
+        stop = f"raise_error({literal(f'{table}.{column} {MISSING_FROM_FILE}')})"
+        guarded.append(f"if({column} = {_ABSENT[kind]}, {stop}, {column}) AS {column}")
+    return reader.schema(schema).parquet(path).selectExpr(*guarded)

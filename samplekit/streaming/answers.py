@@ -18,6 +18,7 @@ def stream_match_tracker(
     data_dir: str,
     *,
     low_yield_pct: int = defaults.LOW_MATCH_PCT,
+    history_path: str | None = None,
     files_per_batch: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -27,7 +28,7 @@ def stream_match_tracker(
     label away again, whatever the order in which the two arrive.
     """
     run = Run(spark, "stream_match_tracker", output_dir)
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse(spark, data_dir, history_path=history_path)
     submitted = warehouse.sample().select("wave", "nik").distinct()
     answers, tracker = run.table("answers", schema=ddl("provider_returns")), run.table("tracker")
 

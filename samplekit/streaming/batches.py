@@ -4,14 +4,18 @@ Spark replays the batch that was under way when a job stopped. Every table is pu
 with the number of the batch that produced it, so a replay skips the tables it has already reached.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from samplekit.errors import SourceError
 from samplekit.functions.sql import Value, is_in
 from samplekit.operators.rows import categories
 from samplekit.runs import Run
 from samplekit.sources.tables import StoredTable
+from samplekit.sources.warehouse import MISSING_FROM_FILE
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -26,6 +30,10 @@ def drain(run: Run, stream: DataFrame, apply: Callable[[DataFrame, int], None])
     )
     try:
         query.awaitTermination()
+    except StreamingQueryException as error:
+        if fault := re.search(rf"USER_RAISED_EXCEPTION\] (\S+ {MISSING_FROM_FILE})", str(error)):
+            raise SourceError(fault[1]) from error
+        raise
     finally:
         query.stop()
     run.record("caught_up")

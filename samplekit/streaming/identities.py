@@ -8,14 +8,18 @@ from samplekit import defaults
 from samplekit.functions.identifiers import BRAND_PREFIXES, prefix_of
 from samplekit.functions.lottery import Lottery, seeded_lottery
 from samplekit.functions.sql import named
+from samplekit.operators.draw import draw_per_stratum
 from samplekit.operators.joins import lookup_join
 from samplekit.plans.frame import SMALLEST_NIK, valid_registrations
+from samplekit.plans.quotas import count_strata
 from samplekit.runs import Run, job
+from samplekit.sources.scratch import materialise
 from samplekit.sources.warehouse import Warehouse
 from samplekit.streaming.batches import StagedUpsert, drain, upsert
 
 _IDENTITY_SCHEMA = "msisdn string, nik string, brand string, first_seen date, last_seen date"
 _SAMPLE_SCHEMA = "prefix string, slot int, brand string, msisdn string"
+_N_PREFIXES = sum(map(len, BRAND_PREFIXES.values()))
 
 
 def _registrations(warehouse: Warehouse, since: date, files_per_batch: int | None) -> DataFrame:
@@ -63,10 +67,6 @@ def stream_standing_sample(
     The sample is the lines with the lowest lottery tickets so far. A line's ticket never changes,
     so appearing early or often does not help it, and the sample is all that must be remembered.
     """
-    # Up to this rank, Spark cuts each task's rows down before it shuffles them to the window.
-    max_per_prefix = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if per_prefix > max_per_prefix:
-        raise ValueError(f"a standing sample holds at most {max_per_prefix} lines per prefix")
     run = Run(spark, "stream_standing_sample", output_dir)
     run.fix_design(per_prefix=per_prefix, seed=seed, since=since)
     table = run.table("sample", schema=_SAMPLE_SCHEMA)
@@ -74,12 +74,13 @@ def stream_standing_sample(
         f"{prefix_of('msisdn')} AS prefix", "int(NULL) AS slot", "brand", "msisdn"
     )
     lottery = seeded_lottery("msisdn", seed)
-    slot = f"row_number() OVER (PARTITION BY prefix ORDER BY {lottery.ticket}, {lottery.key})"
 
     def merge(rows: DataFrame) -> DataFrame:
-        lines = rows.drop("slot").distinct()
-        ranked = lines.selectExpr("prefix", f"{slot} AS slot", "brand", "msisdn")
-        return ranked.where(f"slot <= {per_prefix}")
+        lines = materialise(rows.drop("slot").distinct())
+        quotas = count_strata(lines, ["prefix"]).selectExpr("*", f"{per_prefix:d}L AS quota")
+        max_drawn = per_prefix * _N_PREFIXES
+        drawn = draw_per_stratum(lines, quotas, ["prefix"], lottery, max_drawn=max_drawn)
+        return drawn.selectExpr("prefix", "int(draw_no) AS slot", "brand", "msisdn")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.exists:
@@ -93,8 +94,7 @@ def stream_standing_sample(
 def _contenders(entrants: DataFrame, last_places: DataFrame, lottery: Lottery) -> DataFrame:
     """Drop, before any shuffle, the lines that cannot beat the last place of a full prefix."""
     bars = last_places.selectExpr("prefix", f"{lottery.ticket} AS bar")
-    n_prefixes = sum(map(len, BRAND_PREFIXES.values()))
     compared = lookup_join(
-        entrants, bars, ["prefix"], "left", spread_by="msisdn", max_table_rows=n_prefixes
+        entrants, bars, ["prefix"], "left", spread_by="msisdn", max_table_rows=_N_PREFIXES
     )
     return compared.where(f"bar IS NULL OR {lottery.ticket} <= bar").drop("bar")

@@ -4,26 +4,32 @@ The ids seen so far are stored as bit masks, one for each block of 64 consecutiv
 month of their event. A replay has the month of its original, so a batch is compared only with the
 months that it touches, and since ids are handed out in sequence that takes a few bits per event.
 Masks are compared with masks, so the events themselves need not be shuffled.
+
+Each batch only appends its own masks. A month is compacted at the end of a run, and only once it
+has gathered many pieces, so the work of keeping the ledger follows the size of the batches.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from samplekit.functions.dates import utc_month
-from samplekit.functions.sql import is_in, named
+from samplekit.functions.sql import is_in, literal, named
 from samplekit.operators.copies import drop_copies, id_block, id_masks, is_in_mask
 from samplekit.operators.joins import lookup_join
-from samplekit.operators.rows import categories
 from samplekit.runs import Run
-from samplekit.sources.scratch import materialise
+from samplekit.sources.scratch import materialise_and_measure
+from samplekit.sources.tables import StoredTable
 from samplekit.streaming.batches import drain, has_batch
 
 Months = Sequence[date | None]
 
 _LEDGER_SCHEMA = "block bigint, seen bigint, month_start date"
 
+MAX_PIECES_PER_MONTH = 16
+
 
 def drain_new_events(
     run: Run, events: DataFrame, apply: Callable[[DataFrame, Months, int], None]
@@ -35,21 +41,39 @@ def drain_new_events(
     ledger = run.table("seen_events", partition_by="month_start", schema=_LEDGER_SCHEMA)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(ledger, batch_id):
-            return
-        arrived = materialise(id_masks(batch, "event_id", ["month_start"]))
-        months = categories(arrived, "month_start")
-        earlier = ledger.read().where(is_in("month_start", months))
+        arrived, span = materialise_and_measure(
+            id_masks(batch, "event_id", ["month_start"]),
+            months="collect_set(array(month_start))",
+            first="min(block)",
+            last="max(block)",
+        )
+        months = [month for (month,) in span["months"]]
         new_events = drop_copies(batch, "event_id", arrived)
         if ledger.exists:
+            nearby = f"block BETWEEN {literal(span['first'])} AND {literal(span['last'])}"
+            earlier = ledger.read().where(f"{is_in('month_start', months)} AND {nearby}")
             new_events = _unseen(new_events, arrived, earlier)
         apply(new_events, months, batch_id)
+        ledger.append(arrived.drop("repeated"), notes={"batch_id": batch_id})
+
+    def take_in_once(batch: DataFrame, batch_id: int) -> None:
+        if not has_batch(ledger, batch_id):
+            try:
+                take_in(batch.persist(), batch_id)
+            finally:
+                batch.unpersist()
+
+    drain(run, events.selectExpr("*", f"{utc_month('event_ts')} AS month_start"), take_in_once)
+    _compact(ledger)
 
-        masks = arrived.drop("repeated").unionByName(earlier).groupBy("month_start", "block")
-        updated = masks.agg(*named(seen="bit_or(seen)"))
-        ledger.replace_partitions(updated, notes={"batch_id": batch_id})
 
-    drain(run, events.selectExpr("*", f"{utc_month('event_ts')} AS month_start"), take_in)
+def _compact(ledger: StoredTable) -> None:
+    pieces = Counter(folder.rpartition("=")[2] for folder in ledger.folders)
+    scattered = [month for month, count in pieces.items() if count > MAX_PIECES_PER_MONTH]
+    if scattered:
+        tests = (f"month_start <=> try_cast({literal(month)} AS DATE)" for month in scattered)
+        masks = ledger.read().where(" OR ".join(tests)).groupBy("month_start", "block")
+        ledger.replace_partitions(masks.agg(*named(seen="bit_or(seen)")), notes=ledger.notes)
 
 
 def _unseen(events: DataFrame, arrived: DataFrame, earlier: DataFrame) -> DataFrame:

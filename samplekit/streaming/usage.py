@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplekit.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
 from samplekit.functions.sql import named, total
-from samplekit.plans.features import SIGNALS, contributions, or_zero, signal_totals
+from samplekit.plans.features import (
+    MONTHLY_MEASURES,
+    SIGNALS,
+    contributions,
+    or_zero,
+    signal_totals,
+)
 from samplekit.runs import Run, job
 from samplekit.sources.warehouse import Warehouse
 from samplekit.streaming.batches import StagedUpsert, has_batch, upsert
@@ -16,7 +22,7 @@ _DAILY_SCHEMA = (
 )
 _MONTHLY_SCHEMA = (
     "msisdn string, month_start date, spend bigint, data_kb bigint, bundle_tier int,"
-    " roaming_events bigint, topup_count bigint, topup_amount bigint"
+    " roaming_events bigint, topup_count bigint, topup_amount bigint, n_events bigint"
 )
 
 
@@ -89,10 +95,10 @@ def stream_monthly_features(
         table.add(_monthly_totals(events).join(accounts, "msisdn", "left_semi"), batch_id, months)
 
     stream = warehouse.stream("usage_events", files_per_batch).where("event_ts IS NOT NULL")
-    signals = stream.selectExpr("event_id", "msisdn", "event_ts", *contributions())
+    signals = stream.selectExpr("event_id", "msisdn", "event_ts", *contributions(MONTHLY_MEASURES))
     drain_new_events(run, signals, apply)
     return table.finish().selectExpr("msisdn", "month_start", *or_zero(*SIGNALS))
 
 
 def _monthly_totals(signals: DataFrame) -> DataFrame:
-    return signals.groupBy("msisdn", "month_start").agg(*named(**signal_totals()))
+    return signals.groupBy("msisdn", "month_start").agg(*named(**signal_totals(MONTHLY_MEASURES)))

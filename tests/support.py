@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
 import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
@@ -137,6 +138,15 @@ def logged(output_dir: Path | str, event: str) -> list[dict]:
     return [json.loads(file.read_text()) for file in files]
 
 
+def delivered_csv(output_dir: Path | str, delimiter: str = ",") -> list[dict]:
+    """What someone gets who simply reads every CSV file under the delivery folder."""
+    rows = []
+    for file in sorted(Path(output_dir, "delivery").rglob("*.csv")):
+        with file.open(encoding="utf-8", newline="") as lines:
+            rows.extend(csv.DictReader(lines, delimiter=delimiter))
+    return rows
+
+
 def _order(values) -> list:
     values = [round(value, 4) if isinstance(value, float) else value for value in values]
     return [(value is None, value) for value in values]

@@ -9,14 +9,7 @@ import pytest
 from samplekit.cli import EXIT_STOPPED, build_parser, main
 from samplekit.functions.dates import Period
 from samplekit.sources.tables import StoredTable
-from samplekit.sources.warehouse import CHECK_EVERY_SOURCE
-from tests.support import arrow_table, assert_same_rows, defined, query, settings, tuples
-
-
-@pytest.fixture(autouse=True)
-def restore_session(spark):
-    with settings(spark, {CHECK_EVERY_SOURCE: "false"}):
-        yield
+from tests.support import arrow_table, assert_same_rows, defined, query, tuples
 
 
 def parse(*arguments):
@@ -41,7 +34,7 @@ def test_unsalted_hashes_must_be_asked_for(spark, odd_dir, out):
     with pytest.raises(SystemExit):
         parse("minimal_handoff")
     assert main(["minimal_handoff", "--data-dir", odd_dir, "--unsalted", "--result", out]) == 0
-    assert_same_rows(pq.read_table(out).to_pylist(), defined(odd_dir, "minimal_handoff"))
+    assert_same_rows(pq.read_table(out).to_pylist(), defined(odd_dir, "unsalted_handoff"))
 
 
 def test_a_hand_off_runs_with_the_salt_from_the_file(spark, odd_dir, tmp_path, out):

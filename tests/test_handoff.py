@@ -20,11 +20,13 @@ from samplekit.plans.representativeness import allocation_check, distribution_pr
 from samplekit.plans.sample_quality import sample_qc_report
 from samplekit.plans.samples import quota_sample, simple_random_sample, stratified_sample
 from samplekit.plans.submission import validation_sampling_run
+from samplekit.sources.outbox import MANIFEST
 from samplekit.sources.tables import StoredTable
 from tests.brute_force import apportion
 from tests.support import (
     crash_before_publishing,
     defined,
+    delivered_csv,
     frame,
     logged,
     query,
@@ -143,6 +145,7 @@ def test_delivering_again_replaces_only_those_waves(spark, tmp_path, out):
 
     expected = [(1, hashed("6281400000001")), (2, hashed("6281400000004"))]
     assert tuples(delivered.select("wave", "hash_msisdn")) == expected
+    assert [row["hash_msisdn"] for row in delivered_csv(out)] == [row[1] for row in expected]
     held_back = StoredTable(spark, f"{out}/held_back").read().select("wave", "reason")
     assert tuples(held_back) == [(2, "conflicting_rows")] * 2 + [(3, "invalid_nik")]
     record = logged(out, "delivered")[-1]
@@ -155,6 +158,43 @@ def test_delivering_again_replaces_only_those_waves(spark, tmp_path, out):
     assert row[1:3] == ["0123450101900001", 'Port, "Old"']
 
 
+@pytest.mark.parametrize("options", [{}, {"salt": SALT, "unsalted": True}])
+def test_unsalted_hashes_are_never_a_default(spark, odd_dir, out, options):
+    with pytest.raises(ValueError, match="either a salt"):
+        handoff.minimal_handoff(spark, odd_dir, output_dir=out, **options)
+    assert not Path(out).exists()
+
+
+def test_refused_files_and_foreign_folders_leave_the_delivery_alone(
+    spark, tmp_path, out, monkeypatch
+):
+    first = write_warehouse(tmp_path / "a", {"stored_sample": [sent(1, 1)]})
+    second = write_warehouse(tmp_path / "b", {"stored_sample": [sent(2, 2)]})
+    handoff.provider_file_delivery(spark, first, salt=SALT, output_dir=out)
+    before = delivered_csv(out)
+    with pytest.raises(ConflictError, match="another layout"):
+        handoff.provider_file_delivery(spark, second, delimiter=";", output_dir=out)
+    Path(out, "delivery/wave=2").mkdir()
+    with pytest.raises(ConflictError, match="not delivered by this job"):
+        handoff.provider_file_delivery(spark, second, output_dir=out)
+    audit = handoff.reads_back_as
+    monkeypatch.setattr(handoff, "reads_back_as", lambda rows: audit(rows.limit(0)))
+    with pytest.raises(DeliveryError):
+        handoff.provider_file_delivery(spark, first, salt="another", output_dir=out)
+    assert delivered_csv(out) == before
+
+
+def test_a_delivery_takes_approved_fields_and_the_providers_layout(spark, tmp_path, out):
+    data_dir = write_warehouse(tmp_path / "data", {"stored_sample": [sent(1, 1)]})
+    layout = {"fields": ["age_bin", "nik"], "headers": ["Ref. no", "AGE", "ID"], "delimiter": "|"}
+    delivered = handoff.provider_file_delivery(spark, data_dir, salt=SALT, output_dir=out, **layout)
+    values = (hashed("6281400000001"), "25-34", "0123450101900001")
+    assert tuples(delivered) == [(1, *values)]
+    assert delivered_csv(out, "|") == [dict(zip(layout["headers"], values))]
+    with pytest.raises(ValueError, match="cannot match"):
+        handoff.provider_file_delivery(spark, data_dir, fields=["age_bin"])
+
+
 def test_the_audit_notices_any_difference_in_the_files(spark):
     schema = ", ".join(f"{name} string" for name in handoff.DELIVERED_COLUMNS)
     row = ("a" * 64, "0123450101900001", None, *"abcdef")
@@ -205,6 +245,17 @@ def test_a_submission_can_be_scoped_and_sized(spark, odd_dir):
     assert tuples(delivered.select("province")) == [("North",)] * 10
 
 
+def test_a_submission_takes_its_strata_and_fields(spark, odd_dir, out):
+    lines, expected = eligible_lines(odd_dir), Counter()
+    for brand in ("brand_a", "brand_b"):
+        sizes = Counter(line["age_bin"] for line in lines if line["brand"] == brand)
+        expected.update(apportion(sizes, 10))
+    design = {"target": 5, "strata": ["age_bin"], "fields": ["nik", "age_bin"]}
+    delivered = validation_sampling_run(spark, odd_dir, output_dir=out, **design)
+    assert delivered.columns == ["hash_msisdn", "nik", "age_bin"]
+    assert Counter(row["age_bin"] for row in delivered_csv(out)) == expected
+
+
 def test_a_scope_may_combine_provinces_and_districts(spark, odd_dir, out):
     scope = {"provinces": ["north"], "districts": ["Port"]}
     validation_sampling_run(spark, odd_dir, output_dir=out, **scope)
@@ -219,7 +270,7 @@ def test_an_empty_universe_gives_an_empty_submission(spark, empty_dir):
 
 def test_a_restart_neither_draws_nor_submits_again(spark, odd_dir, empty_dir, out):
     unbroken = tuples(validation_sampling_run(spark, odd_dir))
-    with crash_before_publishing("delivery/versions/00000001.json"):
+    with crash_before_publishing(MANIFEST):
         validation_sampling_run(spark, odd_dir, output_dir=out)
     # From here on the sources are empty, so a new draw would show.
     with crash_before_publishing("submission.json"):

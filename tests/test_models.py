@@ -386,11 +386,17 @@ def deciles(values, scale):
     return 1 + np.searchsorted(cuts.round(9), np.round(values, 9))
 
 
+def production_scores(spark, data_dir, period):
+    scores = by_line(scoring.income_train_and_score(spark, data_dir, period=period))
+    return np.log(scores["predicted_income"])
+
+
 def test_lift_counts_the_top_earners_of_each_decile(spark, any_dir):
-    lines = labelled_lines(any_dir)
+    scores = production_scores(spark, any_dir, defaults.LABEL_PERIOD)
+    lines = labelled_lines(any_dir).assign(score=scores)
     train, tested = lines.query("split_name == 'train'"), lines.query("split_name == 'test'")
     is_top = tested["annual_income"] > np.sort(train["annual_income"])[ceil(4 * len(train) / 5) - 1]
-    by_decile = is_top.groupby(deciles(tested["baseline"], train["baseline"]))
+    by_decile = is_top.groupby(deciles(tested["score"], train["score"]))
     found = reliability.income_decile_lift(spark, any_dir).toPandas().sort_values("decile")
     assert dict(zip(found["decile"], found["n_lines"])) == by_decile.size().to_dict()
     np.testing.assert_allclose(found["lift"], by_decile.mean() / is_top.mean())
@@ -401,7 +407,7 @@ def test_lift_counts_the_top_earners_of_each_decile(spark, any_dir):
 def test_intervals_cover_the_promised_share_of_held_out_people(spark, medium_dir, held_out, out):
     options = {"period": defaults.LABEL_PERIOD, "output_dir": out}
     ranges = by_line(reliability.income_prediction_intervals(spark, medium_dir, **options))
-    people = held_out.drop_duplicates("nik").join(ranges)
+    people = held_out[held_out["nik"].str.endswith("5")].drop_duplicates("nik").join(ranges)
     covered = people["annual_income"].between(people["income_low"], people["income_high"]).mean()
     assert covered == pytest.approx(0.8, abs=0.07)
     assert logged(out, "calibrated")[0]["test"]["covered"] == pytest.approx(covered)
@@ -411,6 +417,9 @@ def test_every_odd_account_gets_a_range_around_its_income(spark, odd_dir):
     ranges = records(reliability.income_prediction_intervals(spark, odd_dir))
     assert len(ranges) == len(query(odd_dir, "FROM subscriber_accounts"))
     assert all(0 < r["income_low"] < r["predicted_income"] < r["income_high"] for r in ranges)
+    scores = production_scores(spark, odd_dir, defaults.SCORING_PERIOD)
+    centres = {r["msisdn"]: np.log(r["predicted_income"]) for r in ranges}
+    assert centres == pytest.approx(scores.to_dict())
 
 
 def test_too_few_people_to_calibrate_leave_the_range_open(spark, one_label_each_dir):
@@ -419,14 +428,8 @@ def test_too_few_people_to_calibrate_leave_the_range_open(spark, one_label_each_
 
 
 def test_migration_counts_each_pair_of_deciles(spark, odd_dir):
-    labelled = defined(odd_dir, "training_table")
-
-    def scores(period):
-        lines = records(base_features(Warehouse(spark, odd_dir), period).orderBy("msisdn"))
-        unlabelled = [line | {"split_name": "test", "annual_income": 1} for line in lines]
-        return np.asarray(ridge_predictions(labelled + unlabelled))[len(labelled) :]
-
-    old, new = scores(defaults.LABEL_PERIOD), scores(defaults.SCORING_PERIOD)
+    periods = (defaults.LABEL_PERIOD, defaults.SCORING_PERIOD)
+    old, new = (production_scores(spark, odd_dir, period) for period in periods)
     moves = Counter(zip(deciles(old, old), deciles(new, old)))
     found = tuples(reliability.income_score_migration(spark, odd_dir).drop("share"))
     assert found == sorted((*move, n) for move, n in moves.items())

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from samplekit import limits
+from samplekit.cli import all_jobs
+from samplekit.operators import copies
 from samplekit.plans import features, frame, representativeness, usage
-from samplekit.sources.warehouse import Warehouse
-from tests.support import settings
+from samplekit.sources.warehouse import MONTHLY_PATH, Warehouse
+from tests.odd_tables import odd_tables
+from tests.support import add_file, assert_same_rows, records, settings
 
 
 @pytest.fixture
@@ -73,6 +76,48 @@ def test_events_are_read_once_and_spread_by_their_id(spark, small_dir, plan_of,
     assert "event_id" in first_shuffle.split(", ")
 
 
+def test_an_input_too_large_for_the_sieve_gets_no_pass_over_its_ids(spark, small_dir, monkeypatch):
+    monkeypatch.delattr(copies, "id_masks")
+    with settings(spark, {limits.SIEVE_FROM_BYTES: "0", limits.SIEVE_ROWS: "2"}):
+        assert features.base_features(Warehouse(spark, small_dir)).count() > 0
+
+
+@pytest.fixture(scope="module")
+def eventless_dir(spark, odd_dir, tmp_path_factory):
+    """The odd tables with monthly totals in place of the usage events."""
+    folder = tmp_path_factory.mktemp("eventless")
+    features.monthly_usage(spark, odd_dir, output_dir=str(folder))
+    for table, rows in odd_tables().items():
+        if table != "usage_events":
+            add_file(folder, table, rows)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "eligible_universe",
+        "feature_window_drift",
+        "income_train_and_score",
+        "label_aligned_features",
+        "monthly_arpu",
+        "subscriber_features",
+        "training_table",
+        "usage_tier_sample",
+        "validation_sampling_run",
+    ],
+)
+def test_monthly_totals_stand_in_for_the_events(spark, odd_dir, eventless_dir, name):
+    job = all_jobs()[name]
+    with settings(spark, {MONTHLY_PATH: f"{eventless_dir}/monthly_usage"}):
+        from_totals = records(job(spark, eventless_dir))
+    assert_same_rows(from_totals, records(job(spark, odd_dir)))
+
+
+def test_top_up_patterns_take_six_shuffles(spark, small_dir, plan_of):
+    assert len(shuffle_keys(plan_of(usage.topup_patterns(spark, small_dir)))) == 6
+
+
 def test_all_dimensions_are_profiled_in_one_scan(spark, small_dir, plan_of):
     plan = plan_of(representativeness.distribution_profile(spark, small_dir))
     assert sum("province:" in scan for scan in scans(plan, "stored_sample")) == 1

@@ -4,15 +4,27 @@ from datetime import date
 
 import pytest
 
+from samplekit import limits
 from samplekit.errors import ConflictError
+from samplekit.models.baseline import model_validation_by_segment
 from samplekit.plans.features import subscriber_features
 from samplekit.plans.frame import sampling_frame, valid_identities
+from samplekit.plans.privacy import handoff_checklist
 from samplekit.plans.quotas import stratum_quotas
 from samplekit.plans.sample_quality import sample_eligibility_recheck
 from samplekit.plans.usage import feature_window_drift
 from samplekit.sources.reuse import REUSE_DIR
 from samplekit.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, defined, records, settings
+from tests.made_up import answer, profile, sampled, subscribers
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    defined,
+    records,
+    settings,
+    tuples,
+    write_warehouse,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -42,6 +54,7 @@ def test_other_options_get_a_table_of_their_own(spark, odd_dir):
 
 def test_a_job_on_a_few_lines_leaves_no_partial_table_behind(spark, odd_dir):
     sample_eligibility_recheck(spark, odd_dir)
+    model_validation_by_segment(spark, odd_dir)
     assert_same_rows(records(sampling_frame(spark, odd_dir)), defined(odd_dir, "sampling_frame"))
 
 
@@ -49,3 +62,23 @@ def test_a_table_built_from_other_sources_is_refused(spark, odd_dir, empty_dir):
     valid_identities(spark, odd_dir)
     with pytest.raises(ConflictError):
         valid_identities(spark, empty_dir)
+
+
+def test_the_size_of_a_sample_does_not_decide_which_data_is_read(spark, tmp_path):
+    lines = range(1, 6)
+    programme = {
+        "stored_sample": [sampled(n, 1) for n in lines],
+        "provider_returns": [answer(n, n, 100 * n) for n in lines],
+    }
+    data_dir = write_warehouse(tmp_path / "data", subscribers(lines) | programme)
+    sampling_frame(spark, data_dir)
+    add_file(data_dir, "subscriber_profile", [profile(5, age=16, month=date(2026, 4, 1))])
+
+    jobs, results = (handoff_checklist, sample_eligibility_recheck, model_validation_by_segment), []
+    for limit in ("0", "500000"):
+        with settings(spark, {limits.BROADCAST_ROWS: limit}):
+            results.append([tuples(job(spark, data_dir)) for job in jobs])
+    assert results[0] == results[1]
+    checklist, issues, segments = results[0]
+    assert not any(row[-1] for row in checklist) and [row[2] for row in issues] == ["minor"]
+    assert segments[0][:2] == ("age_bin", "35-44")

@@ -9,6 +9,7 @@ import pytest
 
 from samplekit import limits
 from samplekit.errors import ConflictError, DeliveryError, SampleKitError, SourceError
+from samplekit.plans.features import subscriber_features
 from samplekit.plans.frame import valid_identities
 from samplekit.runs import OUTPUT_DATABASE, Run
 from samplekit.sources.formats import FORMATS
@@ -17,8 +18,19 @@ from samplekit.sources.scratch import materialise, materialise_and_measure, shar
 from samplekit.sources.tables import StoredTable
 from samplekit.sources.warehouse import Warehouse
 from samplekit.streaming.identities import stream_valid_identities
+from samplekit.streaming.usage import stream_daily_usage
+from tests.made_up import call, moment
 from tests.odd_tables import BUSY_LINE
-from tests.support import arrow_table, assert_same_rows, defined, frame, records, settings, tuples
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_same_rows,
+    defined,
+    frame,
+    records,
+    settings,
+    tuples,
+)
 
 
 def parts(spark, *rows):
@@ -130,6 +142,27 @@ def test_a_source_of_the_wrong_shape_is_refused(spark, tmp_path, table, changes,
         Warehouse(spark, tmp_path).checked(["identity_a", table])
 
 
+@pytest.mark.parametrize("job", [subscriber_features, stream_daily_usage])
+def test_a_missing_column_stops_a_job_unasked(spark, tmp_path, job):
+    write_source(tmp_path, "subscriber_accounts")
+    write_source(tmp_path, "usage_events", amount=None)
+    with pytest.raises(SourceError, match="usage_events.amount is missing"):
+        job(spark, tmp_path)
+
+
+def test_a_later_file_without_a_column_stops_a_stream_until_it_is_repaired(spark, tmp_path, out):
+    first, second = (call(n, n, moment(3, 1)) for n in (1, 2))
+    add_file(tmp_path, "usage_events", [first])
+    stream_daily_usage(spark, tmp_path, output_dir=out)
+    late_rows = arrow_table(SCHEMAS["usage_events"], [second])
+    late_file = tmp_path / "usage_events.parquet" / "part-001.parquet"
+    pq.write_table(late_rows.drop_columns("amount"), late_file)
+    with pytest.raises(SourceError, match="usage_events.amount is missing"):
+        stream_daily_usage(spark, tmp_path, output_dir=out)
+    pq.write_table(late_rows, late_file)
+    assert tuples(stream_daily_usage(spark, tmp_path, output_dir=out).select("amount")) == [(200,)]
+
+
 def test_any_integer_type_will_do_for_an_age(spark, tmp_path):
     row = ("6281400000001", [], [], [], 30, None, None, date(2026, 3, 1))
     write_source(tmp_path, "subscriber_profile", [row], age="bigint")

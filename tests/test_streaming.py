@@ -5,15 +5,18 @@ from collections import Counter
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from samplekit import limits
 from samplekit.errors import ConflictError
 from samplekit.plans.features import subscriber_features
 from samplekit.sources.tables import StoredTable
+from samplekit.streaming import replays
 from samplekit.streaming.answers import stream_match_tracker
 from samplekit.streaming.identities import stream_standing_sample, stream_valid_identities
 from samplekit.streaming.usage import stream_daily_usage, stream_monthly_features
+from tests.made_up import MARCH, call, moment, number, person
 from tests.odd_tables import odd_tables
 from tests.support import (
     add_file,
@@ -94,6 +97,22 @@ def test_a_large_table_is_rewritten_at_most_twice_per_run(spark, tmp_path, out,
     assert len(list(Path(out, table).glob("versions/0*.json"))) == 4
 
 
+def test_each_batch_adds_only_its_own_ids_to_the_ledger(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(replays, "MAX_PIECES_PER_MONTH", 4)
+    for batch in range(6):
+        ids = [0, *range(640 * batch, 640 * (batch + 1))]
+        add_file(tmp_path, "usage_events", [call(n, 1, moment(3, 1)) for n in ids])
+    stream_daily_usage(spark, tmp_path, files_per_batch=1, output_dir=out)
+    loads = Path(out).glob("seen_events/data/*")
+    # Ten blocks of ids a batch, one more for the replay, and the month compacted once.
+    assert sorted(pq.read_table(load).num_rows for load in loads) == [10, *[11] * 5, 60]
+    assert len(StoredTable(spark, f"{out}/seen_events").folders) == 1
+
+    add_file(tmp_path, "usage_events", [call(n, 1, moment(3, 1)) for n in (7, 2000, 9000)])
+    (day,) = records(stream_daily_usage(spark, tmp_path, output_dir=out))
+    assert day["n_events"] == 6 * 640 + 1
+
+
 def test_features_add_up_from_the_monthly_table_without_any_event(spark, odd_dir, tmp_path, out):
     stream_monthly_features(spark, odd_dir, output_dir=out)
     add_file(tmp_path, "subscriber_accounts", odd_tables()["subscriber_accounts"])
@@ -125,6 +144,14 @@ def test_later_lines_displace_those_of_a_full_prefix(spark, odd_dir):
     assert_same_rows(in_batches, at_once)
 
 
+def test_a_standing_sample_may_be_large(spark, tmp_path):
+    rows = [(MARCH, number(n), person(n)) for n in range(8000)]
+    data_dir = write_warehouse(tmp_path, {"identity_a": rows}, n_files=2)
+    sample = records(stream_standing_sample(spark, data_dir, per_prefix=5000, files_per_batch=1))
+    assert sorted(row["slot"] for row in sample) == list(range(1, 5001))
+    assert len({row["msisdn"] for row in sample}) == 5000
+
+
 def test_the_tracker_lists_every_wave_before_any_file_arrives(spark, tmp_path):
     add_file(tmp_path, "stored_sample", odd_tables()["stored_sample"])
     Path(tmp_path, "provider_returns.parquet").mkdir()
