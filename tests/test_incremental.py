@@ -1,15 +1,23 @@
 """Batch jobs that add to what earlier runs stored. All numbers, ids and incomes are made up."""
 
+import os
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from samplekit.errors import SourceError
+from samplekit.plans.holders import line_holder_history
 from samplekit.plans.intake import latest_ses_merge, source_intake
-from samplekit.plans.provider_files import label_table_upsert, provider_return_ingest
+from samplekit.plans.provider_files import (
+    label_table_upsert,
+    provider_return_ingest,
+    pseudonym_relink,
+)
 from samplekit.sources.inbox import read_lines
 from samplekit.sources.tables import StoredTable
 from samplekit.sources.warehouse import Warehouse
+from tests.made_up import moment, number, person
 from tests.odd_tables import odd_tables
 from tests.support import (
     add_file,
@@ -47,6 +55,27 @@ def test_reloading_a_date_replaces_only_that_date(spark, tmp_path, out):
     assert tuples(counts) == [("identity_a", first, 3, 0, 2), ("identity_a", second, 0, 1, 0)]
 
 
+def test_intake_reads_each_source_row_once(spark, odd_dir, monkeypatch):
+    reads, read = spark.sparkContext.accumulator(0), Warehouse.read
+    tally = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(Warehouse, "read", lambda *arguments: read(*arguments).where(tally()))
+    counts = records(source_intake(spark, odd_dir))
+    assert reads.value == sum(row["n_loaded"] + row["n_quarantined"] for row in counts)
+
+
+def test_a_late_day_splits_or_joins_the_spells_around_it(spark, tmp_path, out):
+    def load(holders, **days):
+        rows = [(date(2026, 3, day), number(1), person(n)) for day, n in holders.items()]
+        data_dir = write_warehouse(tmp_path / str(len(logged(out, "loaded"))), {"identity_a": rows})
+        spells = tuples(line_holder_history(spark, data_dir, output_dir=out, **days))
+        return [(nik, a.day, z.day, end and end.day, n) for *_, nik, a, z, end, n in spells]
+
+    assert load({1: 2, 9: 2}) == [(person(2), 1, 9, None, 2)]
+    split = [(person(2), 1, 1, 5, 1), (person(3), 5, 5, 9, 1), (person(2), 9, 9, None, 1)]
+    assert load({5: 3}, since=date(2026, 3, 5)) == load({5: 3, 9: 2}) == split
+    assert load({5: 2, 20: 4}, until=date(2026, 3, 5)) == [(person(2), 1, 9, None, 3)]
+
+
 def test_class_merge_resumes_at_the_first_missing_month(spark, odd_dir, out):
     with crash_before_publishing("latest_ses/versions/00000003.json"):
         latest_ses_merge(spark, odd_dir, output_dir=out)
@@ -93,7 +122,9 @@ def test_lines_of_a_split_file_keep_their_numbers(spark, tmp_path):
         found = records(read_lines(spark, str(tmp_path)))
     for name, lines in files.items():
         own = [(r["line_id"], r["raw_line"]) for r in found if r["file_name"].endswith(name)]
-        assert sorted(own) == list(enumerate(lines, start=1))
+        assert sorted(own) == list(enumerate(lines, start=min(own)[0]))
+    assert len({row["line_id"] for row in found}) == len(found)
+    assert_same_rows(records(read_lines(spark, str(tmp_path))), found)
 
 
 def test_text_files_in_an_inbox_become_labels(spark, empty_dir, tmp_path, out):
@@ -103,11 +134,33 @@ def test_text_files_in_an_inbox_become_labels(spark, empty_dir, tmp_path, out):
     (inbox / "late.txt").write_bytes("\r\n".join(["hash_msisdn|nik", *answers]).encode())
     for _ in range(2):
         lines = provider_return_ingest(spark, empty_dir, inbox=str(inbox), output_dir=out)
-    assert tuples(lines.select("line_id", "status")) == [(2, "ok"), (3, "bad_income"), (4, "ok")]
+    statuses = tuples(lines.select("line_id", "status"))
+    assert statuses == list(enumerate(["ok", "bad_income", "ok"], start=statuses[0][0]))
     labels = label_table_upsert(spark, empty_dir, inbox=str(inbox))
     assert tuples(labels.select("annual_income", "outcome")) == [(700, "inserted")]
 
 
+def test_no_inbox_file_is_lost_however_alike_the_files_are(spark, empty_dir, tmp_path, out):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def take_in(day, incomes):
+        for n, income in incomes.items():
+            (inbox / f"{n}.txt").write_text(f"{'a' * 64}|{person(n % 10)}|2025|{income}|")
+            os.utime(inbox / f"{n}.txt", (moment(3, day).timestamp(),) * 2)
+        ids = tuples(provider_return_ingest(spark, empty_dir, inbox=str(inbox), output_dir=out))
+        assert len({row[0] for row in ids}) == len(ids)
+        labels = label_table_upsert(spark, empty_dir, inbox=str(inbox), output_dir=out)
+        return len(ids), [income for (income,) in tuples(labels.select("annual_income"))]
+
+    assert take_in(10, {1: 100, 2: 200}) == (2, [100, 200])
+    assert take_in(11, {11: "", 3: 300}) == (4, [200, 300])
+    # Sent again under the same name and with the same length, but other content.
+    assert take_in(12, {3: 333}) == take_in(12, {}) == (5, [200, 333])
+    links = tuples(pseudonym_relink(spark, empty_dir, inbox=str(inbox)).select("line_id"))
+    assert len(set(links)) == 4
+
+
 def test_label_upsert_resumes_without_repeating_a_delivery(spark, odd_dir, out):
     with crash_before_publishing("labels/versions/00000003.json"):
         label_table_upsert(spark, odd_dir, output_dir=out)
