@@ -40,7 +40,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids``, their number, and a digest of the bytes that they decode to."""
+    """Each document's token ``ids``, their number, and a digest of what they decode to."""
     vocabulary = queries.vocabulary()
     return bpe.encode(docs, vocabulary).select(
         "doc_id",

@@ -69,7 +69,8 @@ class InvertedIndex:
     def _wand(self, lists: np.ndarray) -> Iterator[tuple[int, float]]:
         items, shares, block_max = self._items.data, self._shares.data, self._block_max.data
         spans = (self._starts[lists], self._starts[lists + 1], self._list_max[lists])
-        cursors = [(items[at], at, end, top) for at, end, top in zip(*map(np.ndarray.tolist, spans))]
+        # A cursor is a list's current item and position, its end, and its largest weight.
+        cursors = [(items[span[0]], *span) for span in zip(*map(np.ndarray.tolist, spans))]
         while True:
             cursors.sort()
             n_leading = bisect_left(list(accumulate(cursor[3] for cursor in cursors)), _ENOUGH)

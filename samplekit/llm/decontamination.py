@@ -90,7 +90,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     return found.selectExpr("doc_id", "sort_array(leaks) AS leaks")
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_leaks` finds nothing."""
     rows = clean = keyed(docs)
     last, *others = _portions(items, rules)

@@ -57,7 +57,7 @@ _ASSUMED_RELIABILITY = 0.8
 _SMOOTHING = 4.0
 _WITH_PRIOR = f"zip_with(votes, prior, (own, share) -> own + {_SMOOTHING}D * share)"
 
-_MARKUP = re.compile(r"<(?:(script|style)\b.*?(?:</\1\s*>|\Z)|!--.*?(?:-->|\Z)|[^<>]*>)", re.I | re.S)
+_MARKUP = re.compile(r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\Z)|!--.*?(?:-->|\Z)|[^<>]*>)")
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\bcontent\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
@@ -90,8 +90,8 @@ class TextModel:
         logs = np.array([np.bincount(owners, p[features], n_words) for p in self.log_probabilities])
         odds = np.exp((logs - logs.max(axis=0)) / sum(_GRAM_BYTES))
         logs = np.log((1 - _FOREIGN_WORD_SHARE) * odds + _FOREIGN_WORD_SHARE * odds.mean(axis=0))
-        per_word = [*logs, np.bincount(owners, minlength=n_words)]
-        *sums, n_grams = (np.bincount(words.owners, row[words.codes], len(texts)) for row in per_word)
+        per_word = (row[words.codes] for row in (*logs, np.bincount(owners, minlength=n_words)))
+        *sums, n_grams = (np.bincount(words.owners, row, len(texts)) for row in per_word)
         return [row - row.max() if n else None for row, n in zip(np.transpose(sums), n_grams)]
 
 
@@ -205,12 +205,12 @@ def _with_shares(rows: DataFrame, /, **vector: str) -> DataFrame:
 def _assumed(language: str | None, languages: tuple[str, ...]) -> np.ndarray:
     """The chance of each language, given only a hint at one of them."""
     is_hinted = np.array([name == language for name in languages])
-    chances = np.where(is_hinted, _ASSUMED_RELIABILITY, 0) + (1 - _ASSUMED_RELIABILITY) / len(languages)
+    chances = is_hinted * _ASSUMED_RELIABILITY + (1 - _ASSUMED_RELIABILITY) / len(languages)
     return chances / chances.sum()
 
 
 def _host_votes(evidence: DataFrame, languages: tuple[str, ...]) -> DataFrame:
-    """Each host's ``host_votes``: those of its pages, and a few more spread by its domain's prior."""
+    """Each host's ``host_votes``: those of its pages, and a few spread by its domain's prior."""
 
     def tally(voters: DataFrame, level: str) -> DataFrame:
         votes = voters.groupBy(level).agg(*named(votes=_summed("vote", languages)))

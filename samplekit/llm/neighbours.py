@@ -28,6 +28,7 @@ _MIN_BLOCK, _MAX_BLOCK = 32, 8192
 _QUERIES_AT_ONCE = 256
 
 _NEAREST_FIRST = "ORDER BY score DESC, vec_id"
+_NORM = "sqrt(aggregate(vector, 0D, (squares, x) -> squares + double(x) * x))"
 _IS_USABLE = """
     vec_id IS NOT NULL AND array_contains(vector, double('NaN')) = false
     AND greatest(array_max(vector), -array_min(vector)) NOT IN (0, double('inf'))
@@ -67,7 +68,7 @@ def nearest_neighbours(
         _entries(asking, _usable(vectors), k + 1),
         count="count(*)",
         width="max(size(vector))",
-        norm="sqrt(max(aggregate(vector, 0D, (s, x) -> s + double(x) * x)) FILTER (WHERE NOT asks))",
+        norm=f"max({_NORM}) FILTER (WHERE NOT asks)",
     )
     width = facts["width"] or 1
     index = _place_on_curves(entries, facts["count"], _keys(width, facts["norm"] or 1.0, search))
@@ -100,7 +101,8 @@ def _entries(queries: DataFrame, vectors: DataFrame, n_best: int) -> DataFrame:
     sides = queries.selectExpr("*", "true AS asks").union(vectors.selectExpr("*", "false AS asks"))
     turn = F.expr("row_number() OVER (PARTITION BY asks, vector ORDER BY vec_id)")
     first_ids = sides.withColumn("turn", turn).where(f"turn <= {n_best}")
-    distinct = first_ids.groupBy("asks", "vector").agg(*named(ids="sort_array(collect_list(vec_id))"))
+    ids = named(ids="sort_array(collect_list(vec_id))")
+    distinct = first_ids.groupBy("asks", "vector").agg(*ids)
     return distinct.selectExpr(
         "*", "xxhash64(vector) AS lot", "monotonically_increasing_id() AS entry"
     )

@@ -52,9 +52,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 40 contiguous shards of nearly equal bytes."""
     placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), N_SHARDS)
-    return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    place = ("'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr("doc_id", "size", "text_crc32", *place)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +68,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of lines, how many are dropped as repeated, and a digest of the rest."""
+    """Each document's number of lines, how many are dropped, and a digest of the rest."""
     cleaned = line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.selectExpr(
         "doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256"
@@ -99,7 +98,7 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hilbert_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every twentieth embedding, the 20 others with the largest inner product that are found."""
+    """For every twentieth embedding, the 20 largest inner products found with others."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors.where(IS_QUERY), vectors, N_NEIGHBOURS)
 

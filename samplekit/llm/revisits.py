@@ -63,6 +63,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
     usable = "is_revisit OR canonical_url IS NOT NULL AND captured_at IS NOT NULL"
     paired = _with_latest_original(materialise(captures).where(usable))
+    connection = _header("headers", "connection")
     compared = paired.select(
         "*",
         *named(
@@ -71,7 +72,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             same_date=" = ".join(
                 _header(side, "last-modified") for side in ("headers", "original.headers")
             ),
-            hop_by_hop=rf"split(lower(coalesce({_header('headers', 'connection')}, '')), '[\\s,]+')",
+            hop_by_hop=rf"split(lower(coalesce({connection}, '')), '[\\s,]+')",
         ),
     )
     agrees = "coalesce(new_tag IN (old_tag, 'W/' || old_tag), same_date)"

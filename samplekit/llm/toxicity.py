@@ -206,7 +206,8 @@ class _Teacher:
     def _stem_counts(self, documents: np.ndarray) -> np.ndarray:
         counts = np.zeros(self._n_stems, np.int64)
         for owners, stems in self._holders:
-            counts = np.maximum(counts, np.bincount(stems[documents[owners]], minlength=len(counts)))
+            held = np.bincount(stems[documents[owners]], minlength=len(counts))
+            counts = np.maximum(counts, held)
         return counts
 
     def _dictionary(self, counts: np.ndarray) -> bytes:

@@ -89,7 +89,7 @@ def _record(stream: BinaryIO) -> dict:
         lines.append(line)
     fields = dict(_headers(b"".join(lines).decode(errors="replace")))
     block = _read_exactly(stream, int(fields.get("content-length", "")))
-    record = {column: fields[name].strip("<>") for column, name in _FIELDS.items() if name in fields}
+    record = {column: fields[key].strip("<>") for column, key in _FIELDS.items() if key in fields}
     if not (status := _STATUS.match(block)):
         return record | {"headers": [], "payload": block}
     head, *body = _BLANK_LINE.split(block, maxsplit=1)

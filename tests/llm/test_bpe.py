@@ -17,7 +17,7 @@ TOY = Vocabulary([*BYTES, b"bc", b"ab", b"aa", b"abc", b"a "])
 
 def library_encoding(vocabulary):
     ranks = {piece: rank for piece, rank in vocabulary.ranks.items() if piece}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.mark.parametrize("name", [queries.RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
@@ -35,7 +35,8 @@ def test_odd_texts_encode_as_in_tiktoken_and_decode_exactly(spark, name):
 
 def test_lower_ranks_merge_first_and_ties_go_left(spark):
     docs = documents(spark, [(1, "abc"), (2, "aaa"), (3, "aab"), (4, "a a")])
-    assert tuples(encode(docs, TOY)) == [(1, [259]), (2, [258, 97]), (3, [97, 257]), (4, [97, 32, 97])]
+    found = [ids for _, ids in tuples(encode(docs, TOY))]
+    assert found == [[259], [258, 97], [97, 257], [97, 32, 97]]
 
 
 def test_another_pattern_decides_where_merges_stop(spark):

@@ -16,9 +16,10 @@ ITEM = sentence(-2000, 30)
 
 def write_sources(folder, rows, toxic_ids=()):
     extras = ["extra"] * len(CLASHING_COLUMNS)
+    marks = [(n, int(n in toxic_ids)) for n, _ in rows]
     tables = {
         "documents": (COLUMNS, [(n, text, text and len(text) or 0, *extras) for n, text in rows]),
-        "labels": ({"doc_id": "bigint", "toxic": "int"}, [(n, int(n in toxic_ids)) for n, _ in rows]),
+        "labels": ({"doc_id": "bigint", "toxic": "int"}, marks),
         "benchmark": ({"item_id": "bigint", "text": "string"}, [(1, ITEM), (2, None)]),
     }
     for name, (columns, content) in tables.items():

@@ -67,7 +67,7 @@ def test_wand_retrieves_what_scoring_every_item_does():
     assert 100 < n_found < 40 * 200
 
 
-@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(index_bytes=1000)], ids=["one", "several"])
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(index_bytes=1000)], ids=["one", "many"])
 def test_leaks_are_found_and_other_rows_left_alone_with_any_number_of_indexes(spark, rules):
     docs = documents(spark, LEAKY_ROWS + CLEAN_ROWS + ODD_ROWS)
     found = records(find_leaks(docs, items(spark), rules))

@@ -28,7 +28,8 @@ def identified(spark, rows, model):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, *example) for n, example in enumerate(TEXTS.items())]
-    return language_id.fit(labelled(spark, [*rows, (7, None, "x"), (8, "en", None), (None, "xx", "y")]))
+    unusable = [(7, None, "x"), (8, "en", None), (None, "xx", "y")]
+    return language_id.fit(labelled(spark, rows + unusable))
 
 
 def test_each_kind_of_evidence_counts(spark, model, as_if_large):
@@ -72,7 +73,8 @@ def test_no_pages_or_nothing_to_learn_from(spark, model):
 def test_held_out_documents_are_identified_by_text_alone(spark, small_dir):
     docs = read_table(spark, small_dir, "documents")
     model = language_id.fit(docs.where("doc_id % 2 = 0"))
-    pages = docs.where("doc_id % 2 = 1").selectExpr("doc_id AS page_id", "'' AS url", "text AS html")
+    unseen = docs.where("doc_id % 2 = 1")
+    pages = unseen.selectExpr("doc_id AS page_id", "'' AS url", "text AS html")
     found = tuples(language_id.identify(pages, model).select("page_id", "language"))
     truth = set(stored_rows(small_dir, "documents", "doc_id", "lang"))
     assert len(truth.intersection(found)) >= 0.97 * len(found)

@@ -13,9 +13,8 @@ from tests.support import tuples
 
 def embeddings(spark, rows):
     ids, vectors = zip(*rows) if rows else ((), ())
-    table = pa.table(
-        [pa.array(ids, pa.int64()), pa.array(vectors, pa.list_(pa.float64()))], ["vec_id", "embedding"]
-    )
+    columns = [pa.array(ids, pa.int64()), pa.array(vectors, pa.list_(pa.float64()))]
+    table = pa.table(columns, ["vec_id", "embedding"])
     clashing = (f"'extra' AS {name}" for name in ("vector", "entry", "score", "rank", "query_id"))
     return spark.createDataFrame(table).selectExpr("*", *clashing).repartition(3)
 
@@ -69,12 +68,14 @@ def test_clusters_of_unequal_lengths_and_many_copies_need_only_narrow_windows(sp
     points *= rng.uniform(0.9, 1.1, (9000, 1))
     points[::3] = points[0]
     vectors = embeddings(spark, list(enumerate(points)))
-    found = tuples(nearest_neighbours(vectors.where("vec_id % 50 = 0"), vectors, 10, CurveSearch(8)))
+    asked = vectors.where("vec_id % 50 = 0")
+    found = tuples(nearest_neighbours(asked, vectors, 10, CurveSearch(8)))
     assert recall(found, points, range(0, 9000, 50), 10) >= 0.9
     assert found[0][4] < 100
 
 
 def test_recall_on_the_embeddings(spark, medium_dir):
-    points = np.array([row[1] for row in sorted(stored_rows(medium_dir, "embeddings", "vec_id", "embedding"))])
+    rows = sorted(stored_rows(medium_dir, "embeddings", "vec_id", "embedding"))
+    points = np.array([vector for _, vector in rows])
     found = tuples(queries.hilbert_neighbours(spark, medium_dir))
     assert recall(found, points, range(0, len(points), 20), 20) >= 0.9

@@ -61,7 +61,8 @@ def test_plain_gzipped_and_damaged_files(spark, tmp_path):
     (tmp_path / "plain.warc").write_bytes(first + second[:-9])
     (tmp_path / "zipped.warc.gz").write_bytes(gzip.compress(second) * 2 + b"junk")
     found = records(read_warc(spark, str(tmp_path)).orderBy("record_type"))
-    assert [row["record_type"] for row in found] == ["malformed"] * 2 + ["metadata"] * 2 + ["response"]
+    kinds = [row["record_type"] for row in found]
+    assert kinds == ["malformed"] * 2 + ["metadata"] * 2 + ["response"]
     assert (found[2]["payload"], found[2]["captured_at"]) == (b"note", None)
     assert found[4]["headers"] == [{"name": "x-long", "value": "one two"}]
     assert found[4]["payload"] == body
@@ -78,11 +79,12 @@ def test_validators_decide_the_outcome(spark):
         (['ETag: "1"'], [], "unverified"),
     ]
     contents = [
-        response("old", f"http://x.test/{n}", 1, *old) + revisit(n, f"https://X.test/{n}#a", 2, *new)
+        response("old", f"http://x.test/{n}", 1, *old)
+        + revisit(n, f"https://X.test/{n}#a", 2, *new)
         for n, (old, new, _) in enumerate(cases)
     ]
-    found = resolve_revisits(parsed(spark, contents)).select("record_id", "outcome", "payload_bytes")
-    assert tuples(found) == [
+    found = resolve_revisits(parsed(spark, contents))
+    assert tuples(found.select("record_id", "outcome", "payload_bytes")) == [
         (str(n), outcome, None if outcome == "validator_mismatch" else 4)
         for n, (_, _, outcome) in enumerate(cases)
     ]
