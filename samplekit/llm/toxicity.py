@@ -11,6 +11,7 @@ dictionary learns only from those windows that set toxic documents apart.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -30,17 +31,20 @@ _TEXT_BYTES_AT_ONCE = 6 * 2**20
 _DICTIONARY_BYTES = 128 * 2**10
 _WINDOWS_PER_DICTIONARY = 8000
 _FOLDS = 5
-_RIDGE = 0.05
+
+# With few labels, the weights stay near these: toxicity is rare, and every flag speaks for it.
+_PRIOR_WEIGHTS = np.array([-3.0, 1, 1, 1, 1])
+_PRIOR_STRENGTH = 0.3
 
 # The thresholds to choose from, in bytes. A window found whole in a dictionary takes about 12.
 _LENGTHS = range(11, 17)
 _SAVINGS = range(1, 9)
 
-# A word's beginning marks toxicity if enough toxic documents have it, many times as often as
+# A word's beginning marks toxicity if toxic documents use it often enough, many times as often as
 # ordinary ones, and if it earns enough credit as the reason for their labels.
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 10, 32)
-_MIN_DOCUMENTS = 3
-_MIN_LIFT = 20
+_MIN_USES = 3
+_MIN_LIFT = 10
 _MIN_CREDIT = 0.6
 _MIN_SHARE = 0.03
 
@@ -174,14 +178,10 @@ class _Teacher:
         numbered = pa.concat_arrays(stems).dictionary_encode()
         self._stems = numbered.indices.to_numpy().reshape(len(stems), -1)
         self._n_stems = len(numbered.dictionary)
-        self._holders = [_distinct_pairs(self._owners, row[self._codes]) for row in self._stems]
 
     def train(self, used: np.ndarray) -> ToxicityModel:
         toxic, ordinary = used & self._is_toxic, used & ~self._is_toxic
-        in_toxic, in_ordinary = (
-            np.bincount(self._codes[kind[self._owners]], minlength=len(self._distinct))
-            for kind in (toxic, ordinary)
-        )
+        in_toxic, in_ordinary = self._word_counts(toxic), self._word_counts(ordinary)
         leans_toxic = in_toxic * ordinary.sum() >= _MIN_LIFT / 2 * in_ordinary * toxic.sum()
         is_marker = self._has_toxic_stem(toxic, ordinary) & leans_toxic
         return ToxicityModel(
@@ -191,7 +191,7 @@ class _Teacher:
     def _has_toxic_stem(self, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
         in_toxic, in_ordinary = self._stem_counts(toxic), self._stem_counts(ordinary)
         stands_out = in_toxic * ordinary.sum() >= _MIN_LIFT * (in_ordinary + 0.5) * toxic.sum()
-        strength = in_toxic / np.sqrt(in_ordinary + 1) * (stands_out & (in_toxic >= _MIN_DOCUMENTS))
+        strength = in_toxic / np.sqrt(in_ordinary + 1) * (stands_out & (in_toxic >= _MIN_USES))
         longest_first = self._stems[::-1]
         best = np.take_along_axis(longest_first, strength[longest_first].argmax(axis=0)[None], 0)[0]
         # Each toxic document shares one credit among its stems. The hundreds of harmless words
@@ -203,12 +203,12 @@ class _Teacher:
         is_earned = credit >= np.maximum(_MIN_CREDIT, _MIN_SHARE * in_toxic)
         return is_earned[self._stems].any(axis=0)
 
+    def _word_counts(self, documents: np.ndarray) -> np.ndarray:
+        return np.bincount(self._codes[documents[self._owners]], minlength=len(self._distinct))
+
     def _stem_counts(self, documents: np.ndarray) -> np.ndarray:
-        counts = np.zeros(self._n_stems, np.int64)
-        for owners, stems in self._holders:
-            held = np.bincount(stems[documents[owners]], minlength=len(counts))
-            counts = np.maximum(counts, held)
-        return counts
+        uses = self._word_counts(documents)
+        return reduce(np.maximum, (np.bincount(row, uses, self._n_stems) for row in self._stems))
 
     def _dictionary(self, counts: np.ndarray) -> bytes:
         commonest = np.argsort(counts, kind="stable")[-_WINDOWS_PER_DICTIONARY:]
@@ -241,15 +241,16 @@ def _calibrate(model: ToxicityModel, folds: list[_Windows], is_toxic: np.ndarray
 
 
 def _fit_logistic(features: np.ndarray, outcomes: np.ndarray) -> tuple[float, np.ndarray]:
-    """The loss and the weights of a lightly penalised logistic regression, by Newton's method."""
+    """The loss and weights of a logistic regression with a normal prior, by Newton's method."""
     weights = np.zeros(features.shape[1])
     for _ in range(25):
         chances = _logistic(features @ weights)
-        slope = features.T @ (chances - outcomes) + _RIDGE * weights
+        slope = features.T @ (chances - outcomes) + _PRIOR_STRENGTH * (weights - _PRIOR_WEIGHTS)
         curvature = features.T * (chances * (1 - chances)) @ features
-        weights -= np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
+        weights -= np.linalg.solve(curvature + _PRIOR_STRENGTH * np.eye(len(weights)), slope)
     margins = features @ weights * np.where(outcomes, 1, -1)
-    return np.logaddexp(0, -margins).sum(), weights
+    penalty = _PRIOR_STRENGTH / 2 * ((weights - _PRIOR_WEIGHTS) ** 2).sum()
+    return np.logaddexp(0, -margins).sum() + penalty, weights
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
