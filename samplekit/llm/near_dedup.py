@@ -2,11 +2,16 @@
 
 Documents with equal sets become one *node*. Nodes that share a band's *bucket* are candidates, but
 a bucket may hold a large share of the corpus, so its pairs are never listed. Its members are
-compared with a few *pivots*, which then leave it. A bucket is done when all that remain are in one
-component, since no further link among them could change the result. One pivot settles a group of
-near copies of any size; other buckets go on with more pivots each turn, so no candidate is lost.
+compared with one *pivot*. The bucket is done if the rest are then in one component, since no
+further link among them could change the result.
+
+What stays open are mostly crowds that are alike but not alike enough, such as documents around one
+long passage. Their nodes are regrouped by an exact filter on their rarest shingles, and go on with
+more pivots each turn until every bucket is done. No candidate is dropped unexamined.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +23,8 @@ from samplekit.operators.joins import lookup_join
 from samplekit.operators.rows import first_per_key
 from samplekit.sources.scratch import materialise, materialise_and_count
 
-_PIVOT_GROWTH = 16
+_FIRST_PIVOTS, _PIVOT_GROWTH = 8, 16
+_OUTSIDERS_PER_PIVOT = 4
 _NARROW_ROWS_PER_TASK = 500_000
 
 
@@ -40,7 +46,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     nodes = materialise(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     roots = _components(nodes, rows, minhash)
-    rooted = _with_roots(nodes.select("node", "fingerprint", "doc_id"), roots)
+    rooted = roots.attach(nodes.select("node", "fingerprint", "doc_id"))
     names = materialise(rooted.groupBy("root").agg(*named(component_id="min(doc_id)")))
     named_sets = rooted.join(names, "root").select("fingerprint", "component_id")
     return (
@@ -59,27 +65,39 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return marked.where("n_kept IS NULL").unionByName(repeated).select("row.*")
 
 
-def _components(nodes: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each linked ``node`` and the ``root`` of its component."""
-    members, _ = _store(_shared_buckets(nodes, minhash))
+class _Roots(NamedTuple):
+    """Each linked ``node`` with the ``root`` of its component, and how many there are."""
+
+    links: DataFrame
+    count: int
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        rows = rows.drop("root")
+        rooted = lookup_join(
+            rows, self.links, ["node"], "left", spread_by="node", max_table_rows=self.count
+        )
+        return rooted.withColumn("root", F.coalesce("root", "node"))
+
+
+def _components(nodes: DataFrame, rows: DataFrame, minhash: MinHash) -> _Roots:
+    banded = nodes.select("node", F.explode(minhash.buckets("signature")).alias("bucket"))
+    shared = _distinct_buckets(banded, min_size=2).select("bucket", "pivot")
+    members, _ = _store(banded.join(shared, "bucket"))
     involved = nodes.join(members.select("node").distinct(), "node")
     keys = involved.select(*ROW_KEY, "node")
     texts = lookup_join(rows, keys, ROW_KEY, spread_by="text", null_safe=True)
     texts = texts.select("node", "text").dropDuplicates(["node"])
-    suspects = materialise(involved.select("node", "n_shingles", "signature").join(texts, "node"))
-
-    pairs = members.where("node <> pivot").select("node", "pivot")
-    roots = _join_up(_confirmed(pairs, suspects, minhash))
-    members = members.where("node <> pivot").selectExpr("bucket", "node", "0L AS own", "0L AS slack")
-    n_pivots = _PIVOT_GROWTH
-    members, n_open = _open_buckets(_with_roots(members, roots), n_pivots)
-    if n_open:
-        members, n_open = _open_buckets(_with_slack(members, suspects, minhash), n_pivots)
-    while n_open:
-        pairs = _pivot_pairs(members)
-        roots = _join_up(_confirmed(pairs, suspects, minhash).union(roots))
-        n_pivots *= _PIVOT_GROWTH
-        members, n_open = _open_buckets(_with_roots(members.where("NOT is_pivot"), roots), n_pivots)
+    suspects = materialise(involved.select("node", "signature").join(texts, "node"))
+
+    members = members.where("node <> pivot")
+    roots = _join_up(_confirmed(members.select("node", "pivot"), suspects, minhash))
+    suspects, n_open = materialise_and_count(suspects.join(_unsettled(members, roots), "node"))
+    if not n_open:
+        return roots
+    members, n_pivots = _rare_shingle_buckets(suspects, minhash), _FIRST_PIVOTS
+    while (members := _open_buckets(roots.attach(members), n_pivots)) is not None:
+        roots = _join_up(_confirmed(_pivot_pairs(members), suspects, minhash), roots)
+        members, n_pivots = members.where("NOT is_pivot"), n_pivots * _PIVOT_GROWTH
     return roots
 
 
@@ -92,89 +110,108 @@ def _store(narrow: DataFrame) -> tuple[DataFrame, int]:
     return stored.coalesce(count // _NARROW_ROWS_PER_TASK + 1), count
 
 
-def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``bucket``, ``node`` and first ``pivot`` for buckets with several members.
+def _distinct_buckets(entries: DataFrame, min_size: int = 1) -> DataFrame:
+    """One ``bucket`` for each set of members, with its ``size`` and smallest node as ``pivot``.
 
-    Near copies agree in many bands. Of buckets with the very same members, one is enough.
+    Near copies meet in many buckets; ``weight`` says how many this one stands for.
     """
-    banded = nodes.select("node", F.explode(minhash.buckets("signature")).alias("bucket"))
-    shared = (
-        banded.groupBy("bucket")
+    return (
+        entries.groupBy("bucket")
         .agg(*named(size="count(*)", pivot="min(node)", roll="bit_xor(xxhash64(node))"))
-        .where("size > 1")
+        .where(f"size >= {min_size}")
         .groupBy("size", "pivot", "roll")
-        .agg(*named(bucket="min(bucket)"))
+        .agg(*named(bucket="min(bucket)", weight="count(*)"))
     )
-    return banded.join(shared.select("bucket", "pivot"), "bucket")
 
 
 def _confirmed(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs that are linked. Texts are fetched only for those that the signatures let pass."""
-    pairs = pairs.distinct()
-    for column, test in (("signature", minhash.may_be_linked), ("text", minhash.are_linked)):
-        for end in ("pivot", "node"):
-            pairs = pairs.join(suspects.select("node", column).toDF(end, f"of_{end}"), end)
-        pairs = pairs.where(test("of_pivot", "of_node")).select("node", "pivot")
-    return pairs
+    """The pairs that are linked. Texts travel only with those that the signatures let pass."""
+    pivots = suspects.select(*named(pivot="node", pivot_signature="signature", pivot_text="text"))
+    return (
+        pairs.repartition("node")
+        .distinct()
+        .join(suspects.select("node", "signature"), "node")
+        .join(pivots, "pivot")
+        .where(minhash.may_be_linked("pivot_signature", "signature"))
+        .select("node", "pivot", "pivot_text")
+        .join(suspects.select("node", "text"), "node")
+        .where(minhash.are_linked("pivot_text", "text"))
+        .select("node", "pivot")
+    )
 
 
-def _join_up(links: DataFrame) -> DataFrame:
-    return _store(connected_components(_store(links)[0], "node", "pivot"))[0]
+def _join_up(links: DataFrame, earlier: _Roots | None = None) -> _Roots:
+    links, count = _store(links.union(earlier.links) if earlier else links)
+    if earlier and count == earlier.count:
+        return earlier
+    stars = connected_components(links, "node", "pivot")
+    return _Roots(stars, stars.count())
 
 
-def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = rows.drop("root").join(roots, "node", "left")
-    return rooted.withColumn("root", F.coalesce("root", "node"))
+def _unsettled(members: DataFrame, roots: _Roots) -> DataFrame:
+    """The nodes of buckets that span several components."""
+    spans = roots.attach(members).groupBy("bucket").agg(*named(is_open="min(root) < max(root)"))
+    buckets, count = _store(spans.where("is_open"))
+    inside = lookup_join(members, buckets, ["bucket"], spread_by="node", max_table_rows=count)
+    return inside.select("node").distinct()
 
 
-def _with_slack(members: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    """Bound what each member can still be linked with, and drop those that have no chance.
+def _rare_shingle_buckets(suspects: DataFrame, minhash: MinHash) -> DataFrame:
+    """New buckets in which any two linked nodes meet, with sizes within each other's ``reach``.
 
-    Documents that merely share a long passage crowd into buckets without being linked. A node's
-    ``own`` shingles, which no other open node has, are in no intersection but in every union. Its
-    ``slack`` is the most own shingles that a partner may have for the pair to reach the threshold.
+    This is the prefix and position filter of Xiao et al., "Efficient Similarity Joins for Near
+    Duplicate Detection" (2008). With shingles ordered rarest first, two sets share nothing before
+    their first common one, so what remains of each from there on bounds their intersection.
     """
-    unsettled = suspects.join(members, "node", "left_semi")
-    shingles = unsettled.select("node", F.explode(minhash.shingle_hashes("text")).alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(*named(node="min(node)", n_holders="count(*)"))
-    owned = holders.where("n_holders = 1").groupBy("node").agg(*named(own="count(*)"))
-    sized = members.select("bucket", "node", "root").join(suspects.select("node", "n_shingles"), "node")
-    slack = f"100 * (n_shingles - own) DIV {minhash.threshold_pct:d} - n_shingles AS slack"
-    bounded = sized.join(owned, "node", "left").fillna(0, ["own"]).selectExpr("*", slack)
-    return bounded.where("slack >= 0")
-
-
-def _open_buckets(members: DataFrame, n_pivots: int) -> tuple[DataFrame, int]:
-    """The members of buckets that span several components, with about ``n_pivots`` marked in each.
-
-    Pivots come from outside the bucket's largest component, so that a large group of near copies
-    is never compared with itself again. The member with the fewest own shingles, the likeliest
-    partner of all others, is a pivot too.
+    shingles = suspects.select("node", F.explode(minhash.shingle_hashes("text")).alias("bucket"))
+    held = shingles.join(_distinct_buckets(shingles), "bucket").selectExpr(
+        "*",
+        "sum(weight) OVER (PARTITION BY node) AS n_shingles",
+        "sum(weight) OVER (PARTITION BY node ORDER BY size DESC, bucket DESC) AS remaining",
+    )
+    pct = minhash.threshold_pct
+    in_prefix = held.where(f"size > 1 AND 100 * remaining >= {pct:d} * n_shingles")
+    return in_prefix.selectExpr("*", f"(100 + {pct}) * remaining DIV {pct} - n_shingles AS reach")
+
+
+def _open_buckets(members: DataFrame, n_pivots: int) -> DataFrame | None:
+    """The members of buckets that span several components, with pivots marked; None if none do.
+
+    Where few members lie outside a bucket's largest component, they all are pivots, which finishes
+    it. Elsewhere the pivots are the two members likeliest to be linked with all, and about
+    ``n_pivots`` others.
     """
-    columns = ["bucket", "node", "root", "own", "slack"]
+    columns = ["bucket", "node", "root", "n_shingles", "reach"]
     members, _ = _store(members.select(*columns))
-    buckets, n_buckets = _store(
-        members.groupBy("bucket", "root")
-        .agg(*named(size="count(*)", plainest="min(struct(own, node))"))
-        .groupBy("bucket")
-        .agg(
-            *named(
-                largest="max(struct(size, root)).root",
-                n_outside="sum(size) - max(size)",
-                plainest="min(plainest)",
-            )
-        )
-        .where("n_outside > 0")
+    per_root = named(
+        size="count(*)",
+        smallest="min(struct(n_shingles, -reach, node))",
+        widest="max(struct(reach, -n_shingles, node))",
+    )
+    per_bucket = named(
+        size="sum(size)",
+        n_outside="sum(size) - max(size)",
+        largest="max(struct(size, root)).root",
+        smallest="min(smallest)",
+        widest="max(widest)",
     )
-    if not n_buckets:
-        return members, 0
+    buckets = members.groupBy("bucket", "root").agg(*per_root).groupBy("bucket").agg(*per_bucket)
+    buckets, count = _store(buckets.where("n_outside > 0"))
+    if not count:
+        return None
     ticket = "shiftrightunsigned(xxhash64(node), 11) / pow(2, 53)"
-    is_pivot = f"node = plainest.node OR root <> largest AND {ticket} * n_outside < {n_pivots}"
-    hopeful = members.join(buckets, "bucket").where("slack >= plainest.own")
-    return _store(hopeful.selectExpr(*columns, f"{is_pivot} AS is_pivot"))
+    is_drawn = f"node IN (smallest.node, widest.node) OR {ticket} * size < {n_pivots}"
+    is_pivot = f"if(n_outside <= {n_pivots * _OUTSIDERS_PER_PIVOT}, root <> largest, {is_drawn})"
+    inside = lookup_join(members, buckets, ["bucket"], spread_by="node", max_table_rows=count)
+    hopeful = inside.where("reach >= smallest.n_shingles AND n_shingles <= widest.reach")
+    return hopeful.selectExpr(*columns, f"{is_pivot} AS is_pivot")
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
-    pivots = members.where("is_pivot").selectExpr("bucket", "node AS pivot", "root AS pivot_root")
-    met = members.join(pivots, "bucket")
-    return met.where("root <> pivot_root AND (pivot < node OR NOT is_pivot)").select("node", "pivot")
+    pivots = members.where("is_pivot").selectExpr("bucket", "struct(*) AS other")
+    return (
+        members.join(pivots, "bucket")
+        .where("root <> other.root AND (other.node < node OR NOT is_pivot)")
+        .where("n_shingles <= other.reach AND other.n_shingles <= reach")
+        .selectExpr("node", "other.node AS pivot")
+    )

@@ -31,12 +31,13 @@ def by_comparing_all_pairs(rows):
                     groups[member] = merged
     names = [min({rows[at][0] for at in group} - {None}, default=None) for group in groups]
     return Counter(
-        (doc_id, len(own), name, doc_id == name) for (doc_id, _), own, name in zip(rows, sets, names)
+        (row[0], len(own), name, row[0] == name) for row, own, name in zip(rows, sets, names)
     )
 
 
 def grouped(spark, rows):
-    return Counter(tuples(near_dedup.near_duplicate_groups(documents(spark, rows)).drop("text_hash")))
+    groups = near_dedup.near_duplicate_groups(documents(spark, rows))
+    return Counter(tuples(groups.drop("text_hash")))
 
 
 def test_the_threshold_is_inclusive_and_links_chain(spark):
@@ -86,6 +87,19 @@ def test_large_groups_take_few_comparisons(spark):
     assert sum(pairs.distinct().count() for pairs in listed) < 10 * len(rows)
 
 
+def test_a_crowd_of_ever_more_edited_copies_is_resolved_exactly_and_cheaply(spark):
+    rng, rows = random.Random(5), []
+    for doc_id in range(1200):
+        words = prose(0, 150)
+        for at in rng.sample(range(150), rng.randint(1, 12)):
+            words[at] = rng.choice(["the", "of", f"rare{doc_id}"])
+        rows.append((doc_id, " ".join(words)))
+    with patch.object(near_dedup, "_confirmed", wraps=near_dedup._confirmed) as confirmed:
+        assert grouped(spark, rows) == by_comparing_all_pairs(rows)
+    compared = sum(call.args[0].distinct().count() for call in confirmed.call_args_list)
+    assert compared < 50 * len(rows)
+
+
 def test_pruning_keeps_the_miss_probability_and_stops_distant_pairs(spark):
     minhash = MinHash(miss_probability=1e-4)
     missed = sum(
@@ -97,7 +111,8 @@ def test_pruning_keeps_the_miss_probability_and_stops_distant_pairs(spark):
     rows = [(size, sentence(1, 404), sentence(1, size + 4)) for size in (40, 160, 300, 400)]
     pairs = frame(spark, "size int, a string, b string", rows)
     signatures = (minhash.sketch(side)["signature"] for side in "ab")
-    assert tuples(pairs.where(minhash.may_be_linked(*signatures)).select("size")) == [(300,), (400,)]
+    survivors = pairs.where(minhash.may_be_linked(*signatures))
+    assert tuples(survivors.select("size")) == [(300,), (400,)]
 
 
 def test_one_whole_row_of_each_group_stays(spark):
