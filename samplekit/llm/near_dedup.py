@@ -59,10 +59,15 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row, with all its columns, of each group of near duplicates or repeated rows."""
     verdicts = near_duplicate_groups(docs, minhash).groupBy(*ROW_KEY)
-    exceptions = verdicts.agg(*named(n_kept="count_if(kept)")).where("n_kept <> 1")
+    exceptions, found = materialise_and_measure(
+        verdicts.agg(*named(n_kept="count_if(kept)")).where("n_kept <> 1"),
+        repeats="count_if(n_kept > 1)",
+    )
     marked = lookup_join(keyed(docs), exceptions, ROW_KEY, "left", spread_by="text", null_safe=True)
-    repeated = marked.where("n_kept > 1").dropDuplicates(ROW_KEY)
-    return marked.where("n_kept IS NULL").unionByName(repeated).select("row.*")
+    kept = marked.where("n_kept IS NULL")
+    if found["repeats"]:
+        kept = kept.unionByName(marked.where("n_kept > 1").dropDuplicates(ROW_KEY))
+    return kept.select("row.*")
 
 
 class _Roots(NamedTuple):
