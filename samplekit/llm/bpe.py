@@ -33,7 +33,7 @@ from samplekit.llm.arrays import (
 from samplekit.llm.chunks import SPLIT_PATTERN, chunks_of
 from samplekit.llm.corpus import texts
 
-BLOCK_BYTES = 12 * 2**20
+BLOCK_BYTES = 8 * 2**20
 
 _WORD_BYTES_AT_ONCE = 2**19
 _BLOCK_SCHEMA = """
