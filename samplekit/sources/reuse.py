@@ -8,6 +8,7 @@ may be shared today never use the folder.
 """
 
 import inspect
+import zlib
 from collections.abc import Callable
 from contextlib import suppress
 from functools import wraps
@@ -33,15 +34,16 @@ def reusable(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
         call = inspect.signature(build).bind(warehouse.unfocused(), *args, **kwargs)
         call.apply_defaults()
-        path = f"{folder}/{'_'.join([build.__name__, *map(str, call.args[1:])])}"
+        variant = (f"{zlib.crc32(path.encode()):08x}" for path in warehouse.stand_ins)
+        path = f"{folder}/{'_'.join([build.__name__, *map(str, call.args[1:]), *variant])}"
         table = StoredTable(warehouse.spark, path)
         if not table.exists:
             # Of two jobs that build the table at once, the slower takes the faster one's.
             with suppress(ConflictError):
-                table.replace(build(*call.args), notes={"sources": warehouse.origin})
+                table.replace(build(*call.args), notes={"sources": warehouse.data_dir})
             table = StoredTable(warehouse.spark, path)
-        if table.notes.get("sources") != warehouse.origin:
-            raise ConflictError(f"{path} was not built from {warehouse.origin}")
+        if table.notes.get("sources") != warehouse.data_dir:
+            raise ConflictError(f"{path} was not built from {warehouse.data_dir}")
         return warehouse.in_focus(table.read())
 
     return read_or_build

@@ -74,10 +74,9 @@ class Warehouse:
         self.is_live = False
 
     @property
-    def origin(self) -> str:
-        """Everything that this warehouse reads from."""
-        places = (self.data_dir, self.history_path, self.labels_path, self.monthly_path)
-        return ", ".join(filter(None, places))
+    def stand_ins(self) -> list[str]:
+        """The paths of the kept tables that are read in place of sources."""
+        return list(filter(None, (self.history_path, self.labels_path, self.monthly_path)))
 
     def read(self, table: str) -> DataFrame:
         """A source table. Its files are listed once, so every use sees the same rows."""
