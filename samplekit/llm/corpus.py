@@ -4,9 +4,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from samplekit.errors import SampleKitError
+from samplekit.functions.lottery import seeded_lottery
+from samplekit.functions.sql import named
 from samplekit.operators.joins import lookup_join
 from samplekit.sources.scratch import shared_folder
 
@@ -17,7 +18,6 @@ ROW_KEY = ["doc_id", "text_hash"]
 
 _ID = "bigint(doc_id) AS doc_id"
 _TEXT = "coalesce(text, '')"
-_SAMPLE_SLICES = 256
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -59,12 +59,13 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows_per_label: int) ->
     ``labels`` has ``doc_id`` and ``label``; rows that lack either are not used. The ids with the
     smallest hashes are taken, so the sample does not change with partitioning or retries.
     """
-    known = labels.selectExpr(_ID, "label").dropna().distinct()
-    ticketed = known.selectExpr("*", "xxhash64(doc_id) AS ticket")
-    # Ranking within slices first keeps a very common label from filling one task.
-    for group in (f"label, pmod(ticket, {_SAMPLE_SLICES})", "label"):
-        turn = F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY ticket, doc_id)")
-        ticketed = ticketed.withColumn("turn", turn).where(f"turn <= {rows_per_label:d}")
-    chosen = ticketed.select("doc_id", "label")
+    known, lottery = labels.selectExpr(_ID, "label").dropna(), seeded_lottery("doc_id", "training")
+    sizes = known.groupBy("label").agg(*named(size="count(*)"))
+    # Only ids that can come near the first places are shuffled, however common their label is.
+    entrants = lookup_join(known, sizes, ["label"], spread_by="doc_id")
+    finalists = entrants.where(f"{lottery.position} * size < {2 * rows_per_label + 50:d}")
+    queue = f"sort_array(collect_set(struct({lottery.ticket}, doc_id))).doc_id"
+    winners = finalists.groupBy("label").agg(*named(ids=f"slice({queue}, 1, {rows_per_label})"))
+    chosen = winners.selectExpr("explode(ids) AS doc_id", "label")
     sample = lookup_join(texts(docs), chosen, ["doc_id"], spread_by="text")
     return sample.select("text", "label").distinct()
