@@ -99,13 +99,12 @@ def write_warehouse(data_dir: Path, tables: Tables, n_files: int = 1) -> str:
 
 
 def query(data_dir: str, sql: str) -> pa.Table:
-    """Run SQL on DuckDB over the source tables."""
+    """Run SQL on DuckDB over the tables in a folder."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = str(path / "*.parquet" if path.is_dir() else path)
-            connection.read_parquet(files).create_view(table)
+            connection.read_parquet(files).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
