@@ -3,11 +3,9 @@
 import random
 from collections.abc import Sequence
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from samplekit.definitions import definition
 from tests.support import frame
 
 # Names that the operators use for their own working and result columns.
@@ -61,10 +59,3 @@ def documents(spark: SparkSession, rows: Sequence[tuple], n_partitions: int = 3)
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     found = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
     return list(zip(*found.to_pydict().values()))
-
-
-def defined(data_dir: str, name: str) -> list[dict]:
-    """The rows of a plain SQL definition over the documents."""
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        return connection.sql(definition(name)).to_arrow_table().to_pylist()

@@ -2,8 +2,8 @@ from collections import Counter
 
 from samplekit.llm import queries
 from samplekit.llm.line_dedup import drop_repeated_lines
-from tests.llm.corpora import ODD_ROWS, defined, documents
-from tests.support import assert_same_rows, records, tuples
+from tests.llm.corpora import ODD_ROWS, documents
+from tests.support import assert_same_rows, defined, records, tuples
 
 NOTICE = "All rights are reserved by nobody at all"
 
