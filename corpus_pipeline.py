@@ -4,14 +4,19 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of so
 works on all that the stage before it kept. All but the last return the columns of their input.
 Null and empty texts pass every filter and end as no tokens; long texts are processed whole; rows
 that repeat are reduced to one with the near duplicates; and no rows give no rows.
+
+Run it as ``spark-submit corpus_pipeline.py SOURCE_DIR OUTPUT_DIR``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from samplekit.llm import bpe, decontamination, line_dedup, near_dedup, queries, toxicity
 from samplekit.llm.corpus import read_table
 from samplekit.runs import Run
+from samplekit.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> D
             docs = output.publish(name, stage(spark, docs, sf_dir))
             output.record("stage_finished", stage=name, rows=docs.count())
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source_dir", help="folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source_dir, output_dir=arguments.output_dir)

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from samplekit.functions.sql import total
 from samplekit.llm.arrays import bounded_texts, offsets_of, plain_words, run_hashes
@@ -28,13 +29,15 @@ _TERM_WORDS = 3
 _RUN_WORDS = 4
 _TEXT_BYTES_AT_ONCE = 4 * 2**20
 
-_LEAK_FIELDS = {
-    "item_id": ("bigint", pa.int64()),
-    "bm25": ("double", pa.float64()),
-    "matched_words": ("bigint", pa.int64()),
-    "question_overlap": ("double", pa.float64()),
-    "answer_overlap": ("double", pa.float64()),
-}
+_LEAK = pa.struct(
+    {
+        "item_id": pa.int64(),
+        "bm25": pa.float64(),
+        "matched_words": pa.int64(),
+        "question_overlap": pa.float64(),
+        "answer_overlap": pa.float64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -114,13 +117,11 @@ def _portions(items: DataFrame, rules: LeakRules) -> list[DataFrame]:
 
 def _leaks(text: str, portion: DataFrame, rules: LeakRules) -> Column:
     detector = _Detector(portion.toArrow(), rules)
-    fields = ", ".join(f"{name}: {kinds[0]}" for name, kinds in _LEAK_FIELDS.items())
-    result = pa.list_(pa.struct({name: kinds[1] for name, kinds in _LEAK_FIELDS.items()}))
 
-    @F.arrow_udf(f"array<struct<{fields}>>")
+    @F.arrow_udf(from_arrow_type(pa.list_(_LEAK)))
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for some in bounded_texts(batches, _TEXT_BYTES_AT_ONCE):
-            yield pa.array(detector.leaks(some), result)
+            yield pa.array(detector.leaks(some), pa.list_(_LEAK))
 
     return leaks(text)
 
@@ -155,10 +156,9 @@ class _Detector:
         retrieved = defaultdict(list)
         for passage, item, score in self._index.search(passages, np.tile(lists, 2)):
             owner = first_passages.searchsorted(passage, "right") - 1
-            onward = hashes[offsets[owner] : offsets[owner + 1]][
-                (passage - first_passages[owner]) * stride :
-            ]
-            retrieved[owner, item].append((score, onward[: 2 * stride + _TERM_WORDS - 1]))
+            start = offsets[owner] + (passage - first_passages[owner]) * stride
+            end = min(start + 2 * stride + _TERM_WORDS - 1, offsets[owner + 1])
+            retrieved[owner, item].append((score, hashes[start:end]))
 
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         for (owner, item), hits in retrieved.items():
