@@ -48,6 +48,8 @@ def partner_score_export(
         income_train_and_score(spark, data_dir, output_dir=f"{run.folder.path}/scoring")
     scores = StoredTable(spark, scores_path or f"{run.folder.path}/scoring/scores")
     predictions, made = scores.read().select("msisdn", "predicted_income"), scores.notes
+    if not made.get("promoted", True):
+        run.record("model_failed_validation", warn=True, model_version=made["model_version"])
     trust = model_applicability_report(
         spark,
         data_dir,

@@ -42,8 +42,7 @@ def source_intake(
     warehouse = Warehouse(spark, data_dir).checked(list(SNAPSHOT_DATES))
 
     def take_in(source: str) -> DataFrame:
-        wanted = is_between(SNAPSHOT_DATES[source], only_date, only_date)
-        return _store_by_outcome(run, source, warehouse.read(source).where(wanted))
+        return _store_by_outcome(run, source, warehouse.read(source), only_date)
 
     facts = named(
         n_loaded="count_if(outcome = 'loaded')",
@@ -52,15 +51,17 @@ def source_intake(
     )
     counts = union_all(in_parallel(spark, take_in, SNAPSHOT_DATES)).groupBy(*_COUNT_KEY).agg(*facts)
     if (earlier := run.table("counts")).exists:
-        counts = counts.unionByName(earlier.read().join(counts, _COUNT_KEY, "left_anti"))
+        others = earlier.read().where(f"snapshot_date IS DISTINCT FROM {literal(only_date)}")
+        counts = counts.unionByName(others.join(counts, _COUNT_KEY, "left_anti"))
     stored = run.publish("counts", counts)
     run.record("loaded", sources=list(SNAPSHOT_DATES), only_date=only_date)
     return stored
 
 
-def _store_by_outcome(run: Run, source: str, rows: DataFrame) -> DataFrame:
+def _store_by_outcome(run: Run, source: str, rows: DataFrame, only_date: date | None) -> DataFrame:
     """Write the rows once and hand each outcome's files to its table; return the stored numbers."""
     day, incoming = SNAPSHOT_DATES[source], f"incoming/{run.run_id}/{source}"
+    rows = rows.where(is_between(day, only_date, only_date))
     sorted_out = rows.selectExpr("*", _OUTCOME).hint("rebalance", "outcome", day)
     sorted_out.write.parquet(f"{run.folder.path}/{incoming}", partitionBy=["outcome", day])
     found = {name: run.folder.names_in(f"{incoming}/outcome={name}") for name in _OUTCOMES}
@@ -73,7 +74,8 @@ def _store_by_outcome(run: Run, source: str, rows: DataFrame) -> DataFrame:
 
         table = run.table(f"{outcome}/{source}", partition_by=day)
         labels = named(source_table=literal(source), snapshot_date=day, outcome=literal(outcome))
-        return table.adopt_partitions(rows, place, days).select(*labels, "msisdn")
+        stored = table.adopt_partitions(rows, place, [only_date] if only_date else days)
+        return stored.select(*labels, "msisdn")
 
     return union_all(in_parallel(run.spark, hand_over, _OUTCOMES))
 

@@ -45,7 +45,7 @@ def test_intake_keeps_every_value_of_every_row(spark, odd_dir, out):
     assert sorted(map(repr, loaded + quarantined)) == sorted(map(repr, records(original)))
 
 
-def test_reloading_a_date_replaces_only_that_date(spark, tmp_path, out):
+def test_reloading_a_date_replaces_only_that_date(spark, empty_dir, tmp_path, out):
     first, second = date(2026, 3, 1), date(2026, 3, 2)
     rows = [(first, "6281400000001", NIK), (first, None, NIK), (second, "0814", NIK)]
     source_intake(spark, write_warehouse(tmp_path / "a", {"identity_a": rows}), output_dir=out)
@@ -53,6 +53,9 @@ def test_reloading_a_date_replaces_only_that_date(spark, tmp_path, out):
     data_dir = write_warehouse(tmp_path / "b", {"identity_a": repaired})
     counts = source_intake(spark, data_dir, only_date=first, output_dir=out)
     assert tuples(counts) == [("identity_a", first, 3, 0, 2), ("identity_a", second, 0, 1, 0)]
+    counts = source_intake(spark, empty_dir, only_date=second, output_dir=out)
+    assert tuples(counts) == [("identity_a", first, 3, 0, 2)]
+    assert StoredTable(spark, f"{out}/quarantine/identity_a").read().count() == 0
 
 
 def test_intake_reads_each_source_row_once(spark, odd_dir, monkeypatch):
