@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from samplekit.functions.lottery import seeded_lottery
 from samplekit.functions.sql import named
 from samplekit.llm.corpus import ROW_KEY, keyed
 from samplekit.llm.minhash import MinHash
@@ -74,12 +75,12 @@ class _Roots(NamedTuple):
     """Each linked ``node`` with the ``root`` of its component, and how many there are."""
 
     links: DataFrame
-    count: int
+    size: int
 
     def attach(self, rows: DataFrame) -> DataFrame:
         rows = rows.drop("root")
         rooted = lookup_join(
-            rows, self.links, ["node"], "left", spread_by="node", max_table_rows=self.count
+            rows, self.links, ["node"], "left", spread_by="node", max_table_rows=self.size
         )
         return rooted.withColumn("root", F.coalesce("root", "node"))
 
@@ -147,7 +148,7 @@ def _confirmed(pairs: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataF
 
 def _join_up(links: DataFrame, earlier: _Roots | None = None) -> _Roots:
     links, count = _store(links.union(earlier.links) if earlier else links)
-    if earlier and count == earlier.count:
+    if earlier and count == earlier.size:
         return earlier
     stars = connected_components(links, "node", "pivot")
     return _Roots(stars, stars.count())
@@ -204,7 +205,7 @@ def _open_buckets(members: DataFrame, n_pivots: int) -> DataFrame | None:
     buckets, count = _store(buckets.where("n_outside > 0"))
     if not count:
         return None
-    ticket = "shiftrightunsigned(xxhash64(node), 11) / pow(2, 53)"
+    ticket = seeded_lottery("node", "pivots").position
     is_drawn = f"node IN (smallest.node, widest.node) OR {ticket} * size < {n_pivots}"
     is_pivot = f"if(n_outside <= {n_pivots * _OUTSIDERS_PER_PIVOT}, root <> largest, {is_drawn})"
     inside = lookup_join(members, buckets, ["bucket"], spread_by="node", max_table_rows=count)
