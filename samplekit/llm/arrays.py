@@ -80,6 +80,12 @@ def bounded_texts(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Ar
     for texts in batches:
         for part in even_slices(byte_lengths(texts), max_bytes):
             yield texts[part].fill_null("")
+        release_memory()
+
+
+def release_memory() -> None:
+    """Return Arrow's freed memory, which a reused worker would otherwise keep for good."""
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -29,13 +29,14 @@ from samplekit.llm.arrays import (
     even_slices,
     lists,
     offsets_of,
+    release_memory,
 )
 from samplekit.llm.chunks import SPLIT_PATTERN, chunks_of
 from samplekit.llm.corpus import texts
 
 BLOCK_BYTES = 8 * 2**20
 
-_WORD_BYTES_AT_ONCE = 2**19
+_WORD_BYTES_AT_ONCE = 2**18
 _BLOCK_SCHEMA = """
     docs array<struct<doc_id: bigint, words: array<int>>>,
     words array<struct<bytes: array<smallint>, ranks: array<int>>>
@@ -92,6 +93,7 @@ def encode(
         for batch in batches:
             for part in even_slices(byte_lengths(batch["text"]), block_bytes):
                 yield _block(batch[part], pattern, finder)
+                release_memory()
 
     def documents(encoded: Column) -> Column:
         def document(doc: Column) -> Column:

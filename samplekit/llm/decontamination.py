@@ -27,7 +27,7 @@ from samplekit.sources.scratch import materialise
 
 _TERM_WORDS = 3
 _RUN_WORDS = 4
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
 
 _LEAK = pa.struct(
     {

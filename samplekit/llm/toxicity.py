@@ -10,8 +10,7 @@ dictionary learns only from those windows that set toxic documents apart.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import asdict, dataclass, replace
 from itertools import product
 from typing import NamedTuple
 
@@ -22,15 +21,26 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from samplekit.llm.arrays import Words, as_bytes, bounded_texts, distinct_sorted, plain_words
+from samplekit.llm.arrays import (
+    Words,
+    as_bytes,
+    bounded_texts,
+    distinct_sorted,
+    plain_words,
+    release_memory,
+)
 from samplekit.llm.corpus import training_sample
 
 REJECT_FROM = 0.3
 
-_TEXT_BYTES_AT_ONCE = 6 * 2**20
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
 _DICTIONARY_BYTES = 128 * 2**10
 _WINDOWS_PER_DICTIONARY = 8000
 _FOLDS = 5
+_MODEL_SCHEMA = """
+    toxic_dictionary binary, ordinary_dictionary binary, max_length bigint, min_saving bigint,
+    weights array<double>
+"""
 
 # With few labels, the weights stay near these: toxicity is rare, and every flag speaks for it.
 _PRIOR_WEIGHTS = np.array([-3.0, 1, 1, 1, 1])
@@ -87,29 +97,52 @@ def fit(
     with dictionaries that did not see it. Null labels are ignored and copies count once. Without
     examples of both kinds, as on empty tables, every text scores 0.
     """
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (arrived := list(batches)) and (model := _fit_sample(pa.concat_batches(arrived))):
+            yield pa.RecordBatch.from_pylist([asdict(model)])
+        release_memory()
+
     marks = labels.selectExpr("doc_id", "toxic <> 0 AS label")
     sample = training_sample(docs, marks, rows_per_label)
-    sample = sample.where(f"octet_length(text) <= {max_bytes:d}").toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("text", "ascending")])
-    is_toxic = sample["label"].to_numpy()
-    if is_toxic.all() or not is_toxic.any():
+    # One task trains on the bounded sample, and only the model comes back.
+    gathered = sample.where(f"octet_length(text) <= {max_bytes:d}").repartition(1)
+    if not (trained := gathered.mapInArrow(train, _MODEL_SCHEMA).collect()):
         return ToxicityModel(b"", b"")
+    *dictionaries, max_length, min_saving, weights = trained[0]
+    return ToxicityModel(*map(bytes, dictionaries), max_length, min_saving, tuple(weights))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = REJECT_FROM) -> DataFrame:
+    """The rows, with all their columns, that score below the threshold. Nothing is shuffled."""
+    return docs.where(model.score("text") < threshold)
 
-    words = plain_words(sample["text"].combine_chunks())
+
+def _fit_sample(sample: pa.RecordBatch) -> ToxicityModel | None:
+    sample = sample.sort_by([("label", "ascending"), ("text", "ascending")])
+    is_toxic = sample["label"].to_numpy(zero_copy_only=False)
+    if is_toxic.all() or not is_toxic.any():
+        return None
+    words = _words_in_slices(sample["text"])
     teacher, folds = _Teacher(words, is_toxic), np.arange(len(sample)) % _FOLDS
-    model = teacher.train(np.ones(len(sample), bool))
     measured = []
     for fold in range(_FOLDS):
         held = (folds == fold)[words.owners]
         used, codes = np.unique(words.codes[held], return_inverse=True)
         unseen = Words(words.distinct.take(used), codes, words.owners[held])
         measured.append(_measure(teacher.train(folds != fold), unseen, len(sample), _LENGTHS[-1]))
-    return _calibrate(model, measured, is_toxic)
+    return _calibrate(teacher.train(np.ones(len(sample), bool)), measured, is_toxic)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = REJECT_FROM) -> DataFrame:
-    """The rows, with all their columns, that score below the threshold. Nothing is shuffled."""
-    return docs.where(model.score("text") < threshold)
+def _words_in_slices(texts: pa.Array) -> Words:
+    """The plain words of many texts, found with little working memory."""
+    parts, counts = [], []
+    for some in bounded_texts([texts], _TEXT_BYTES_AT_ONCE):
+        words = plain_words(some)
+        parts.append(pa.DictionaryArray.from_arrays(words.codes, words.distinct))
+        counts.extend(np.diff(words.offsets(len(some))))
+    whole = pa.chunked_array(parts).unify_dictionaries().combine_chunks()
+    return Words(whole.dictionary, whole.indices.to_numpy(), np.repeat(range(len(texts)), counts))
 
 
 class _Windows(NamedTuple):
@@ -174,10 +207,14 @@ class _Teacher:
         self._distinct, self._is_toxic = words.distinct, is_toxic
         self._owners, self._codes = _distinct_pairs(words.owners, words.codes)
         ended = pc.binary_join_element_wise(words.distinct, " ", "")
-        stems = [pc.utf8_slice_codeunits(ended, 0, length) for length in _STEM_LENGTHS]
-        numbered = pa.concat_arrays(stems).dictionary_encode()
-        self._stems = numbered.indices.to_numpy().reshape(len(stems), -1)
-        self._n_stems = len(numbered.dictionary)
+        uses, self._n_stems = self._word_counts(is_toxic), 1
+        # Row by row, each word's stem of one length. All that are too rare share the number 0.
+        self._stems = np.zeros((len(_STEM_LENGTHS), len(ended)), np.int32)
+        for row, length in zip(self._stems, _STEM_LENGTHS):
+            stems = pc.utf8_slice_codeunits(ended, 0, length).dictionary_encode().indices.to_numpy()
+            is_frequent = np.bincount(stems, uses) >= _MIN_USES
+            row[:] = (is_frequent * (self._n_stems - 1 + is_frequent.cumsum()))[stems]
+            self._n_stems += is_frequent.sum()
 
     def train(self, used: np.ndarray) -> ToxicityModel:
         toxic, ordinary = used & self._is_toxic, used & ~self._is_toxic
@@ -208,7 +245,7 @@ class _Teacher:
 
     def _stem_counts(self, documents: np.ndarray) -> np.ndarray:
         uses = self._word_counts(documents)
-        return reduce(np.maximum, (np.bincount(row, uses, self._n_stems) for row in self._stems))
+        return sum(np.bincount(row, uses * (row > 0), self._n_stems) for row in self._stems)
 
     def _dictionary(self, counts: np.ndarray) -> bytes:
         commonest = np.argsort(counts, kind="stable")[-_WINDOWS_PER_DICTIONARY:]
