@@ -7,28 +7,28 @@ files, stripes and row groups by their metadata alone.
 
 import json
 import os
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import count, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from samplekit.functions.sql import total
-from samplekit.llm.arrays import bounded_texts, lists, offsets_of
+from samplekit.llm.arrays import bounded_texts, byte_lengths, content_of, lists, offsets_of
 from samplekit.llm.chunks import chunks_of, safe_cuts
 from samplekit.llm.corpus import texts
 from samplekit.operators.rows import measure
 
 SCHEMA = "doc_id bigint, n_tokens bigint, ids array<int>"
 
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
 _MAX_REMEMBERED_IDS = 5_000_000
 _CHUNKS_PER_CALL = 256
 _ID_LISTS = pa.list_(pa.int32())
@@ -145,23 +145,31 @@ class _ChunkEncoder(_Encoder):
         if len(self._ids.values) > _MAX_REMEMBERED_IDS:
             self._forget()
         chunks = chunks_of(some)
-        distinct = chunks.distinct.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.__getitem__, distinct), np.int64, len(distinct))
-        if new := distinct[places >= len(self._ids)].tolist():
+        places = self._places_of(chunks.distinct)
+        if len(new := chunks.distinct.filter(places < 0)):
+            places[places < 0] = len(self._known) + np.arange(len(new))
+            self._known = pa.concat_arrays([self._known, new])
             self._ids = pa.concat_arrays([self._ids, self._encode_chunks(new)])
         return chunks.expand(self._ids.take(places))
 
     def _forget(self) -> None:
-        self._places: dict[bytes, int] = defaultdict(count().__next__)
+        # Arrays hold the chunks in a fraction of the memory that a dictionary would take.
+        self._known = pa.array([], pa.large_binary())
         self._ids = pa.array([], _ID_LISTS)
 
-    def _encode_chunks(self, chunks: list[bytes]) -> pa.ListArray:
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Each chunk's number among the known ones, or -1. Only the batch gets a hash table."""
+        met_as = pc.index_in(self._known, distinct)
+        places = np.full(len(distinct), -1)
+        places[met_as.drop_null().to_numpy()] = pc.indices_nonzero(met_as.is_valid())
+        return places
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """Encode many chunks per call, joined at safe cuts, and part the ids by their lengths."""
-        joined = b"".join(chunks)
-        starts = offsets_of(list(map(len, chunks)))
-        may_join = safe_cuts(np.frombuffer(joined, np.uint8))[starts]
+        content, starts = content_of(chunks), offsets_of(byte_lengths(chunks))
+        may_join = safe_cuts(content)[starts]
         may_join[:-1] &= np.diff(starts) > 1
         may_join[::_CHUNKS_PER_CALL] = False
-        calls = [joined[start:end] for start, end in pairwise(starts[~may_join].tolist())]
+        calls = [content[start:end].tobytes() for start, end in pairwise(starts[~may_join])]
         ids = super().encode(pa.array(calls, pa.large_string())).values.to_numpy()
         return lists(np.searchsorted(offsets_of(self._token_bytes[ids]), starts), ids)

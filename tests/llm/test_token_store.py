@@ -4,11 +4,12 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
 
-from samplekit.llm import queries
+from samplekit.llm import queries, token_store
 from samplekit.llm.corpus import tokenizer_file
 from samplekit.llm.token_store import read_tokens, write_tokens
 from tests.llm.corpora import ODD_ROWS, documents, scrambled_rows, sentence, stored_rows
@@ -43,6 +44,18 @@ def test_odd_texts_read_back_as_the_tokenizer_encodes_them_whole(spark, out, nam
     assert Counter((doc_id, tuple(ids)) for doc_id, _, ids in stored) == expected
 
 
+@pytest.mark.parametrize("remembered_ids", [0, 1000, 10**6])
+def test_ids_do_not_depend_on_what_earlier_batches_left_known(
+    monkeypatch, tokenizer_path, remembered_ids
+):
+    monkeypatch.setattr(token_store, "_MAX_REMEMBERED_IDS", remembered_ids)
+    encoder = token_store._ChunkEncoder(Path(tokenizer_path).read_text(encoding="utf-8"))
+    rows = [(0, "")] * 50 + scrambled_rows(500) * 2 + [(n, sentence(n, 20)) for n in range(200)]
+    batches = (pa.array(text for _, text in rows[at : at + 50]) for at in range(0, len(rows), 50))
+    found = [(*ids, 2) for batch in batches for ids in encoder.encode(batch).to_pylist()]
+    assert found == [ids for _, ids in encoded_whole(tokenizer_path, rows)]
+
+
 def test_a_tokenizer_file_cannot_truncate(spark, tmp_path, out, tokenizer_path):
     definition = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
     definition["truncation"] = {"max_length": 3, "strategy": "LongestFirst", "stride": 0}
