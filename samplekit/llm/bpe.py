@@ -7,6 +7,9 @@ An Arrow step prepares the work: it finds the distinct words of a block of docum
 the ranks of the pieces that occur in it, since no other merge could change it. Spark then folds
 each of those words once and puts the documents together. Nothing is shuffled, whereas taking
 distinct words across the corpus would send every word to a join and back.
+
+A fold costs a word's length times its merges. Words are therefore parted wherever two bytes meet
+that no piece holds side by side: no merge crosses such a seam, so the ids stay the same.
 """
 
 import base64
@@ -31,7 +34,7 @@ from samplekit.llm.arrays import (
     offsets_of,
     release_memory,
 )
-from samplekit.llm.chunks import SPLIT_PATTERN, chunks_of
+from samplekit.llm.chunks import SPLIT_PATTERN, chunks_of, safe_cuts
 from samplekit.llm.corpus import texts
 
 BLOCK_BYTES = 8 * 2**20
@@ -154,6 +157,14 @@ class _PieceFinder:
         self._edges = pa.array(list(nodes), pa.int64())
         self._ranks = np.full(len(nodes), -1, np.int32)
         self._ranks[list(ends)] = list(ends.values())
+        joined = {left * 256 + right for piece in pieces for left, right in pairwise(piece)}
+        self._is_seam = ~np.isin(np.arange(256 * 256), list(joined)).reshape(256, 256)
+
+    def seams(self, content: np.ndarray) -> np.ndarray:
+        """For each position, and the end, whether the bytes around it can never be merged."""
+        is_seam = np.ones(len(content) + 1, bool)
+        is_seam[1:-1] = self._is_seam[content[:-1], content[1:]]
+        return is_seam
 
     def describe(self, words: pa.Array) -> pa.StructArray:
         """The ``bytes`` of each word, and the ascending ``ranks`` of the merges spelled in it."""
@@ -177,14 +188,15 @@ class _PieceFinder:
 
 def _block(batch: pa.RecordBatch, pattern: str, finder: _PieceFinder) -> pa.RecordBatch:
     """One row with the distinct words of these documents, and each document as word numbers."""
-    chunks = chunks_of(batch["text"], cut=pattern == SPLIT_PATTERN)
+    chunks = chunks_of(batch["text"], safe_cuts if pattern == SPLIT_PATTERN else None)
     split = map(regex.compile(pattern).findall, chunks.distinct.cast(pa.string()).to_numpy(False))
     matches = pa.array(split, pa.list_(pa.string()), size=len(chunks.distinct))
-    words = matches.values.dictionary_encode()
-    numbered = chunks.expand(pa.ListArray.from_arrays(matches.offsets, words.indices))
+    words, of_match = chunks_of(matches.values, finder.seams)
+    of_chunk = pa.ListArray.from_arrays(of_match.offsets.take(matches.offsets), of_match.values)
+    numbered = chunks.expand(of_chunk)
     docs = pa.StructArray.from_arrays([batch["doc_id"], numbered], ["doc_id", "words"])
-    parts = even_slices(byte_lengths(words.dictionary), _WORD_BYTES_AT_ONCE) or [slice(0)]
-    described = pa.concat_arrays([finder.describe(words.dictionary[part]) for part in parts])
+    parts = even_slices(byte_lengths(words), _WORD_BYTES_AT_ONCE) or [slice(0)]
+    described = pa.concat_arrays([finder.describe(words[part]) for part in parts])
     return pa.record_batch(
         {"docs": lists([0, len(docs)], docs), "words": lists([0, len(described)], described)}
     )

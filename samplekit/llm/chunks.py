@@ -4,6 +4,7 @@ The usual split pattern always starts a match at a space that a visible characte
 looks back. Cutting there changes no token, so costly work is needed only once per distinct chunk.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -38,10 +39,12 @@ def safe_cuts(content: np.ndarray) -> np.ndarray:
     return is_cut
 
 
-def chunks_of(texts: pa.Array, *, cut: bool = True) -> Chunks:
-    """Number the distinct chunks of texts. Without ``cut``, each text is one chunk."""
+def chunks_of(
+    texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray] | None = safe_cuts
+) -> Chunks:
+    """Number the distinct chunks of texts. Without ``find_cuts``, each text is one chunk."""
     content, text_starts = content_of(texts), offsets_of(byte_lengths(texts))
-    is_cut = safe_cuts(content) if cut else np.zeros(len(content) + 1, bool)
+    is_cut = find_cuts(content) if find_cuts else np.zeros(len(content) + 1, bool)
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]

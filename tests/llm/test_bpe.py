@@ -1,5 +1,7 @@
+import random
 from collections import Counter
 from hashlib import sha256
+from string import ascii_letters
 
 import pytest
 import tiktoken
@@ -33,6 +35,13 @@ def test_odd_texts_encode_as_in_tiktoken_and_decode_exactly(spark, name):
     )
 
 
+def test_one_word_of_a_million_letters_encodes_as_in_tiktoken(spark):
+    vocabulary = queries.vocabulary()
+    word = "".join(random.Random(0).choices(ascii_letters, k=1_000_000))
+    ((_, ids),) = tuples(encode(documents(spark, [(1, word)]), vocabulary))
+    assert ids == library_encoding(vocabulary).encode_ordinary(word)
+
+
 def test_lower_ranks_merge_first_and_ties_go_left(spark):
     docs = documents(spark, [(1, "abc"), (2, "aaa"), (3, "aab"), (4, "a a")])
     found = [ids for _, ids in tuples(encode(docs, TOY))]
