@@ -11,6 +11,10 @@ _PARTS = literal(
 _DOMAIN = literal(r"([^.]+(?:\.(?:ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}|\.[^.]+)?)$")
 # Query parameters that track a visitor and do not change the page.
 _TRACKING = literal(r"^(?i)(utm_\w+|fbclid|gclid|msclkid)(=|$)|^$")
+# The escapes of letters, digits and "-._~", which mean the same unescaped.
+_NEEDLESS_ESCAPE = literal(r"^(?i)%(2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)")
+_ESCAPE = literal(r"^(?i)%[0-9a-f]{2}")
+_FINAL_DOTS = literal(r"/\.\.?$")
 
 
 def host_of(url: str) -> str:
@@ -27,15 +31,37 @@ def canonical_url(url: str) -> str:
     """One spelling for all addresses of a resource; null if the address has no host.
 
     It leaves out the scheme, user name, ``www.``, a default port, the fragment and tracking
-    parameters, and sorts the other parameters. The path keeps its case.
+    parameters, and sorts the other parameters. The path keeps its case. Percent escapes and the
+    segments ``.`` and ``..`` are normalised as in RFC 3986.
     """
     host = rf"regexp_replace({host_of(url)}, '^www\\.', '')"
     scheme_and_port = f"concat(lower({_part(url, 1)}), ':', {_part(url, 3)})"
     port = f"regexp_replace({scheme_and_port}, '^(http:80$|https:443$|[^:]*:$|[^:]*)', '')"
-    path = f"coalesce(nullif(trim({_part(url, 4)}), ''), '/')"
-    parameters = f"filter(split(trim({_part(url, 5)}), '&'), pair -> pair NOT RLIKE {_TRACKING})"
+    path, pairs = (_with_plain_escapes(f"trim({_part(url, number)})") for number in (4, 5))
+    parameters = f"filter(split({pairs}, '&'), pair -> pair NOT RLIKE {_TRACKING})"
     query = f"coalesce('?' || nullif(array_join(sort_array({parameters}), '&'), ''), '')"
-    return f"concat({host}, {port}, {path}, {query})"
+    return f"concat({host}, {port}, {_without_dot_segments(path)}, {query})"
+
+
+def _with_plain_escapes(text: str) -> str:
+    """Needless escapes decoded, and the others in upper case."""
+    start = f"""CASE
+        WHEN piece RLIKE {_NEEDLESS_ESCAPE} THEN string(unhex(substr(piece, 2, 2)))
+        WHEN piece RLIKE {_ESCAPE} THEN upper(left(piece, 3))
+        ELSE left(piece, 3)
+    END"""
+    pieces = f"transform(split({text}, '(?=%)'), piece -> {start} || substr(piece, 4))"
+    return f"array_join({pieces}, '')"
+
+
+def _without_dot_segments(path: str) -> str:
+    """The path from the root, which ``..`` cannot leave."""
+    relative = f"regexp_replace(regexp_replace({path}, {_FINAL_DOTS}, '$0/'), '^/', '')"
+    return f"""aggregate(split({relative}, '/'), '', (walked, segment) -> CASE segment
+        WHEN '.' THEN walked
+        WHEN '..' THEN regexp_replace(walked, '/[^/]*$', '')
+        ELSE walked || '/' || segment
+    END)"""
 
 
 def _part(url: str, number: int) -> str:
