@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from samplekit.functions.sql import first_match, is_in, named
 from samplekit.llm.ordering import EARLIER_ROWS, in_ranges
 from samplekit.llm.urls import canonical_url
+from samplekit.operators.joins import lookup_join
 from samplekit.sources.scratch import materialise
 
 # Headers that describe the stored payload or one connection. A 304 may not replace them.
@@ -103,14 +104,20 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def with_payloads(revisits: DataFrame, records: DataFrame) -> DataFrame:
-    """Add each resolved revisit's ``payload``; it is null for the others."""
+    """Add each resolved revisit's ``payload``; it is null for the others.
+
+    A payload that many responses or revisits share is spread over tasks, as are those without one.
+    """
+    digest = ["payload_sha256"]
     payloads = records.where(_IS_FULL).selectExpr(
-        f"sha2({_PAYLOAD}, 256) AS payload_sha256", f"{_PAYLOAD} AS payload"
+        "record_id", f"sha2({_PAYLOAD}, 256) AS payload_sha256", f"{_PAYLOAD} AS payload"
     )
-    wanted = payloads.join(revisits.select("payload_sha256").distinct(), "payload_sha256")
-    # Once both sides are plain shuffles, adaptive execution splits a much revisited payload.
-    stored = materialise(wanted.dropDuplicates(["payload_sha256"]))
-    return revisits.join(stored, "payload_sha256", "left").select(*revisits.columns, "payload")
+    revisits = materialise(revisits)
+    needed = revisits.select(*digest).distinct()
+    wanted = lookup_join(payloads, needed, digest, "left_semi", spread_by="record_id")
+    distinct = wanted.drop("record_id").dropDuplicates(digest)
+    restored = lookup_join(revisits, distinct, digest, "left", spread_by="record_id")
+    return restored.select(*revisits.columns, "payload")
 
 
 def _header(headers: str, name: str) -> str:
