@@ -152,3 +152,12 @@ def test_an_address_that_spans_many_partitions(spark):
 
 def test_no_rows(spark):
     assert tuples(resolve_revisits(parsed(spark, []))) == []
+
+
+def test_a_much_shared_payload_is_restored_without_a_broadcast(spark, as_if_large):
+    bodies = {n: b"shared" if n % 2 else b"page %d" % n for n in range(120)}
+    contents = [response(f"r{n}", f"http://x.test/{n}", 1, DATE, body=bodies[n]) for n in bodies]
+    contents += [revisit(n, f"http://x.test/{n}", 2, DATE) for n in range(160)]
+    archive = parsed(spark, contents)
+    found = with_payloads(resolve_revisits(archive), archive).select("record_id", "payload")
+    assert tuples(found) == sorted((str(n), bodies.get(n)) for n in range(160))
