Shuffle only suspect rows in source_key_precheck

Symptom: source_key_precheck shuffled about four times the size of its input.
Evidence: every row was shuffled whole (91 MB) and again by key (33 MB), although only rows that share a key need comparing.
Fix: count key hashes first, fold the repeated ones into a sieve of bounded size, and compare in full only the rows it catches; the rest are counted before the shuffle. Counts stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 368 -> 301 s, shuffle 1.29 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.47 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 997 -> 700 s, shuffle 7.72 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 2.84 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 1 GB of input CPU 325 -> 279 s, shuffle 1.29 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.47 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -3,8 +3,13 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from samplekit.functions.sql import literal, named, one_row_each, stacked, total
+from samplekit.operators.copies import id_block, id_masks, is_in_mask
+
+# At 64 buckets a row, the sieve of repeated keys never exceeds 500,000 rows of two numbers.
+_KEY_BUCKETS = 32_000_000
 
 
 def value_counts(
@@ -53,19 +58,52 @@ def key_uniqueness(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     A repeated key is conflicting if its rows are not all copies of each other. Rows with a null in
     the key are counted apart.
+
+    Only rows whose key may be repeated are shuffled and compared. Finding them takes a pass over
+    the key columns, so ``rows`` should be little more than a scan.
     """
+    has_null = "(" + " OR ".join(f"{column} IS NULL" for column in key) + ")"
+    # The other rows need only be counted. Blanked, they fall into two groups before the shuffle.
+    blanked = _with_suspects(rows, key).selectExpr(
+        "_suspect",
+        f"{has_null} AS _null_key",
+        *(f"if(_suspect, `{column}`, NULL) AS `{column}`" for column in rows.columns),
+    )
     keys = (
-        rows.groupBy(*rows.columns)
+        blanked.groupBy(*blanked.columns)
         .agg(*named(copies="count(*)"))
-        .groupBy(*key)
+        .groupBy("_suspect", "_null_key", *key)
         .agg(*named(copies="sum(copies)", variants="count(*)"))
     )
-    has_null = "(" + " OR ".join(f"{column} IS NULL" for column in key) + ")"
     counts = named(
         n_rows=total("copies"),
-        n_null_key=total("copies", has_null),
-        n_keys=f"count_if(NOT {has_null})",
-        n_repeated_keys=f"count_if(NOT {has_null} AND copies > 1)",
-        n_conflicting_keys=f"count_if(NOT {has_null} AND variants > 1)",
+        n_null_key=total("copies", "_null_key"),
+        n_keys=total("if(_suspect, 1, copies)", "NOT _null_key"),
+        n_repeated_keys="count_if(_suspect AND copies > 1)",
+        n_conflicting_keys="count_if(_suspect AND variants > 1)",
     )
     return keys.agg(*counts).selectExpr("*", "n_rows = n_keys AS passed")
+
+
+def _with_suspects(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``_suspect``, which is false only if the row's key has a null or occurs just once.
+
+    The key hashes that occur more than once are folded into a sieve of bounded size. A false alarm
+    costs a shuffled row and never changes a count.
+    """
+    is_whole = " AND ".join(f"{column} IS NOT NULL" for column in key)
+    key_hash = f"xxhash64({', '.join(key)})"
+    repeated = (
+        rows.where(is_whole)
+        .groupBy(*named(key_hash=key_hash))
+        .agg(*named(copies="count(*)"))
+        .where("copies > 1")
+    )
+    masks = id_masks(repeated, f"pmod(key_hash, {_KEY_BUCKETS})")
+    sieve = masks.selectExpr("block AS _block", "seen AS _buckets")
+    bucket = f"pmod({key_hash}, {_KEY_BUCKETS})"
+    return (
+        rows.join(F.broadcast(sieve), F.expr(f"{id_block(bucket)} = _block"), "left")
+        .withColumn("_suspect", F.expr(f"{is_whole} AND {is_in_mask(bucket, '_buckets')}"))
+        .drop(*sieve.columns)
+    )

@@ -10,6 +10,7 @@ import pytest
 
 from samplekit import limits
 from samplekit.errors import SampleKitError
+from samplekit.operators import profiles
 from samplekit.operators import rows as row_operators
 from samplekit.operators.components import connected_components
 from samplekit.operators.copies import drop_copies, id_masks
@@ -51,6 +52,26 @@ def test_masks_name_doubled_ids_and_suspect_a_whole_block_beyond_that(spark):
     assert tuples(id_masks(ids, "id")) == [(0, 0b11, 0), (1, 0b11, 0b10), (2, 0b11, 0b11)]
 
 
+@pytest.mark.parametrize("buckets", [2**25, 100, 1], ids=["exact", "false alarms", "full"])
+def test_keys_are_counted_exactly_whatever_the_size_of_the_sieve(spark, monkeypatch, buckets):
+    monkeypatch.setattr(profiles, "_KEY_BUCKETS", buckets)
+    single = [(f"line {n // 2}", n % 2, ["x"]) for n in range(300)]
+    null_keys = [(None, 1, ["x"]), (None, 1, ["y"]), ("line 0", None, None), (None, None, None)]
+    copies = [("", 1, None)] * 2 + [("busy", 1, ["x", None])] * 200
+    unlike = [(None, []), ([], [None]), ([None], [""]), (["x", "y"], ["y", "x"])]
+    conflicts = [("split", day, tags) for day, pair in enumerate(unlike) for tags in pair]
+
+    def counted(rows):
+        table = frame(spark, "line string, day int, tags array<string>", rows)
+        (counts,) = tuples(profiles.key_uniqueness(table, ["line", "day"]))
+        return counts
+
+    assert counted(single + null_keys + copies + conflicts) == (514, 4, 306, 6, 4, False)
+    assert counted(single) == (300, 0, 300, 0, 0, True)
+    assert counted(null_keys) == (4, 4, 0, 0, 0, False)
+    assert counted([]) == (0, 0, 0, 0, 0, True)
+
+
 def test_a_summary_that_is_too_long_stops_the_job(spark, monkeypatch):
     monkeypatch.setattr(row_operators, "MAX_SUMMARY_ROWS", 3)
     assert len(row_operators.collect_summary(spark.range(3))) == 3

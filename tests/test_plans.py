@@ -7,7 +7,7 @@ import pytest
 from samplekit import limits
 from samplekit.cli import all_jobs
 from samplekit.operators import copies
-from samplekit.plans import features, frame, representativeness, usage
+from samplekit.plans import features, frame, representativeness, source_audits, usage
 from samplekit.sources.warehouse import MONTHLY_PATH, Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import add_file, assert_same_rows, records, settings
@@ -52,6 +52,15 @@ def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, small_dir, plan_of):
     assert re.search(r"SortMergeJoin \[geohash_6#\d+, _shard", plan)
 
 
+def test_the_key_check_shuffles_whole_rows_only_for_suspect_keys(spark, small_dir, plan_of):
+    plan = plan_of(source_audits.source_key_precheck(spark, small_dir))
+    whole_rows, keys_only = scans(plan, "subscriber_profile")
+    assert "ReadSchema: struct<msisdn:string,partition_month:date>" in keys_only
+    above_scan = plan[: plan.index(whole_rows)]
+    before_shuffle = above_scan[above_scan.rindex("- Exchange ") :]
+    assert re.search(r"if \(_suspect#\d+\) user_persona#\d+ else null", before_shuffle)
+
+
 def test_features_read_only_the_events_and_columns_they_need(spark, small_dir, plan_of):
     (scan,) = scans(plan_of(features.base_features(Warehouse(spark, small_dir))), "usage_events")
     assert "GreaterThanOrEqual(event_ts" in scan and "LessThan(event_ts" in scan
