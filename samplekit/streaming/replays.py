Feed both tables of stream_daily_usage from one aggregate

Symptom: stream_daily_usage removed a batch's replays twice, for the totals and again for the quarantine.
Evidence: the event files are read once, but the cached batch was scanned five times, twice only to find the few events without a time.
Fix: carry those events through the daily aggregate as groups of their own and write both tables from its result. A batch with over 1% of them is read again as before, so that they are not all shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 478 -> 497 s, shuffle 0.07 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 4.39 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 101 -> 72 MB; at 6 GB of input CPU 1590 -> 1590 s, shuffle 1.14 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 40.38 -> 26.35 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 488 -> 478 s, shuffle 0.07 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 4.35 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 101 -> 72 MB.

@@ -12,11 +12,12 @@ has gathered many pieces, so the work of keeping the ledger follows the size of
 from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from samplekit.functions.dates import utc_month
-from samplekit.functions.sql import is_in, literal, named
+from samplekit.functions.sql import is_in, literal, named, total
 from samplekit.operators.copies import drop_copies, id_block, id_masks, is_in_mask
 from samplekit.operators.joins import lookup_join
 from samplekit.runs import Run
@@ -24,17 +25,23 @@ from samplekit.sources.scratch import materialise_and_measure
 from samplekit.sources.tables import StoredTable
 from samplekit.streaming.batches import drain, has_batch
 
-Months = Sequence[date | None]
-
 _LEDGER_SCHEMA = "block bigint, seen bigint, month_start date"
 
 MAX_PIECES_PER_MONTH = 16
 
 
+class Arrivals(NamedTuple):
+    """A batch's ``month_start`` values, its number of ids, and how many of those have no time."""
+
+    months: Sequence[date | None]
+    n_ids: int
+    n_timeless: int
+
+
 def drain_new_events(
-    run: Run, events: DataFrame, apply: Callable[[DataFrame, Months, int], None]
+    run: Run, events: DataFrame, apply: Callable[[DataFrame, Arrivals, int], None]
 ) -> None:
-    """Call ``apply`` with each batch's unseen events, its ``month_start`` values and its number.
+    """Call ``apply`` with each batch's unseen events, its :class:`Arrivals` and its number.
 
     The batch's ids are recorded last: until then, a restart finds the same events to be new.
     """
@@ -46,6 +53,8 @@ def drain_new_events(
             months="collect_set(array(month_start))",
             first="min(block)",
             last="max(block)",
+            n_ids=total("bit_count(seen)"),
+            n_timeless=total("bit_count(seen)", "month_start IS NULL"),
         )
         months = [month for (month,) in span["months"]]
         new_events = drop_copies(batch, "event_id", arrived)
@@ -53,7 +62,7 @@ def drain_new_events(
             nearby = f"block BETWEEN {literal(span['first'])} AND {literal(span['last'])}"
             earlier = ledger.read().where(f"{is_in('month_start', months)} AND {nearby}")
             new_events = _unseen(new_events, arrived, earlier)
-        apply(new_events, months, batch_id)
+        apply(new_events, Arrivals(months, span["n_ids"], span["n_timeless"]), batch_id)
         ledger.append(arrived.drop("repeated"), notes={"batch_id": batch_id})
 
     def take_in_once(batch: DataFrame, batch_id: int) -> None:

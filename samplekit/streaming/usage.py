@@ -12,9 +12,10 @@ from samplekit.plans.features import (
     signal_totals,
 )
 from samplekit.runs import Run, job
+from samplekit.sources.scratch import materialise
 from samplekit.sources.warehouse import Warehouse
 from samplekit.streaming.batches import StagedUpsert, has_batch, upsert
-from samplekit.streaming.replays import Months, drain_new_events
+from samplekit.streaming.replays import Arrivals, drain_new_events
 
 _DAILY_SCHEMA = (
     "event_day date, event_type string, n_events bigint, amount bigint, volume_kb bigint,"
@@ -25,6 +26,9 @@ _MONTHLY_SCHEMA = (
     " roaming_events bigint, topup_count bigint, topup_amount bigint, n_events bigint"
 )
 
+# Beyond this share of a batch, events without a time are read again rather than shuffled whole.
+_MAX_CARRIED_SHARE = 0.01
+
 
 @job
 def stream_daily_usage(
@@ -55,16 +59,21 @@ def stream_daily_usage(
         running = named(**{name: f"sum({name})" for name in sums})
         return rows.groupBy("event_day", "event_type").agg(*running)
 
-    def apply(events: DataFrame, months: Months, batch_id: int) -> None:
-        changes = (
-            events.where("event_ts IS NOT NULL")
-            .groupBy(*named(event_day=utc_date("event_ts")), "event_type")
-            .agg(*named(**sums))
-        )
+    def per_day(events: DataFrame, *by: str) -> DataFrame:
+        return events.groupBy(*named(event_day=utc_date("event_ts")), *by).agg(*named(**sums))
+
+    def apply(events: DataFrame, arrivals: Arrivals, batch_id: int) -> None:
+        if 0 < arrivals.n_timeless <= _MAX_CARRIED_SHARE * arrivals.n_ids:
+            # Each event without a time is a group of its own, so one result feeds both tables.
+            groups = materialise(per_day(events, "event_type", "original"))
+            changes = groups.where("event_day IS NOT NULL").drop("original")
+            timeless = groups.where("event_day IS NULL")
+        else:
+            changes = per_day(events.where("event_ts IS NOT NULL"), "event_type")
+            timeless = events.where("event_ts IS NULL")
         upsert(totals, changes, batch_id, add_up)
-        if None in months and not has_batch(quarantine, batch_id):
-            timeless = events.where("event_ts IS NULL").select("original.*")
-            quarantine.append(timeless, notes={"batch_id": batch_id})
+        if None in arrivals.months and not has_batch(quarantine, batch_id):
+            quarantine.append(timeless.select("original.*"), notes={"batch_id": batch_id})
 
     stream = Warehouse(spark, data_dir).stream("usage_events", files_per_batch)
     needed = ("event_id", "event_ts", "received_ts", "event_type", "amount", "volume_kb")
@@ -91,8 +100,9 @@ def stream_monthly_features(
     accounts = warehouse.read("subscriber_accounts")
     table = StagedUpsert(run, "monthly_features", _MONTHLY_SCHEMA, _monthly_totals, "month_start")
 
-    def apply(events: DataFrame, months: Months, batch_id: int) -> None:
-        table.add(_monthly_totals(events).join(accounts, "msisdn", "left_semi"), batch_id, months)
+    def apply(events: DataFrame, arrivals: Arrivals, batch_id: int) -> None:
+        changes = _monthly_totals(events).join(accounts, "msisdn", "left_semi")
+        table.add(changes, batch_id, arrivals.months)
 
     stream = warehouse.stream("usage_events", files_per_batch).where("event_ts IS NOT NULL")
     signals = stream.selectExpr("event_id", "msisdn", "event_ts", *contributions(MONTHLY_MEASURES))

@@ -1,7 +1,7 @@
 """Order of arrival, batch sizes and restarts must not show in a stream's table."""
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 from pathlib import Path
 
@@ -33,6 +33,20 @@ STREAMED = ("identity_a", "identity_b", "usage_events", "provider_returns")
 LONG_AGO = 1_000_000_000
 
 
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The optimised plans of the rows that are written, listed under each table's name."""
+    plans, write = defaultdict(list), StoredTable._write
+
+    def recording(table, rows, *audit):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        plans[Path(table._folder.path).name].append(plan)
+        return write(table, rows, *audit)
+
+    monkeypatch.setattr(StoredTable, "_write", recording)
+    return plans
+
+
 def run_in_fits_and_starts(spark, stream, data_dir, out, crash_at):
     """Two batches with a crash in the second, a restart, and a third of very old files."""
     tables = odd_tables()
@@ -75,6 +89,37 @@ def test_a_replayed_batch_doubles_neither_totals_nor_quarantine(spark, tmp_path,
     assert_same_rows(records(StoredTable(spark, f"{out}/quarantine").read()), timeless.to_pylist())
 
 
+def test_a_few_timeless_events_are_set_aside_without_another_pass(
+    spark, tmp_path, out, write_plans
+):
+    timed = [call(n, n % 7, moment(3, 1 + n % 2)) for n in range(1000)]
+    blank_day = (-1, None, moment(3, 1), *[None] * 7)
+    blank = (-2, *[None] * 9)
+    alike = [(n, number(1), None, moment(3, 1), "voice", 5, *[None] * 4) for n in (-3, -4, -5)]
+    write_warehouse(tmp_path, {"usage_events": [*timed[:600], blank_day, blank, blank, *alike[:2]]})
+    add_file(tmp_path, "usage_events", [*timed[400:], blank, *alike[1:] * 3])
+
+    with settings(spark, {limits.SIEVE_FROM_BYTES: "0"}):
+        with crash_before_publishing("quarantine/versions/00000002.json"):
+            stream_daily_usage(spark, tmp_path, files_per_batch=1, output_dir=out)
+        totals = records(stream_daily_usage(spark, tmp_path, files_per_batch=1, output_dir=out))
+
+    assert_same_rows(totals, defined(tmp_path, "stream_daily_usage"))
+    timeless = query(tmp_path, "SELECT DISTINCT * FROM usage_events WHERE event_ts IS NULL")
+    assert_same_rows(records(StoredTable(spark, f"{out}/quarantine").read()), timeless.to_pylist())
+    assert ["InMemoryRelation" in plan for plan in write_plans["quarantine"]] == [False] * 3
+
+
+def test_many_timeless_events_are_set_aside_without_a_shuffle(spark, tmp_path, out, write_plans):
+    events = [call(n, 1, moment(3, 1) if n % 5 else None) for n in range(100)]
+    add_file(tmp_path, "usage_events", events)
+    with settings(spark, {limits.SIEVE_FROM_BYTES: "0"}):
+        (day,) = records(stream_daily_usage(spark, tmp_path, output_dir=out))
+    assert (day["n_events"], StoredTable(spark, f"{out}/quarantine").read().count()) == (80, 20)
+    (plan,) = write_plans["quarantine"]
+    assert "InMemoryRelation" in plan and "Aggregate" not in plan
+
+
 def test_a_backlog_is_taken_in_bounded_batches(spark, odd_dir, out):
     with settings(spark, {limits.BYTES_PER_BATCH: "1", limits.SIEVE_FROM_BYTES: "0"}):
         totals = records(stream_daily_usage(spark, odd_dir, output_dir=out))
