Sum a batch only once in stream_monthly_features

Symptom: stream_monthly_features summed a batch's totals per line and month a second time, even with no stored rows to add.
Evidence: the stage that joins the accounts ran two more hash aggregates over 2.09 million rows that were already unique, and had the job's largest task peak.
Fix: tell StagedUpsert that the changes are already merged, so a first load and the staged batches of a backlog are written as they are. Merging with stored rows is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 913 -> 564 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 7.74 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 805 -> 598 MB; at 6 GB of input CPU 3689 -> 2611 s, shuffle 14.30 -> 14.30 GB, spill 0.24 -> 0.00 GB, read 43.70 -> 43.88 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 675 -> 503 MB; with hot keys, at 1 GB of input CPU 640 -> 798 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 7.37 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 805 -> 564 MB.

@@ -67,16 +67,26 @@ class StagedUpsert:
         self._partition_by = partition_by
         self._is_rewritten = False
 
-    def add(self, changes: DataFrame, batch_id: int, partitions: Sequence[Value] = ()) -> None:
-        """Take in a batch, unless that has been done. Naming its ``partitions`` saves a pass."""
+    def add(
+        self,
+        changes: DataFrame,
+        batch_id: int,
+        partitions: Sequence[Value] = (),
+        *,
+        is_merged: bool = False,
+    ) -> None:
+        """Take in a batch, unless that has been done. Naming its ``partitions`` saves a pass.
+
+        With ``is_merged``, the changes have been through ``merge``, and go through it again only
+        together with stored rows.
+        """
         if has_batch(self._table, batch_id) or has_batch(self._staged, batch_id):
             return
-        if self._has_backlog:
-            self._staged.append(self._merge(changes), notes={"batch_id": batch_id})
-        elif self._is_rewritten:
-            self._staged.replace(self._merge(changes), notes={"batch_id": batch_id})
+        if self._has_backlog or self._is_rewritten:
+            stage = self._staged.append if self._has_backlog else self._staged.replace
+            stage(changes if is_merged else self._merge(changes), notes={"batch_id": batch_id})
         else:
-            self._rewrite(changes, batch_id, partitions)
+            self._rewrite(changes, batch_id, partitions, is_merged=is_merged)
 
     def finish(self) -> DataFrame:
         """Merge what this run, or one that was stopped, has set aside, and return the table."""
@@ -88,11 +98,21 @@ class StagedUpsert:
     def _has_backlog(self) -> bool:
         return self._staged.exists and not has_batch(self._table, self._staged.notes["batch_id"])
 
-    def _rewrite(self, changes: DataFrame, batch_id: int, partitions: Sequence[Value] = ()) -> None:
+    def _rewrite(
+        self,
+        changes: DataFrame,
+        batch_id: int,
+        partitions: Sequence[Value] = (),
+        *,
+        is_merged: bool = False,
+    ) -> None:
         stored, publish = self._table.read(), self._table.replace
         if self._partition_by:
             touched = partitions or categories(changes, self._partition_by)
             stored = stored.where(is_in(self._partition_by, touched))
             publish = self._table.replace_partitions
-        publish(self._merge(stored.unionByName(changes)), notes={"batch_id": batch_id})
+        rows = stored.unionByName(changes)
+        if self._table.exists or not is_merged:
+            rows = self._merge(rows)
+        publish(rows, notes={"batch_id": batch_id})
         self._is_rewritten = True

@@ -102,7 +102,7 @@ def stream_monthly_features(
 
     def apply(events: DataFrame, arrivals: Arrivals, batch_id: int) -> None:
         changes = _monthly_totals(events).join(accounts, "msisdn", "left_semi")
-        table.add(changes, batch_id, arrivals.months)
+        table.add(changes, batch_id, arrivals.months, is_merged=True)
 
     stream = warehouse.stream("usage_events", files_per_batch).where("event_ts IS NOT NULL")
     signals = stream.selectExpr("event_id", "msisdn", "event_ts", *contributions(MONTHLY_MEASURES))

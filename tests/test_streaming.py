@@ -16,7 +16,7 @@ from samplekit.streaming import replays
 from samplekit.streaming.answers import stream_match_tracker
 from samplekit.streaming.identities import stream_standing_sample, stream_valid_identities
 from samplekit.streaming.usage import stream_daily_usage, stream_monthly_features
-from tests.made_up import MARCH, call, moment, number, person
+from tests.made_up import MARCH, account, call, moment, number, person
 from tests.odd_tables import odd_tables
 from tests.support import (
     add_file,
@@ -26,6 +26,7 @@ from tests.support import (
     query,
     records,
     settings,
+    tuples,
     write_warehouse,
 )
 
@@ -142,6 +143,23 @@ def test_a_large_table_is_rewritten_at_most_twice_per_run(spark, tmp_path, out,
     assert len(list(Path(out, table).glob("versions/0*.json"))) == 4
 
 
+def test_monthly_totals_are_summed_again_only_with_stored_rows(spark, tmp_path, out, write_plans):
+    at = moment(3, 1)
+    blank, lineless = (-1, number(2), at, at, *[None] * 6), (-2, None, at, at, *[None] * 6)
+    odd = [blank, blank, lineless, call(-3, 1, None), call(-4, 99, at)]
+    accounts = [account(1), account(1), account(2)]
+    write_warehouse(tmp_path, {"subscriber_accounts": accounts, "usage_events": odd})
+    for n in (1, 2):
+        add_file(tmp_path, "usage_events", [*odd, call(n, 1, at), call(10 + n, 2, at)])
+
+    table = stream_monthly_features(spark, tmp_path, files_per_batch=1, output_dir=out)
+
+    assert tuples(table) == [(number(n), MARCH, 200, 0, 0, 0, 0, 0) for n in (1, 2)]
+    first, _ = write_plans["monthly_features"]
+    plans = [first, *write_plans["monthly_features_staged"]]
+    assert [plan.count("sum(spend#") for plan in plans] == [1, 1, 1]
+
+
 def test_each_batch_adds_only_its_own_ids_to_the_ledger(spark, tmp_path, out, monkeypatch):
     monkeypatch.setattr(replays, "MAX_PIECES_PER_MONTH", 4)
     for batch in range(6):
