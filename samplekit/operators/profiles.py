Use the key sieve of source_key_precheck only where it pays

Symptom: on a table that was loaded twice, the sieve of source_key_precheck raised a task's peak memory and kept no row out of the shuffle.
Evidence: every row is then a suspect, so each task held the broadcast sieve beside an aggregate of all its rows.
Fix: measure the pass over the keys first. Skip the sieve if it would catch over half the rows, and skip the second scan if no key is repeated.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 368 -> 301 s, shuffle 1.29 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.47 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 997 -> 700 s, shuffle 7.72 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 2.84 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 1 GB of input CPU 325 -> 279 s, shuffle 1.29 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.47 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from samplekit.functions.sql import literal, named, one_row_each, stacked, total
-from samplekit.operators.copies import id_block, id_masks, is_in_mask
+from samplekit.operators.copies import id_block, is_in_mask
+from samplekit.sources.scratch import materialise_and_measure
 
 # At 64 buckets a row, the sieve of repeated keys never exceeds 500,000 rows of two numbers.
 _KEY_BUCKETS = 32_000_000
+# A sieve that catches a larger share of the rows is not worth its memory.
+_MAX_CAUGHT = 0.5
 
 
 def value_counts(
@@ -62,48 +65,54 @@ def key_uniqueness(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Only rows whose key may be repeated are shuffled and compared. Finding them takes a pass over
     the key columns, so ``rows`` should be little more than a scan.
     """
-    has_null = "(" + " OR ".join(f"{column} IS NULL" for column in key) + ")"
-    # The other rows need only be counted. Blanked, they fall into two groups before the shuffle.
-    blanked = _with_suspects(rows, key).selectExpr(
-        "_suspect",
-        f"{has_null} AS _null_key",
-        *(f"if(_suspect, `{column}`, NULL) AS `{column}`" for column in rows.columns),
-    )
+    suspects, n_rows, n_null_key = _sift_by_key(rows, key)
     keys = (
-        blanked.groupBy(*blanked.columns)
+        suspects.groupBy(*rows.columns)
         .agg(*named(copies="count(*)"))
-        .groupBy("_suspect", "_null_key", *key)
+        .groupBy(*key)
         .agg(*named(copies="sum(copies)", variants="count(*)"))
     )
     counts = named(
-        n_rows=total("copies"),
-        n_null_key=total("copies", "_null_key"),
-        n_keys=total("if(_suspect, 1, copies)", "NOT _null_key"),
-        n_repeated_keys="count_if(_suspect AND copies > 1)",
-        n_conflicting_keys="count_if(_suspect AND variants > 1)",
+        n_rows=f"{n_rows}L",
+        n_null_key=f"{n_null_key}L",
+        n_keys=f"{n_rows - n_null_key}L - {total('copies - 1')}",
+        n_repeated_keys="count_if(copies > 1)",
+        n_conflicting_keys="count_if(variants > 1)",
     )
     return keys.agg(*counts).selectExpr("*", "n_rows = n_keys AS passed")
 
 
-def _with_suspects(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``_suspect``, which is false only if the row's key has a null or occurs just once.
+def _sift_by_key(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int, int]:
+    """The rows whose key may be repeated, the number of all rows, and of those with a null key.
 
     The key hashes that occur more than once are folded into a sieve of bounded size. A false alarm
     costs a shuffled row and never changes a count.
     """
-    is_whole = " AND ".join(f"{column} IS NOT NULL" for column in key)
+    has_key = " AND ".join(f"{column} IS NOT NULL" for column in key)
     key_hash = f"xxhash64({', '.join(key)})"
-    repeated = (
-        rows.where(is_whole)
-        .groupBy(*named(key_hash=key_hash))
+    hashes = (
+        rows.groupBy(*named(key_hash=f"if({has_key}, {key_hash}, NULL)"))
         .agg(*named(copies="count(*)"))
-        .where("copies > 1")
+        .selectExpr("*", f"if(copies > 1, pmod(key_hash, {_KEY_BUCKETS}), NULL) AS bucket")
+    )
+    per_block = named(
+        _mask="bit_or(1L << int(bucket & 63))",
+        n_rows="sum(copies)",
+        n_null_key=total("copies", "key_hash IS NULL"),
     )
-    masks = id_masks(repeated, f"pmod(key_hash, {_KEY_BUCKETS})")
-    sieve = masks.selectExpr("block AS _block", "seen AS _buckets")
-    bucket = f"pmod({key_hash}, {_KEY_BUCKETS})"
-    return (
-        rows.join(F.broadcast(sieve), F.expr(f"{id_block(bucket)} = _block"), "left")
-        .withColumn("_suspect", F.expr(f"{is_whole} AND {is_in_mask(bucket, '_buckets')}"))
-        .drop(*sieve.columns)
+    sieve, size = materialise_and_measure(
+        hashes.groupBy(*named(_block=id_block("bucket"))).agg(*per_block),
+        n_rows=total("n_rows"),
+        n_null_key=total("n_null_key"),
+        n_repeated=total("n_rows", "_block IS NOT NULL"),
+        fill=f"{total('bit_count(_mask)')} / {_KEY_BUCKETS}",
     )
+
+    suspects = rows.where(has_key)
+    if not size["n_repeated"]:
+        suspects = suspects.limit(0)
+    elif size["n_repeated"] / size["n_rows"] + size["fill"] <= _MAX_CAUGHT:
+        bucket = f"pmod({key_hash}, {_KEY_BUCKETS})"
+        is_caught = F.expr(f"{id_block(bucket)} = _block AND {is_in_mask(bucket, '_mask')}")
+        suspects = suspects.join(F.broadcast(sieve), is_caught, "left_semi")
+    return suspects, size["n_rows"], size["n_null_key"]

@@ -68,6 +68,7 @@ def test_keys_are_counted_exactly_whatever_the_size_of_the_sieve(spark, monkeypa
 
     assert counted(single + null_keys + copies + conflicts) == (514, 4, 306, 6, 4, False)
     assert counted(single) == (300, 0, 300, 0, 0, True)
+    assert counted(single * 2) == (600, 0, 300, 300, 0, False)
     assert counted(null_keys) == (4, 4, 0, 0, 0, False)
     assert counted([]) == (0, 0, 0, 0, 0, True)
 

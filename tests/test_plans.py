@@ -6,7 +6,7 @@ import pytest
 
 from samplekit import limits
 from samplekit.cli import all_jobs
-from samplekit.operators import copies
+from samplekit.operators import copies, profiles
 from samplekit.plans import features, frame, representativeness, source_audits, usage
 from samplekit.sources.warehouse import MONTHLY_PATH, Warehouse
 from tests.odd_tables import odd_tables
@@ -54,11 +54,16 @@ def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, small_dir, plan_of):
 
 def test_the_key_check_shuffles_whole_rows_only_for_suspect_keys(spark, small_dir, plan_of):
     plan = plan_of(source_audits.source_key_precheck(spark, small_dir))
-    whole_rows, keys_only = scans(plan, "subscriber_profile")
-    assert "ReadSchema: struct<msisdn:string,partition_month:date>" in keys_only
-    above_scan = plan[: plan.index(whole_rows)]
+    (scan,) = scans(plan, "subscriber_profile")
+    above_scan = plan[: plan.index(scan)]
     before_shuffle = above_scan[above_scan.rindex("- Exchange ") :]
-    assert re.search(r"if \(_suspect#\d+\) user_persona#\d+ else null", before_shuffle)
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*_mask", before_shuffle)
+
+
+def test_the_key_check_needs_no_sieve_if_no_key_or_every_key_is_repeated(spark, plan_of):
+    rows = spark.range(100)
+    assert "Range (" not in plan_of(profiles.key_uniqueness(rows, ["id"]))
+    assert "Broadcast" not in plan_of(profiles.key_uniqueness(rows.union(rows), ["id"]))
 
 
 def test_features_read_only_the_events_and_columns_they_need(spark, small_dir, plan_of):
